@@ -1,0 +1,93 @@
+"""Exact quantiles without a sort.
+
+Spark's `percentile` gathers every distinct value of a group in one task. Here a histogram finds the bin
+that holds each wanted rank, and the next pass looks only inside those bins, until a bin has a single
+value. That usually takes two scans and never more than six, and only bin counts are shuffled.
+"""
+
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass, field
+from fractions import Fraction
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from wearline.functions.sql import array, quoted
+from wearline.operators.columns import aggregate, melt, small_table
+
+# Bins of a relative width of 1/1024 that are ordered like their values. They need no knowledge of the range.
+_FIRST_BIN = "coalesce(signum(value) * floor(ln(abs(value)) * 1024 + 1e6), 0D)"
+# Into how many equal parts a bin is divided next. A bin with no more rows than that is counted by value.
+_PARTS = 16_384
+
+
+@dataclass
+class OrderStatistics:
+    """The size of a group, and some of its values by their rank from 0."""
+
+    n: int
+    values: dict[int, float] = field(default_factory=dict)
+
+    def quantile(self, level: float) -> float:
+        """The linear interpolation at position level * (n - 1)."""
+        rank, beyond = divmod(_exact(level) * (self.n - 1), 1)
+        below = self.values[rank]
+        return below + float(beyond) * (self.values[rank + 1] - below) if beyond else below
+
+
+def order_statistics(values: DataFrame, by: Sequence[str], ranks: str) -> dict[tuple, OrderStatistics]:
+    """Per group, the finite ``value`` at certain ranks; `ranks` is an array in terms of the group's size ``n``.
+
+    Groups stand for columns, classes or folds. They must be few, since a row per wanted rank is fetched.
+    """
+    values = values.where("value IS NOT NULL")
+    found: dict[tuple, OrderStatistics] = {}
+    groups = ", ".join(map(quoted, by))
+    first = _histogram(values.selectExpr("*", "0L AS below"), by, _FIRST_BIN)
+    bins = first.selectExpr("*", f"sum(size) OVER (PARTITION BY {groups}) AS n")
+    while True:
+        earlier = f"PARTITION BY {groups}, below ORDER BY lo ROWS UNBOUNDED PRECEDING"
+        wanted = (
+            bins.selectExpr(*map(quoted, by), "n", "lo", "hi", "size", f"below + sum(size) OVER ({earlier}) - size AS start")
+            .selectExpr("*", f"filter({ranks}, rank -> rank >= start AND rank < start + size) AS ranks")
+            .where("size(ranks) > 0")
+        )
+        undecided = []
+        for row in wanted.collect():
+            if row.lo < row.hi:
+                undecided.append(row)
+            else:
+                found.setdefault(row[: len(by)], OrderStatistics(row.n)).values.update(dict.fromkeys(row.ranks, row.lo))
+        if not undecided:
+            return found
+        intervals = F.broadcast(small_table(values.sparkSession, undecided, wanted.schema))
+        inside = values.join(intervals, list(by)).where("value BETWEEN lo AND hi").withColumnRenamed("start", "below")
+        part = f"if(size <= {_PARTS}, value, floor((value - lo) / (hi - lo) * {_PARTS}))"
+        bins = _histogram(inside, [*by, "n"], part)
+
+
+def quantiles(values: DataFrame, by: Sequence[str], levels: Sequence[float]) -> dict[tuple, list[float]]:
+    """Per group that has a ``value``, its linearly interpolated quantiles."""
+    shares = map(_exact, levels)
+    lower = [f"(CAST(n - 1 AS DECIMAL(19, 0)) * {share.numerator}) DIV {share.denominator}" for share in shares]
+    ranks = array(f"{rank} + {step}" for rank in lower for step in (0, 1))
+    return {group: list(map(found.quantile, levels)) for group, found in order_statistics(values, by, ranks).items()}
+
+
+def column_quantiles(rows: DataFrame, columns: Iterable[str], level: float) -> dict[str, float]:
+    """One quantile of each column that has a finite value."""
+    columns = list(columns)
+    found = quantiles(melt(rows, columns), ["idx"], [level]) if columns else {}
+    return {name: found[(idx,)][0] for idx, name in enumerate(columns) if (idx,) in found}
+
+
+def _histogram(values: DataFrame, by: Sequence[str], bin_of: str) -> DataFrame:
+    contents = {"size": "count(*)", "lo": "min(value)", "hi": "max(value)"}
+    return aggregate(values.selectExpr("*", f"{bin_of} AS bin"), [*by, "below", "bin"], contents)
+
+
+def _exact(level: float) -> Fraction:
+    """The level as the fraction that it stands for, so that 0.3 * 10 is rank 3 and not just short of it."""
+    if not 0 <= level <= 1:
+        raise ValueError(f"A quantile lies between 0 and 1, not at {level}")
+    return Fraction(level).limit_denominator(10**9)
