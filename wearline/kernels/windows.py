@@ -102,8 +102,8 @@ class WindowKernel:
     def windows(self, rows: pa.Table, surroundings: pa.Table | None) -> pa.Table:
         """The results of a chunk's own rows. `rows` also holds the earlier ones that expire within the chunk."""
         rows = rows.take(np.argsort(_values(rows, self.position)))
-        position = _values(rows, self.position)
-        own = np.flatnonzero(_values(rows, "_own"))
+        position, is_own = _values(rows, self.position), _values(rows, "_own")
+        own = np.flatnonzero(is_own)
         start, stop = np.searchsorted(position, position[own] - self.width, side="right"), own + 1
 
         result = dict(zip(self.kept, rows.select(self.kept).slice(len(rows) - len(own)).columns))
@@ -122,7 +122,7 @@ class WindowKernel:
             result[f"{name}_sum"] = _sum_ranges(_values(rows, name), start, stop) + outside
         for name, (function, frame) in self.scans.items():
             reducer, empty = _REDUCERS[function]
-            inside = _reduce_outside(function, frame, _values(rows, name, empty), own, stop)
+            inside = _reduce_outside(function, frame, np.where(is_own, _values(rows, name, empty), empty), own, stop)
             scanned = reducer(inside, _values(surroundings, name)) if surroundings else inside
             result[name] = scanned if function == "sum" else pa.array(scanned, mask=scanned == empty)
         return pa.table(result)

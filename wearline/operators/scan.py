@@ -135,7 +135,7 @@ class SeriesLayout:
             chunk_rows = min(max(n_rows // (_CHUNKS_PER_TASK * task_count(spark)), _MIN_CHUNK_ROWS), _MAX_CHUNK_ROWS)
         fraction = min(_PROBES_PER_CHUNK / chunk_rows, _MAX_PROBES / n_rows, 1.0)
         per_chunk = max(round(fraction * chunk_rows), _MIN_PROBES_PER_CHUNK)
-        probed = rows.sample(fraction, seed=0).selectExpr(*map(quoted, by), f"double({position}) AS _position")
+        probed = rows.sample(fraction=fraction, seed=0).selectExpr(*map(quoted, by), f"double({position}) AS _position")
         probes = probed.toArrow().drop_null().to_pandas()
         long_series = probes[probes.groupby(list(by))["_position"].transform("size") >= 2 * per_chunk]
 
