@@ -24,11 +24,6 @@ def sigmoid(log_odds: str) -> str:
     return f"(1D / (1D + exp(-({log_odds}))))"
 
 
-def ceil_div(dividend: str, divisor: int | str) -> str:
-    """Exact integer division upwards, for a dividend of at least 0 and a positive divisor."""
-    return f"((({dividend}) + ({divisor}) - 1) DIV ({divisor}))"
-
-
 def kolmogorov_tail(scaled_gap: str) -> str:
     """The asymptotic two-sided p-value of a KS statistic, given as sqrt(n*m/(n+m)) times the statistic.
 

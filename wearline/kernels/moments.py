@@ -1,4 +1,4 @@
-"""Cross products of many columns, from which their correlations follow."""
+"""Sums over pairs of columns, from which their correlations follow."""
 
 from collections.abc import Iterator
 
@@ -6,11 +6,16 @@ import numpy as np
 import pyarrow as pa
 
 
-def cross_products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Reduce a partition of null-free double columns X to the entries of X'X, numbered row by row."""
-    products = None
+def pair_sums(origin: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Reduce a partition to the numbered entries of four matrices, with values taken relative to `origin`.
+
+    Over the rows where columns a and b are both finite, they hold at [a, b] the count and the sums of a,
+    of a squared and of a times b.
+    """
+    sums = np.zeros((4, len(origin), len(origin)))
     for batch in batches:
-        values = np.vstack([column.to_numpy() for column in batch.columns])
-        products = values @ values.T + (0.0 if products is None else products)
-    if products is not None:
-        yield pa.record_batch({"slot": np.arange(products.size), "value": products.ravel()})
+        raw = np.vstack([column.to_numpy(zero_copy_only=False) for column in batch.columns])
+        is_finite = np.isfinite(raw)
+        values, present = np.where(is_finite, raw - origin[:, None], 0.0), is_finite.astype(float)
+        sums += [present @ present.T, values @ present.T, values**2 @ present.T, values @ values.T]
+    yield pa.record_batch({"slot": np.arange(sums.size), "value": sums.ravel()})

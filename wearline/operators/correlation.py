@@ -1,60 +1,59 @@
-"""Pearson correlations."""
+"""Pearson correlations of many columns in one pass."""
 
 from collections.abc import Sequence
-from itertools import combinations_with_replacement, product
+from dataclasses import dataclass
+from functools import partial
+from itertools import product
 
 import numpy as np
 from pyspark.sql import DataFrame
 
-from wearline.functions.numeric import finite
-from wearline.functions.sql import literal, quoted
-from wearline.kernels.moments import cross_products
-from wearline.operators.columns import aggregate, name_at, small_table
+from wearline.functions.sql import quoted
+from wearline.kernels.moments import pair_sums
+from wearline.operators.columns import small_table
 from wearline.operators.reduce import sum_over_partitions
 
+# A column whose spread is below this share of its sum of squares has none but for rounding.
+_ROUNDING = 1e-11
+_ROWS_FOR_ORIGIN = 101
 
-def correlation_matrix(rows: DataFrame, columns: Sequence[str]) -> np.ndarray:
-    """The correlations of columns without missing values, in one pass; NaN where a column is constant.
 
-    Values are taken relative to one of the rows, so that a large offset costs no precision and a constant
-    column gives exact zeros.
-    """
-    size = len(columns)
-    values = rows.selectExpr(*[f"double({quoted(name)}) AS _{idx}" for idx, name in enumerate(columns)])
-    origin = values.first() if columns else None
-    if origin is None:
-        return np.full((size, size), np.nan)
-    shifted = values.selectExpr("1D AS one", *[f"_{idx} - {literal(at)} AS _{idx}" for idx, at in enumerate(origin)])
-    products = sum_over_partitions(shifted, cross_products, (size + 1, size + 1))
-    n, sums = products[0, 0], products[0, 1:]
-    scatter = products[1:, 1:] - np.outer(sums, sums) / n
-    spread = np.sqrt(np.where(scatter.diagonal() > 0, scatter.diagonal(), np.nan))
-    matrix = np.clip((scatter + scatter.T) / 2 / np.outer(spread, spread), -1.0, 1.0)
-    np.fill_diagonal(matrix, np.sign(spread))
-    return matrix
+@dataclass(frozen=True)
+class Correlations:
+    """Per pair of columns, the rows where both are finite and the correlation there; NaN if either is constant."""
+
+    n_rows: int
+    n_pairs: np.ndarray
+    r: np.ndarray
+    # Per column, the sample standard deviation, which is 0 for fewer than two values.
+    std: np.ndarray
+
+
+def correlate(rows: DataFrame, columns: Sequence[str]) -> Correlations:
+    """Correlate all pairs. A few matrix products per batch stand in for the hundreds of `corr` aggregates."""
+    values = rows.selectExpr("1D AS one", *[f"double({quoted(name)}) AS _{idx}" for idx, name in enumerate(columns)])
+    size = len(columns) + 1
+    totals = sum_over_partitions(values, partial(pair_sums, _origin(values)), (4, size, size))
+    n, sums, squares, products = totals[:, 1:, 1:]
+
+    scatter = squares - sums * sums / np.maximum(n, 1)
+    spread = np.sqrt(np.where(scatter > _ROUNDING * squares, scatter, np.nan))
+    r = np.clip(((products + products.T) / 2 - sums * sums.T / np.maximum(n, 1)) / (spread * spread.T), -1.0, 1.0)
+    np.fill_diagonal(r, np.sign(r.diagonal()))
+    std = np.nan_to_num(spread.diagonal()) / np.sqrt(np.maximum(n.diagonal() - 1, 1))
+    return Correlations(int(totals[0, 0, 0]), n.astype(np.int64), r, std)
 
 
 def correlation_table(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """`correlation_matrix` with one row per ordered pair of columns, and null in place of NaN."""
-    entries = zip(product(columns, repeat=2), correlation_matrix(rows, columns).flat)
-    pairs = [(*names, None if np.isnan(r) else r) for names, r in entries]
-    return small_table(rows.sparkSession, pairs, "column_a string, column_b string, r double")
-
-
-def pairwise_correlation(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Per ordered pair of a few columns with gaps, the correlation over the rows where both are finite."""
-    places = range(len(columns))
-    values = rows.selectExpr(*[f"{finite(f'double({quoted(name)})')} AS _{idx}" for idx, name in enumerate(columns)])
-    measures = {}
-    for a, b in combinations_with_replacement(places, 2):
-        x, y = f"if(_{b} IS NULL, NULL, _{a})", f"if(_{a} IS NULL, NULL, _{b})"
-        # `corr` divides by the deviations, so it must not be reached for a constant column.
-        r = "1D" if a == b else f"greatest(least(corr(_{a}, _{b}), 1D), -1D)"
-        varies = f"min({x}) < max({x}) AND min({y}) < max({y})"
-        measures[f"_{a}_{b}"] = f"struct(count({x}) AS n_pairs, if({varies}, {r}, NULL) AS r)"
-    entries = ", ".join(f"{a}, {b}, _{min(a, b)}_{max(a, b)}" for a, b in product(places, repeat=2))
-    return (
-        aggregate(values, [], measures)
-        .selectExpr(f"stack({len(columns) ** 2}, {entries}) AS (a, b, pair)")
-        .selectExpr(f"{name_at(columns, 'a')} AS column_a", f"{name_at(columns, 'b')} AS column_b", "pair.*")
-    )
+    """`correlate` with one row per ordered pair of columns, and null in place of NaN."""
+    found = correlate(rows, columns)
+    entries = zip(product(columns, repeat=2), found.n_pairs.flat, found.r.flat)
+    pairs = [(*names, n_pairs, None if np.isnan(r) else r) for names, n_pairs, r in entries]
+    return small_table(rows.sparkSession, pairs, "column_a string, column_b string, n_pairs bigint, r double")
+
+
+def _origin(values: DataFrame) -> np.ndarray:
+    """A typical value of each column. Subtracting it changes no result, but spares the sums a large offset."""
+    head = np.array(values.take(_ROWS_FOR_ORIGIN), float).reshape(-1, len(values.columns))
+    finite = (np.sort(column[np.isfinite(column)]) for column in head.T)
+    return np.array([column[len(column) // 2] if len(column) else 0.0 for column in finite])

@@ -3,28 +3,19 @@
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import cycle, islice
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 
 from wearline.functions.numeric import EDGE_TOLERANCE, finite, kolmogorov_tail
 from wearline.functions.sql import literal, literal_array, quoted
 from wearline.operators.columns import aggregate, fetched, for_every_column, melt, with_columns
+from wearline.operators.distribution import Distribution, Summary, column_quantiles
 from wearline.operators.profile import SKETCH_ACCURACY
-from wearline.operators.quantiles import column_quantiles, quantiles
-from wearline.session import concurrently
 
 CAP_QUANTILE = 0.99
 CAPPING_SCHEMA = "feature string, n bigint, cap double, ks_stat double, p_value double"
 
-_MOMENTS = {
-    "n_rows": "count(*)",
-    "n": "count(value)",
-    "mean": "avg(value)",
-    "variance": "var_pop(value)",
-    "lo": "min(value)",
-    "hi": "max(value)",
-}
-
 
 @dataclass(frozen=True)
 class FeatureScale:
@@ -56,50 +47,28 @@ def fit_scales(rows: DataFrame, features: Sequence[str]) -> Scales:
 
     A constant feature gets a deviation of 1, and one without any finite value is left out.
     """
-    moments, medians = concurrently(
-        rows.sparkSession,
-        aggregate(melt(rows, features), ["idx"], _MOMENTS).collect,
-        lambda: column_quantiles(rows, features, 0.5),
-    )
-    parts = {features[part.idx]: [part] for part in moments}
-    return tuple(_scale(name, median, parts[name]) for name, median in medians.items())
+    return fit_subset_scales(rows, features, ["true"])[0]
 
 
-def fit_fold_scales(rows: DataFrame, overall: Scales, fold: str, n_folds: int) -> list[Scales]:
-    """For each fold, the features of `overall` as `fit_scales` finds them on the other folds.
+def fit_subset_scales(rows: DataFrame, features: Sequence[str], subsets: Sequence[str]) -> list[Scales]:
+    """`fit_scales` on the rows that meet each condition, in shared passes.
 
-    Moments are taken once per fold and combined. A median has no effect on a feature that is never missing,
-    so only features with gaps get their medians found again.
+    All results list the same features: one that only some subsets lack is a constant 0 in those.
     """
-    features = [scale.feature for scale in overall]
-    keep = [f"{quoted(fold)} AS fold"]
-    moments = aggregate(melt(rows, features, keep), ["fold", "idx"], _MOMENTS).collect()
-    with_gaps = sorted({features[part.idx] for part in moments if part.n < part.n_rows})
-    medians = {}
-    if with_gaps:
-        values = melt(rows, with_gaps, keep).selectExpr("*", f"explode({literal_array(range(n_folds))}) AS held_out")
-        found = quantiles(values.where("fold != held_out"), ["held_out", "idx"], [0.5])
-        medians = {(held_out, with_gaps[idx]): median for (held_out, idx), (median,) in found.items()}
-
-    def without(held_out: int, idx: int) -> FeatureScale:
-        parts = [part for part in moments if part.idx == idx and part.fold != held_out]
-        return _scale(features[idx], medians.get((held_out, features[idx]), overall[idx].impute_median), parts)
-
-    return [tuple(without(held_out, idx) for idx in range(len(features))) for held_out in range(n_folds)]
-
-
-def _scale(feature: str, median: float, parts: Sequence[Row]) -> FeatureScale:
-    """Combine the moments of a column's parts with those of the medians that fill its gaps."""
-    present = [part for part in parts if part.n]
-    extremes = {value for part in present for value in (part.lo, part.hi)} or {median}
-    if len(extremes) == 1:
-        return FeatureScale(feature, median, extremes.pop(), 1.0)
-    n_rows = sum(part.n_rows for part in parts)
-    groups = [(part.n, part.mean, part.variance) for part in present]
-    groups.append((n_rows - sum(part.n for part in parts), median, 0.0))
-    mean = math.fsum(n * centre for n, centre, _ in groups) / n_rows
-    variance = math.fsum(n * (spread + (centre - mean) * (centre - mean)) for n, centre, spread in groups) / n_rows
-    return FeatureScale(feature, median, mean, math.sqrt(variance) or 1.0)
+    values = Distribution(rows, list(map(quoted, features)), subsets)
+    fitted = list(zip(cycle(features), values.summaries, values.quantiles([0.5])))
+    present = {name for name, summary, _ in fitted if summary.n}
+    scales = (_scale(name, summary, *median) for name, summary, median in fitted if name in present)
+    return [tuple(islice(scales, len(present))) for _ in subsets]
+
+
+def _scale(feature: str, values: Summary, median: float = 0.0) -> FeatureScale:
+    """Combine the moments of a column's values with those of the medians that fill its gaps."""
+    if values.lo == values.hi:
+        return FeatureScale(feature, median, median, 1.0)
+    n_rows, gap = values.n + values.missing, median - values.mean
+    squares = values.squares + gap * gap * values.n * values.missing / n_rows
+    return FeatureScale(feature, median, values.mean + gap * values.missing / n_rows, math.sqrt(squares / n_rows) or 1.0)
 
 
 def fill_missing(rows: DataFrame, medians: Mapping[str, float | None]) -> DataFrame:

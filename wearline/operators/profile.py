@@ -3,9 +3,11 @@
 Unless a function says otherwise, null, NaN and infinite values are skipped.
 """
 
-from collections.abc import Mapping, Sequence
-from itertools import pairwise
+import math
+from collections.abc import Iterator, Mapping, Sequence
+from itertools import pairwise, product
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
@@ -13,10 +15,9 @@ from pyspark.sql.types import DoubleType, FloatType
 from wearline.functions.numeric import EDGE_TOLERANCE, finite
 from wearline.functions.sql import array, literal, literal_array, quoted
 from wearline.operators.columns import aggregate, find_columns, for_every_column, melt, name_at, small_table, union_all
+from wearline.operators.distribution import Contents, Distribution
 from wearline.operators.quality import count_rules
-from wearline.operators.quantiles import quantiles
 from wearline.schema import TIME
-from wearline.session import concurrently
 
 QUARTILES = (0.25, 0.5, 0.75)
 
@@ -82,16 +83,14 @@ def category_counts(columns: Mapping[str, DataFrame]) -> DataFrame:
 
 def summarise(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Count, mean, sample deviation, extremes and exact quartiles of each column."""
-    spark, values = rows.sparkSession, melt(rows, columns)
-    moments, quartiles = concurrently(
-        spark, aggregate(values, ["idx"], _MOMENTS).collect, lambda: quantiles(values, ["idx"], QUARTILES)
-    )
-    summary = {
-        row.idx: (row.n, row.mean, row.std, row.minimum, *quartiles[(row.idx,)], row.maximum) for row in moments if row.n
-    }
+    values = Distribution(rows, list(map(quoted, columns)))
+    described = [
+        (name, summary.n, summary.mean, summary.std, summary.lo, *(quartiles or [None] * 3), summary.hi)
+        for name, summary, quartiles in zip(columns, values.summaries, values.quantiles(QUARTILES))
+    ]
     return small_table(
-        spark,
-        [(name, *summary.get(idx, [0] + [None] * 7)) for idx, name in enumerate(columns)],
+        rows.sparkSession,
+        described,
         "column_name string, n bigint, mean double, std double, "
         "minimum double, q1 double, median double, q3 double, maximum double",
     )
@@ -100,15 +99,15 @@ def summarise(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 def summarise_approx(rows: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
     """`summarise` in one pass and for any number of groups, with quartiles from a mergeable sketch.
 
-    Spark gives up hashing a sketch aggregation beyond a few groups and sorts its input instead. So the
-    columns stay side by side until the groups are formed, which leaves fewer rows to sort.
+    A partition of a table in time order holds a few rows of very many groups, for which partial sketches
+    are larger than the rows. So the rows are first brought together by group, with large groups split.
     """
     sketch = f"percentile_approx(value, {literal_array(QUARTILES)}, {SKETCH_ACCURACY})"
     statistics = ", ".join(f"{value} AS {name}" for name, value in {**_MOMENTS, "quartiles": sketch}.items())
     per_column = array(f"struct({statistics.replace('value', finite(f'double({quoted(name)})'))})" for name in columns)
     groups = list(map(quoted, by))
     return (
-        aggregate(rows, by, {"summaries": per_column})
+        aggregate(rows.hint("rebalance", *by), by, {"summaries": per_column})
         .selectExpr(*groups, "posexplode(summaries) AS (idx, s)")
         .where("s.n > 0")
         .selectExpr(
@@ -122,44 +121,61 @@ def summarise_approx(rows: DataFrame, columns: Sequence[str], by: Sequence[str])
 
 def histogram(rows: DataFrame, columns: Sequence[str], bins: int = 50) -> DataFrame:
     """Counts in bins of equal width between each column's extremes, empty bins too. The last bin is closed."""
-    values = melt(rows, columns).where("value IS NOT NULL")
-    margin = "if(min(value) = max(value), 0.5D, 0D)"
-    spans = aggregate(values, ["idx"], {"start": f"min(value) - {margin}", "stop": f"max(value) + {margin}"})
-    place = f"floor((value + {EDGE_TOLERANCE} - start) / (stop - start) * {bins})"
-    placed = values.join(F.broadcast(spans), "idx").selectExpr("idx", f"int(least({place} + 1, {bins})) AS bin")
-    counts = aggregate(placed, ["idx", "bin"], {"n": "count(*)"})
-    every_bin = spans.selectExpr("*", f"explode(sequence(1, {bins})) AS bin")
-    return every_bin.join(counts, ["idx", "bin"], "left").selectExpr(
-        f"{name_at(columns)} AS column_name",
-        "bin",
-        f"start + (stop - start) * (bin - 1) / {bins} AS lo",
-        f"if(bin = {bins}, stop, start + (stop - start) * bin / {bins}) AS hi",
-        "coalesce(n, 0) AS n",
-    )
+    values = Distribution(rows, list(map(quoted, columns)))
+    edges = []
+    for summary in values.summaries:
+        margin = 0.5 if summary.lo == summary.hi else 0.0
+        edges.append(np.linspace(summary.lo - margin, summary.hi + margin, bins + 1).tolist() if summary.n else [])
+    counted = [(*described, found.n) for *described, found in _count_bins(values, columns, edges, -EDGE_TOLERANCE)]
+    return small_table(rows.sparkSession, counted, "column_name string, bin int, lo double, hi double, n bigint")
+
+
+def event_rate_by_quantile(rows: DataFrame, columns: Sequence[str], label: str, bins: int = 10) -> DataFrame:
+    """The share of class 1 between each column's exact quantiles. Repeated edges merge; equal values share a bin."""
+    values = Distribution(rows, list(map(quoted, columns)), positive=f"{quoted(label)} = 1")
+    edges = [sorted(set(own)) for own in values.quantiles([step / bins for step in range(bins + 1)])]
+    rates = [
+        (*described, found.n, found.pos / found.n if found.n else None)
+        for *described, found in _count_bins(values, columns, edges, EDGE_TOLERANCE)
+    ]
+    schema = "feature string, bin int, lo double, hi double, n bigint, event_rate double"
+    return small_table(rows.sparkSession, rates, schema)
+
+
+def _count_bins(
+    values: Distribution, columns: Sequence[str], edges: Sequence[Sequence[float]], shift: float
+) -> Iterator[tuple[str, int, float, float, Contents]]:
+    """Each column's bins with their number, edges and contents. Values are divided at each inner edge + `shift`."""
+    ranges = []
+    for own in edges:
+        limits = [-math.inf, *(edge + shift for edge in own[1:-1]), math.inf]
+        ranges.append([(lo, math.nextafter(hi, -math.inf)) for lo, hi in pairwise(limits)])
+    for name, own, counted in zip(columns, edges, values.count(ranges)):
+        for number, ((lo, hi), contents) in enumerate(zip(pairwise(own), counted), start=1):
+            yield name, number, lo, hi, contents
 
 
 def box_statistics(rows: DataFrame, columns: Sequence[str], label: str) -> DataFrame:
-    """Per column and class: exact quartiles, whiskers within 1.5 interquartile ranges, and the values beyond."""
-    values = melt(rows, columns, [f"int({quoted(label)}) AS class"]).where("value IS NOT NULL AND class IS NOT NULL")
-    found = quantiles(values, ["idx", "class"], QUARTILES)
-    boxes = small_table(
+    """Per column and class 0 or 1: exact quartiles, whiskers within 1.5 interquartile ranges, and the values beyond."""
+    values = Distribution(rows, list(map(quoted, columns)), [f"{quoted(label)} = 0", f"{quoted(label)} = 1"])
+    quartiles = values.quantiles(QUARTILES)
+
+    def fences(q1: float, _: float, q3: float) -> tuple[float, float]:
+        reach = 1.5 * (q3 - q1) + EDGE_TOLERANCE
+        return q1 - reach, q3 + reach
+
+    fenced = values.count([[fences(*box)] if box else [] for box in quartiles])
+    boxes = []
+    for (outcome, name), summary, box, counted in zip(product((0, 1), columns), values.summaries, quartiles, fenced):
+        for inside in counted:
+            whiskers = min(box[0], inside.lo), max(box[2], inside.hi)
+            boxes.append((name, outcome, summary.n, *box, *whiskers, summary.n - inside.n))
+    return small_table(
         rows.sparkSession,
-        [(*group, *quartiles) for group, quartiles in found.items()],
-        "idx int, class int, q1 double, median double, q3 double",
+        boxes,
+        f"column_name string, {quoted(label)} int, n bigint, q1 double, median double, q3 double, "
+        "whisker_lo double, whisker_hi double, n_outliers bigint",
     )
-    reach = f"(1.5D * (q3 - q1) + {EDGE_TOLERANCE})"
-    fenced = values.join(F.broadcast(boxes), ["idx", "class"]).selectExpr(
-        "*", f"if(value >= q1 - {reach} AND value <= q3 + {reach}, value, NULL) AS inside"
-    )
-    statistics = {
-        "n": "count(*)",
-        **{name: f"any_value({name})" for name in ("q1", "median", "q3")},
-        "whisker_lo": "min(least(inside, q1))",
-        "whisker_hi": "max(greatest(inside, q3))",
-        "n_outliers": "count(*) - count(inside)",
-    }
-    per_box = aggregate(fenced, ["idx", "class"], statistics)
-    return per_box.selectExpr(f"{name_at(columns)} AS column_name", f"class AS {quoted(label)}", *statistics)
 
 
 def compare_classes(rows: DataFrame, columns: Sequence[str], label: str) -> DataFrame:
@@ -182,22 +198,3 @@ def compare_classes(rows: DataFrame, columns: Sequence[str], label: str) -> Data
         "row_number() OVER (ORDER BY mean_1 - mean_0 DESC NULLS LAST, idx) AS diff_rank",
         "try_divide((mean_1 - mean_0) * sqrt(double(n_0) * n_1), (n_0 + n_1) * spread) AS label_corr",
     )
-
-
-def event_rate_by_quantile(rows: DataFrame, columns: Sequence[str], label: str, bins: int = 10) -> DataFrame:
-    """The mean label between each column's exact quantiles. Repeated edges merge, and equal values share a bin."""
-    spark = rows.sparkSession
-    values = melt(rows, columns, [f"{quoted(label)} AS event"]).where("value IS NOT NULL")
-    found = quantiles(values, ["idx"], [step / bins for step in range(bins + 1)])
-    edges = [sorted(set(found.get((idx,), []))) for idx in range(len(columns))]
-    intervals = small_table(
-        spark,
-        [(idx, number, *pair) for idx, own in enumerate(edges) for number, pair in enumerate(pairwise(own), start=1)],
-        "idx int, bin int, lo double, hi double",
-    )
-    holds = f"(bin = 1 OR value > lo + {EDGE_TOLERANCE}) AND value <= hi + {EDGE_TOLERANCE}"
-    placed = values.join(F.broadcast(intervals), "idx").where(holds)
-    rates = aggregate(placed, ["idx", "bin"], {"n": "count(*)", "event_rate": "avg(event)"})
-    return intervals.join(rates, ["idx", "bin"], "left").selectExpr(
-        f"{name_at(columns)} AS feature", "bin", "lo", "hi", "coalesce(n, 0) AS n", "event_rate"
-    )

@@ -65,7 +65,7 @@ def trailing_windows(
     }
     totals |= {name: f"sum({quoted(name)})" for name in summed}
     totals |= {name: f"{scan.function}({name})" for name, scan in scans.items()}
-    summaries = aggregate(layout.locate(layout.long_series(inputs), chunks), [*by, *chunks], totals)
+    summaries = aggregate(layout.locate(inputs.where(layout.is_cut), chunks), [*by, *chunks], totals)
     surroundings = summaries.groupBy(by).applyInArrow(
         lambda series: kernel.surroundings(series), summaries.drop(_EXPIRY_CHUNK).schema.toNullable()
     )

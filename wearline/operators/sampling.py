@@ -6,23 +6,24 @@ depends on neither row order nor partitioning, and a retried task makes the same
 """
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from fractions import Fraction
 from itertools import accumulate
 
 from pyspark.sql import DataFrame
 
 from wearline.errors import TrainingError
-from wearline.functions.numeric import ceil_div
 from wearline.functions.sql import literal, literal_array, quoted
 from wearline.functions.temporal import epoch_micros, from_epoch_micros
-from wearline.operators.columns import aggregate, with_columns
-from wearline.operators.quantiles import order_statistics
+from wearline.operators.columns import with_columns
+from wearline.operators.distribution import Distribution, exact_share
 from wearline.schema import TIME, WINDOW_HOURS
 
 SEED = 42
-SPLIT = "split"
 FOLD = "fold"
+SPLIT = "split"
+IS_TRAIN = f"{SPLIT} = 'train'"
+IS_TEST = f"{SPLIT} = 'test'"
 
 
 def labelled(rows: DataFrame, label: str) -> DataFrame:
@@ -32,11 +33,8 @@ def labelled(rows: DataFrame, label: str) -> DataFrame:
 
 def class_sizes(rows: DataFrame, label: str) -> tuple[int, int]:
     """The number of rows in class 0 and in class 1. Any other label is refused."""
-    counts = {"n_0": f"count_if({quoted(label)} = 0)", "n_1": f"count_if({quoted(label)} = 1)", "n": "count(*)"}
-    ((n_0, n_1, n),) = aggregate(rows, [], counts).collect()
-    if n > n_0 + n_1:
-        raise TrainingError(f"Label '{label}' must be 0 or 1, but is not in {n - n_0 - n_1} rows")
-    return n_0, n_1
+    (counts,) = rows.selectExpr(*[f"count_if({stratum})" for stratum in _strata(label)]).collect()
+    return _two_classes(counts, label)
 
 
 def balanced_weights(sizes: Sequence[int]) -> list[float]:
@@ -52,40 +50,39 @@ def with_class_weights(rows: DataFrame, label: str) -> DataFrame:
 
 def sample_exactly(rows: DataFrame, keys: Sequence[str], size: int, seed: int = SEED) -> DataFrame:
     """A uniform sample of exactly `size` rows, or all rows if there are fewer."""
-    return rows.where(f"{_deal(rows, _draw(keys, 'sample', seed), '0', {0: [size]})} = 0")
+    return rows.where(f"{_Lottery(rows, keys, f'sample {seed}', ['true']).deal([[size]])} = 0")
 
 
 def split_stratified(
     rows: DataFrame, keys: Sequence[str], label: str, test_size: float = 0.2, seed: int = SEED
 ) -> DataFrame:
     """Add ``split``: 'test' for that share of the rows, rounded up and with each class in proportion, else 'train'."""
-    n_0, n_1 = class_sizes(rows, label)
-    n_test = math.ceil(_share(test_size) * (n_0 + n_1))
+    lottery = _Lottery(rows, keys, f"split {seed}", _strata(label))
+    n_0, n_1 = _two_classes(lottery.sizes, label)
+    n_test = math.ceil(_test_share(test_size) * (n_0 + n_1))
     test_1 = round(Fraction(n_test * n_1, max(n_0 + n_1, 1)))
-    part = _deal(rows, _draw(keys, "split", seed), quoted(label), {0: [n_test - test_1], 1: [test_1]})
-    return with_columns(rows, {SPLIT: f"if({part} = 0, 'test', 'train')"})
+    return with_columns(rows, {SPLIT: f"if({lottery.deal([[n_test - test_1], [test_1]])} = 0, 'test', 'train')"})
 
 
 def deal_folds(rows: DataFrame, keys: Sequence[str], label: str, n_folds: int = 3, seed: int = SEED) -> DataFrame:
     """Add ``fold``, from 0. Fold sizes differ by at most one, within each class and overall."""
     if n_folds < 2:
         raise ValueError("Cross-validation needs at least two folds")
-    n_0, n_1 = class_sizes(rows, label)
+    lottery = _Lottery(rows, keys, f"folds {seed}", _strata(label))
+    n_0, n_1 = _two_classes(lottery.sizes, label)
     # Class 0's spare rows go to the last folds and class 1's to the first, which keeps the totals level.
-    sizes = {
-        0: [(n_0 + fold) // n_folds for fold in range(n_folds - 1)],
-        1: [(n_1 + n_folds - 1 - fold) // n_folds for fold in range(n_folds - 1)],
-    }
-    return with_columns(rows, {FOLD: _deal(rows, _draw(keys, "folds", seed), quoted(label), sizes)})
+    negatives = [(n_0 + fold) // n_folds for fold in range(n_folds)]
+    positives = [(n_1 + fold) // n_folds for fold in reversed(range(n_folds))]
+    return with_columns(rows, {FOLD: lottery.deal([negatives, positives])})
 
 
 def undersample(rows: DataFrame, keys: Sequence[str], label: str, ratio: float = 2.0, seed: int = SEED) -> DataFrame:
     """Every positive and a uniform choice of `ratio` times as many negatives, or all of them if there are fewer."""
     if ratio < 0:
         raise ValueError("The ratio of negatives to positives cannot be negative")
-    _, n_1 = class_sizes(rows, label)
-    kept = math.floor(Fraction(ratio).limit_denominator(10**9) * n_1)
-    return rows.where(f"{_deal(rows, _draw(keys, 'undersample', seed), quoted(label), {0: [kept]})} = 0")
+    lottery = _Lottery(rows, keys, f"undersample {seed}", _strata(label))
+    _, n_1 = _two_classes(lottery.sizes, label)
+    return rows.where(f"{lottery.deal([[math.floor(Fraction(str(ratio)) * n_1)]])} = 0")
 
 
 def split_chronologically(
@@ -95,36 +92,46 @@ def split_chronologically(
 
     Between them lies a 'gap' of one label horizon, so that no training label looks into the test period.
     """
-    timed, micros = rows.where(f"{quoted(time)} IS NOT NULL"), epoch_micros(quoted(time))
-    earlier = 1 - _share(test_size)
-    last_earlier = f"array({ceil_div(f'CAST(n AS DECIMAL(19, 0)) * {earlier.numerator}', earlier.denominator)} - 1)"
-    found = order_statistics(timed.selectExpr("0 AS stratum", f"double({micros}) AS value"), ["stratum"], last_earlier)
-    cutoff = literal(from_epoch_micros(next((value for times in found.values() for value in times.values.values()), 0)))
+    timed = rows.where(f"{quoted(time)} IS NOT NULL")
+    times = Distribution(timed, [epoch_micros(quoted(time))])
+    n_earlier = math.ceil((1 - _test_share(test_size)) * times.summaries[0].n)
+    cutoff = literal(from_epoch_micros(times.values_at([[n_earlier - 1]])[0][0] if n_earlier else 0))
     split = f"""CASE WHEN {quoted(time)} > {cutoff} THEN 'test'
                      WHEN {quoted(time)} <= {cutoff} - INTERVAL {gap_hours} HOURS THEN 'train' ELSE 'gap' END"""
     return with_columns(timed, {SPLIT: split})
 
 
-def _share(test_size: float) -> Fraction:
+class _Lottery:
+    """The draws of the rows in each stratum: 53 random bits, which a double holds exactly, anew for each `occasion`."""
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str], occasion: str, strata: Sequence[str]):
+        self._draw = f"shiftrightunsigned(xxhash64({literal(occasion)}, {', '.join(map(quoted, keys))}), 11)"
+        self._strata = strata
+        self._draws = Distribution(rows, [self._draw], strata)
+        self.sizes = [summary.n for summary in self._draws.summaries]
+
+    def deal(self, part_sizes: Sequence[Sequence[int]]) -> str:
+        """A row's part, when each stratum's parts 0, 1, ... take the given numbers of rows and a last one the rest."""
+        ranks = [[rank for rank in accumulate(own) if rank < size] for own, size in zip(part_sizes, self.sizes)]
+        cases = [
+            f"WHEN {stratum} THEN {' + '.join(f'int({self._draw} >= {int(first)})' for first in firsts) or 0}"
+            for stratum, firsts in zip(self._strata, self._draws.values_at(ranks))
+        ]
+        return f"CASE {' '.join(cases)} ELSE 0 END"
+
+
+def _strata(label: str) -> list[str]:
+    return [f"{quoted(label)} = 0", f"{quoted(label)} = 1", f"({quoted(label)} IN (0, 1)) IS NOT TRUE"]
+
+
+def _two_classes(stratum_sizes: Sequence[int], label: str) -> tuple[int, int]:
+    n_0, n_1, others = stratum_sizes
+    if others:
+        raise TrainingError(f"Label '{label}' must be 0 or 1, but is not in {others} rows")
+    return n_0, n_1
+
+
+def _test_share(test_size: float) -> Fraction:
     if not 0 < test_size < 1:
         raise ValueError(f"test_size must lie between 0 and 1, not at {test_size}")
-    return Fraction(test_size).limit_denominator(10**9)
-
-
-def _draw(keys: Sequence[str], purpose: str, seed: int) -> str:
-    """53 random bits per key, which a double holds exactly. Each purpose draws anew."""
-    return f"double(shiftrightunsigned(xxhash64('{purpose} {seed}', {', '.join(map(quoted, keys))}), 11))"
-
-
-def _deal(rows: DataFrame, draw: str, stratum: str, sizes: Mapping[int, Sequence[int]]) -> str:
-    """A row's part, when each stratum's parts 0, 1, ... take the given numbers of rows and a last one the rest."""
-    starts = {key: list(accumulate(part_sizes)) for key, part_sizes in sizes.items()}
-    ranks = " ".join(f"WHEN {key} THEN {literal_array(ranks)}" for key, ranks in starts.items())
-    draws = rows.selectExpr(f"int({stratum}) AS stratum", f"{draw} AS value")
-    passed = [
-        f"int({stratum} = {key} AND {draw} >= {literal(found.values[rank])})"
-        for (key,), found in sorted(order_statistics(draws, ["stratum"], f"CASE stratum {ranks} END").items())
-        for rank in starts[key]
-        if rank < found.n
-    ]
-    return f"({' + '.join(['0', *passed])})"
+    return exact_share(test_size)

@@ -6,7 +6,7 @@ fall decides only how evenly the work is spread, never the result.
 """
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Literal
 
 import numpy as np
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructType
 
-from wearline.functions.sql import quoted
+from wearline.functions.sql import literal, quoted
 from wearline.operators.columns import aggregate, small_table, with_columns
 from wearline.session import task_count
 
@@ -29,6 +29,7 @@ _PROBES_PER_CHUNK = 32
 _MIN_PROBES_PER_CHUNK = 4
 # No more probes than this are fetched. That bounds the cuts, which are broadcast, at some 30 MB.
 _MAX_PROBES = 16_000_000
+_MAX_LISTED_SERIES = 1_000
 
 
 @dataclass(frozen=True)
@@ -121,6 +122,8 @@ class SeriesLayout:
     by: Sequence[str]
     cuts: DataFrame | None = None
     most_cuts: int = 0
+    # A condition that the rows of every cut series meet, simple enough to reach the file scan.
+    is_cut: str = "true"
 
     @classmethod
     def measure(
@@ -147,7 +150,11 @@ class SeriesLayout:
         if not found:
             return cls(by)
         schema = StructType(probed.schema.fields[:-1]).add("_cuts", ArrayType(DoubleType()))
-        return cls(by, small_table(spark, found, schema), max(len(cuts) for *_, cuts in found))
+        layout = cls(by, small_table(spark, found, schema), max(len(cuts) for *_, cuts in found))
+        leading = long_series[by[0]].unique().tolist()
+        if len(leading) > _MAX_LISTED_SERIES:
+            return layout
+        return replace(layout, is_cut=f"{quoted(by[0])} IN ({', '.join(map(literal, leading))})")
 
     def locate(self, rows: DataFrame, positions: Mapping[str, str]) -> DataFrame:
         """Add, under each name, the chunk of the row's series that holds the given position."""
@@ -156,12 +163,8 @@ class SeriesLayout:
         with_cuts = rows.join(F.broadcast(self.cuts), list(self.by), "left")
         return search_sorted(with_cuts, "_cuts", self.most_cuts, positions).drop("_cuts")
 
-    def long_series(self, rows: DataFrame) -> DataFrame:
-        """The rows of the series that are cut. Spark moves this filter ahead of earlier aggregations."""
-        return rows.join(F.broadcast(self.cuts.drop("_cuts")), list(self.by), "left_semi")
-
     def scan(self, rows: DataFrame, position: str, scans: Mapping[str, Scan], ties: Sequence[str] = ()) -> DataFrame:
         """Add one column per scan, along each series in the order of `position` and then `ties`."""
         chunk = {CHUNK: position}
-        cut = None if self.cuts is None else self.locate(self.long_series(rows), chunk)
+        cut = None if self.cuts is None else self.locate(rows.where(self.is_cut), chunk)
         return scan_chunks(self.locate(rows, chunk), self.by, ", ".join([position, *ties]), scans, cut)

@@ -7,22 +7,25 @@ stepwise search reads only that matrix, so the number of passes does not grow wi
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from fractions import Fraction
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 
 from wearline.functions.numeric import ratio
 from wearline.operators.columns import aggregate, for_every_column, melt
-from wearline.operators.correlation import correlation_matrix
+from wearline.operators.correlation import correlate
+from wearline.operators.distribution import column_quantiles, exact_share
 from wearline.operators.preprocess import fill_missing
-from wearline.operators.quantiles import column_quantiles
 
 # A feature whose unexplained share of variance is below this counts as a combination of the others.
 _EXACT_FIT = 1e-10
-# A HyperLogLog sketch with a standard error of 0.8%. Hashing by value makes 0 and -0 the same.
-_DISTINCT_ESTIMATE = "hll_sketch_estimate(hll_sketch_agg(if({0} IS NULL, NULL, xxhash64({0} + 0D)), 14))"
-# An estimate within this share of the limit, over thirty standard errors, is checked by an exact count.
-_DOUBTFUL = 0.25
+# A HyperLogLog sketch with a standard error of 0.8%.
+_DISTINCT_ESTIMATE = "hll_sketch_estimate(hll_sketch_agg(if(value IS NULL, NULL, xxhash64(value)), 14))"
+# A first count of distinct values covers the part of the hash space that holds this many of a feature at the
+# limit. Features that come out within half of that, eight standard errors, are then counted in full.
+_DISTINCT_AT_LIMIT = 256
 
 
 @dataclass(frozen=True)
@@ -46,16 +49,13 @@ class Verdict:
     vif: float | None = None
 
 
-def _screening(value: str, rules: SelectionRules) -> dict[str, str]:
-    share = "(count(*) - count(value)) / count(*)"
-    status = f"""CASE WHEN min({value}) <=> max({value}) THEN 'constant'
-                      WHEN {share} > {rules.max_missing_share} THEN 'too_missing' ELSE 'kept' END"""
-    return {"n_missing": "count(*) - count(value)", "missing_share": share, "status": status}
-
-
 def screen(rows: DataFrame, candidates: Sequence[str], rules: SelectionRules = SelectionRules()) -> DataFrame:
     """Per candidate, its missing values and whether it is 'constant', 'too_missing' or 'kept'."""
-    screened = aggregate(melt(rows, candidates), ["idx"], _screening("value", rules))
+    missing = "(count(*) - count(value))"
+    status = f"""CASE WHEN min(value) <=> max(value) THEN 'constant'
+                      WHEN {missing} / count(*) > {rules.max_missing_share} THEN 'too_missing' ELSE 'kept' END"""
+    screening = {"n_missing": missing, "missing_share": f"{missing} / count(*)", "status": status}
+    screened = aggregate(melt(rows, candidates), ["idx"], screening)
     return for_every_column(screened, candidates).fillna({"n_missing": 0, "status": "constant"}).drop("idx")
 
 
@@ -69,9 +69,9 @@ def low_variance(
     values = melt(rows, candidates)
     spread = {"n_rows": "count(*)", "std": "if(min(value) = max(value) AND count(value) > 1, 0D, stddev_samp(value))"}
     if exact:
-        measured = aggregate(values, ["idx"], spread).join(_count_distinct(values, "value"), "idx")
+        measured = aggregate(values, ["idx"], spread).join(_count_distinct(values), "idx")
     else:
-        measured = aggregate(values, ["idx"], {**spread, "n_distinct": _DISTINCT_ESTIMATE.format("value")})
+        measured = aggregate(values, ["idx"], {**spread, "n_distinct": _DISTINCT_ESTIMATE})
     share = ratio("n_distinct", "n_rows")
     return (
         for_every_column(measured, candidates)
@@ -85,8 +85,7 @@ def low_variance(
 
 def explained_variance(rows: DataFrame, features: Sequence[str]) -> dict[str, float]:
     """R squared of each median-filled feature's least-squares fit on the others. Constant ones are left out."""
-    names, matrix = _filled_correlations(rows, features, with_gaps=features)
-    return dict(zip(names, _explained(matrix)))
+    return _explained(_filled_correlations(rows, features))
 
 
 def inflation(r_squared: float) -> float:
@@ -96,7 +95,7 @@ def inflation(r_squared: float) -> float:
 
 def drop_collinear(rows: DataFrame, features: Sequence[str], max_vif: float = SelectionRules.max_vif) -> list[Verdict]:
     """Drop the most inflated median-filled feature until none exceeds the limit: 'dropped', 'kept' or 'constant'."""
-    steps = _stepwise(*_filled_correlations(rows, features, with_gaps=features), max_vif)
+    steps = _stepwise(_filled_correlations(rows, features), max_vif)
     return [
         Verdict(name, idx, "dropped" if steps[name][0] else "kept", *steps[name])
         if name in steps
@@ -112,32 +111,26 @@ def judge_features(
 
     Values are told apart at nine decimals, so that rounding noise in a computed feature is no variety.
     """
-    rounded = "rint(value * 1e9)"
-    profile = {
-        **_screening(rounded, rules),
-        "n_rows": "count(*)",
-        "std": "stddev_samp(value)",
-        "n_distinct": _DISTINCT_ESTIMATE.format(rounded),
-    }
-    found = {candidates[row.idx]: row for row in sorted(aggregate(melt(rows, candidates), ["idx"], profile).collect())}
-    screened = [name for name, row in found.items() if row.status == "kept"]
-    with_gaps = [name for name in screened if found[name].n_missing]
-    steps = _stepwise(*_filled_correlations(rows, screened, with_gaps), rules.max_vif)
-
-    shares = {name: found[name].n_distinct / found[name].n_rows for name, (step, _) in steps.items() if not step}
-    limit = rules.min_distinct_share
-    if doubtful := [name for name, share in shares.items() if abs(share - limit) <= _DOUBTFUL * limit]:
-        for idx, n_distinct in _count_distinct(melt(rows, doubtful), rounded).collect():
-            shares[doubtful[idx]] = n_distinct / found[doubtful[idx]].n_rows
-
-    def status(name: str) -> str:
-        if name not in steps:
-            return "too_missing" if name in found and found[name].status == "too_missing" else "constant"
-        if name not in shares:
-            return "high_vif"
-        return "low_variance" if shares[name] <= limit or found[name].std <= rules.min_std else "selected"
-
-    return [Verdict(name, idx, status(name), *steps.get(name, ())) for idx, name in enumerate(candidates)]
+    found = correlate(rows, candidates)
+    std = dict(zip(candidates, found.std))
+    missing = dict(zip(candidates, (found.n_rows - found.n_pairs.diagonal()) / max(found.n_rows, 1)))
+    nearly_flat = _count_distinct_rounded(rows, [name for name in candidates if std[name] < 1e-8])
+    status = {name: "too_missing" for name in candidates if missing[name] > rules.max_missing_share}
+    status |= {name: "constant" for name, n_distinct in nearly_flat.items() if n_distinct <= 1}
+
+    screened = [name for name in candidates if name not in status]
+    if any(missing[name] for name in screened):
+        matrix = _filled_correlations(rows, screened)
+    else:
+        matrix = _varying(pd.DataFrame(found.r, list(candidates), list(candidates)).loc[screened, screened])
+    steps = _stepwise(matrix, rules.max_vif)
+    status |= {name: "high_vif" for name, (drop_step, _) in steps.items() if drop_step}
+
+    spread_out = [name for name in screened if name not in status and std[name] > rules.min_std]
+    status |= dict.fromkeys(_varied(rows, spread_out, exact_share(rules.min_distinct_share) * found.n_rows), "selected")
+    return [
+        Verdict(name, idx, status.get(name, "low_variance"), *steps.get(name, ())) for idx, name in enumerate(candidates)
+    ]
 
 
 def selected(verdicts: Sequence[Verdict]) -> list[str]:
@@ -145,38 +138,61 @@ def selected(verdicts: Sequence[Verdict]) -> list[str]:
     return [verdict.feature for verdict in verdicts if verdict.status == "selected"]
 
 
-def _count_distinct(values: DataFrame, value: str) -> DataFrame:
-    return aggregate(values, ["idx"], {"n_distinct": f"count(DISTINCT {value})"})
+def _varied(rows: DataFrame, features: Sequence[str], limit: Fraction) -> list[str]:
+    """The features with more than `limit` distinct values at nine decimals.
+
+    Counting in full would shuffle every value of a continuous feature, so it is kept for the close cases.
+    """
+    if limit < 1:
+        return list(features)
+    one_in = max(limit // _DISTINCT_AT_LIMIT, 1)
+    counts = _count_distinct_rounded(rows, features, one_in)
+    if one_in > 1:
+        counts |= _count_distinct_rounded(rows, [name for name in features if abs(counts[name] - limit) <= limit / 2])
+    return [name for name in features if counts[name] > limit]
+
+
+def _count_distinct_rounded(rows: DataFrame, features: Sequence[str], one_in: int = 1) -> dict[str, int]:
+    """Each feature's distinct values at nine decimals; an estimate if only one in several hash values is counted."""
+    if not features:
+        return {}
+    values = melt(rows, features).selectExpr("idx", "rint(value * 1e9) AS value")
+    found = dict(_count_distinct(values.where(f"xxhash64(value) % {one_in} = 0")).collect())
+    return {name: found.get(idx, 0) * one_in for idx, name in enumerate(features)}
+
+
+def _count_distinct(values: DataFrame) -> DataFrame:
+    return aggregate(values, ["idx"], {"n_distinct": "count(DISTINCT value)"})
+
+
+def _filled_correlations(rows: DataFrame, features: Sequence[str]) -> pd.DataFrame:
+    """The correlation matrix of the median-filled features that vary."""
+    filled = fill_missing(rows, column_quantiles(rows, features, 0.5))
+    return _varying(pd.DataFrame(correlate(filled, features).r, list(features), list(features)))
 
 
-def _filled_correlations(
-    rows: DataFrame, features: Sequence[str], with_gaps: Sequence[str]
-) -> tuple[list[str], np.ndarray]:
-    """The features that vary once median-filled, and their correlation matrix."""
-    medians = column_quantiles(rows, with_gaps, 0.5)
-    matrix = correlation_matrix(fill_missing(rows, {name: medians.get(name, 0.0) for name in with_gaps}), features)
-    varying = np.flatnonzero(np.isfinite(matrix.diagonal()))
-    return [features[idx] for idx in varying], matrix[np.ix_(varying, varying)]
+def _varying(matrix: pd.DataFrame) -> pd.DataFrame:
+    varies = np.isfinite(np.diag(matrix))
+    return matrix.loc[varies, varies]
 
 
-def _explained(matrix: np.ndarray) -> list[float]:
-    """R squared of each variable on the rest. Least squares, unlike an inverse, copes with exact combinations."""
-    shares = []
-    for target in range(len(matrix)):
-        others = np.delete(np.arange(len(matrix)), target)
-        weights = np.linalg.lstsq(matrix[np.ix_(others, others)], matrix[others, target], rcond=1e-13)[0]
-        shares.append(float(np.clip(weights @ matrix[others, target], 0.0, 1.0)))
+def _explained(matrix: pd.DataFrame) -> dict[str, float]:
+    """R squared of each feature on the rest. Least squares, unlike an inverse, copes with exact combinations."""
+    r, shares = matrix.to_numpy(), {}
+    for target, name in enumerate(matrix.index):
+        others = np.delete(np.arange(len(r)), target)
+        weights = np.linalg.lstsq(r[np.ix_(others, others)], r[others, target], rcond=1e-13)[0]
+        shares[name] = float(np.clip(weights @ r[others, target], 0.0, 1.0))
     return shares
 
 
-def _stepwise(names: Sequence[str], matrix: np.ndarray, max_vif: float) -> dict[str, tuple[int | None, float]]:
+def _stepwise(matrix: pd.DataFrame, max_vif: float) -> dict[str, tuple[int | None, float]]:
     """Per feature, the step at which it is dropped (None if it stays) and its last inflation factor."""
-    remaining = list(range(len(names)))
     dropped: dict[str, tuple[int | None, float]] = {}
     while True:
-        factors = dict(zip(remaining, map(inflation, _explained(matrix[np.ix_(remaining, remaining)]))))
-        if len(remaining) <= 2 or (largest := max(factors.values())) <= max_vif:
-            return dropped | {names[idx]: (None, factor) for idx, factor in factors.items()}
-        worst = next(idx for idx, factor in factors.items() if math.isclose(factor, largest, rel_tol=1e-11))
-        dropped[names[worst]] = (len(dropped) + 1, factors[worst])
-        remaining.remove(worst)
+        factors = {name: inflation(r_squared) for name, r_squared in _explained(matrix).items()}
+        if len(factors) <= 2 or (largest := max(factors.values())) <= max_vif:
+            return dropped | {name: (None, factor) for name, factor in factors.items()}
+        worst = next(name for name, factor in factors.items() if math.isclose(factor, largest, rel_tol=1e-11))
+        dropped[worst] = (len(dropped) + 1, factors[worst])
+        matrix = matrix.drop(index=worst, columns=worst)

@@ -11,6 +11,17 @@ from wearline.schema import EVENT_LOGS, FLEET_TABLES, KEY, LABEL, SENSORS, TABLE
 from wearline.sources.storage import materialised, output_folder, write_table
 from wearline.sources.tables import read_table, read_tables
 
+__all__ = [
+    "table_overview",
+    "missing_profile",
+    "value_counts",
+    "range_guard",
+    "duplicate_key_audit",
+    "collapse_duplicates",
+    "reading_gap_audit",
+    "orphan_events",
+]
+
 # Each categorical column, and the table that has it.
 CATEGORICAL_COLUMNS = {
     "failure": "failure_log",

@@ -9,77 +9,97 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wearline.operators import evaluation
 from wearline.operators.columns import small_table
-from wearline.operators.holdout import SplitMetrics
-from wearline.operators.model import SERVED_MODEL, RiskModel, predict, score_with_each
-from wearline.operators.sampling import SPLIT, labelled, split_chronologically
+from wearline.operators.holdout import Holdout
+from wearline.operators.model import SERVED_MODEL, predict, score_with_each
+from wearline.operators.ranking import SCORE_TOLERANCE, Ranking
+from wearline.operators.sampling import labelled, split_chronologically
 from wearline.plans.scoring import read_records_and_models
 from wearline.schema import LABEL
 from wearline.sources.reports import write_json
-from wearline.sources.storage import materialised, output_folder, staged
-
-_MODEL = ["model_name"]
+from wearline.sources.storage import output_folder
+
+__all__ = [
+    "roc_auc",
+    "ks_statistic",
+    "average_precision",
+    "ranking_metrics_approx",
+    "roc_curve",
+    "ks_curve",
+    "ks_best_threshold",
+    "confusion_metrics",
+    "classification_report",
+    "metrics_report",
+]
 
 
 def roc_auc(spark: SparkSession, data_dir: str, *, model_dir: str | None = None) -> DataFrame:
     """Compare the saved models by their exact area under the ROC curve."""
-    return _ranking_metrics(spark, data_dir, model_dir).selectExpr(*_MODEL, "n_pos", "n_neg", "auc")
+    return _ranking_metrics(spark, data_dir, model_dir).select("model_name", "n_pos", "n_neg", "auc")
 
 
 def ks_statistic(spark: SparkSession, data_dir: str, *, model_dir: str | None = None) -> DataFrame:
     """Measure how far each saved model separates the classes, by the exact Kolmogorov-Smirnov statistic."""
-    return _ranking_metrics(spark, data_dir, model_dir).selectExpr(*_MODEL, "n_pos", "n_neg", "ks")
+    return _ranking_metrics(spark, data_dir, model_dir).select("model_name", "n_pos", "n_neg", "ks")
 
 
 def average_precision(spark: SparkSession, data_dir: str, *, model_dir: str | None = None) -> DataFrame:
     """Compare the saved models by average precision, the ranking metric for rare failures."""
-    return _ranking_metrics(spark, data_dir, model_dir).selectExpr(*_MODEL, "n_pos", "ap")
+    return _ranking_metrics(spark, data_dir, model_dir).select("model_name", "n_pos", "ap")
 
 
 def ranking_metrics_approx(spark: SparkSession, data_dir: str, *, model_dir: str | None = None) -> DataFrame:
     """Estimate each saved model's AUC, KS and best threshold within 0.002, without ranking the scores."""
-    scored, models = _score(spark, data_dir, model_dir)
-    return _for_every_model(evaluation.estimate_ranking_metrics(scored, _MODEL, LABEL), models, ["n_pos", "n_neg"])
+    names, ranking = _rank(spark, data_dir, model_dir)
+    rows = [(name, *estimate) for name, estimate in zip(names, ranking.estimates())]
+    schema = "model_name string, n_pos bigint, n_neg bigint, auc double, ks double, threshold double"
+    return small_table(spark, rows, schema)
 
 
 def roc_curve(
     spark: SparkSession, data_dir: str, *, model_dir: str | None = None, model_name: str = SERVED_MODEL
 ) -> DataFrame:
     """Give every point of a saved model's ROC curve."""
-    scored, _ = _score(spark, data_dir, model_dir, model_name)
-    return evaluation.roc_points(evaluation.rank_scores(scored, _MODEL, LABEL))
+    _, ranking = _rank(spark, data_dir, model_dir, model_name)
+    return ranking.roc_points()
 
 
 def ks_curve(
     spark: SparkSession, data_dir: str, *, model_dir: str | None = None, model_name: str = SERVED_MODEL
 ) -> DataFrame:
     """Give the cumulative score distributions of failing and non-failing records under a saved model."""
-    scored, _ = _score(spark, data_dir, model_dir, model_name)
-    return evaluation.ks_points(evaluation.rank_scores(scored, _MODEL, LABEL))
+    _, ranking = _rank(spark, data_dir, model_dir, model_name)
+    return ranking.ks_points()
 
 
 def ks_best_threshold(
     spark: SparkSession, data_dir: str, *, model_dir: str | None = None, n_bins: Sequence[int] = (200, 400)
 ) -> DataFrame:
     """Choose each saved model's decision threshold as the score quantile that best separates the classes."""
-    scored, _ = _score(spark, data_dir, model_dir)
-    ranked = materialised(evaluation.rank_scores(scored, _MODEL, LABEL))
-    best = evaluation.best_thresholds(ranked, _MODEL, n_bins, evaluation.SCORE_TOLERANCE)
-    return best.selectExpr(*_MODEL, "n_bins", "threshold", "ks", "tpr", "fpr")
+    names, ranking = _rank(spark, data_dir, model_dir)
+    rows = [
+        (name, size, cut.threshold, cut.ks, cut.tpr, cut.fpr)
+        for name, cuts in zip(names, ranking.best_cuts(n_bins, SCORE_TOLERANCE))
+        for size, cut in cuts.items()
+    ]
+    schema = "model_name string, n_bins int, threshold double, ks double, tpr double, fpr double"
+    return small_table(spark, rows, schema)
 
 
 def confusion_metrics(spark: SparkSession, data_dir: str, *, model_dir: str | None = None) -> DataFrame:
     """Give each saved model's confusion matrix, precision, recall and F1 at its serving threshold."""
-    scored, models = _score(spark, data_dir, model_dir)
-    counts = _for_every_model(evaluation.confusion_counts(scored, _MODEL, LABEL), models, ["tn", "fp", "fn", "tp"])
-    return evaluation.with_class_metrics(counts)
+    records, models = read_records_and_models(spark, data_dir, model_dir)
+    scored = score_with_each(labelled(records, LABEL), models, [LABEL])
+    every_model = small_table(spark, [(model.name,) for model in models], "model_name string")
+    padded = scored.unionByName(every_model, allowMissingColumns=True)
+    return evaluation.with_class_metrics(evaluation.confusion_counts(padded, ["model_name"], LABEL))
 
 
 def classification_report(
     spark: SparkSession, data_dir: str, *, model_dir: str | None = None, model_name: str = SERVED_MODEL
 ) -> DataFrame:
     """Report a saved model's precision, recall, F1 and support per class, with accuracy and both averages."""
-    scored, _ = _score(spark, data_dir, model_dir, model_name)
-    return evaluation.per_class_report(evaluation.confusion_counts(scored, [], LABEL))
+    records, (model,) = read_records_and_models(spark, data_dir, model_dir, model_name)
+    return evaluation.per_class_report(evaluation.confusion_counts(predict(records, model), [], LABEL))
 
 
 def metrics_report(
@@ -92,27 +112,20 @@ def metrics_report(
 ) -> DataFrame:
     """Write the training job's ``metrics.json`` for a saved model, on an earlier and a later period of records."""
     records, (model,) = read_records_and_models(spark, data_dir, model_dir, model_name)
-    periods = split_chronologically(labelled(records, LABEL)).where(f"{SPLIT} != 'gap'")
-    with staged(evaluation.rank_scores(predict(periods, model), [SPLIT], LABEL)) as ranked:
-        metrics = SplitMetrics.measure(ranked, len(model.features), tolerance=evaluation.SCORE_TOLERANCE)
+    periods = split_chronologically(labelled(records, LABEL))
+    metrics = Holdout(periods, model, LABEL).metrics(tolerance=SCORE_TOLERANCE)
     write_json(spark, metrics.document(), f"{output_folder(spark, output_dir)}/metrics.json")
     return metrics.table(spark)
 
 
-def _score(
+def _rank(
     spark: SparkSession, data_dir: str, model_dir: str | None, model_name: str | None = None
-) -> tuple[DataFrame, list[RiskModel]]:
+) -> tuple[list[str], Ranking]:
     records, models = read_records_and_models(spark, data_dir, model_dir, model_name)
-    return score_with_each(labelled(records, LABEL), models, [LABEL]), models
+    return [model.name for model in models], Ranking(records, LABEL, [model.probability(records) for model in models])
 
 
 def _ranking_metrics(spark: SparkSession, data_dir: str, model_dir: str | None) -> DataFrame:
-    scored, models = _score(spark, data_dir, model_dir)
-    metrics = evaluation.ranking_metrics(evaluation.rank_scores(scored, _MODEL, LABEL), _MODEL)
-    return _for_every_model(metrics, models, ["n_pos", "n_neg", "ks", "ap"])
-
-
-def _for_every_model(per_model: DataFrame, models: Sequence[RiskModel], zero: list[str]) -> DataFrame:
-    """Give a model its row even if there is no labelled record."""
-    names = small_table(per_model.sparkSession, [(model.name,) for model in models], "model_name string")
-    return names.join(per_model.hint("broadcast"), _MODEL, "left").fillna(0, zero)
+    names, ranking = _rank(spark, data_dir, model_dir)
+    rows = [(name, *metrics) for name, metrics in zip(names, ranking.metrics())]
+    return small_table(spark, rows, "model_name string, n_pos bigint, n_neg bigint, auc double, ks double, ap double")

@@ -11,6 +11,8 @@ from wearline.operators.sampling import labelled
 from wearline.plans.scoring import read_records_and_models
 from wearline.schema import LABEL, RECORD_ID
 
+__all__ = ["linear_shap", "shap_waterfall", "shap_global"]
+
 
 def linear_shap(
     spark: SparkSession, data_dir: str, *, model_dir: str | None = None, model_name: str = SERVED_MODEL

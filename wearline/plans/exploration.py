@@ -6,7 +6,7 @@ from pyspark.sql.types import NumericType
 from wearline.errors import DataQualityError
 from wearline.operators import profile
 from wearline.operators.columns import aggregate, fill_defaults, find_columns, small_table
-from wearline.operators.correlation import correlation_table, pairwise_correlation
+from wearline.operators.correlation import correlation_table
 from wearline.operators.features import FeatureSpec
 from wearline.operators.quality import HAS_KEY, IS_VALID, key_repetition, valid_readings
 from wearline.operators.timeline import COUNT_COLUMNS, attach_register, flag_readings, merge_history
@@ -17,6 +17,19 @@ from wearline.sources.reports import write_reports
 from wearline.sources.storage import output_folder, staged
 from wearline.sources.tables import read_fleet, read_history, read_labelled_records, read_table, read_tables
 
+__all__ = [
+    "timeline_eda_report",
+    "numeric_summary",
+    "numeric_summary_approx",
+    "sensor_histogram",
+    "sensor_box_stats",
+    "sensor_correlation",
+    "feature_eda_report",
+    "feature_correlation",
+    "top_feature_box_stats",
+    "decile_event_rate",
+]
+
 _READING_TOTALS = {"readings": "count(*)", "invalid_readings": f"count_if(NOT {IS_VALID})"}
 _TIMELINE_TOTALS = {
     "timeline_rows": "count(*)",
@@ -91,7 +104,7 @@ def sensor_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def sensor_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlate the raw sensors with each other and with the failure flag, each pair on the rows that have both."""
     telemetry, failure_log = read_tables(spark, data_dir, ["telemetry", "failure_log"]).values()
-    return pairwise_correlation(flag_readings(telemetry.where(HAS_KEY), failure_log), [*SENSORS, FAILURE_FLAG])
+    return correlation_table(flag_readings(telemetry.where(HAS_KEY), failure_log), [*SENSORS, FAILURE_FLAG])
 
 
 def feature_eda_report(spark: SparkSession, data_dir: str, output_dir: str | None = None, *, top: int = 6) -> DataFrame:
@@ -116,7 +129,7 @@ def feature_eda_report(spark: SparkSession, data_dir: str, output_dir: str | Non
 def feature_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the full correlation matrix of the engineered features and the label."""
     with staged(fleet_features(read_history(spark, data_dir)).drop(*KEY)) as rows:
-        return correlation_table(rows, rows.columns)
+        return correlation_table(rows, rows.columns).drop("n_pairs")
 
 
 def top_feature_box_stats(spark: SparkSession, data_dir: str, *, top: int = 6) -> DataFrame:

@@ -25,6 +25,15 @@ from wearline.sources.reports import write_json
 from wearline.sources.storage import output_folder, write_table
 from wearline.sources.tables import History, read_history, read_table, read_tables
 
+__all__ = [
+    "feature_table",
+    "feature_table_row_frames",
+    "feature_table_upsert",
+    "rolling_sensor_stats",
+    "horizon_labels",
+    "horizon_balance",
+]
+
 # One day, one week and two weeks.
 HORIZONS = (24, 168, 336)
 

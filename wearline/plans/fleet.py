@@ -18,6 +18,7 @@ from wearline.operators.features import (
 from wearline.operators.joins import join_by_machine
 from wearline.operators.model import SERVED_MODEL, predict
 from wearline.operators.quality import valid_readings
+from wearline.operators.ranking import auc_by_group
 from wearline.operators.scan import SeriesLayout, total_before
 from wearline.operators.timeline import average_readings, flagged_points
 from wearline.schema import KEY, LABEL, MACHINE
@@ -25,6 +26,8 @@ from wearline.sources.models import load_model
 from wearline.sources.storage import materialised, output_folder, write_table
 from wearline.sources.tables import read_table, read_tables
 
+__all__ = ["fleet_risk_backfill", "fleet_latest_risk", "fleet_backtest"]
+
 
 def fleet_risk_backfill(
     spark: SparkSession,
@@ -69,9 +72,8 @@ def fleet_backtest(
     make, cells = ["model"], ["tn", "fp", "fn", "tp"]
     per_machine = evaluation.confusion_counts(scored, [*make, MACHINE], LABEL)
     counts = aggregate(per_machine, make, {"n_machines": "count(*)", **{cell: f"sum({cell})" for cell in cells}})
-    areas = evaluation.ranking_metrics(evaluation.rank_scores(scored, make, LABEL), make)
     return (
         evaluation.with_class_metrics(counts)
-        .join(areas, make)
+        .join(auc_by_group(scored, make, LABEL), make)
         .selectExpr(*make, "n_machines", "tn + fp + fn + tp AS n_rows", *cells, "precision", "recall", "auc")
     )

@@ -14,6 +14,8 @@ from wearline.sources.incremental import AppendTable
 from wearline.sources.storage import cached, output_folder
 from wearline.sources.tables import History
 
+__all__ = ["ingest_csv_files", "csv_to_timeline", "parse_telemetry_csv"]
+
 
 def ingest_csv_files(
     spark: SparkSession, landing_dir: str, output_dir: str | None = None, *, strict: bool = False

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wearline.operators import preprocess, sampling
 from wearline.operators.columns import nullify_non_finite
-from wearline.operators.quantiles import column_quantiles
+from wearline.operators.distribution import column_quantiles
 from wearline.operators.sampling import FOLD, SEED, SPLIT
 from wearline.schema import LABEL, RECORD_ID, SENSOR_FEATURES, TIME
 from wearline.session import concurrently
@@ -15,6 +15,20 @@ from wearline.sources.reports import write_csv, write_json
 from wearline.sources.storage import output_folder
 from wearline.sources.tables import read_labelled_records, read_records
 
+__all__ = [
+    "median_impute",
+    "standard_scale",
+    "winsorize_class0",
+    "winsor_ks_report",
+    "medians_and_caps_approx",
+    "sample_records",
+    "stratified_split",
+    "chronological_split",
+    "stratified_folds",
+    "undersample_negatives",
+    "class_weights",
+]
+
 _RECORD = [RECORD_ID, *SENSOR_FEATURES]
 
 

@@ -5,8 +5,8 @@ Models are loaded from `model_dir`, by default the data folder.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wearline.operators.evaluation import compare_samples
 from wearline.operators.model import SERVED_MODEL, RiskModel, align, predict, score_with_each, with_message
+from wearline.operators.ranking import compare_samples
 from wearline.schema import RECORD_ID, SENSOR_FEATURES
 from wearline.session import concurrently
 from wearline.sources import requests
@@ -15,6 +15,16 @@ from wearline.sources.requests import REQUEST_ID
 from wearline.sources.storage import cached, materialised, output_folder, write_table
 from wearline.sources.tables import read_labelled_records, read_records, read_table
 
+__all__ = [
+    "align_features",
+    "score_batch",
+    "top_risk",
+    "validate_requests",
+    "parse_request_records",
+    "score_requests",
+    "request_drift_ks",
+]
+
 
 def align_features(
     spark: SparkSession, data_dir: str, *, model_dir: str | None = None, model_name: str = "compact"

@@ -7,20 +7,43 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-SETTINGS = {
+# What can only be chosen when a session starts.
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
+    # The training jobs run the same generated code in many passes, so keep it compiled.
+    "spark.sql.codegen.cache.maxEntries": "5000",
+}
+
+# What the jobs ask of any session that they run in.
+RUNTIME_SETTINGS = {
+    # The JVM never compiles a longer method, and a model's formula makes for long ones.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    "spark.sql.codegen.useIdInClassName": "false",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Of a JSON member name that a request repeats, the last counts.
+    "spark.sql.variant.allowDuplicateKeys": "true",
+    # Streams keep state for every key seen. RocksDB holds it on disk, and uploads only a batch's changes.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings; without `master`, spark-submit decides where it runs."""
-    builder = SparkSession.builder.appName("wearline").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("wearline").config(map={**STARTUP_SETTINGS, **(settings or {})})
+    return configure((builder.master(master) if master else builder).getOrCreate())
+
+
+def configure(spark: SparkSession) -> SparkSession:
+    """The session, after giving it each of the RUNTIME_SETTINGS that its owner has not chosen a value for."""
+    for name, value in RUNTIME_SETTINGS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark
 
 
 def task_count(spark: SparkSession) -> int:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from wearline.errors import MissingInputError
 from wearline.functions.sql import quoted
-from wearline.sources.storage import find
+from wearline.sources.storage import find, write_parquet
 
 
 def _complete(spark: SparkSession, path: str, prefix: str, before: int | None) -> list[int]:
@@ -30,7 +30,7 @@ class AppendTable:
 
     def append(self, rows: DataFrame, batch: int) -> None:
         """Store the rows as the given batch."""
-        rows.write.mode("overwrite").parquet(f"{self.path}/batch={batch}")
+        write_parquet(rows, f"{self.path}/batch={batch}")
 
     def batches(self, before: int | None = None) -> list[int]:
         """The numbers of the complete batches, ascending."""
@@ -71,7 +71,7 @@ class UpsertTable:
         self._changes.append(rows, batch)
         _, pending = self._parts(before=batch + 1)
         if len(pending) >= self.compact_after:
-            self.read(before=batch + 1).write.mode("overwrite").parquet(f"{self.path}/snapshot={batch}")
+            write_parquet(self.read(before=batch + 1), f"{self.path}/snapshot={batch}")
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or the rows as they were before a batch."""

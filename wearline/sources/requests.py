@@ -13,6 +13,7 @@ from wearline.functions.text import is_spelled_as
 from wearline.operators.columns import aggregate
 from wearline.operators.model import DEFAULT_THRESHOLD, RiskModel, predict, with_message
 from wearline.schema import SENSOR_FEATURES
+from wearline.session import configure
 
 REQUEST_ID = "request_id"
 RESULT_COLUMNS = [REQUEST_ID, "record_idx", "proba", "threshold", "pred", "message"]
@@ -25,10 +26,8 @@ def parse_requests(
 
     The reasons for a refusal are, in this order: 'bad_json', 'bad_records', 'bad_value', 'bad_threshold' and
     'empty_records'. A refused request keeps its ``body``. A record is an array of the features' values.
-
-    Of a repeated member name the last counts. Spark offers that only as a session setting, so it is set here.
     """
-    requests.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    configure(requests.sparkSession)
     # Spark stops reading after the first JSON value. Following the body with its own hash inside an array
     # shows whether anything else came after it.
     sealed = requests.dropDuplicates([REQUEST_ID]).selectExpr(

@@ -64,9 +64,15 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     return str(output_dir) if output_dir else scratch_folder(spark)
 
 
+def write_parquet(rows: DataFrame, path: str) -> None:
+    """Write Parquet in place of an earlier run's. Doubles hardly repeat, so no dictionary is tried on them."""
+    plain = {f"parquet.enable.dictionary#{name}": "false" for name, kind in rows.dtypes if kind == "double"}
+    rows.write.options(**plain).parquet(path, mode="overwrite")
+
+
 def write_table(rows: DataFrame, path: str) -> DataFrame:
-    """Write a Parquet table in place of an earlier run's, and return it as read from there."""
-    rows.write.mode("overwrite").parquet(path)
+    """Write a Parquet table, and return it as read from there."""
+    write_parquet(rows, path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

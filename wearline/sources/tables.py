@@ -12,7 +12,7 @@ from wearline.functions.text import parse_cell
 from wearline.operators.columns import require_columns
 from wearline.operators.sampling import labelled
 from wearline.schema import CSV_HEADERS, CSV_KINDS, EVENT_LOGS, FLEET_TABLES, LABEL, SENSOR_FEATURES, TABLES
-from wearline.session import concurrently
+from wearline.session import concurrently, configure
 from wearline.sources.storage import find
 
 
@@ -32,6 +32,7 @@ class History:
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Read ``<table>.parquet`` or, for a fleet table without one, the files ``*<kind>.csv``."""
+    configure(spark)
     parquet = f"{data_dir}/{table}.parquet"
     if find(spark, parquet):
         return conform(spark.read.parquet(parquet), table)

@@ -18,6 +18,8 @@ from wearline.sources.storage import cached
 from wearline.sources.tables import History, read_table
 from wearline.streaming.runtime import LiveJob, StreamOptions, append_to_files, read_arrivals, start
 
+__all__ = ["stream_range_guard", "stream_timeline_upsert", "stream_machine_risk"]
+
 _QUARANTINE = "quarantine/readings"
 
 
@@ -35,7 +37,7 @@ def stream_range_guard(
     by_day = telemetry.where(HAS_KEY).selectExpr("*", f"{day_start(TIME)} AS day_start")
     writer = aggregate(by_day, daily.keys, figures).writeStream.outputMode("update").foreachBatch(daily.upsert)
     queries = [
-        start(spark, writer, output_dir, "daily_violations", options),
+        start(writer, output_dir, "daily_violations", options),
         append_to_files(valid_readings(telemetry), output_dir, "clean_readings", options),
         append_to_files(invalid_readings(telemetry), output_dir, _QUARANTINE, options),
     ]
@@ -64,7 +66,7 @@ def stream_timeline_upsert(
 
     writer = merge_observations(observations(arriving)).writeStream.outputMode("update").foreachBatch(store)
     queries = [
-        start(spark, writer, output_dir, "timeline", options),
+        start(writer, output_dir, "timeline", options),
         append_to_files(invalid_readings(arriving.telemetry), output_dir, _QUARANTINE, options),
     ]
     return LiveJob(queries, timeline)
@@ -101,7 +103,7 @@ def stream_machine_risk(
             risk.upsert(predict(features, model).selectExpr(*KEY, "n_points", *SENSOR_FEATURES, "proba", "pred"), batch_id)
 
     writer = read_arrivals(spark, landing_dir, "telemetry", options).writeStream.foreachBatch(update)
-    return LiveJob([start(spark, writer, output_dir, "machine_risk", options)], risk)
+    return LiveJob([start(writer, output_dir, "machine_risk", options)], risk)
 
 
 def _changed_windows(arrived: DataFrame, known: DataFrame | None) -> DataFrame:

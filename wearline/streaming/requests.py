@@ -11,6 +11,8 @@ from wearline.sources.models import load_model
 from wearline.sources.storage import cached
 from wearline.streaming.runtime import LiveJob, StreamOptions, read_arrivals, start
 
+__all__ = ["score_stream", "stream_request_monitor"]
+
 
 def score_stream(
     spark: SparkSession,
@@ -32,7 +34,7 @@ def score_stream(
             quarantine.append(requests.refused_requests(parsed), batch_id)
 
     writer = _new_requests(spark, landing_dir, model, options).writeStream.foreachBatch(answer)
-    return LiveJob([start(spark, writer, output_dir, "results", options)], results)
+    return LiveJob([start(writer, output_dir, "results", options)], results)
 
 
 def stream_request_monitor(
@@ -57,7 +59,7 @@ def stream_request_monitor(
     }
     hourly = UpsertTable(spark, f"{output_dir}/hourly_requests", ["hour_start"])
     writer = aggregate(scored, hourly.keys, figures).writeStream.outputMode("update").foreachBatch(hourly.upsert)
-    return LiveJob([start(spark, writer, output_dir, "hourly_requests", options)], hourly)
+    return LiveJob([start(writer, output_dir, "hourly_requests", options)], hourly)
 
 
 def _new_requests(spark: SparkSession, landing_dir: str, model: RiskModel, options: StreamOptions) -> DataFrame:

@@ -7,17 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from wearline.schema import table_ddl
+from wearline.session import configure
 from wearline.sources.incremental import AppendTable, UpsertTable
 
-# Without a limit on lateness, state is kept for every key seen. RocksDB holds it on disk instead of the
-# heap, and with a changelog a batch uploads only what it changed.
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 
 @dataclass(frozen=True)
 class StreamOptions:
@@ -55,26 +47,17 @@ class LiveJob:
 
 def read_arrivals(spark: SparkSession, landing_dir: str, table: str, options: StreamOptions) -> DataFrame:
     """The declared columns of a table's arriving files, as a stream."""
-    reader = spark.readStream.schema(table_ddl(table)).option("maxFilesPerTrigger", options.files_per_batch)
-    return reader.parquet(f"{landing_dir}/{table}")
+    reader = configure(spark).readStream.schema(table_ddl(table))
+    return reader.option("maxFilesPerTrigger", options.files_per_batch).parquet(f"{landing_dir}/{table}")
 
 
-def start(
-    spark: SparkSession, writer: DataStreamWriter, output_dir: str, name: str, options: StreamOptions
-) -> StreamingQuery:
-    """Start a query. It copies the session's settings, so the state defaults are set for that moment only."""
+def start(writer: DataStreamWriter, output_dir: str, name: str, options: StreamOptions) -> StreamingQuery:
+    """Start a query whose progress is kept under the output folder."""
     trigger = {"processingTime": options.interval} if options.interval else {"availableNow": True}
-    unset = {key: value for key, value in _STATE_SETTINGS.items() if spark.conf.get(key, None) is None}
-    try:
-        for key, value in unset.items():
-            spark.conf.set(key, value)
-        return writer.option("checkpointLocation", f"{output_dir}/checkpoints/{name}").trigger(**trigger).start()
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
+    return writer.option("checkpointLocation", f"{output_dir}/checkpoints/{name}").trigger(**trigger).start()
 
 
 def append_to_files(rows: DataFrame, output_dir: str, name: str, options: StreamOptions) -> StreamingQuery:
     """Start appending a stream to a Parquet table, each row exactly once."""
     writer = rows.writeStream.format("parquet").option("path", f"{output_dir}/{name}")
-    return start(rows.sparkSession, writer, output_dir, name, options)
+    return start(writer, output_dir, name, options)
