@@ -42,12 +42,11 @@ def _sum_ranges(values: np.ndarray, start: np.ndarray, stop: np.ndarray) -> np.n
 
 
 def _reduce_outside(function: str, frame: str, values: np.ndarray, start: np.ndarray, stop: np.ndarray) -> np.ndarray:
-    """Reduce the values before each `start`, those from each `stop` on, or all of them."""
+    """Reduce the values 'before' each `start`, those 'after', from each `stop` on, or 'all' of these."""
     reducer, empty = _REDUCERS[function]
-    if frame == "after":
-        return reducer.accumulate(np.append(values, empty)[::-1])[::-1][stop]
-    running = reducer.accumulate(np.append(empty, values))
-    return running[start] if frame == "before" else np.full(len(start), running[-1])
+    before = empty if frame == "after" else reducer.accumulate(np.append(empty, values))[start]
+    after = empty if frame == "before" else reducer.accumulate(np.append(values, empty)[::-1])[::-1][stop]
+    return reducer(before, after)
 
 
 def _values(table: pa.Table, name: str, missing: float = 0) -> np.ndarray:
@@ -122,7 +121,8 @@ class WindowKernel:
             result[f"{name}_sum"] = _sum_ranges(_values(rows, name), start, stop) + outside
         for name, (function, frame) in self.scans.items():
             reducer, empty = _REDUCERS[function]
-            inside = _reduce_outside(function, frame, np.where(is_own, _values(rows, name, empty), empty), own, stop)
+            values = np.where(is_own, _values(rows, name, empty), empty)
+            inside = _reduce_outside(function, frame, values, own, own if frame == "all" else stop)
             scanned = reducer(inside, _values(surroundings, name)) if surroundings else inside
             result[name] = scanned if function == "sum" else pa.array(scanned, mask=scanned == empty)
         return pa.table(result)

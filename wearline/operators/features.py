@@ -1,7 +1,7 @@
 """Trailing features and failure labels on the timeline."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
@@ -72,6 +72,11 @@ def sensor_features(sensors: Sequence[str], suffix: str) -> dict[str, str]:
     return features
 
 
+def history_features(names: Sequence[str], spec: FeatureSpec = FeatureSpec()) -> list[str]:
+    """Those of the named features that come from the event logs or a machine's whole past, not from its sensors."""
+    return [name for name in replace(spec, sensors=()).features if name in names]
+
+
 def measure_layout(readings: DataFrame, spec: FeatureSpec = FeatureSpec()) -> SeriesLayout:
     """Which machines to split over several tasks. Raw readings tell as well as the timeline, and cost less."""
     return SeriesLayout.measure(readings, [spec.machine], epoch_micros(quoted(spec.time)), reach=spec.width)

@@ -46,8 +46,8 @@ class RiskModel:
         ]
 
     def log_odds(self, rows: DataFrame) -> str:
-        """A row's log-odds of failure."""
-        return f"({literal(self.intercept)} + ({' + '.join(self.effects(rows))}))"
+        """A row's log-odds of failure. Effects that overflow in opposite directions count as cancelling."""
+        return f"({literal(self.intercept)} + nanvl({' + '.join(self.effects(rows))}, 0D))"
 
     def probability(self, rows: DataFrame) -> str:
         """A row's probability of failure."""
@@ -87,13 +87,16 @@ def align(rows: DataFrame, scales: Scales, keys: Sequence[str]) -> DataFrame:
     return rows.selectExpr(*map(quoted, keys), f"inline({cells}) AS (idx, feature, raw_value, z)")
 
 
-def coefficient_table(spark: SparkSession, model: RiskModel) -> DataFrame:
-    """The model's features with their preprocessing and coefficient, the largest in absolute size first."""
+def coefficient_table(spark: SparkSession, model: RiskModel, candidates: Sequence[str] | None = None) -> DataFrame:
+    """The model's features with their preprocessing and coefficient, the largest in absolute size first.
+
+    ``idx`` is a feature's place in the model, or among the `candidates` that it was fitted from.
+    """
     by_size = sorted(enumerate(model.coefficients), key=lambda entry: -abs(entry[1]))
     rows = []
     for rank, (idx, coef) in enumerate(by_size, start=1):
         feature, *preprocessing = astuple(model.scales[idx])
-        rows.append((feature, idx, *preprocessing, coef, model.intercept, rank))
+        rows.append((feature, (candidates or model.features).index(feature), *preprocessing, coef, model.intercept, rank))
     return small_table(
         spark,
         rows,

@@ -1,6 +1,7 @@
 """Jobs that apply a saved model to the fleet's own readings.
 
-Models are loaded from `model_dir`, by default the data folder.
+Models are loaded from `model_dir`, by default the data folder. Errors and maintenance are read only
+for a model that uses more than sensor statistics.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,7 @@ from wearline.operators.features import (
     FeatureSpec,
     build_latest_features,
     build_sensor_features,
+    history_features,
     latest_times,
     measure_layout,
 )
@@ -21,10 +23,11 @@ from wearline.operators.quality import valid_readings
 from wearline.operators.ranking import auc_by_group
 from wearline.operators.scan import SeriesLayout, total_before
 from wearline.operators.timeline import average_readings, flagged_points
+from wearline.plans.features import fleet_features
 from wearline.schema import KEY, LABEL, MACHINE
 from wearline.sources.models import load_model
 from wearline.sources.storage import materialised, output_folder, write_table
-from wearline.sources.tables import read_table, read_tables
+from wearline.sources.tables import read_history, read_table, read_tables
 
 __all__ = ["fleet_risk_backfill", "fleet_latest_risk", "fleet_backtest"]
 
@@ -38,8 +41,12 @@ def fleet_risk_backfill(
     model_name: str = SERVED_MODEL,
 ) -> DataFrame:
     """Score the fleet's whole history from its raw readings, and write every reading time's ``risk``."""
-    model, telemetry = load_model(spark, model_dir or data_dir, model_name), read_table(spark, data_dir, "telemetry")
-    features = build_sensor_features(average_readings(telemetry), layout=measure_layout(telemetry))
+    model = load_model(spark, model_dir or data_dir, model_name)
+    if history_features(model.features):
+        features = fleet_features(read_history(spark, data_dir), FeatureSpec(with_label=False))
+    else:
+        telemetry = read_table(spark, data_dir, "telemetry")
+        features = build_sensor_features(average_readings(telemetry), layout=measure_layout(telemetry))
     risk = predict(features, model).selectExpr(*KEY, "proba", "pred")
     return write_table(risk, f"{output_folder(spark, output_dir)}/risk")
 
@@ -51,9 +58,14 @@ def fleet_latest_risk(
     model = load_model(spark, model_dir or data_dir, model_name)
     telemetry, machines = read_tables(spark, data_dir, ["telemetry", "machines"]).values()
     readings = valid_readings(telemetry)
-    latest = with_top_feature(predict(build_latest_features(readings, latest_times(readings)), model), model)
+    if history_features(model.features):
+        features = fleet_features(read_history(spark, data_dir)).join(latest_times(readings).toDF(*KEY), KEY)
+    else:
+        features = build_latest_features(readings, latest_times(readings))
+    latest = with_top_feature(predict(features, model), model)
     rated = materialised(latest.selectExpr(*KEY, "proba", "pred", "top_feature", "top_effect", "0 AS fleet"))
-    ranked = SeriesLayout.measure(rated, ["fleet"], "-proba").scan(rated, "-proba", {"ahead": total_before("1")}, [MACHINE])
+    layout = SeriesLayout.measure(rated, ["fleet"], "-proba")
+    ranked = layout.scan(rated, "-proba", {"ahead": total_before("1")}, ties=[MACHINE])
     return ranked.join(machines.select(MACHINE, "model", "age"), MACHINE, "left").selectExpr(
         *KEY, "model", "age", "proba", "pred", "ahead + 1 AS risk_rank", "top_feature", "top_effect"
     )
@@ -65,9 +77,13 @@ def fleet_backtest(
     """Check a saved model against the fleet's real failures, per make of machine, where the outcome is known."""
     model = load_model(spark, model_dir or data_dir, model_name)
     telemetry, failure_log, machines = read_tables(spark, data_dir, ["telemetry", "failure_log", "machines"]).values()
-    features = build_sensor_features(flagged_points(telemetry, failure_log), FeatureSpec(), measure_layout(telemetry))
-    predictions = join_by_machine(predict(features.where("complete"), model), machines.select(MACHINE, "model"))
-    scored = materialised(predictions.selectExpr("coalesce(model, 'unknown') AS model", MACHINE, LABEL, "proba", "pred"))
+    if history_features(model.features):
+        features = fleet_features(read_history(spark, data_dir), complete_only=True)
+    else:
+        points = flagged_points(telemetry, failure_log)
+        features = build_sensor_features(points, FeatureSpec(), measure_layout(telemetry)).where("complete")
+    predictions = join_by_machine(predict(features, model), machines.select(MACHINE, "model"))
+    scored = materialised(predictions.select("model", MACHINE, LABEL, "proba", "pred").fillna({"model": "unknown"}))
 
     make, cells = ["model"], ["tn", "fp", "fn", "tp"]
     per_machine = evaluation.confusion_counts(scored, [*make, MACHINE], LABEL)

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from wearline.errors import MissingInputError
 from wearline.functions.text import parse_cell
-from wearline.operators.columns import require_columns
+from wearline.operators.columns import require_columns, with_columns
+from wearline.operators.quality import parse_event_time
 from wearline.operators.sampling import labelled
-from wearline.schema import CSV_HEADERS, CSV_KINDS, EVENT_LOGS, FLEET_TABLES, LABEL, SENSOR_FEATURES, TABLES
+from wearline.schema import CSV_HEADERS, CSV_KINDS, EVENT_LOGS, FLEET_TABLES, LABEL, SENSOR_FEATURES, TABLES, TIME
 from wearline.session import concurrently, configure
 from wearline.sources.storage import find
 
@@ -76,7 +77,9 @@ def read_csv_table(spark: SparkSession, paths: str | list[str], table: str) -> D
     text = spark.read.csv(paths, header=True, escape='"', enforceSchema=False)
     named = text.withColumnsRenamed({header: name for name, header in CSV_HEADERS.items()})
     require_columns(named, TABLES[table], table)
-    return named.withColumns({name: F.expr(parse_cell(f"trim({name})", kind)) for name, kind in TABLES[table].items()})
+    cells = {name: parse_cell(f"trim({name})", kind) for name, kind in TABLES[table].items() if name != TIME}
+    typed = with_columns(named, cells)
+    return parse_event_time(typed, strict=False) if TIME in TABLES[table] else typed
 
 
 def conform(rows: DataFrame, table: str) -> DataFrame:

@@ -1,13 +1,14 @@
 """Live jobs on the fleet's readings and events."""
 
-from datetime import timedelta
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wearline.errors import ModelError
 from wearline.functions.sql import literal
 from wearline.functions.temporal import day_start
 from wearline.operators.columns import aggregate
-from wearline.operators.features import build_latest_features, latest_times, readings_in_window
+from wearline.operators.features import build_latest_features, history_features, latest_times, readings_in_window
 from wearline.operators.model import SERVED_MODEL, predict
 from wearline.operators.quality import HAS_KEY, IS_VALID, in_range, invalid_readings, valid_readings
 from wearline.operators.timeline import attach_register, merge_observations, observations
@@ -87,6 +88,8 @@ def stream_machine_risk(
     instead. A window only moves forward, so a reading that arrives behind it is not kept at all.
     """
     model = load_model(spark, model_dir, model_name)
+    if lacking := history_features(model.features):
+        raise ModelError(f"Readings alone do not give the features {', '.join(lacking)} of model '{model.name}'")
     recent = AppendTable(spark, f"{output_dir}/recent_readings")
     risk = UpsertTable(spark, f"{output_dir}/machine_risk", [MACHINE])
 
@@ -95,12 +98,11 @@ def stream_machine_risk(
         known = risk.read(before=batch_id) if risk.batches(before=batch_id) else None
         with cached(_changed_windows(arrived, known)) as window_ends:
             ((earliest_end,),) = window_ends.selectExpr("min(window_end)").collect()
-            if earliest_end is None:
-                return
             recent.append(readings_in_window(arrived, window_ends).drop("window_end"), batch_id)
-            in_reach = f"{TIME} > {literal(earliest_end - timedelta(hours=WINDOW_HOURS))}"
+            in_reach = f"{TIME} > {literal(earliest_end or datetime.max)} - INTERVAL {WINDOW_HOURS} HOURS"
             features = build_latest_features(recent.read(before=batch_id + 1).where(in_reach), window_ends)
-            risk.upsert(predict(features, model).selectExpr(*KEY, "n_points", *SENSOR_FEATURES, "proba", "pred"), batch_id)
+            current = predict(features, model).selectExpr(*KEY, "n_points", *SENSOR_FEATURES, "proba", "pred")
+            risk.upsert(current, batch_id)
 
     writer = read_arrivals(spark, landing_dir, "telemetry", options).writeStream.foreachBatch(update)
     return LiveJob([start(writer, output_dir, "machine_risk", options)], risk)
