@@ -57,7 +57,8 @@ def design(frame, model):
 
 def probabilities(frame, model):
     log_odds = model.intercept + (design(frame, model) * model.coefficients).sum(axis=1)
-    return 1 / (1 + np.exp(-log_odds))
+    with np.errstate(over="ignore"):
+        return 1 / (1 + np.exp(-log_odds))
 
 
 def optimality_gap(frame, labels, model, c=1.0, balanced=True):
