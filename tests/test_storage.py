@@ -3,10 +3,10 @@ from types import SimpleNamespace
 
 import pytest
 
-from wearline.errors import MissingInputError, WearlineError
+from wearline.errors import MissingInputError, OutputError
 from wearline.session import RUNTIME_SETTINGS, configure
 from wearline.sources.incremental import AppendTable, UpsertTable
-from wearline.sources.storage import shared_folder, staged
+from wearline.sources.storage import shared_folder, staged, write_table
 
 
 def test_staged_rows_lie_in_the_shared_folder_and_only_for_the_block(spark):
@@ -21,10 +21,19 @@ def test_staged_rows_lie_in_the_shared_folder_and_only_for_the_block(spark):
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_never_falls_back_to_a_local_folder(master):
     session = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
-    with pytest.raises(WearlineError, match="spark.checkpoint.dir"):
+    with pytest.raises(OutputError, match="spark.checkpoint.dir"):
         shared_folder(session)
 
 
+def test_a_job_replaces_its_own_output_and_nothing_else(spark, tmp_path):
+    for size in (3, 2):
+        assert write_table(spark.range(size), f"{tmp_path}/ours").count() == size
+    spark.range(5).write.parquet(f"{tmp_path}/theirs")
+    with pytest.raises(OutputError, match="theirs exists"):
+        write_table(spark.range(1), f"{tmp_path}/theirs")
+    assert spark.read.parquet(f"{tmp_path}/theirs").count() == 5
+
+
 def test_settings_that_the_owner_chose_are_left_alone(spark):
     session, chosen = spark.newSession(), "spark.sql.codegen.hugeMethodLimit"
     session.conf.set(chosen, "12345")

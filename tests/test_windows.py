@@ -69,8 +69,8 @@ def plain_scans(rows):
 @pytest.mark.parametrize("chunk_rows", [10, 150, 100_000])
 @pytest.mark.parametrize("width", [1, 700, 30_000])
 def test_trailing_windows_match_brute_force(frame, rows, width, chunk_rows):
-    layout = SeriesLayout.measure(rows, ["series"], "t", reach=width, chunk_rows=chunk_rows)
-    assert (layout.cuts is None) == (chunk_rows > len(frame))
+    layout = SeriesLayout(rows, ["series"], "t", reach=width, chunk_rows=chunk_rows)
+    assert bool(layout.cuts) == (chunk_rows < len(frame))
     windows = trailing_windows(rows, layout, "t", width, keep=[], described=["x"], summed=["events"], scans=SCANS)
     np.testing.assert_allclose(window_results(windows, "t"), brute_force_windows(frame, "t", width), rtol=1e-9, atol=1e-9)
     assert_same_rows(windows.select("series", "t", *SCANS), plain_scans(rows))
@@ -87,15 +87,24 @@ def test_trailing_rows_match_brute_force(spark, frame, width):
 
 @pytest.mark.parametrize("chunk_rows", [10, 100_000])
 def test_scans_match_plain_window_functions(rows, chunk_rows):
-    layout = SeriesLayout.measure(rows, ["series"], "t", chunk_rows=chunk_rows)
+    layout = SeriesLayout(rows, ["series"], "t", chunk_rows=chunk_rows)
     assert_same_rows(layout.scan(rows, "t", SCANS).select("series", "t", *SCANS), plain_scans(rows))
 
 
+def test_a_search_tree_of_three_levels_finds_the_chunks(spark):
+    rows = spark.range(30_000).selectExpr("1 AS series", "id AS t")
+    layout = SeriesLayout(rows, ["series"], "t", chunk_rows=5)
+    (cuts,) = layout.cuts.values()
+    located = layout.locate(rows, "t", "chunk").toArrow()
+    assert len(cuts) > 64 * 64
+    np.testing.assert_array_equal(located["chunk"], np.searchsorted(cuts, located["t"], side="right"))
+
+
 def test_a_burst_is_spread_over_chunks_both_when_it_comes_and_when_it_expires(spark):
     width = 10**9
     rows = spark.range(300_000).selectExpr("if(id < 150000, 0, id % 500) AS series", "if(id < 100000, id, id * 50000) AS t")
-    layout = SeriesLayout.measure(rows, ["series"], "t", reach=width, chunk_rows=2_000)
-    located = layout.locate(rows, {"own": "t", "expiry": f"t + {width}"})
+    layout = SeriesLayout(rows, ["series"], "t", reach=width, chunk_rows=2_000)
+    located = layout.locate(layout.locate(rows, "t", "own"), f"t + {width}", "expiry")
     for chunk in ("own", "expiry"):
         assert located.groupBy("series", chunk).count().selectExpr("max(count)").first()[0] < 7_000
 

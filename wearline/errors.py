@@ -19,3 +19,7 @@ class TrainingError(WearlineError):
 
 class ModelError(WearlineError):
     """A saved model is absent or incomplete."""
+
+
+class OutputError(WearlineError):
+    """There is nowhere to write, or something else is in the way."""

@@ -7,7 +7,7 @@ A bin that is too full for a task is divided by a further pass; one full of equa
 """
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from fractions import Fraction
 from functools import partial
 from typing import NamedTuple
@@ -95,21 +95,12 @@ class Distribution:
     def values_at(self, ranks: Sequence[Sequence[int]]) -> list[list[float]]:
         """Per series, the values at the given ranks, which count from 0 and must be below its size."""
         wanted = {series: np.unique(np.array(own, np.int64)) for series, own in enumerate(ranks)}
-
-        def holding(bins: pd.DataFrame, series: int, own: Sequence[int]) -> pd.DataFrame:
-            candidates = bins[bins.series == series]
-            return candidates.iloc[np.searchsorted(candidates.below, own, side="right") - 1]
-
-        def needed(bins: pd.DataFrame) -> pd.DataFrame:
-            return bins.loc[sorted({label for item in wanted.items() for label in holding(bins, *item).index})]
-
-        bins = self._refine(needed)
+        bins = self._refine(partial(_holding_any, ranks))
         known = bins[bins.lo == bins.hi].rename(columns={"lo": "value"})
         if len(known) < len(bins):
             found = self._accumulate(bins[bins.lo < bins.hi], wanted).toArrow().to_pandas()
             known = pd.concat([part[["series", "below", "value"]] for part in (known, found) if len(part)])
-        known = known.sort_values("below")
-        return [holding(known, series, own).value.tolist() for series, own in enumerate(ranks)]
+        return [own.value.tolist() for own in _holding_each(ranks, known.sort_values("below"))]
 
     def quantiles(self, levels: Sequence[float]) -> list[list[float]]:
         """Per series, the linear interpolations at the positions level * (n - 1); none for a series without values."""
@@ -121,6 +112,13 @@ class Distribution:
             for own, values in zip(places, found)
         ]
 
+    def estimates(self, levels: Sequence[float], max_error: float) -> list[float | None]:
+        """Per series, a value whose rank is within the share `max_error` of that series' level, from histograms alone."""
+        sizes = np.array([summary.n for summary in self.summaries])
+        ranks = [[max(math.ceil(exact_share(level) * n) - 1, 0)] if n else [] for level, n in zip(levels, sizes.tolist())]
+        bins = self._refine(partial(_holding_any, ranks), lambda bins: bins.n > max_error * sizes[bins.series])
+        return [next(iter(own.lo), None) for own in _holding_each(ranks, bins)]
+
     def count(self, ranges: Sequence[Sequence[tuple[float, float]]]) -> list[list[Contents]]:
         """Per series, the contents of each of its closed ranges (lo, hi)."""
         listed = [(series, lo, hi) for series, own in enumerate(ranges) for lo, hi in own]
@@ -199,6 +197,17 @@ def exact_share(level: float) -> Fraction:
     return Fraction(level).limit_denominator(10**9)
 
 
+def _holding_each(ranks: Sequence[Sequence[int]], bins: pd.DataFrame) -> Iterator[pd.DataFrame]:
+    """Per series, the bin that holds each of its ranks."""
+    for series, own in enumerate(ranks):
+        candidates = bins[bins.series == series]
+        yield candidates.iloc[np.searchsorted(candidates.below, own, side="right") - 1]
+
+
+def _holding_any(ranks: Sequence[Sequence[int]], bins: pd.DataFrame) -> pd.DataFrame:
+    return bins.loc[sorted({label for own in _holding_each(ranks, bins) for label in own.index})]
+
+
 def _summarise(bins: pd.DataFrame) -> Summary:
     """Moments were taken from each bin's own edge, so a large offset common to all values costs no precision."""
     missing, bins = int(bins.n[bins.lo == np.inf].sum()), bins[bins.lo < np.inf]

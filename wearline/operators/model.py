@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wearline.functions.numeric import sigmoid
 from wearline.functions.sql import array, literal, quoted
-from wearline.operators.columns import small_table
+from wearline.operators.columns import name_at, small_table
 from wearline.operators.preprocess import Scales
 
 SERVED_MODEL = "baseline"
@@ -78,6 +78,14 @@ def score_with_each(rows: DataFrame, models: Sequence[RiskModel], keep: Sequence
     return scored.selectExpr(*kept, "model_name", "proba", "int(proba >= _threshold) AS pred")
 
 
+def riskiest_rows(rows: DataFrame, models: Sequence[RiskModel], key: str) -> DataFrame:
+    """Per model, the key and ``proba`` of the row that it rates highest; of tied rows, the lowest key."""
+    best = array(f"min(struct(-{model.probability(rows)} AS negated, {quoted(key)} AS id))" for model in models)
+    per_model = rows.selectExpr(f"{best} AS best").selectExpr("posexplode(best) AS (idx, top)").where("top IS NOT NULL")
+    name = name_at([model.name for model in models])
+    return per_model.selectExpr(f"{name} AS model_name", f"top.id AS {quoted(key)}", "-top.negated AS proba")
+
+
 def align(rows: DataFrame, scales: Scales, keys: Sequence[str]) -> DataFrame:
     """One row per row and model feature, in the model's order: the ``raw_value`` and its standardised ``z``."""
     cells = array(

@@ -9,9 +9,8 @@ from pyspark.sql import DataFrame
 
 from wearline.functions.numeric import EDGE_TOLERANCE, finite, kolmogorov_tail
 from wearline.functions.sql import literal, literal_array, quoted
-from wearline.operators.columns import aggregate, fetched, for_every_column, melt, with_columns
+from wearline.operators.columns import aggregate, fetched, for_every_column, melt, small_table, with_columns
 from wearline.operators.distribution import Distribution, Summary, column_quantiles
-from wearline.operators.profile import SKETCH_ACCURACY
 
 CAP_QUANTILE = 0.99
 CAPPING_SCHEMA = "feature string, n bigint, cap double, ks_stat double, p_value double"
@@ -116,14 +115,16 @@ def capping_effect(rows: DataFrame, features: Sequence[str], caps: Mapping[str,
     )
 
 
-def estimate_medians_and_caps(rows: DataFrame, features: Sequence[str], label: str, level: float = CAP_QUANTILE) -> DataFrame:
-    """The filling medians and class 0 caps from mergeable sketches, in a single pass."""
-    values = melt(rows, features, [f"{quoted(label)} = 0 AS is_class0"])
-    estimates = {
-        "n_values": "count(value)",
-        "n_class0": "count(value) FILTER (WHERE is_class0)",
-        "impute_median": f"percentile_approx(value, 0.5, {SKETCH_ACCURACY})",
-        "cap": f"percentile_approx(value, {level}, {SKETCH_ACCURACY}) FILTER (WHERE is_class0)",
-    }
-    per_feature = for_every_column(aggregate(values, ["idx"], estimates), features)
-    return per_feature.fillna(0, ["n_values", "n_class0"]).drop("idx")
+def estimate_medians_and_caps(
+    rows: DataFrame, features: Sequence[str], label: str, level: float = CAP_QUANTILE, max_error: float = 0.001
+) -> DataFrame:
+    """The filling medians and class 0 caps, each within the share `max_error` of its rank. No value is shuffled."""
+    size = len(features)
+    values = Distribution(rows, list(map(quoted, features)), ["true", f"{quoted(label)} = 0"])
+    counts = [summary.n for summary in values.summaries]
+    estimates = values.estimates([0.5] * size + [level] * size, max_error)
+    return small_table(
+        rows.sparkSession,
+        zip(features, counts[:size], counts[size:], estimates[:size], estimates[size:]),
+        "feature string, n_values bigint, n_class0 bigint, impute_median double, cap double",
+    )

@@ -22,7 +22,7 @@ from wearline.schema import TIME
 QUARTILES = (0.25, 0.5, 0.75)
 
 # `percentile_approx` errs by at most one part in this many of the rank.
-SKETCH_ACCURACY = 5_000
+_SKETCH_ACCURACY = 5_000
 
 _MOMENTS = {
     "n": "count(value)",
@@ -102,7 +102,7 @@ def summarise_approx(rows: DataFrame, columns: Sequence[str], by: Sequence[str])
     A partition of a table in time order holds a few rows of very many groups, for which partial sketches
     are larger than the rows. So the rows are first brought together by group, with large groups split.
     """
-    sketch = f"percentile_approx(value, {literal_array(QUARTILES)}, {SKETCH_ACCURACY})"
+    sketch = f"percentile_approx(value, {literal_array(QUARTILES)}, {_SKETCH_ACCURACY})"
     statistics = ", ".join(f"{value} AS {name}" for name, value in {**_MOMENTS, "quartiles": sketch}.items())
     per_column = array(f"struct({statistics.replace('value', finite(f'double({quoted(name)})'))})" for name in columns)
     groups = list(map(quoted, by))

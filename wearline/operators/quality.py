@@ -122,7 +122,7 @@ def collapse(
 def reading_steps(telemetry: DataFrame) -> DataFrame:
     """Per machine, how far the steps between its distinct reading times are from one hour."""
     keyed = telemetry.where(HAS_KEY).select(KEY)
-    layout = SeriesLayout.measure(keyed, [MACHINE], epoch_micros(TIME))
+    layout = SeriesLayout(keyed, [MACHINE], epoch_micros(TIME))
     times = keyed.distinct().selectExpr("*", f"{epoch_micros(TIME)} AS micros")
     steps = layout.scan(times, "micros", {"before": previous_value("micros")})
     audit = {

@@ -178,7 +178,7 @@ class Ranking:
 def auc_by_group(scored: DataFrame, by: Sequence[str], label: str) -> DataFrame:
     """The exact ``auc`` of ``proba`` for any number of groups; null for a group that lacks a class."""
     counts = aggregate(scored, [*by, "proba"], {"pos": f"sum({quoted(label)})", "neg": f"sum(1 - {quoted(label)})"})
-    ranked = SeriesLayout.measure(scored, by, "proba").scan(counts, "proba", {"beaten": total_before("neg")})
+    ranked = SeriesLayout(scored, by, "proba").scan(counts, "proba", {"beaten": total_before("neg")})
     return aggregate(ranked, by, {"auc": "try_divide(sum(pos * (beaten + neg / 2)), double(sum(pos)) * sum(neg))"})
 
 

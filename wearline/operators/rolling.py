@@ -51,13 +51,15 @@ def trailing_windows(
     each `described` column x, x_sum for each `summed` integer column, and the `scans` of integers, which
     need no further shuffle this way.
     """
-    scans, by = scans or {}, list(layout.by)
+    scans, by = scans or {}, layout.by
     inputs, kernel, result = _prepare(rows, by, position, width, keep, described, summed, scans)
-    if layout.cuts is None:
+    if not layout.cuts:
         whole_series = inputs.selectExpr("*", "true AS _own").groupBy(by)
         return whole_series.applyInArrow(lambda series: kernel.windows(series, None), result)
 
-    chunks = {CHUNK: quoted(position), _EXPIRY_CHUNK: f"{quoted(position)} + {width}"}
+    def with_chunks(part: DataFrame) -> DataFrame:
+        return layout.locate(layout.locate(part, quoted(position)), f"{quoted(position)} + {width}", _EXPIRY_CHUNK)
+
     totals = {
         f"{name}_{partial}": template.format(finite(quoted(name)))
         for name in described
@@ -65,12 +67,12 @@ def trailing_windows(
     }
     totals |= {name: f"sum({quoted(name)})" for name in summed}
     totals |= {name: f"{scan.function}({name})" for name, scan in scans.items()}
-    summaries = aggregate(layout.locate(inputs.where(layout.is_cut), chunks), [*by, *chunks], totals)
+    summaries = aggregate(with_chunks(layout.cut_series(inputs)), [*by, CHUNK, _EXPIRY_CHUNK], totals)
     surroundings = summaries.groupBy(by).applyInArrow(
         lambda series: kernel.surroundings(series), summaries.drop(_EXPIRY_CHUNK).schema.toNullable()
     )
 
-    copies = layout.locate(inputs, chunks).selectExpr(
+    copies = with_chunks(inputs).selectExpr(
         "*", f"explode(if({CHUNK} = {_EXPIRY_CHUNK}, array(true), array(true, false))) AS _own"
     )
     sent = with_columns(copies, {CHUNK: f"if(_own, {CHUNK}, {_EXPIRY_CHUNK})"}).drop(_EXPIRY_CHUNK)

@@ -6,13 +6,13 @@ fall decides only how evenly the work is spread, never the result.
 """
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from typing import Literal
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, StructType
+from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StructType
 
 from wearline.functions.sql import literal, quoted
 from wearline.operators.columns import aggregate, small_table, with_columns
@@ -30,6 +30,8 @@ _MIN_PROBES_PER_CHUNK = 4
 # No more probes than this are fetched. That bounds the cuts, which are broadcast, at some 30 MB.
 _MAX_PROBES = 16_000_000
 _MAX_LISTED_SERIES = 1_000
+# A node of the search tree holds fewer than 2 ** _NODE_BITS cuts.
+_NODE_BITS = 6
 
 
 @dataclass(frozen=True)
@@ -99,72 +101,71 @@ def scan_chunks(
     return with_columns(scanned, merged).drop(CHUNK, *outside)
 
 
-def search_sorted(rows: DataFrame, ascending: str, longest: int, values: Mapping[str, str]) -> DataFrame:
-    """Add, per named value, how many elements of an ascending array of at most `longest` are at most that value.
-
-    The binary search is written out step by step, since a lambda would end whole-stage code generation.
-    """
-    rows = with_columns(rows, dict.fromkeys(values, "0"))
-    for bit in reversed(range(longest.bit_length())):
-        step = 1 << bit
-        advanced = {
-            name: f"{name} + if(get({ascending}, {name} + {step - 1}) <= {value}, {step}, 0)"
-            for name, value in values.items()
-        }
-        rows = with_columns(rows, advanced)
-    return rows
-
-
-@dataclass(frozen=True)
 class SeriesLayout:
-    """Where to cut the series that the non-null `by` columns tell apart. Short series stay whole, as chunk 0."""
+    """Where to cut the series that the non-null `by` columns tell apart. Short series stay whole, as chunk 0.
 
-    by: Sequence[str]
-    cuts: DataFrame | None = None
-    most_cuts: int = 0
-    # A condition that the rows of every cut series meet, simple enough to reach the file scan.
-    is_cut: str = "true"
-
-    @classmethod
-    def measure(
-        cls, rows: DataFrame, by: Sequence[str], position: str, *, reach: int = 0, chunk_rows: int | None = None
-    ) -> "SeriesLayout":
-        """Cut every long series into chunks of about `chunk_rows` rows, however its positions cluster.
+    Creating it probes the rows, and cuts every long series into chunks of about `chunk_rows` rows however its
+    positions cluster. `reach` is the width of a trailing window, for which a row is handled again that much later.
+    """
 
-        `reach` is the width of a trailing window, for which each row is handled again that much later.
-        """
-        spark, n_rows = rows.sparkSession, max(rows.count(), 1)
+    def __init__(
+        self, rows: DataFrame, by: Sequence[str], position: str, *, reach: int = 0, chunk_rows: int | None = None
+    ):
+        self.by = list(by)
+        n_rows = max(rows.count(), 1)
         if chunk_rows is None:
-            chunk_rows = min(max(n_rows // (_CHUNKS_PER_TASK * task_count(spark)), _MIN_CHUNK_ROWS), _MAX_CHUNK_ROWS)
+            even_share = n_rows // (_CHUNKS_PER_TASK * task_count(rows.sparkSession))
+            chunk_rows = min(max(even_share, _MIN_CHUNK_ROWS), _MAX_CHUNK_ROWS)
         fraction = min(_PROBES_PER_CHUNK / chunk_rows, _MAX_PROBES / n_rows, 1.0)
         per_chunk = max(round(fraction * chunk_rows), _MIN_PROBES_PER_CHUNK)
-        probed = rows.sample(fraction=fraction, seed=0).selectExpr(*map(quoted, by), f"double({position}) AS _position")
+        probed = rows.sample(fraction=fraction, seed=0).selectExpr(*map(quoted, by), f"double({position}) AS _at")
         probes = probed.toArrow().drop_null().to_pandas()
-        long_series = probes[probes.groupby(list(by))["_position"].transform("size") >= 2 * per_chunk]
+        of_long_series = probes[probes.groupby(self.by)["_at"].transform("size") >= 2 * per_chunk]
 
-        found = []
-        for series, positions in long_series.groupby(list(by))["_position"]:
+        self._key_fields = probed.schema.fields[:-1]
+        self.cuts: dict[tuple, np.ndarray] = {}
+        for series, positions in of_long_series.groupby(self.by)["_at"]:
             handled = np.sort(np.concatenate([positions, positions + reach]))
             places = np.linspace(0, len(handled), len(positions) // per_chunk, endpoint=False, dtype=int)
-            found.append((*series, np.unique(handled[places[1:]]).tolist()))
-        if not found:
-            return cls(by)
-        schema = StructType(probed.schema.fields[:-1]).add("_cuts", ArrayType(DoubleType()))
-        layout = cls(by, small_table(spark, found, schema), max(len(cuts) for *_, cuts in found))
-        leading = long_series[by[0]].unique().tolist()
-        if len(leading) > _MAX_LISTED_SERIES:
-            return layout
-        return replace(layout, is_cut=f"{quoted(by[0])} IN ({', '.join(map(literal, leading))})")
-
-    def locate(self, rows: DataFrame, positions: Mapping[str, str]) -> DataFrame:
-        """Add, under each name, the chunk of the row's series that holds the given position."""
-        if self.cuts is None:
-            return with_columns(rows, dict.fromkeys(positions, "0"))
-        with_cuts = rows.join(F.broadcast(self.cuts), list(self.by), "left")
-        return search_sorted(with_cuts, "_cuts", self.most_cuts, positions).drop("_cuts")
+            self.cuts[series] = np.unique(handled[places[1:]])
+        self._leading_keys = of_long_series[by[0]].unique().tolist()
+
+    def cut_series(self, rows: DataFrame) -> DataFrame:
+        """The rows of at least the series that are cut, by a filter that is simple enough to reach the file scan."""
+        if len(self._leading_keys) > _MAX_LISTED_SERIES:
+            return rows
+        return rows.where(f"{quoted(self.by[0])} IN ({', '.join(map(literal, self._leading_keys))})")
+
+    def locate(self, rows: DataFrame, position: str, name: str = CHUNK) -> DataFrame:
+        """Add the chunk of the row's series that holds the position.
+
+        The cuts are searched as a tree, one join per level, so a row never carries more than a few of them.
+        """
+        rows = with_columns(rows, {name: "0"})
+        most_cuts = max(map(len, self.cuts.values()), default=0)
+        schema = StructType([*self._key_fields]).add(name, IntegerType()).add("_cuts", ArrayType(DoubleType()))
+        for level in reversed(range(0, most_cuts.bit_length(), _NODE_BITS)):
+            stride, span = 1 << level, 1 << (level + _NODE_BITS)
+            nodes = [
+                (*series, start // span, cuts[start + stride - 1 : start + span - 1 : stride])
+                for series, cuts in self.cuts.items()
+                for start in range(0, len(cuts), span)
+            ]
+            at_node = rows.join(F.broadcast(small_table(rows.sparkSession, nodes, schema)), [*self.by, name], "left")
+            searched = _count_passed(at_node, position, min((most_cuts >> level).bit_length(), _NODE_BITS))
+            rows = with_columns(searched, {name: f"{name} * {1 << _NODE_BITS} + _passed"}).drop("_cuts", "_passed")
+        return rows
 
     def scan(self, rows: DataFrame, position: str, scans: Mapping[str, Scan], ties: Sequence[str] = ()) -> DataFrame:
         """Add one column per scan, along each series in the order of `position` and then `ties`."""
-        chunk = {CHUNK: position}
-        cut = None if self.cuts is None else self.locate(rows.where(self.is_cut), chunk)
-        return scan_chunks(self.locate(rows, chunk), self.by, ", ".join([position, *ties]), scans, cut)
+        cut = self.locate(self.cut_series(rows), position) if self.cuts else None
+        return scan_chunks(self.locate(rows, position), self.by, ", ".join([position, *ties]), scans, cut)
+
+
+def _count_passed(rows: DataFrame, position: str, steps: int) -> DataFrame:
+    """Add how many ``_cuts`` are at most the position. A lambda would end code generation, so the steps are spelled."""
+    passed = "0"
+    for step in (1 << bit for bit in reversed(range(steps))):
+        advance = f"if(get(_cuts, {passed} + {step - 1}) <= {position}, {step}, 0)"
+        rows, passed = with_columns(rows, {"_passed": f"{passed} + {advance}"}), "_passed"
+    return rows

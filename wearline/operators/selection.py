@@ -13,7 +13,8 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 
-from wearline.functions.numeric import ratio
+from wearline.functions.numeric import finite, ratio
+from wearline.functions.sql import array, quoted
 from wearline.operators.columns import aggregate, for_every_column, melt
 from wearline.operators.correlation import correlate
 from wearline.operators.distribution import column_quantiles, exact_share
@@ -21,8 +22,8 @@ from wearline.operators.preprocess import fill_missing
 
 # A feature whose unexplained share of variance is below this counts as a combination of the others.
 _EXACT_FIT = 1e-10
-# A HyperLogLog sketch with a standard error of 0.8%.
-_DISTINCT_ESTIMATE = "hll_sketch_estimate(hll_sketch_agg(if(value IS NULL, NULL, xxhash64(value)), 14))"
+# A theta sketch of this size is exact for small counts and has a standard error of 0.8% for large ones.
+_DISTINCT_ESTIMATE = "theta_sketch_estimate(theta_sketch_agg({}, 14))"
 # A first count of distinct values covers the part of the hash space that holds this many of a feature at the
 # limit. Features that come out within half of that, eight standard errors, are then counted in full.
 _DISTINCT_AT_LIMIT = 256
@@ -69,9 +70,11 @@ def low_variance(
     values = melt(rows, candidates)
     spread = {"n_rows": "count(*)", "std": "if(min(value) = max(value) AND count(value) > 1, 0D, stddev_samp(value))"}
     if exact:
-        measured = aggregate(values, ["idx"], spread).join(_count_distinct(values), "idx")
+        distinct = _count_distinct(values)
     else:
-        measured = aggregate(values, ["idx"], {**spread, "n_distinct": _DISTINCT_ESTIMATE})
+        sketches = array(_DISTINCT_ESTIMATE.format(finite(f"double({quoted(name)})")) for name in candidates)
+        distinct = rows.selectExpr(f"{sketches} AS counts").selectExpr("posexplode(counts) AS (idx, n_distinct)")
+    measured = aggregate(values, ["idx"], spread).join(distinct.hint("broadcast"), "idx")
     share = ratio("n_distinct", "n_rows")
     return (
         for_every_column(measured, candidates)

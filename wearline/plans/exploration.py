@@ -14,7 +14,7 @@ from wearline.plans.features import fleet_features
 from wearline.schema import FAILURE_FLAG, KEY, LABEL, MACHINE, SENSOR_FEATURES, SENSORS
 from wearline.session import concurrently
 from wearline.sources.reports import write_reports
-from wearline.sources.storage import output_folder, staged
+from wearline.sources.storage import cached, output_folder, staged
 from wearline.sources.tables import read_fleet, read_history, read_labelled_records, read_table, read_tables
 
 __all__ = [
@@ -97,8 +97,8 @@ def sensor_histogram(spark: SparkSession, data_dir: str, *, bins: int = 50) -> D
 def sensor_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each sensor's spread at failures with its spread otherwise, over all valid readings."""
     telemetry, failure_log = read_tables(spark, data_dir, ["telemetry", "failure_log"]).values()
-    readings = flag_readings(valid_readings(telemetry), failure_log)
-    return profile.box_statistics(readings, SENSORS, FAILURE_FLAG).withColumnRenamed("column_name", "sensor")
+    with cached(flag_readings(valid_readings(telemetry), failure_log).selectExpr(*SENSORS, FAILURE_FLAG)) as readings:
+        return profile.box_statistics(readings, SENSORS, FAILURE_FLAG).withColumnRenamed("column_name", "sensor")
 
 
 def sensor_correlation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -79,7 +79,7 @@ def winsor_ks_report(
 def medians_and_caps_approx(
     spark: SparkSession, data_dir: str, *, cap_quantile: float = preprocess.CAP_QUANTILE
 ) -> DataFrame:
-    """Estimate the filling medians and the class 0 caps in one pass, each within 0.1% of its rank."""
+    """Estimate the filling medians and the class 0 caps from histograms, each within 0.1% of its rank."""
     return preprocess.estimate_medians_and_caps(read_records(spark, data_dir), SENSOR_FEATURES, LABEL, cap_quantile)
 
 

@@ -5,14 +5,14 @@ Models are loaded from `model_dir`, by default the data folder.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wearline.operators.model import SERVED_MODEL, RiskModel, align, predict, score_with_each, with_message
+from wearline.operators.model import SERVED_MODEL, RiskModel, align, predict, riskiest_rows, with_message
 from wearline.operators.ranking import compare_samples
 from wearline.schema import RECORD_ID, SENSOR_FEATURES
 from wearline.session import concurrently
 from wearline.sources import requests
 from wearline.sources.models import load_model, load_models
 from wearline.sources.requests import REQUEST_ID
-from wearline.sources.storage import cached, materialised, output_folder, write_table
+from wearline.sources.storage import cached, claim, materialised, output_folder, write_table
 from wearline.sources.tables import read_labelled_records, read_records, read_table
 
 __all__ = [
@@ -50,10 +50,7 @@ def score_batch(
 
 def top_risk(spark: SparkSession, data_dir: str, *, model_dir: str | None = None) -> DataFrame:
     """Find the record that each saved model rates as most likely to fail; of tied ones, the lowest id."""
-    scored = score_with_each(*read_records_and_models(spark, data_dir, model_dir), [RECORD_ID])
-    # Spark applies a limit on the row number in each task, so only each task's best rows are shuffled.
-    place = f"row_number() OVER (PARTITION BY model_name ORDER BY proba DESC, {RECORD_ID}) AS place"
-    return scored.selectExpr("model_name", RECORD_ID, "proba", place).where("place = 1").drop("place")
+    return riskiest_rows(*read_records_and_models(spark, data_dir, model_dir), RECORD_ID)
 
 
 def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,7 +83,7 @@ def score_requests(
         results = write_table(requests.answer_requests(parsed, model), f"{output}/results")
         concurrently(
             spark,
-            lambda: requests.responses(results).write.json(f"{output}/responses", mode="overwrite"),
+            lambda: requests.responses(results).write.json(claim(spark, f"{output}/responses"), mode="overwrite"),
             lambda: write_table(requests.refused_requests(parsed), f"{output}/quarantine/requests"),
         )
     return results

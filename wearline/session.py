@@ -20,6 +20,8 @@ RUNTIME_SETTINGS = {
     # The JVM never compiles a longer method, and a model's formula makes for long ones.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.sql.codegen.useIdInClassName": "false",
+    # A reading compresses to about ten bytes, so a small file is already worth several tasks.
+    "spark.sql.files.openCostInBytes": "2m",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Of a JSON member name that a request repeats, the last counts.
     "spark.sql.variant.allowDuplicateKeys": "true",

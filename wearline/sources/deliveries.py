@@ -17,8 +17,7 @@ from wearline.operators.columns import aggregate, small_table, union_all
 from wearline.operators.joins import join_salted
 from wearline.operators.scan import CHUNK, scan_chunks, total_before
 from wearline.schema import CSV_HEADERS, CSV_KINDS, MACHINE, TABLES, TIME
-from wearline.session import task_count
-from wearline.sources.storage import escape_glob, find
+from wearline.sources.storage import escape_glob, exists, find
 from wearline.sources.tables import read_table
 
 ORIGIN = ["file_id", "record_no"]
@@ -46,7 +45,7 @@ def read_deliveries(spark: SparkSession, landing_dir: str, skip: DataFrame | Non
         return rows if skip is None else rows.join(skip.select("file_id"), "file_id", "left_anti")
 
     found = []
-    if find(spark, f"{landing_dir}/csv_files.parquet"):
+    if exists(spark, f"{landing_dir}/csv_files.parquet"):
         found.append(_unpack(new(read_table(spark, landing_dir, "csv_files"))))
     if paths := find(spark, f"{landing_dir}/*/*.csv"):
         listing = new(_identify(small_table(spark, zip(paths), "path string")))
@@ -106,7 +105,7 @@ def _unpack(packed: DataFrame) -> tuple[DataFrame, DataFrame]:
     lines = files.selectExpr(
         "file_id", "kind", "places", f"posexplode(if(status = 'loaded', {filled_lines}, NULL)) AS (record_no, line)"
     )
-    return files.drop("csv_text"), lines.where("record_no > 0").repartition(task_count(packed.sparkSession), *ORIGIN)
+    return files.drop("csv_text"), lines.where("record_no > 0").hint("rebalance", *ORIGIN)
 
 
 def _identify(rows: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from wearline.errors import MissingInputError
 from wearline.functions.sql import quoted
-from wearline.sources.storage import find, write_parquet
+from wearline.sources.storage import claim, find, write_parquet
 
 
 def _complete(spark: SparkSession, path: str, prefix: str, before: int | None) -> list[int]:
@@ -30,7 +30,7 @@ class AppendTable:
 
     def append(self, rows: DataFrame, batch: int) -> None:
         """Store the rows as the given batch."""
-        write_parquet(rows, f"{self.path}/batch={batch}")
+        write_parquet(rows, f"{claim(self.spark, self.path)}/batch={batch}")
 
     def batches(self, before: int | None = None) -> list[int]:
         """The numbers of the complete batches, ascending."""

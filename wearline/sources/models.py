@@ -18,7 +18,7 @@ from wearline.operators.model import DEFAULT_THRESHOLD, SERVED_MODEL, RiskModel
 from wearline.operators.preprocess import FeatureScale, Scales
 from wearline.session import concurrently
 from wearline.sources.reports import read_json, write_json
-from wearline.sources.storage import find, write_table
+from wearline.sources.storage import exists, write_table
 
 _SCHEMAS = {
     "saved_models": "model_name string, penalty string, intercept double, threshold double, settings string",
@@ -49,7 +49,7 @@ def load_models(spark: SparkSession, folder: str, name: str | None = None) -> li
 
     def read(table: str) -> list[Row]:
         path = f"{folder}/{table}.parquet"
-        if not find(spark, path):
+        if not exists(spark, path):
             raise ModelError(f"{folder} has no table '{table}'; train and save a model first")
         stored = spark.read.schema(_SCHEMAS[table]).parquet(path)
         rows = stored.where(f"model_name = {literal(name)}" if name else "true").coalesce(1).take(_MAX_ROWS + 1)

@@ -8,14 +8,13 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from wearline.session import concurrently
-from wearline.sources.storage import find, write_text
+from wearline.sources.storage import claim, exists, write_text
 
 
 def write_csv(report: DataFrame, path: str) -> None:
     """Write a report, in its order, as a folder with one headered CSV file."""
-    report.coalesce(1).write.csv(
-        path, mode="overwrite", header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
-    )
+    verbatim = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    report.coalesce(1).write.csv(claim(report.sparkSession, path), mode="overwrite", header=True, **verbatim)
 
 
 def write_reports(spark: SparkSession, reports: Mapping[str, Callable[[], DataFrame]], folder: str) -> None:
@@ -29,9 +28,9 @@ def write_reports(spark: SparkSession, reports: Mapping[str, Callable[[], DataFr
 
 def write_json(spark: SparkSession, document: Any, path: str) -> None:
     """Write one JSON document."""
-    write_text(spark, json.dumps(document, indent=2, allow_nan=False) + "\n", path)
+    write_text(spark, json.dumps(document, indent=2, allow_nan=False) + "\n", claim(spark, path))
 
 
 def read_json(spark: SparkSession, path: str) -> Any:
     """Read one JSON document, or None if there is no such file."""
-    return json.loads(spark.read.text(path, wholetext=True).first().value) if find(spark, path) else None
+    return json.loads(spark.read.text(path, wholetext=True).first().value) if exists(spark, path) else None

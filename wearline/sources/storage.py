@@ -8,7 +8,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wearline.errors import WearlineError
+from wearline.errors import OutputError
 
 
 def _locate(spark: SparkSession, path: str):
@@ -17,6 +17,12 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at the path."""
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
 def find(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern."""
     file_system, location = _locate(spark, pattern)
@@ -28,6 +34,20 @@ def escape_glob(path: str) -> str:
     return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
 
 
+def claim(spark: SparkSession, path: str) -> str:
+    """Reserve a path for output by a hidden marker beside it, and return it.
+
+    A job replaces its own earlier results and nothing else: an existing path without a marker stops it.
+    """
+    folder, _, name = path.rpartition("/")
+    marker = f"{folder or '.'}/.{name}.wearline"
+    if not exists(spark, marker):
+        if exists(spark, path):
+            raise OutputError(f"{path} exists and is no earlier output of a job; choose another folder")
+        write_text(spark, "", marker)
+    return path
+
+
 def write_text(spark: SparkSession, text: str, path: str) -> None:
     """Write a short text as one plain file."""
     file_system, location = _locate(spark, path)
@@ -45,7 +65,7 @@ def shared_folder(spark: SparkSession) -> str:
     if configured:
         return configured
     if context.master.partition("[")[0] != "local":
-        raise WearlineError("Set spark.checkpoint.dir to a folder that every executor can reach")
+        raise OutputError("Set spark.checkpoint.dir to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="wearline-"))
     return context.getCheckpointDir()
 
@@ -65,20 +85,24 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
 
 
 def write_parquet(rows: DataFrame, path: str) -> None:
-    """Write Parquet in place of an earlier run's. Doubles hardly repeat, so no dictionary is tried on them."""
+    """Write Parquet to a new or claimed path. Doubles hardly repeat, so no dictionary is tried on them."""
     plain = {f"parquet.enable.dictionary#{name}": "false" for name, kind in rows.dtypes if kind == "double"}
     rows.write.options(**plain).parquet(path, mode="overwrite")
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
-    """Write a Parquet table, and return it as read from there."""
+    """Write a job's output table in place of an earlier run's, and return it as read from there."""
+    return _written(rows, claim(rows.sparkSession, path))
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
     write_parquet(rows, path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def materialised(rows: DataFrame) -> DataFrame:
     """The rows as a table that lasts until the application ends, for a lazy result that reads them several times."""
-    return write_table(rows, f"{scratch_folder(rows.sparkSession)}/rows")
+    return _written(rows, f"{scratch_folder(rows.sparkSession)}/rows")
 
 
 @contextmanager
@@ -90,7 +114,7 @@ def staged(rows: DataFrame) -> Iterator[DataFrame]:
     """
     folder = scratch_folder(rows.sparkSession)
     try:
-        yield write_table(rows, f"{folder}/rows")
+        yield _written(rows, f"{folder}/rows")
     finally:
         file_system, location = _locate(rows.sparkSession, folder)
         file_system.delete(location, True)

@@ -14,7 +14,7 @@ from wearline.operators.quality import parse_event_time
 from wearline.operators.sampling import labelled
 from wearline.schema import CSV_HEADERS, CSV_KINDS, EVENT_LOGS, FLEET_TABLES, LABEL, SENSOR_FEATURES, TABLES, TIME
 from wearline.session import concurrently, configure
-from wearline.sources.storage import find
+from wearline.sources.storage import exists, find
 
 
 @dataclass(frozen=True)
@@ -35,7 +35,7 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Read ``<table>.parquet`` or, for a fleet table without one, the files ``*<kind>.csv``."""
     configure(spark)
     parquet = f"{data_dir}/{table}.parquet"
-    if find(spark, parquet):
+    if exists(spark, parquet):
         return conform(spark.read.parquet(parquet), table)
     if table in CSV_KINDS and (files := find(spark, f"{data_dir}/*{CSV_KINDS[table]}.csv")):
         return read_csv_table(spark, files, table)
