@@ -52,7 +52,9 @@ def stepwise_vif(frame, limit=5):
 
 def design(frame, model):
     finite = frame.replace([np.inf, -np.inf], np.nan)
-    return np.column_stack([(finite[s.feature].fillna(s.impute_median) - s.scaler_mean) / s.scaler_std for s in model.scales])
+    return np.column_stack(
+        [(finite[s.feature].fillna(s.impute_median) - s.scaler_mean) / s.scaler_std for s in model.scales]
+    )
 
 
 def probabilities(frame, model):

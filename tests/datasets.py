@@ -64,7 +64,9 @@ def _awkward_readings(rng):
     hours = {machine: [h for h in range(1200) if rng.random() < 0.9] for machine in (1, 2)}
     hours[3] = [*range(100), *range(500, 900)]
     hours[4] = [77]
-    hours[8] = np.concatenate([rng.uniform(0, 1200, 2_000), rng.uniform(300, 300.01, 5_000), rng.uniform(636, 640, 2_500)])
+    hours[8] = np.concatenate(
+        [rng.uniform(0, 1200, 2_000), rng.uniform(300, 300.01, 5_000), rng.uniform(636, 640, 2_500)]
+    )
     rows = [reading(m, h, *sensors(), arrived=h + rng.exponential(60)) for m, times in hours.items() for h in times]
     rows += [reading(-5, hour, vibration=0.0, arrived=hour) for hour in range(400)]
     rows += [reading(2, 100, *sensors())] * 3_000
@@ -81,7 +83,8 @@ def _awkward_records(rng):
         centres = [178, 75, -1, 426, 46, 268, 108, 53, 35, 25, -1]
         features = [centre + value for centre, value in zip(centres, values if record_id % 3 else [1.0] * 11)]
         features[1], features[7] = 75.0, None
-        features[record_id % 11] = [None, NAN, INF, -INF][record_id % 4] if record_id % 7 == 0 else features[record_id % 11]
+        if record_id % 7 == 0:
+            features[record_id % 11] = [None, NAN, INF, -INF][record_id % 4]
         extras = [None if record_id < 180 else 1.0 * (record_id % 7), [0.0, -0.0][record_id % 2], None]
         time = None if record_id % 50 == 0 else at(int(rng.integers(0, 100)) * 24)
         rows.append((record_id * 3 - 100, time, *features, *extras, outcome))
@@ -93,9 +96,13 @@ def _awkward_requests(rng):
         return {"volt_mean_14d": round(rng.normal(179, 3), 1), "rotate_mean_14d": str(round(rng.normal(426, 9)))}
 
     bodies = [json.dumps({"records": [record() for _ in range(size)]}, indent=1) for size in (1, 2, 300)]
-    bodies += [json.dumps({"threshold": limit, "records": [record(), {}]}) for limit in (0, 1, "0.5", None, 1.5, "x", True)]
+    bodies += [
+        json.dumps({"threshold": limit, "records": [record(), {}]}) for limit in (0, 1, "0.5", None, 1.5, "x", True)
+    ]
     bodies += [None, "", "[]", '{"records": [{"a": 1}', '{"records": []}', '{"records": [1]}', '{"records": "[{}]"}']
-    bodies += ['{"records": [{"volt_mean_14d": "high"}]}', '{"records": [{"VOLT_MEAN_14D": "high", "x": {"records": 1}}]}']
+    bodies += [
+        '{"records": [{"volt_mean_14d": "high"}]}', '{"records": [{"VOLT_MEAN_14D": "high", "x": {"records": 1}}]}'
+    ]
     rows = [(number, at(218) + timedelta(minutes=17 * number - 90), body) for number, body in enumerate(bodies)]
     return rows + rows[1:2] * 10
 

@@ -33,9 +33,10 @@ def by_key(rows, key):
 
 
 def assert_same_rows(actual, expected, tolerance=1e-9):
-    """Same columns, types and rows in any order. Floating-point values may differ by rounding, but not in being null."""
+    """Same columns, types and rows in any order. Doubles may differ by rounding, but not in being null."""
     actual, expected = (table if isinstance(table, pa.Table) else table.toArrow() for table in (actual, expected))
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert actual.schema.names == expected.schema.names
+    assert actual.schema.types == expected.schema.types
     assert actual.num_rows == expected.num_rows
     fields = sorted(actual.schema, key=lambda field: pa.types.is_floating(field.type))
     actual, expected = (table.sort_by([(field.name, "ascending") for field in fields]) for table in (actual, expected))

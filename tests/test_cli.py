@@ -15,7 +15,9 @@ def test_options_reach_the_job(spark, small_dir, tmp_path, capsys):
 
 def test_a_result_can_be_saved(spark, small_dir, tmp_path):
     assert main(["horizon_balance", small_dir, "--horizons", "6", "48", "--save", f"{tmp_path}/balance"]) == 0
-    assert {row.label_name for row in spark.read.parquet(f"{tmp_path}/balance").collect()} == {"fail_next_6h", "fail_next_2d"}
+    assert {row.label_name for row in spark.read.parquet(f"{tmp_path}/balance").collect()} == {
+        "fail_next_6h", "fail_next_2d"
+    }
 
 
 def test_a_problem_with_the_input_is_reported_in_one_line(spark, small_dir, capsys):

@@ -81,7 +81,9 @@ def test_without_a_code_list_every_code_gets_a_column(spark, make_folder):
 
 def test_lost_events_are_written_with_their_fate(spark, make_folder, tmp_path):
     events = [event(1, 0, "kept"), event(1, 1, "a"), event(1, 2, "b"), event(2, 0, "c"), event(None, 0, "d")]
-    audits.orphan_events(spark, make_folder(telemetry=[reading(1, 0), reading(1, 1, volt=0.0)], error_log=events), tmp_path)
+    audits.orphan_events(
+        spark, make_folder(telemetry=[reading(1, 0), reading(1, 1, volt=0.0)], error_log=events), tmp_path
+    )
     fates = column(spark.read.parquet(f"{tmp_path}/lost_events"), "fate", "code")
     assert fates == ["invalid_reading", "no_reading", "unknown_machine", "no_key"]
 

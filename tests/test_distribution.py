@@ -66,7 +66,9 @@ def test_no_range_outgrows_a_task(spark, frame):
 
 def test_ranges_are_closed_and_may_overlap_or_be_empty(spark):
     values = Distribution(spark.range(10), ["id"], positive="id % 2 = 1")
-    assert values.count([[(2, 5), (-INF, 2.5), (3.2, 3.4), (5, 4)]]) == [[(4, 2, 2, 5), (3, 1, 0, 2), Contents(), Contents()]]
+    assert values.count([[(2, 5), (-INF, 2.5), (3.2, 3.4), (5, 4)]]) == [
+        [(4, 2, 2, 5), (3, 1, 0, 2), Contents(), Contents()]
+    ]
 
 
 @settings(max_examples=12, deadline=None, derandomize=True, database=None)
@@ -90,7 +92,9 @@ def test_sketched_quartiles_keep_their_promise(spark, request, folder):
     assert len(summaries) == groups.ngroups
     for row in summaries:
         own = groups.get_group((row.machine_id, row.sensor))
-        assert (row.n, row.mean, row.minimum, row.maximum) == pytest.approx((len(own), own.mean(), own.min(), own.max()))
+        assert (row.n, row.mean, row.minimum, row.maximum) == pytest.approx(
+            (len(own), own.mean(), own.min(), own.max())
+        )
         assert row.std == (pytest.approx(own.std()) if row.n > 1 else None)
         assert all(is_close_in_rank(row[name], own, q) for name, q in [("q1", 0.25), ("median", 0.5), ("q3", 0.75)])
 

@@ -21,7 +21,9 @@ def test_metrics_and_threshold_by_hand(spark):
     ranking = rank(spark, [0, 0, 1, 1, 1, -1], [0.1, 0.4, 0.35, 0.8, NAN, 0.9])
     assert ranking.metrics()[0] == pytest.approx((2, 2, 0.75, 0.5, 5 / 6))
     assert ranking.best_cuts([4])[0][4] == pytest.approx((0.2875, 1, 1, 0, 2))
-    assert [row[2:4] for row in ranking.roc_points().orderBy("point").collect()] == [(0, 0), (1, 0), (1, 1), (2, 1), (2, 2)]
+    assert [row[2:4] for row in ranking.roc_points().orderBy("point").collect()] == [
+        (0, 0), (1, 0), (1, 1), (2, 1), (2, 2)
+    ]
 
 
 @pytest.mark.parametrize(
@@ -51,8 +53,12 @@ def test_exact_and_estimated_metrics_match_brute_force(spark, spread):
     auc, ks = brute_force.auc(labels, scores), brute_force.ks(labels, scores)
 
     ranking = rank(spark, labels, scores)
-    assert ranking.metrics()[0][2:] == pytest.approx((auc, ks, brute_force.average_precision(labels, scores)), abs=1e-12)
-    assert ranking.best_cuts()[0][200].threshold == pytest.approx(brute_force.best_threshold(labels, scores, 200), abs=1e-14)
+    assert ranking.metrics()[0][2:] == pytest.approx(
+        (auc, ks, brute_force.average_precision(labels, scores)), abs=1e-12
+    )
+    assert ranking.best_cuts()[0][200].threshold == pytest.approx(
+        brute_force.best_threshold(labels, scores, 200), abs=1e-14
+    )
     (estimate,) = ranking.estimates()
     attained = brute_force.separation(labels, scores, estimate.threshold)
     assert (estimate.auc, estimate.ks, attained) == pytest.approx((auc, ks, ks), abs=0.002)
@@ -69,7 +75,9 @@ def test_areas_by_group_agree_with_spark_ml(spark):
 
 
 def test_the_estimating_job_stays_near_the_exact_ones(spark, medium_dir, empty_dir):
-    exact = by_key(jobs.roc_auc(spark, medium_dir).join(jobs.ks_statistic(spark, medium_dir), "model_name"), "model_name")
+    exact = by_key(
+        jobs.roc_auc(spark, medium_dir).join(jobs.ks_statistic(spark, medium_dir), "model_name"), "model_name"
+    )
     for row in jobs.ranking_metrics_approx(spark, medium_dir).collect():
         expected = exact[row.model_name]
         assert row[1:5] == pytest.approx((expected.n_pos, expected.n_neg, expected.auc, expected.ks), abs=0.002)
@@ -106,7 +114,9 @@ class TestExplanation:
         assert ranked.select("id", "feature").collect() == [(1, "b"), (1, "a")]
 
     def test_the_top_feature_has_the_largest_signed_effect(self, rows):
-        assert [row[-2:] for row in with_top_feature(rows, self.MODEL).collect()] == [("a", 2.0), ("a", 2.0), ("b", 3.0)]
+        assert [row[-2:] for row in with_top_feature(rows, self.MODEL).collect()] == [
+            ("a", 2.0), ("a", 2.0), ("b", 3.0)
+        ]
 
     def test_the_threshold_itself_is_flagged(self, spark):
         assert predict(spark.range(1).selectExpr("-0.25D AS a"), self.MODEL, "0.5D").first()[-2:] == (0.5, 1)

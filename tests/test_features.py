@@ -92,7 +92,9 @@ class TestFeatureStore:
             reading(3, 100, arrived=2),
             reading(1, 0, arrived=3),
         ]
-        failures = [event(1, 40, "comp1"), event(1, 90, "comp1"), event(1, 160, "comp2"), event(2, 190, None, arrived=2)]
+        failures = [
+            event(1, 40, "comp1"), event(1, 90, "comp1"), event(1, 160, "comp2"), event(2, 190, None, arrived=2)
+        ]
         errors = [event(1, 145, "error1"), event(1, 170, "error2", arrived=1)]
         return read_history(spark, make_folder(telemetry=first + later, failure_log=failures, error_log=errors))
 

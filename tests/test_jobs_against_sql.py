@@ -44,6 +44,7 @@ EQUIVALENT_SQL = {
     audits.duplicate_key_audit: audits_sql.KEY_REPETITION,
     audits.collapse_duplicates: audits_sql.COLLAPSED_READINGS,
     audits.reading_gap_audit: audits_sql.READING_STEPS,
+    audits.stuck_sensor_days: audits_sql.FLAT_SENSOR_DAYS,
     audits.orphan_events: audits_sql.EVENT_FATES,
     exploration.timeline_eda_report: exploration_sql.TIMELINE_TOTALS,
     exploration.numeric_summary: exploration_sql.TIMELINE_SUMMARY,
@@ -54,6 +55,7 @@ EQUIVALENT_SQL = {
     exploration.feature_correlation: exploration_sql.FEATURE_CORRELATIONS,
     exploration.top_feature_box_stats: exploration_sql.TOP_FEATURE_BOXES,
     exploration.decile_event_rate: exploration_sql.EVENT_RATE_BY_DECILE,
+    exploration.fleet_decile_event_rate: exploration_sql.FLEET_EVENT_RATE_BY_DECILE,
     features.feature_table: features_sql.FEATURE_TABLE,
     features.feature_table_row_frames: features_sql.ROW_FRAME_FEATURE_TABLE,
     features.feature_table_upsert: features_sql.MERGED_FEATURE_TABLE,
@@ -90,6 +92,7 @@ EQUIVALENT_SQL = {
     fleet.fleet_risk_backfill: fleet_sql.RISK_HISTORY,
     fleet.fleet_latest_risk: fleet_sql.LATEST_RISK,
     fleet.fleet_backtest: fleet_sql.BACKTEST_BY_MAKE,
+    fleet.fleet_alert_episodes: fleet_sql.ALERT_EPISODES,
 }
 
 

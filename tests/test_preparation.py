@@ -91,7 +91,9 @@ def test_random_choices_do_not_follow_the_ids(spark, medium_dir, tmp_path):
     records = pd.read_parquet(f"{medium_dir}/scoring_records.parquet").sort_values("record_id")
     sample = preparation.sample_records(spark, medium_dir).toPandas()
     assert sample.record_id.nunique() == len(sample) == 5_000
-    assert quarter_shares(records.record_id.isin(sample.record_id)) == pytest.approx([5_000 / len(records)] * 4, abs=0.035)
+    assert quarter_shares(records.record_id.isin(sample.record_id)) == pytest.approx(
+        [5_000 / len(records)] * 4, abs=0.035
+    )
 
     split = preparation.stratified_split(spark, medium_dir).orderBy("record_id").toPandas()
     slack = 4 / math.sqrt(len(split))

@@ -22,7 +22,9 @@ STATUSES = {
         f'{{"threshold": 2, "records": [{{}}, {{"volt_mean_14d": {value}}}]}}'
         for value in ['"high"', '""', '"NaN"', '"Infinity"', '"1,5"', "true", "[1]", "{}"]
     ],
-    "bad_threshold": [f'{{"threshold": {value}, "records": []}}' for value in ["-0.1", "1.01", '"auto"', "false", "1e999"]],
+    "bad_threshold": [
+        f'{{"threshold": {value}, "records": []}}' for value in ["-0.1", "1.01", '"auto"', "false", "1e999"]
+    ],
     "empty_records": ['{"records": []}', '{"records": [{}], "records": [ ]}'],
     "ok": [
         ' {\n"records" :\t[{}], "threshold": null}\n',
@@ -34,12 +36,15 @@ STATUSES = {
 
 @pytest.fixture
 def backlog(make_folder):
-    return lambda bodies: make_folder(predict_requests=[(number, at(0), body) for number, body in enumerate(bodies)] * 2)
+    return lambda bodies: make_folder(
+        predict_requests=[(number, at(0), body) for number, body in enumerate(bodies)] * 2
+    )
 
 
 def test_the_first_reason_for_a_refusal_is_given(spark, backlog):
     expected = {body: status for status, bodies in STATUSES.items() for body in bodies}
-    assert dict(zip(expected, column(scoring.validate_requests(spark, backlog(expected)), "status", "request_id"))) == expected
+    statuses = column(scoring.validate_requests(spark, backlog(expected)), "status", "request_id")
+    assert dict(zip(expected, statuses)) == expected
 
 
 def test_numbers_are_read_exactly_in_any_spelling(spark, backlog):

@@ -29,7 +29,9 @@ def test_variance_inflation_by_hand(spark):
 def test_of_exactly_collinear_features_the_first_goes_and_two_always_stay(spark):
     rows = spark.range(50).selectExpr("id AS a", "2 * id AS b", "7 - id AS c")
     verdicts = drop_collinear(rows, rows.columns)
-    assert [(v.status, v.drop_step, v.vif) for v in verdicts] == [("dropped", 1, INF), ("kept", None, INF), ("kept", None, INF)]
+    assert [(v.status, v.drop_step, v.vif) for v in verdicts] == [
+        ("dropped", 1, INF), ("kept", None, INF), ("kept", None, INF)
+    ]
 
 
 def test_each_rule_gives_its_reason_and_the_distinct_share_is_exact_at_the_limit(spark):

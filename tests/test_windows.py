@@ -24,11 +24,15 @@ SCANS = {
 def frame():
     """A series with a burst, an outage, a dead and a stuck sensor and a huge spike, beside two ordinary ones."""
     rng = np.random.default_rng(3)
-    busy = np.unique(np.concatenate([rng.integers(-9_000, 9_000, 700), np.arange(500), rng.integers(40_000, 45_000, 300)]))
+    busy = np.unique(
+        np.concatenate([rng.integers(-9_000, 9_000, 700), np.arange(500), rng.integers(40_000, 45_000, 300)])
+    )
     times = {"busy": busy, "steady": np.arange(0, 9_000, 100), "single": [5]}
     rows = pd.concat([pd.DataFrame({"series": name, "t": t}) for name, t in times.items()], ignore_index=True)
     rows["x"] = 1e6 + rng.normal(size=len(rows))
-    rows.loc[200:330, "x"], rows.loc[1_000:1_150, "x"], rows.loc[50, "x"], rows.loc[600, "x"] = np.nan, 0.1, 1e15, np.inf
+    rows.loc[200:330, "x"] = np.nan
+    rows.loc[1_000:1_150, "x"] = 0.1
+    rows.loc[[50, 600], "x"] = [1e15, np.inf]
     return rows.assign(events=rng.binomial(2, 0.01, len(rows)))
 
 
@@ -59,7 +63,8 @@ def plain_scans(rows):
         "series",
         "t",
         f"coalesce(sum(events) {series} UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS earlier",
-        *[f"{value} OVER (PARTITION BY series) AS {name}" for name, value in [("total", "sum(events)"), ("start", "min(t)")]],
+        "sum(events) OVER (PARTITION BY series) AS total",
+        "min(t) OVER (PARTITION BY series) AS start",
         "max(t) OVER (PARTITION BY series) AS end",
         f"min({EVENT_TIME}) {series} 1 FOLLOWING AND UNBOUNDED FOLLOWING) AS next",
         f"max({EVENT_TIME}) {series} UNBOUNDED PRECEDING AND 1 PRECEDING) AS previous",
@@ -72,7 +77,9 @@ def test_trailing_windows_match_brute_force(frame, rows, width, chunk_rows):
     layout = SeriesLayout(rows, ["series"], "t", reach=width, chunk_rows=chunk_rows)
     assert bool(layout.cuts) == (chunk_rows < len(frame))
     windows = trailing_windows(rows, layout, "t", width, keep=[], described=["x"], summed=["events"], scans=SCANS)
-    np.testing.assert_allclose(window_results(windows, "t"), brute_force_windows(frame, "t", width), rtol=1e-9, atol=1e-9)
+    np.testing.assert_allclose(
+        window_results(windows, "t"), brute_force_windows(frame, "t", width), rtol=1e-9, atol=1e-9
+    )
     assert_same_rows(windows.select("series", "t", *SCANS), plain_scans(rows))
 
 
@@ -102,7 +109,9 @@ def test_a_search_tree_of_three_levels_finds_the_chunks(spark):
 
 def test_a_burst_is_spread_over_chunks_both_when_it_comes_and_when_it_expires(spark):
     width = 10**9
-    rows = spark.range(300_000).selectExpr("if(id < 150000, 0, id % 500) AS series", "if(id < 100000, id, id * 50000) AS t")
+    rows = spark.range(300_000).selectExpr(
+        "if(id < 150000, 0, id % 500) AS series", "if(id < 100000, id, id * 50000) AS t"
+    )
     layout = SeriesLayout(rows, ["series"], "t", reach=width, chunk_rows=2_000)
     located = layout.locate(layout.locate(rows, "t", "own"), f"t + {width}", "expiry")
     for chunk in ("own", "expiry"):

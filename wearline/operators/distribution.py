@@ -113,9 +113,10 @@ class Distribution:
         ]
 
     def estimates(self, levels: Sequence[float], max_error: float) -> list[float | None]:
-        """Per series, a value whose rank is within the share `max_error` of that series' level, from histograms alone."""
+        """Per series, a value within the share `max_error` of the rank of its own level. No value is shuffled."""
         sizes = np.array([summary.n for summary in self.summaries])
-        ranks = [[max(math.ceil(exact_share(level) * n) - 1, 0)] if n else [] for level, n in zip(levels, sizes.tolist())]
+        counts = [math.ceil(exact_share(level) * summary.n) for level, summary in zip(levels, self.summaries)]
+        ranks = [[max(count - 1, 0)] if size else [] for count, size in zip(counts, sizes)]
         bins = self._refine(partial(_holding_any, ranks), lambda bins: bins.n > max_error * sizes[bins.series])
         return [next(iter(own.lo), None) for own in _holding_each(ranks, bins)]
 
@@ -136,7 +137,7 @@ class Distribution:
         return self._accumulate(self._refine(lambda bins: bins if series is None else bins[bins.series == series]))
 
     def histogram(self, too_coarse: Callable[[pd.DataFrame], pd.Series]) -> pd.DataFrame:
-        """Bins with the columns of `cumulative` and ``lo`` and ``hi``, divided until none with two values is too coarse."""
+        """Bins from ``lo`` to ``hi`` with the counts of `cumulative`, divided for as long as any is too coarse."""
         return self._refine(lambda bins: bins, too_coarse)
 
     def _refine(
@@ -166,7 +167,8 @@ class Distribution:
             partial(self._kernel(ranges).count_bins, mask),
             "range_id bigint, bin double, lo double, hi double, n bigint, pos bigint, offsets double, squares double",
         )
-        merged = {"lo": "min(lo)", "hi": "max(hi)", **{name: f"sum({name})" for name in ("n", "pos", "offsets", "squares")}}
+        merged = {"lo": "min(lo)", "hi": "max(hi)"}
+        merged |= {name: f"sum({name})" for name in ("n", "pos", "offsets", "squares")}
         bins = aggregate(per_run, ["range_id", "bin"], merged).toArrow().to_pandas()
         return bins.sort_values(["range_id", "lo"], ignore_index=True)
 

@@ -21,11 +21,16 @@ _FUTURE = {"_last": overall("max", "_micros"), "_next_failure": next_value("if(_
 
 @dataclass(frozen=True)
 class FeatureSpec:
-    """What to build, and from which columns of a table that has one row per machine and time."""
+    """What to build, and from which columns of a table that has one row per machine and time.
+
+    Near the end of a machine's data the label can only say "no failure so far". `with_completeness` adds
+    the column ``complete``, which is false there.
+    """
 
     window_hours: int = WINDOW_HOURS
     sensors: Sequence[str] = SENSORS
     with_label: bool = True
+    with_completeness: bool = False
     error_columns: Sequence[str] = ("error_count",)
     maint_columns: Sequence[str] = ("maint_count",)
     machine: str = MACHINE
@@ -85,10 +90,7 @@ def measure_layout(readings: DataFrame, spec: FeatureSpec = FeatureSpec()) -> Se
 def build_sensor_features(
     points: DataFrame, spec: FeatureSpec = FeatureSpec(with_label=False), layout: SeriesLayout | None = None
 ) -> DataFrame:
-    """Each row's sensor statistics over its machine's rows in (time - window, time], without event features.
-
-    With a label comes ``complete``, which tells whether the machine's data cover the whole horizon.
-    """
+    """`build_features` with the sensor statistics alone."""
     windows = trailing_windows(
         _series(points, spec),
         layout or measure_layout(points, spec),
@@ -96,24 +98,20 @@ def build_sensor_features(
         spec.width,
         keep=[spec.time],
         described=spec.sensors,
-        scans=_FUTURE if spec.with_label else None,
+        scans=_FUTURE if _outcome_columns(spec) else None,
     )
-    label = {spec.label: _fails_within(spec.window_hours), "complete": _horizon_is_complete(spec.window_hours)}
-    return _select(windows, spec, sensor_features(spec.sensors, spec.suffix) | (label if spec.with_label else {}))
+    return _select(windows, spec, sensor_features(spec.sensors, spec.suffix) | _outcome_columns(spec))
 
 
 def build_features(
     timeline: DataFrame,
     spec: FeatureSpec = FeatureSpec(),
     layout: SeriesLayout | None = None,
-    *,
-    complete_only: bool = False,
     keep: Sequence[str] = (),
 ) -> DataFrame:
     """Each row's features over (time - window, time], and whether its machine fails in (time, time + window].
 
-    Near the end of a machine's data the label can only say "no failure so far"; `complete_only` leaves
-    those rows out. Event columns that the timeline lacks count as 0. The `keep` columns pass through.
+    Event columns that the timeline lacks count as 0. The `keep` columns pass through.
     """
     windows = trailing_windows(
         _series(timeline, spec, keep),
@@ -123,12 +121,10 @@ def build_features(
         keep=[spec.time, *keep],
         described=spec.sensors,
         summed=["_errors", "_maint"],
-        scans=_PAST | _FUTURE if spec.with_label or complete_only else _PAST,
+        scans=_PAST | _FUTURE if _outcome_columns(spec) else _PAST,
     )
-    if complete_only:
-        windows = windows.where(_horizon_is_complete(spec.window_hours))
-    label = {spec.label: _fails_within(spec.window_hours)} if spec.with_label else {}
-    return _select(windows, spec, _feature_columns(spec) | label | {name: quoted(name) for name in keep})
+    kept = {name: quoted(name) for name in keep}
+    return _select(windows, spec, _feature_columns(spec) | _outcome_columns(spec) | kept)
 
 
 def build_row_frame_features(
@@ -215,6 +211,13 @@ def _feature_columns(spec: FeatureSpec) -> dict[str, str]:
     }
 
 
+def _outcome_columns(spec: FeatureSpec) -> dict[str, str]:
+    columns = {spec.label: _fails_within(spec.window_hours)} if spec.with_label else {}
+    if spec.with_completeness:
+        columns["complete"] = _horizon_is_complete(spec.window_hours)
+    return columns
+
+
 def _fails_within(hours: int) -> str:
     return f"if(_next_failure - _micros <= {hours * MICROS_PER_HOUR}, 1, 0)"
 

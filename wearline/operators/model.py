@@ -104,7 +104,8 @@ def coefficient_table(spark: SparkSession, model: RiskModel, candidates: Sequenc
     rows = []
     for rank, (idx, coef) in enumerate(by_size, start=1):
         feature, *preprocessing = astuple(model.scales[idx])
-        rows.append((feature, (candidates or model.features).index(feature), *preprocessing, coef, model.intercept, rank))
+        place = (candidates or model.features).index(feature)
+        rows.append((feature, place, *preprocessing, coef, model.intercept, rank))
     return small_table(
         spark,
         rows,

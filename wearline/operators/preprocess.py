@@ -66,8 +66,9 @@ def _scale(feature: str, values: Summary, median: float = 0.0) -> FeatureScale:
     if values.lo == values.hi:
         return FeatureScale(feature, median, median, 1.0)
     n_rows, gap = values.n + values.missing, median - values.mean
+    mean = values.mean + gap * values.missing / n_rows
     squares = values.squares + gap * gap * values.n * values.missing / n_rows
-    return FeatureScale(feature, median, values.mean + gap * values.missing / n_rows, math.sqrt(squares / n_rows) or 1.0)
+    return FeatureScale(feature, median, mean, math.sqrt(squares / n_rows) or 1.0)
 
 
 def fill_missing(rows: DataFrame, medians: Mapping[str, float | None]) -> DataFrame:

@@ -184,11 +184,15 @@ def compare_classes(rows: DataFrame, columns: Sequence[str], label: str) -> Data
     With two classes Pearson's r follows from that difference, so one pass yields both and their signs agree.
     """
     values = melt(rows.where(f"{quoted(label)} IN (0, 1)"), columns, [f"{quoted(label)} AS class"])
-    statistics = {"n_missing": "count(*) - count(value)", "spread": "if(min(value) < max(value), stddev_pop(value), NULL)"}
+    statistics = {
+        "n_missing": "count(*) - count(value)",
+        "spread": "if(min(value) < max(value), stddev_pop(value), NULL)",
+    }
     for outcome in (0, 1):
         member = f"if(class = {outcome}, value, NULL)"
         constant = f"min(value) = max(value) AND count({member}) > 0"
-        statistics |= {f"n_{outcome}": f"count({member})", f"mean_{outcome}": f"if({constant}, min(value), avg({member}))"}
+        statistics[f"n_{outcome}"] = f"count({member})"
+        statistics[f"mean_{outcome}"] = f"if({constant}, min(value), avg({member}))"
     return for_every_column(aggregate(values, ["idx"], statistics), columns).selectExpr(
         "feature",
         "coalesce(n_missing, 0) AS n_missing",

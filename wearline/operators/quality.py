@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wearline.errors import DataQualityError
 from wearline.functions.numeric import finite
 from wearline.functions.sql import array, literal, literal_array, quoted
-from wearline.functions.temporal import MICROS_PER_HOUR, epoch_micros
+from wearline.functions.temporal import MICROS_PER_HOUR, day_start, epoch_micros
 from wearline.operators.columns import aggregate, name_at, union_all, with_columns
 from wearline.operators.joins import join_by_machine
 from wearline.operators.scan import SeriesLayout, previous_value
@@ -145,3 +145,19 @@ def event_fates(telemetry: DataFrame, events: DataFrame) -> DataFrame:
                     WHEN _reports THEN 'no_reading' ELSE 'unknown_machine' END"""
     matched = join_by_machine(distinct.join(keys, KEY, "left"), reporting)
     return matched.selectExpr(*map(quoted, distinct.columns), f"{fate} AS fate")
+
+
+def flat_sensor_days(telemetry: DataFrame, min_hours: int) -> DataFrame:
+    """The days on which a machine's sensor was 'stuck' at one value or 'dead', with readings at least so far apart."""
+    by_day = telemetry.where(HAS_KEY).selectExpr("*", f"{day_start(TIME)} AS day_start")
+    extremes = array(f"struct('{sensor}', min({finite(sensor)}), max({finite(sensor)}))" for sensor in SENSORS)
+    figures = {"n_readings": "count(*)", "covered": f"max({TIME}) - min({TIME})", "extremes": extremes}
+    return (
+        aggregate(by_day, [MACHINE, "day_start"], figures)
+        .where(f"covered >= INTERVAL {min_hours} HOURS")
+        .selectExpr(MACHINE, "day_start", "n_readings", "inline(extremes) AS (sensor, value, largest)")
+        .where("value <=> largest")
+        .selectExpr(
+            MACHINE, "day_start", "sensor", "if(value IS NULL, 'dead', 'stuck') AS fault", "value", "n_readings"
+        )
+    )

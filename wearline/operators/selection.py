@@ -131,9 +131,8 @@ def judge_features(
 
     spread_out = [name for name in screened if name not in status and std[name] > rules.min_std]
     status |= dict.fromkeys(_varied(rows, spread_out, exact_share(rules.min_distinct_share) * found.n_rows), "selected")
-    return [
-        Verdict(name, idx, status.get(name, "low_variance"), *steps.get(name, ())) for idx, name in enumerate(candidates)
-    ]
+    status = dict.fromkeys(candidates, "low_variance") | status
+    return [Verdict(name, idx, status[name], *steps.get(name, ())) for idx, name in enumerate(candidates)]
 
 
 def selected(verdicts: Sequence[Verdict]) -> list[str]:

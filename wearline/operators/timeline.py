@@ -123,8 +123,9 @@ def _failed_keys(failure_log: DataFrame) -> DataFrame:
 
 
 def _coded_events(error_log: DataFrame, maint_log: DataFrame) -> DataFrame:
-    logs = {"error_id": error_log, "comp": maint_log}
-    return union_all(log.where(f"{HAS_KEY} AND {code} IS NOT NULL").selectExpr(*KEY, code) for code, log in logs.items())
+    errors = error_log.where("error_id IS NOT NULL").selectExpr(*KEY, "error_id")
+    services = maint_log.where("comp IS NOT NULL").selectExpr(*KEY, "comp")
+    return union_all([errors, services]).where(HAS_KEY)
 
 
 def _events(history: History) -> DataFrame:

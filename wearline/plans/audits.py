@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wearline.errors import DataQualityError
 from wearline.functions.sql import literal
+from wearline.operators import quality
 from wearline.operators.columns import aggregate, union_all
 from wearline.operators.profile import category_counts, missing_values, overview
-from wearline.operators.quality import collapse, event_fates, key_repetition, range_violations, reading_steps
 from wearline.schema import EVENT_LOGS, FLEET_TABLES, KEY, LABEL, SENSORS, TABLES
 from wearline.sources.storage import materialised, output_folder, write_table
 from wearline.sources.tables import read_table, read_tables
@@ -19,6 +19,7 @@ __all__ = [
     "duplicate_key_audit",
     "collapse_duplicates",
     "reading_gap_audit",
+    "stuck_sensor_days",
     "orphan_events",
 ]
 
@@ -51,7 +52,7 @@ def value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def range_guard(spark: SparkSession, data_dir: str, *, strict: bool = False) -> DataFrame:
     """Count each sensor's values that are missing or outside its physical range. With `strict`, stop on any."""
-    report = range_violations(read_table(spark, data_dir, "telemetry"))
+    report = quality.range_violations(read_table(spark, data_dir, "telemetry"))
     if strict and (failed := report.where("NOT passed").collect()):
         sensors = ", ".join(f"{row.sensor} ({row.n_violations})" for row in failed)
         raise DataQualityError(f"Sensors are missing or out of range: {sensors}")
@@ -60,17 +61,22 @@ def range_guard(spark: SparkSession, data_dir: str, *, strict: bool = False) ->
 
 def duplicate_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how often a machine and time repeat in the readings and in each event log."""
-    return key_repetition(read_tables(spark, data_dir, ["telemetry", *EVENT_LOGS]))
+    return quality.key_repetition(read_tables(spark, data_dir, ["telemetry", *EVENT_LOGS]))
 
 
 def collapse_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Collapse repeated readings to one row per machine and time, averaging whatever values are finite."""
-    return collapse(read_table(spark, data_dir, "telemetry"), means=SENSORS)
+    return quality.collapse(read_table(spark, data_dir, "telemetry"), means=SENSORS)
 
 
 def reading_gap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check per machine whether readings really come hourly, which windows counted in rows assume."""
-    return reading_steps(read_table(spark, data_dir, "telemetry"))
+    return quality.reading_steps(read_table(spark, data_dir, "telemetry"))
+
+
+def stuck_sensor_days(spark: SparkSession, data_dir: str, *, min_hours: int = 12) -> DataFrame:
+    """Find the days on which a sensor repeated one value or gave none. A stuck one passes the range guard unnoticed."""
+    return quality.flat_sensor_days(read_table(spark, data_dir, "telemetry"), min_hours)
 
 
 def orphan_events(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -82,7 +88,7 @@ def orphan_events(spark: SparkSession, data_dir: str, output_dir: str | None = N
     events = union_all(
         tables[log].selectExpr(literal(log), *TABLES[log]).toDF("table_name", *KEY, "code") for log in EVENT_LOGS
     )
-    fates = materialised(event_fates(tables["telemetry"], events))
+    fates = materialised(quality.event_fates(tables["telemetry"], events))
     write_table(fates.where("fate != 'attached'"), f"{output_folder(spark, output_dir)}/lost_events")
     counts = aggregate(fates, ["table_name", "fate"], {"n": "sum(n)"})
     return counts.selectExpr("*", "n / sum(n) OVER (PARTITION BY table_name) AS share")

@@ -73,8 +73,19 @@ FROM (SELECT *, epoch_us(datetime) - lag(epoch_us(datetime)) OVER (PARTITION BY
 GROUP BY machine_id
 """
 
+FLAT_SENSOR_DAYS = _UNION.join(
+    f"""SELECT machine_id, datetime::DATE::TIMESTAMP AS day_start, '{sensor}' AS sensor,
+               if(count(x) = 0, 'dead', 'stuck') AS fault, any_value(x) AS value, count(*) AS n_readings
+        FROM (SELECT *, if(isfinite({sensor}), {sensor}, NULL) AS x FROM telemetry WHERE machine_id IS NOT NULL)
+        GROUP BY machine_id, day_start
+        HAVING count(DISTINCT x) <= 1 AND min(datetime) + INTERVAL 12 HOURS <= max(datetime)"""
+    for sensor in SENSORS
+)
+
+_EVENTS = _UNION.join(f"SELECT '{log}' AS table_name, machine_id AS m, datetime AS t FROM {log}" for log in EVENT_LOGS)
+
 EVENT_FATES = f"""
-WITH events AS ({_UNION.join(f"SELECT '{log}' AS table_name, machine_id AS m, datetime AS t FROM {log}" for log in EVENT_LOGS)}),
+WITH events AS ({_EVENTS}),
 fates AS (
     SELECT table_name,
            CASE WHEN m IS NULL OR t IS NULL THEN 'no_key'

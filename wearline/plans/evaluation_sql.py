@@ -32,7 +32,8 @@ def _best_thresholds(table: str, group: str, n_bins: int) -> str:
            tp / greatest(tp + fn, 1) AS tpr, fp / greatest(fp + tn, 1) AS fpr, tpr - fpr AS ks
     FROM (SELECT *, proba >= threshold - 1e-12 AS flagged
           FROM {table}
-          JOIN (SELECT DISTINCT {group}, unnest(quantile_cont(proba, [k / {n_bins} FOR k IN range({n_bins} + 1)])) AS threshold
+          JOIN (SELECT DISTINCT {group},
+              unnest(quantile_cont(proba, [k / {n_bins} FOR k IN range({n_bins} + 1)])) AS threshold
                 FROM {table} GROUP BY {group}) USING ({group}))
     GROUP BY {group}, threshold
     QUALIFY row_number() OVER (PARTITION BY {group} ORDER BY round(ks, 13) DESC, threshold) = 1
@@ -96,7 +97,8 @@ PER_CLASS_REPORT = f"""
 WITH {_SCORES},
 predicted AS (SELECT y, (proba >= 0.393)::INT AS pred FROM served),
 per_class AS (
-    SELECT class::VARCHAR AS entry, p AS precision, r AS recall, coalesce(2 * p * r / nullif(p + r, 0), 0) AS f1, support
+    SELECT class::VARCHAR AS entry, p AS precision, r AS recall, coalesce(2 * p * r / nullif(p + r, 0), 0) AS f1,
+           support
     FROM (SELECT class, coalesce((SELECT avg((y = pred)::INT) FROM predicted WHERE pred = class), 0) AS p,
                  coalesce((SELECT avg((y = pred)::INT) FROM predicted WHERE y = class), 0) AS r,
                  (SELECT count(*) FROM predicted WHERE y = class) AS support
@@ -114,7 +116,8 @@ periods AS MATERIALIZED (SELECT split, proba, y FROM served JOIN ({SPLIT_BY_TIME
 measured AS (
     SELECT *, split = 'train' AS train, split = 'test' AS test
     FROM ({areas("periods", "split")}) JOIN ({_best_thresholds("periods", "split", 200)}) USING (split))
-SELECT coalesce(max(n_pos + n_neg) FILTER (train), 0) AS n_train, coalesce(max(n_pos + n_neg) FILTER (test), 0) AS n_test,
+SELECT coalesce(max(n_pos + n_neg) FILTER (train), 0) AS n_train,
+       coalesce(max(n_pos + n_neg) FILTER (test), 0) AS n_test,
        (SELECT count(*)::INT FROM model_features WHERE model_name = 'baseline') AS n_features,
        max(auc) FILTER (train) AS auc_train, max(auc) FILTER (test) AS auc_test,
        max(ks) FILTER (train) AS ks_train, max(ks) FILTER (test) AS ks_test,

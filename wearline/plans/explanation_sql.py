@@ -26,6 +26,7 @@ SELECT feature, avg(shap_value) AS mean_shap, avg(if(shap_value < 0, 0, shap_val
        avg(if(shap_value > 0, 0, shap_value)) AS mean_neg_shap, avg((shap_value > 0)::INT) AS frac_positive,
        avg(abs(shap_value)) AS mean_abs_shap,
        row_number() OVER (ORDER BY round(abs(avg(shap_value)), 9) DESC, idx)::INT AS effect_rank
-FROM (SELECT idx, feature FROM model_features WHERE model_name = 'baseline') LEFT JOIN ({_EXPLAINED}) USING (idx, feature)
+FROM (SELECT idx, feature FROM model_features WHERE model_name = 'baseline')
+LEFT JOIN ({_EXPLAINED}) USING (idx, feature)
 GROUP BY idx, feature
 """

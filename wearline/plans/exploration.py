@@ -28,6 +28,7 @@ __all__ = [
     "feature_correlation",
     "top_feature_box_stats",
     "decile_event_rate",
+    "fleet_decile_event_rate",
 ]
 
 _READING_TOTALS = {"readings": "count(*)", "invalid_readings": f"count_if(NOT {IS_VALID})"}
@@ -138,7 +139,8 @@ def top_feature_box_stats(spark: SparkSession, data_dir: str, *, top: int = 6) -
     comparison = profile.compare_classes(records, SENSOR_FEATURES, LABEL).select("feature", "diff", "diff_rank")
     leading = comparison.where(f"diff IS NOT NULL AND diff_rank <= {top}").collect()
     boxes = profile.box_statistics(records, [row.feature for row in leading], LABEL)
-    ranked = boxes.withColumnRenamed("column_name", "feature").join(small_table(spark, leading, comparison.schema), "feature")
+    ranks = small_table(spark, leading, comparison.schema)
+    ranked = boxes.withColumnRenamed("column_name", "feature").join(ranks, "feature")
     return ranked.selectExpr("feature", LABEL, "diff", "diff_rank", *boxes.columns[2:])
 
 
@@ -147,5 +149,11 @@ def decile_event_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.event_rate_by_quantile(read_labelled_records(spark, data_dir), SENSOR_FEATURES, LABEL)
 
 
+def fleet_decile_event_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how the fleet's own failure rate changes across each engineered feature's deciles."""
+    with staged(fleet_features(read_history(spark, data_dir)).drop(*KEY)) as rows:
+        return profile.event_rate_by_quantile(rows, FeatureSpec().features, LABEL)
+
+
 def _measures(timeline: DataFrame) -> list[str]:
     return find_columns(timeline, of_type=NumericType, exclude=[MACHINE])

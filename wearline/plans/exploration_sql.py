@@ -19,10 +19,12 @@ def _correlation(a: str, b: str) -> str:
 def _box_statistics(values: str, group: str) -> str:
     return f"""
     SELECT {group}, count(*) AS n, q[1] AS q1, q[2] AS median, q[3] AS q3,
-           least(q[1], min(value) FILTER (inside)) AS whisker_lo, greatest(q[3], max(value) FILTER (inside)) AS whisker_hi,
+           least(q[1], min(value) FILTER (inside)) AS whisker_lo,
+           greatest(q[3], max(value) FILTER (inside)) AS whisker_hi,
            count(*) FILTER (NOT inside) AS n_outliers
     FROM (SELECT *, value BETWEEN q[1] - 1.5 * (q[3] - q[1]) - 1e-9 AND q[3] + 1.5 * (q[3] - q[1]) + 1e-9 AS inside
-          FROM ({values}) JOIN (SELECT {group}, quantile_cont(value, [0.25, 0.5, 0.75]) AS q FROM ({values}) GROUP BY ALL)
+          FROM ({values}) JOIN (SELECT {group},
+              quantile_cont(value, [0.25, 0.5, 0.75]) AS q FROM ({values}) GROUP BY ALL)
           USING ({group}))
     GROUP BY {group}, q
     """
@@ -58,7 +60,8 @@ bins AS (
     SELECT sensor, bin::INT AS bin, a + (b - a) / 50 * (bin - 1) AS lo, a + (b - a) / 50 * bin AS hi
     FROM (SELECT *, unnest(range(1, 51)) AS bin FROM spans))
 SELECT bins.sensor, bin, lo, hi, count(value) AS n
-FROM bins LEFT JOIN readings ON bins.sensor = readings.sensor AND value >= lo - 1e-9 AND value < if(bin = 50, hi + 1, hi - 1e-9)
+FROM bins LEFT JOIN readings
+    ON bins.sensor = readings.sensor AND value >= lo - 1e-9 AND value < if(bin = 50, hi + 1, hi - 1e-9)
 GROUP BY ALL
 """
 
@@ -70,7 +73,8 @@ SENSOR_BOXES = _box_statistics(
 
 SENSOR_CORRELATIONS = f"""
 WITH flagged AS MATERIALIZED (
-    SELECT *, ({_FAILED})::DOUBLE AS failure_event FROM telemetry AS r WHERE machine_id IS NOT NULL AND datetime IS NOT NULL)
+    SELECT *, ({_FAILED})::DOUBLE AS failure_event FROM telemetry AS r WHERE machine_id IS NOT NULL
+           AND datetime IS NOT NULL)
 """ + _UNION.join(
     f"""SELECT '{a}' AS column_a, '{b}' AS column_b, count(*) AS n_pairs, {_correlation(a, b)} AS r
         FROM flagged WHERE isfinite({a}) AND isfinite({b})"""
@@ -113,15 +117,25 @@ SELECT feature, {LABEL}, diff, diff_rank, n, q1, median, q3, whisker_lo, whisker
 FROM ({_box_statistics(LABELLED_VALUES, f"feature, {LABEL}")}) JOIN ({_MOST_RISING_FEATURES}) USING (feature)
 """
 
-EVENT_RATE_BY_DECILE = f"""
-WITH records AS ({LABELLED_VALUES}),
-edges AS (
-    SELECT DISTINCT feature, round(unnest(deciles), 11) AS edge
-    FROM (SELECT feature, quantile_cont(value, {[step / 10 for step in range(11)]}) AS deciles FROM records GROUP BY feature)),
-bins AS (
-    SELECT feature, (row_number() OVER upwards)::INT AS bin, edge AS lo, lead(edge) OVER upwards AS hi
-    FROM edges WINDOW upwards AS (PARTITION BY feature ORDER BY edge) QUALIFY hi IS NOT NULL)
-SELECT bins.feature, bin, lo, hi, count(value) AS n, avg({LABEL}) AS event_rate
-FROM bins LEFT JOIN records ON bins.feature = records.feature AND value > if(bin = 1, lo - 1, lo + 1e-9) AND value <= hi + 1e-9
-GROUP BY ALL
-"""
+
+def _event_rate_by_decile(values: str) -> str:
+    return f"""
+    WITH records AS MATERIALIZED ({values}),
+    edges AS (
+        SELECT DISTINCT feature, round(unnest(quantile_cont(value, {[step / 10 for step in range(11)]})), 11) AS edge
+        FROM records GROUP BY feature),
+    bins AS (
+        SELECT feature, (row_number() OVER upwards)::INT AS bin, edge AS lo, lead(edge) OVER upwards AS hi
+        FROM edges WINDOW upwards AS (PARTITION BY feature ORDER BY edge) QUALIFY hi IS NOT NULL)
+    SELECT bins.feature, bin, lo, hi, count(value) AS n, avg({LABEL}) AS event_rate
+    FROM bins LEFT JOIN records
+        ON bins.feature = records.feature AND value > if(bin = 1, lo - 1, lo + 1e-9) AND value <= hi + 1e-9
+    GROUP BY ALL
+    """
+
+
+EVENT_RATE_BY_DECILE = _event_rate_by_decile(LABELLED_VALUES)
+
+FLEET_EVENT_RATE_BY_DECILE = _event_rate_by_decile(
+    f"UNPIVOT ({FEATURE_TABLE}) ON {', '.join(_FEATURES)} INTO NAME feature VALUE value"
+)

@@ -5,7 +5,7 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wearline.functions.sql import literal
+from wearline.functions.sql import array, literal
 from wearline.operators.feature_store import FeatureStore
 from wearline.operators.features import (
     FeatureSpec,
@@ -103,16 +103,15 @@ def horizon_labels(spark: SparkSession, data_dir: str, *, horizons: Sequence[int
 
 def horizon_balance(spark: SparkSession, data_dir: str, *, horizons: Sequence[int] = HORIZONS) -> DataFrame:
     """Compare the share of positive labels between horizons, to choose one to predict."""
-    counts = ", ".join(f"struct({hours}, '{label_name(hours)}', count_if({label_name(hours)} = 1))" for hours in horizons)
-    return (
-        horizon_labels(spark, data_dir, horizons=horizons)
-        .selectExpr("count(*) AS n_rows", f"array({counts}) AS counts")
-        .selectExpr("n_rows", "inline(counts) AS (horizon_hours, label_name, n_positive)")
-        .selectExpr("horizon_hours", "label_name", "n_rows", "n_positive", "try_divide(n_positive, n_rows) AS positive_share")
+    balances = array(
+        f"""struct({hours} AS horizon_hours, '{label}' AS label_name, count(*) AS n_rows,
+                   count_if({label} = 1) AS n_positive, avg({label}) AS positive_share)"""
+        for hours, label in zip(horizons, map(label_name, horizons))
     )
+    labels = horizon_labels(spark, data_dir, horizons=horizons)
+    return labels.selectExpr(f"{balances} AS balances").selectExpr("inline(balances)")
 
 
-def fleet_features(history: History, spec: FeatureSpec = FeatureSpec(), complete_only: bool = False) -> DataFrame:
+def fleet_features(history: History, spec: FeatureSpec = FeatureSpec()) -> DataFrame:
     """The feature table of a fleet's history, not yet stored."""
-    layout = measure_layout(history.telemetry, spec)
-    return build_features(merge_history(history), spec, layout, complete_only=complete_only)
+    return build_features(merge_history(history), spec, measure_layout(history.telemetry, spec))

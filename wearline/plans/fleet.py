@@ -6,6 +6,7 @@ for a model that uses more than sensor statistics.
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wearline.functions.temporal import epoch_micros
 from wearline.operators import evaluation
 from wearline.operators.columns import aggregate
 from wearline.operators.explain import with_top_feature
@@ -21,15 +22,15 @@ from wearline.operators.joins import join_by_machine
 from wearline.operators.model import SERVED_MODEL, predict
 from wearline.operators.quality import valid_readings
 from wearline.operators.ranking import auc_by_group
-from wearline.operators.scan import SeriesLayout, total_before
+from wearline.operators.scan import SeriesLayout, previous_value, total_before
 from wearline.operators.timeline import average_readings, flagged_points
 from wearline.plans.features import fleet_features
-from wearline.schema import KEY, LABEL, MACHINE
+from wearline.schema import KEY, LABEL, MACHINE, TIME
 from wearline.sources.models import load_model
 from wearline.sources.storage import materialised, output_folder, write_table
 from wearline.sources.tables import read_history, read_table, read_tables
 
-__all__ = ["fleet_risk_backfill", "fleet_latest_risk", "fleet_backtest"]
+__all__ = ["fleet_risk_backfill", "fleet_latest_risk", "fleet_backtest", "fleet_alert_episodes"]
 
 
 def fleet_risk_backfill(
@@ -75,15 +76,10 @@ def fleet_backtest(
     spark: SparkSession, data_dir: str, *, model_dir: str | None = None, model_name: str = SERVED_MODEL
 ) -> DataFrame:
     """Check a saved model against the fleet's real failures, per make of machine, where the outcome is known."""
-    model = load_model(spark, model_dir or data_dir, model_name)
-    telemetry, failure_log, machines = read_tables(spark, data_dir, ["telemetry", "failure_log", "machines"]).values()
-    if history_features(model.features):
-        features = fleet_features(read_history(spark, data_dir), complete_only=True)
-    else:
-        points = flagged_points(telemetry, failure_log)
-        features = build_sensor_features(points, FeatureSpec(), measure_layout(telemetry)).where("complete")
-    predictions = join_by_machine(predict(features, model), machines.select(MACHINE, "model"))
-    scored = materialised(predictions.select("model", MACHINE, LABEL, "proba", "pred").fillna({"model": "unknown"}))
+    predictions = _predict_history(spark, data_dir, load_model(spark, model_dir or data_dir, model_name))
+    makes = read_table(spark, data_dir, "machines").select(MACHINE, "model")
+    known = join_by_machine(predictions.where("complete"), makes).fillna({"model": "unknown"})
+    scored = materialised(known.select("model", MACHINE, LABEL, "proba", "pred"))
 
     make, cells = ["model"], ["tn", "fp", "fn", "tp"]
     per_machine = evaluation.confusion_counts(scored, [*make, MACHINE], LABEL)
@@ -93,3 +89,36 @@ def fleet_backtest(
         .join(auc_by_group(scored, make, LABEL), make)
         .selectExpr(*make, "n_machines", "tn + fp + fn + tp AS n_rows", *cells, "precision", "recall", "auc")
     )
+
+
+def fleet_alert_episodes(
+    spark: SparkSession, data_dir: str, *, model_dir: str | None = None, model_name: str = SERVED_MODEL
+) -> DataFrame:
+    """Merge each machine's consecutive flagged readings into the alerts that a crew would have had to follow up.
+
+    An alert's ``outcome`` is 'confirmed' if a failure came within 14 days of one of its readings, otherwise
+    'false_alarm', or 'open' while the machine's data end too soon to tell.
+    """
+    predictions = _predict_history(spark, data_dir, load_model(spark, model_dir or data_dir, model_name))
+    scored = materialised(predictions.selectExpr("*", f"{epoch_micros(TIME)} AS micros"))
+    last_calm = {"last_calm": previous_value("if(pred = 0, micros, NULL)")}
+    flagged = SeriesLayout(scored, [MACHINE], "micros").scan(scored, "micros", last_calm).where("pred = 1")
+    episode = {
+        "started_at": f"min({TIME})",
+        "ended_at": f"max({TIME})",
+        "n_readings": "count(*)",
+        "peak_proba": "max(proba)",
+        "outcome": f"CASE WHEN max({LABEL}) = 1 THEN 'confirmed' WHEN min(complete) THEN 'false_alarm' ELSE 'open' END",
+    }
+    return aggregate(flagged, [MACHINE, "last_calm"], episode).drop("last_calm")
+
+
+def _predict_history(spark: SparkSession, data_dir: str, model: RiskModel) -> DataFrame:
+    """Every reading time's prediction beside its label, and whether that label is ``complete``."""
+    if history_features(model.features):
+        features = fleet_features(read_history(spark, data_dir), FeatureSpec(with_completeness=True))
+    else:
+        telemetry, failure_log = read_tables(spark, data_dir, ["telemetry", "failure_log"]).values()
+        points = flagged_points(telemetry, failure_log)
+        features = build_sensor_features(points, FeatureSpec(with_completeness=True), measure_layout(telemetry))
+    return predict(features, model).selectExpr(*KEY, LABEL, "complete", "proba", "pred")

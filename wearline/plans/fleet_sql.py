@@ -40,3 +40,13 @@ FROM (SELECT model, count(DISTINCT machine_id) AS n_machines, count(*) AS n_rows
       FROM outcomes GROUP BY model)
 JOIN ({areas("outcomes", "model")}) USING (model)
 """
+
+ALERT_EPISODES = f"""
+SELECT machine_id, min(datetime) AS started_at, max(datetime) AS ended_at, count(*) AS n_readings,
+       max(proba) AS peak_proba,
+       if(bool_or(fail_next_14d = 1), 'confirmed', if(bool_and(complete_14d), 'false_alarm', 'open')) AS outcome
+FROM (SELECT *, sum(1 - pred) OVER (PARTITION BY machine_id ORDER BY datetime) AS calm_readings
+      FROM ({RISK_HISTORY}) JOIN ({HORIZON_LABELS}) USING ({_KEY}))
+WHERE pred = 1
+GROUP BY machine_id, calm_readings
+"""

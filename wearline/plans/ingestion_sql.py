@@ -23,7 +23,8 @@ def _sensor(name: str) -> str:
 
 _FILES_AND_RECORDS = rf"""
 split_files AS (
-    SELECT file_id, kind, regexp_split_to_array(regexp_replace(coalesce(csv_text, ''), '^\x{{FEFF}}', ''), '\r?\n') AS lines,
+    SELECT file_id, kind, regexp_split_to_array(regexp_replace(coalesce(csv_text, ''), '^\x{{FEFF}}', ''),
+           '\r?\n') AS lines,
            CASE kind WHEN 'telemetry' THEN ['datetime', 'machineID', 'pressure', 'rotate', 'vibration', 'volt']
                      WHEN 'failures' THEN ['datetime', 'failure', 'machineID']
                      WHEN 'errors' THEN ['datetime', 'errorID', 'machineID']
@@ -48,7 +49,8 @@ records AS MATERIALIZED (
 FILE_RECEIPTS = f"""
 WITH {_FILES_AND_RECORDS}
 SELECT file_id, kind,
-       CASE WHEN lacking IS NULL THEN 'unknown_kind' WHEN len(lacking) > 0 THEN 'missing_columns' ELSE 'loaded' END AS status,
+       CASE WHEN lacking IS NULL THEN 'unknown_kind' WHEN len(lacking) > 0 THEN 'missing_columns'
+            ELSE 'loaded' END AS status,
        nullif(array_to_string(lacking, ','), '') AS missing,
        coalesce(loaded, 0) AS rows_loaded, coalesce(rejected, 0) AS rows_rejected
 FROM files

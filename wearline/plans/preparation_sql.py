@@ -11,14 +11,18 @@ def _each_feature(expression: str) -> str:
     return ", ".join(f"{expression.format(name)} AS {name}" for name in SENSOR_FEATURES)
 
 
-_FINITE_RECORDS = f"SELECT record_id, {_each_feature('if(isfinite({0}), {0}, NULL)')}, fail_next_14d FROM scoring_records"
+_FINITE_RECORDS = f"""
+SELECT record_id, {_each_feature('if(isfinite({0}), {0}, NULL)')}, fail_next_14d FROM scoring_records
+"""
 
 LABELLED_VALUES = f"""
 FROM (UNPIVOT ({_FINITE_RECORDS}) ON {", ".join(SENSOR_FEATURES)} INTO NAME feature VALUE value)
 WHERE fail_next_14d IN (0, 1)
 """
 
-MEDIAN_FILLED_RECORDS = f"SELECT record_id, {_each_feature('coalesce({0}, median({0}) OVER ())')} FROM ({_FINITE_RECORDS})"
+MEDIAN_FILLED_RECORDS = f"""
+SELECT record_id, {_each_feature('coalesce({0}, median({0}) OVER ())')} FROM ({_FINITE_RECORDS})
+"""
 
 _Z_SCORE = "if(min({0}) OVER () = max({0}) OVER (), 0, ({0} - avg({0}) OVER ()) / stddev_pop({0}) OVER ())"
 STANDARDISED_RECORDS = f"SELECT record_id, {_each_feature(_Z_SCORE)} FROM ({MEDIAN_FILLED_RECORDS})"
@@ -40,7 +44,8 @@ tested AS (
     SELECT feature, count(*) // 2 AS n, any_value(cap) AS cap, max(abs(gap)) / n AS ks_stat
     FROM (SELECT *, sum(side) OVER (PARTITION BY feature ORDER BY value) AS gap FROM both_samples) GROUP BY feature)
 SELECT feature, coalesce(n, 0) AS n, cap, ks_stat,
-       if(ks_stat = 0, 1, 2 * list_sum([pow(-1, k - 1) * exp(-k * k * n * ks_stat ** 2) FOR k IN range(1, 5000)])) AS p_value
+       if(ks_stat = 0, 1, 2 * list_sum([pow(-1, k - 1) * exp(-k * k * n * ks_stat ** 2)
+           FOR k IN range(1, 5000)])) AS p_value
 FROM ({SENSOR_FEATURE_LIST}) LEFT JOIN tested USING (feature)
 """
 

@@ -36,7 +36,9 @@ def _is_numeric_or_null(member: str) -> str:
 STANDARDISED_RECORDS = standardised("scoring_records", "record_id")
 RECORD_SCORES = scored("scoring_records", "record_id")
 
-ALIGNED_RECORDS = f"SELECT record_id, idx, feature, raw_value, z FROM ({STANDARDISED_RECORDS}) WHERE model_name = 'compact'"
+ALIGNED_RECORDS = f"""
+SELECT record_id, idx, feature, raw_value, z FROM ({STANDARDISED_RECORDS}) WHERE model_name = 'compact'
+"""
 
 RECORD_PREDICTIONS = f"""
 SELECT record_id, proba, (proba >= 0.393)::INT AS pred, {_MESSAGE} AS message
@@ -54,7 +56,8 @@ SELECT request_id, received_at, records, coalesce(try_cast(own ->> '$' AS DOUBLE
        CASE WHEN json_type(document) IS DISTINCT FROM 'OBJECT' THEN 'bad_json'
             WHEN json_type(document, '$.records') IS DISTINCT FROM 'ARRAY'
                  OR len([r FOR r IN records IF json_type(r) IS DISTINCT FROM 'OBJECT']) > 0 THEN 'bad_records'
-            WHEN len([v FOR v IN flatten([json_extract(r, {[f"$.{name}" for name in SENSOR_FEATURES]}) FOR r IN records])
+            WHEN len([v FOR v IN flatten([json_extract(r, {[f"$.{name}" for name in SENSOR_FEATURES]})
+                FOR r IN records])
                       IF NOT {_is_numeric_or_null("v")}]) > 0 THEN 'bad_value'
             WHEN NOT {_is_numeric_or_null("own")} OR threshold NOT BETWEEN 0 AND 1 THEN 'bad_threshold'
             WHEN len(records) = 0 THEN 'empty_records' ELSE 'ok' END AS status
@@ -70,7 +73,8 @@ FROM ({_CHECKED_REQUESTS})
 """
 
 REQUEST_RECORDS = f"""
-SELECT request_id, record_idx, received_at, {", ".join(f"(r ->> '$.{name}')::DOUBLE AS {name}" for name in SENSOR_FEATURES)}
+SELECT request_id, record_idx, received_at,
+       {", ".join(f"(r ->> '$.{name}')::DOUBLE AS {name}" for name in SENSOR_FEATURES)}
 FROM (SELECT request_id, received_at, unnest(records) AS r, (generate_subscripts(records, 1) - 1)::INT AS record_idx
       FROM ({_CHECKED_REQUESTS}) WHERE status = 'ok')
 """

@@ -11,7 +11,8 @@ _CANDIDATE_PROFILES = "\nUNION ALL\n".join(
 
 SCREENED_CANDIDATES = f"""
 SELECT feature, n_missing, n_missing / nullif(n_rows, 0) AS missing_share,
-       CASE WHEN n_distinct <= 1 THEN 'constant' WHEN 10 * n_missing > 3 * n_rows THEN 'too_missing' ELSE 'kept' END AS status
+       CASE WHEN n_distinct <= 1 THEN 'constant' WHEN 10 * n_missing > 3 * n_rows THEN 'too_missing'
+            ELSE 'kept' END AS status
 FROM ({_CANDIDATE_PROFILES})
 """
 

@@ -80,7 +80,8 @@ def _headers(columns: Iterable[str]) -> list[str]:
 def _check_headers(files: DataFrame) -> DataFrame:
     """Replace each file's ``header`` by its status, what it lacks, and the ``places`` of the known columns."""
     required = " ".join(
-        f"WHEN {literal(kind)} THEN {literal_array(sorted(_headers(TABLES[table])))}" for table, kind in CSV_KINDS.items()
+        f"WHEN {literal(kind)} THEN {literal_array(sorted(_headers(TABLES[table])))}"
+        for table, kind in CSV_KINDS.items()
     )
     places = array(f"int(array_position(names, {literal(header)})) - 1" for header in _headers(_COLUMN_TYPES))
     return (
@@ -135,7 +136,8 @@ def _read_loose(listing: DataFrame) -> tuple[DataFrame, DataFrame]:
 def _parse(lines: DataFrame) -> DataFrame:
     line = ["file_id", "kind", "bigint(record_no) AS record_no", "line"]
     split = lines.selectExpr(*line, "places", f"{csv_cells('line')} AS cells")
-    cells = split.selectExpr(*line, *[f"trim(get(cells, places[{idx}])) AS {name}" for idx, name in enumerate(_COLUMN_TYPES)])
+    by_name = [f"trim(get(cells, places[{idx}])) AS {name}" for idx, name in enumerate(_COLUMN_TYPES)]
+    cells = split.selectExpr(*line, *by_name)
     typed = cells.selectExpr(*line, *[f"{parse_cell(name, kind)} AS {name}" for name, kind in _COLUMN_TYPES.items()])
     reason = f"""CASE WHEN {MACHINE} IS NULL THEN 'bad_machine_id'
                       WHEN {TIME} IS NULL AND kind != {literal(CSV_KINDS["machines"])} THEN 'bad_datetime' END"""

@@ -20,7 +20,8 @@ GROUP BY machine_id, day_start
 CURRENT_MACHINE_RISK = f"""
 SELECT machine_id, datetime,
        (SELECT count(*) FROM ({AVERAGED_READINGS}) AS point
-        WHERE point.machine_id = latest.machine_id AND point.datetime > latest.datetime - INTERVAL 336 HOURS) AS n_points,
+        WHERE point.machine_id = latest.machine_id
+            AND point.datetime > latest.datetime - INTERVAL 336 HOURS) AS n_points,
        {", ".join(SENSOR_FEATURES)}, proba, pred
 FROM ({LATEST_FEATURES}) AS latest JOIN ({LATEST_RISK}) USING (machine_id, datetime)
 """
