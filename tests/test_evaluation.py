@@ -66,7 +66,9 @@ def test_exact_and_estimated_metrics_match_brute_force(spark, spread):
 
 def test_areas_by_group_agree_with_spark_ml(spark):
     scored = spark.range(30_000).selectExpr(
-        "if(id < 10, string(id), 'large') AS make", "int(id % 4 = 0) AS y", "round(abs(sin(id)) + int(id % 4 = 0) / 5, 4) AS proba"
+        "if(id < 10, string(id), 'large') AS make",
+        "int(id % 4 = 0) AS y",
+        "round(abs(sin(id)) + int(id % 4 = 0) / 5, 4) AS proba",
     )
     areas = dict(auc_by_group(scored, ["make"], "y").collect())
     evaluator = BinaryClassificationEvaluator(rawPredictionCol="proba", labelCol="y", numBins=0)
