@@ -51,12 +51,12 @@ def test_a_batch_counts_once_and_only_when_complete(spark, tmp_path):
     assert (table.batches(), table.read().count(), table.read(before=1).count()) == ([0, 1], 4, 2)
 
 
-@pytest.mark.parametrize("compact_after", [2, 50])
-def test_the_latest_row_of_a_key_wins_with_or_without_snapshots(spark, tmp_path, compact_after):
-    table, expected = UpsertTable(spark, str(tmp_path), ["id"], compact_after), {}
+@pytest.mark.parametrize("batches_per_snapshot", [2, 50])
+def test_the_latest_row_of_a_key_wins_with_or_without_snapshots(spark, tmp_path, batches_per_snapshot):
+    table, expected = UpsertTable(spark, str(tmp_path), ["id"], batches_per_snapshot), {}
     for batch, ids in zip([0, 1, 2, 9, 10], [range(3), range(2, 4), range(0), range(1, 3), range(2, 5)]):
         earlier, expected = expected, expected | dict.fromkeys(ids, batch)
         table.upsert(spark.range(ids.start, ids.stop).selectExpr("id", f"{batch} AS version"), batch)
         assert sorted(table.read().collect()) == sorted(expected.items())
     assert dict(table.read(before=10).collect()) == earlier
-    assert bool(list(tmp_path.glob("snapshot=*"))) == (compact_after == 2)
+    assert bool(list(tmp_path.glob("snapshot=*"))) == (batches_per_snapshot == 2)

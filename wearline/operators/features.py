@@ -164,8 +164,9 @@ def latest_times(readings: DataFrame) -> DataFrame:
 
 
 def readings_in_window(readings: DataFrame, window_ends: DataFrame, hours: int = WINDOW_HOURS) -> DataFrame:
-    """The readings of the last `hours` before their machine's ``window_end``, with that column."""
-    return join_by_machine(readings, window_ends, "inner").where(f"{TIME} > window_end - INTERVAL {hours} HOURS")
+    """The readings of the last `hours` before their machine's ``window_end``."""
+    with_ends = join_by_machine(readings, window_ends, "inner")
+    return with_ends.where(f"{TIME} > window_end - INTERVAL {hours} HOURS").drop("window_end")
 
 
 def build_latest_features(readings: DataFrame, window_ends: DataFrame, hours: int = WINDOW_HOURS) -> DataFrame:

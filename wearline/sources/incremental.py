@@ -1,40 +1,46 @@
 """Parquet tables that grow by numbered batches, so that a repeated or stopped write does no harm.
 
-Each batch is a folder of its own and counts once Spark has marked it complete. Writing the same
-number again replaces that folder and nothing else.
+Each batch is a folder of its own and counts once Spark has marked it complete. Writing the same number
+again replaces that folder and nothing else. A snapshot stands in for all batches up to its number, so
+reading does not slow down for ever; the folders before it are no longer read and can be archived.
 """
 
 import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wearline.errors import MissingInputError
 from wearline.functions.sql import quoted
 from wearline.sources.storage import claim, find, write_parquet
 
-
-def _complete(spark: SparkSession, path: str, prefix: str, before: int | None) -> list[int]:
-    markers = find(spark, f"{path}/{prefix}=*/_SUCCESS")
-    numbers = sorted(int(re.search(r"=(\d+)/_SUCCESS$", marker)[1]) for marker in markers)
-    return [number for number in numbers if before is None or number < before]
+BATCHES_PER_SNAPSHOT = 50
 
 
 class AppendTable:
     """A table whose rows are those of all its batches."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, batches_per_snapshot: int = BATCHES_PER_SNAPSHOT):
         self.spark = spark
         self.path = path
+        self.batches_per_snapshot = batches_per_snapshot
 
     def append(self, rows: DataFrame, batch: int) -> None:
         """Store the rows as the given batch."""
         write_parquet(rows, f"{claim(self.spark, self.path)}/batch={batch}")
 
+    def is_snapshot_due(self, batch: int) -> bool:
+        """Whether enough batches, up to this one, have piled up since the last snapshot."""
+        _, later = self._parts(before=batch + 1)
+        return len(later) >= self.batches_per_snapshot
+
+    def snapshot(self, rows: DataFrame, batch: int) -> None:
+        """Store the rows to be read in place of everything up to the given batch."""
+        write_parquet(rows, f"{self.path}/snapshot={batch}")
+
     def batches(self, before: int | None = None) -> list[int]:
-        """The numbers of the complete batches, ascending."""
-        return _complete(self.spark, self.path, "batch", before)
+        """The numbers of the complete batches and snapshots, ascending."""
+        return sorted({*self._complete("batch", before), *self._complete("snapshot", before)})
 
     def read_batches(self, batches: Sequence[int]) -> DataFrame:
         """The rows of the given batches, each with its ``batch``."""
@@ -44,52 +50,47 @@ class AppendTable:
         return self.spark.read.option("basePath", self.path).parquet(*folders)
 
     def read(self, before: int | None = None) -> DataFrame:
-        """The whole table, or the table as it was before a batch."""
-        return self.read_batches(self.batches(before)).drop("batch")
+        """The current rows, or the rows as they were before a batch."""
+        snapshot, later = self._parts(before)
+        if snapshot is None:
+            base, later = self.read_batches(later[:1]).drop("batch"), later[1:]
+        else:
+            base = self.spark.read.parquet(f"{self.path}/snapshot={snapshot}")
+        return self._combine(base, later) if later else base
 
+    def _combine(self, base: DataFrame, later: Sequence[int]) -> DataFrame:
+        return base.unionByName(self.read_batches(later).drop("batch"))
 
-class UpsertTable:
-    """A table with one row per key, in which a later batch's row replaces an earlier one's.
+    def _parts(self, before: int | None) -> tuple[int | None, list[int]]:
+        """The latest snapshot, if any, and the batches that came after it."""
+        snapshot = max(self._complete("snapshot", before), default=None)
+        return snapshot, [batch for batch in self._complete("batch", before) if snapshot is None or batch > snapshot]
 
-    An upsert writes only the rows that it is given. Once `compact_after` batches have piled up, they are
-    folded into a snapshot from which later reads start; the folders before it can then be archived.
-    """
+    def _complete(self, kind: str, before: int | None) -> list[int]:
+        markers = find(self.spark, f"{self.path}/{kind}=*/_SUCCESS")
+        numbers = sorted(int(re.search(r"=(\d+)/_SUCCESS$", marker)[1]) for marker in markers)
+        return [number for number in numbers if before is None or number < before]
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], compact_after: int = 50):
-        self.spark = spark
-        self.path = path
-        self.keys = list(keys)
-        self.compact_after = compact_after
-        self._changes = AppendTable(spark, path)
 
-    def batches(self, before: int | None = None) -> list[int]:
-        """The numbers of the complete batches, ascending. A snapshot stands for the last batch in it."""
-        return sorted({*self._changes.batches(before), *_complete(self.spark, self.path, "snapshot", before)})
+class UpsertTable(AppendTable):
+    """A table with one row per key, in which a later batch's row replaces an earlier one's."""
+
+    def __init__(
+        self, spark: SparkSession, path: str, keys: Sequence[str], batches_per_snapshot: int = BATCHES_PER_SNAPSHOT
+    ):
+        super().__init__(spark, path, batches_per_snapshot)
+        self.keys = list(keys)
 
     def upsert(self, rows: DataFrame, batch: int) -> None:
-        """Insert or update the rows, which must be unique by key."""
-        self._changes.append(rows, batch)
-        _, pending = self._parts(before=batch + 1)
-        if len(pending) >= self.compact_after:
-            write_parquet(self.read(before=batch + 1), f"{self.path}/snapshot={batch}")
+        """Insert or update the rows, which must be unique by key. Only they are written, unless a snapshot is due."""
+        self.append(rows, batch)
+        if self.is_snapshot_due(batch):
+            self.snapshot(self.read(before=batch + 1), batch)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or the rows as they were before a batch."""
-        snapshot, pending = self._parts(before)
-        if snapshot is None:
-            base, pending = self._changes.read_batches(pending[:1]).drop("batch"), pending[1:]
-        else:
-            base = self.spark.read.parquet(f"{self.path}/snapshot={snapshot}")
-        if not pending:
-            return base
-        changes = self._changes.read_batches(pending)
+    def _combine(self, base: DataFrame, later: Sequence[int]) -> DataFrame:
+        changes = self.read_batches(later)
         untouched = base.join(changes.select(self.keys), self.keys, "left_anti")
-        if len(pending) > 1:
+        if len(later) > 1:
             age = f"row_number() OVER (PARTITION BY {', '.join(map(quoted, self.keys))} ORDER BY batch DESC)"
-            changes = changes.withColumn("_age", F.expr(age)).where("_age = 1")
+            changes = changes.selectExpr("*", f"{age} AS _age").where("_age = 1")
         return changes.drop("batch", "_age").unionByName(untouched)
-
-    def _parts(self, before: int | None) -> tuple[int | None, list[int]]:
-        """The latest snapshot, if any, and the batches that came after it."""
-        snapshot = max(_complete(self.spark, self.path, "snapshot", before), default=None)
-        return snapshot, [batch for batch in self._changes.batches(before) if snapshot is None or batch > snapshot]

@@ -37,12 +37,13 @@ def escape_glob(path: str) -> str:
 def claim(spark: SparkSession, path: str) -> str:
     """Reserve a path for output by a hidden marker beside it, and return it.
 
-    A job replaces its own earlier results and nothing else: an existing path without a marker stops it.
+    A job replaces its own earlier results and nothing else: anything at a path without a marker stops it.
     """
     folder, _, name = path.rpartition("/")
     marker = f"{folder or '.'}/.{name}.wearline"
     if not exists(spark, marker):
-        if exists(spark, path):
+        file_system, location = _locate(spark, path)
+        if file_system.exists(location) and len(file_system.listStatus(location)):
             raise OutputError(f"{path} exists and is no earlier output of a job; choose another folder")
         write_text(spark, "", marker)
     return path

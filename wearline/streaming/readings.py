@@ -1,6 +1,7 @@
 """Live jobs on the fleet's readings and events."""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,7 +18,7 @@ from wearline.sources.incremental import AppendTable, UpsertTable
 from wearline.sources.models import load_model
 from wearline.sources.storage import cached
 from wearline.sources.tables import History, read_table
-from wearline.streaming.runtime import LiveJob, StreamOptions, append_to_files, read_arrivals, start
+from wearline.streaming.runtime import LiveJob, StreamOptions, append_to_files, keep_current, read_arrivals, start
 
 __all__ = ["stream_range_guard", "stream_timeline_upsert", "stream_machine_risk"]
 
@@ -29,20 +30,17 @@ def stream_range_guard(
 ) -> LiveJob:
     """Pass valid readings on to ``clean_readings``, quarantine the rest, and keep ``daily_violations`` per machine."""
     telemetry = read_arrivals(spark, landing_dir, "telemetry", options)
-    daily = UpsertTable(spark, f"{output_dir}/daily_violations", [MACHINE, "day_start"])
     figures = {
         "n_readings": "count(*)",
         "n_invalid": f"count_if(NOT {IS_VALID})",
         **{f"bad_{sensor}": f"count_if(NOT {in_range(sensor)})" for sensor in SENSORS},
     }
     by_day = telemetry.where(HAS_KEY).selectExpr("*", f"{day_start(TIME)} AS day_start")
-    writer = aggregate(by_day, daily.keys, figures).writeStream.outputMode("update").foreachBatch(daily.upsert)
-    queries = [
-        start(writer, output_dir, "daily_violations", options),
-        append_to_files(valid_readings(telemetry), output_dir, "clean_readings", options),
-        append_to_files(invalid_readings(telemetry), output_dir, _QUARANTINE, options),
-    ]
-    return LiveJob(queries, daily)
+    keys = [MACHINE, "day_start"]
+    counting, daily = keep_current(aggregate(by_day, keys, figures), keys, output_dir, "daily_violations", options)
+    passing = append_to_files(valid_readings(telemetry), output_dir, "clean_readings", options)
+    quarantining = append_to_files(invalid_readings(telemetry), output_dir, _QUARANTINE, options)
+    return LiveJob([counting, passing, quarantining], daily)
 
 
 def stream_timeline_upsert(
@@ -58,19 +56,12 @@ def stream_timeline_upsert(
     The state holds sums and counts per machine and time, so a batch rewrites only the rows that it touches,
     and an event waits there until its reading comes. The ``machines`` table is read from `register_dir`.
     """
-    machines = read_table(spark, register_dir, "machines")
+    with_register = partial(attach_register, machines=read_table(spark, register_dir, "machines"))
     arriving = History(*[read_arrivals(spark, landing_dir, table, options) for table in ("telemetry", *EVENT_LOGS)])
-    timeline = UpsertTable(spark, f"{output_dir}/timeline", KEY)
-
-    def store(changed: DataFrame, batch_id: int) -> None:
-        timeline.upsert(attach_register(changed, machines), batch_id)
-
-    writer = merge_observations(observations(arriving)).writeStream.outputMode("update").foreachBatch(store)
-    queries = [
-        start(writer, output_dir, "timeline", options),
-        append_to_files(invalid_readings(arriving.telemetry), output_dir, _QUARANTINE, options),
-    ]
-    return LiveJob(queries, timeline)
+    merged = merge_observations(observations(arriving))
+    merging, timeline = keep_current(merged, KEY, output_dir, "timeline", options, with_register)
+    quarantining = append_to_files(invalid_readings(arriving.telemetry), output_dir, _QUARANTINE, options)
+    return LiveJob([merging, quarantining], timeline)
 
 
 def stream_machine_risk(
@@ -85,24 +76,27 @@ def stream_machine_risk(
     """Keep ``machine_risk`` current: each machine's features over its latest 14 days, and its failure risk.
 
     A busy machine's window would not fit one entry of a state store, so readings are kept in a table
-    instead. A window only moves forward, so a reading that arrives behind it is not kept at all.
+    instead. A window only moves forward, so readings that arrive or fall behind it are not kept.
     """
     model = load_model(spark, model_dir, model_name)
     if lacking := history_features(model.features):
         raise ModelError(f"Readings alone do not give the features {', '.join(lacking)} of model '{model.name}'")
-    recent = AppendTable(spark, f"{output_dir}/recent_readings")
-    risk = UpsertTable(spark, f"{output_dir}/machine_risk", [MACHINE])
+    recent = AppendTable(spark, f"{output_dir}/recent_readings", options.batches_per_snapshot)
+    risk = UpsertTable(spark, f"{output_dir}/machine_risk", [MACHINE], options.batches_per_snapshot)
 
     def update(batch: DataFrame, batch_id: int) -> None:
         arrived = valid_readings(batch)
         known = risk.read(before=batch_id) if risk.batches(before=batch_id) else None
         with cached(_changed_windows(arrived, known)) as window_ends:
             ((earliest_end,),) = window_ends.selectExpr("min(window_end)").collect()
-            recent.append(readings_in_window(arrived, window_ends).drop("window_end"), batch_id)
+            recent.append(readings_in_window(arrived, window_ends), batch_id)
             in_reach = f"{TIME} > {literal(earliest_end or datetime.max)} - INTERVAL {WINDOW_HOURS} HOURS"
-            features = build_latest_features(recent.read(before=batch_id + 1).where(in_reach), window_ends)
+            features = build_latest_features(recent.read().where(in_reach), window_ends)
             current = predict(features, model).selectExpr(*KEY, "n_points", *SENSOR_FEATURES, "proba", "pred")
             risk.upsert(current, batch_id)
+        if recent.is_snapshot_due(batch_id):
+            every_end = risk.read().selectExpr(MACHINE, f"{TIME} AS window_end")
+            recent.snapshot(readings_in_window(recent.read(), every_end), batch_id)
 
     writer = read_arrivals(spark, landing_dir, "telemetry", options).writeStream.foreachBatch(update)
     return LiveJob([start(writer, output_dir, "machine_risk", options)], risk)

@@ -6,10 +6,10 @@ from wearline.functions.temporal import hour_start
 from wearline.operators.columns import aggregate
 from wearline.operators.model import SERVED_MODEL, RiskModel, predict
 from wearline.sources import requests
-from wearline.sources.incremental import AppendTable, UpsertTable
+from wearline.sources.incremental import AppendTable
 from wearline.sources.models import load_model
 from wearline.sources.storage import cached
-from wearline.streaming.runtime import LiveJob, StreamOptions, read_arrivals, start
+from wearline.streaming.runtime import LiveJob, StreamOptions, keep_current, read_arrivals, start
 
 __all__ = ["score_stream", "stream_request_monitor"]
 
@@ -57,9 +57,9 @@ def stream_request_monitor(
         "n_alerts": "count_if(pred = 1)",
         "mean_proba": "avg(if(status = 'ok', proba, NULL))",
     }
-    hourly = UpsertTable(spark, f"{output_dir}/hourly_requests", ["hour_start"])
-    writer = aggregate(scored, hourly.keys, figures).writeStream.outputMode("update").foreachBatch(hourly.upsert)
-    return LiveJob([start(writer, output_dir, "hourly_requests", options)], hourly)
+    keys = ["hour_start"]
+    query, hourly = keep_current(aggregate(scored, keys, figures), keys, output_dir, "hourly_requests", options)
+    return LiveJob([query], hourly)
 
 
 def _new_requests(spark: SparkSession, landing_dir: str, model: RiskModel, options: StreamOptions) -> DataFrame:

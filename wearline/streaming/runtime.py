@@ -1,6 +1,6 @@
 """What the live jobs have in common: their source, trigger, checkpoint and state store."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from wearline.schema import table_ddl
 from wearline.session import configure
-from wearline.sources.incremental import AppendTable, UpsertTable
+from wearline.sources.incremental import BATCHES_PER_SNAPSHOT, AppendTable, UpsertTable
 
 
 @dataclass(frozen=True)
@@ -20,6 +20,7 @@ class StreamOptions:
 
     files_per_batch: int = 1_000
     interval: str | None = None
+    batches_per_snapshot: int = BATCHES_PER_SNAPSHOT
 
 
 @dataclass(frozen=True)
@@ -27,7 +28,7 @@ class LiveJob:
     """The running queries of a job, and the table that it keeps current."""
 
     queries: Sequence[StreamingQuery]
-    table: AppendTable | UpsertTable
+    table: AppendTable
 
     def wait(self) -> DataFrame:
         """Block until every query has ended, and return the table. If one fails, the others are stopped."""
@@ -57,6 +58,23 @@ def start(writer: DataStreamWriter, output_dir: str, name: str, options: StreamO
     return writer.option("checkpointLocation", f"{output_dir}/checkpoints/{name}").trigger(**trigger).start()
 
 
+def keep_current(
+    aggregated: DataFrame,
+    keys: Sequence[str],
+    output_dir: str,
+    name: str,
+    options: StreamOptions,
+    finish: Callable[[DataFrame], DataFrame] = lambda changed: changed,
+) -> tuple[StreamingQuery, UpsertTable]:
+    """Start upserting the rows that each batch changes in a streaming aggregation, passed through `finish`."""
+    table = UpsertTable(aggregated.sparkSession, f"{output_dir}/{name}", keys, options.batches_per_snapshot)
+
+    def store(changed: DataFrame, batch_id: int) -> None:
+        table.upsert(finish(changed), batch_id)
+
+    return start(aggregated.writeStream.outputMode("update").foreachBatch(store), output_dir, name, options), table
+
+
 def append_to_files(rows: DataFrame, output_dir: str, name: str, options: StreamOptions) -> StreamingQuery:
     """Start appending a stream to a Parquet table, each row exactly once."""
     writer = rows.writeStream.format("parquet").option("path", f"{output_dir}/{name}")
