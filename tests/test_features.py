@@ -5,10 +5,10 @@ import pytest
 from tests.datasets import event, reading
 from tests.support import assert_same_rows, at, column
 from wearline.errors import MissingInputError
-from wearline.operators.feature_store import FeatureStore
 from wearline.operators.features import FeatureSpec, build_features, build_row_frame_features
 from wearline.plans import exploration, features
 from wearline.schema import KEY
+from wearline.sources.feature_store import FeatureStore
 from wearline.sources.tables import read_history
 
 SPEC = FeatureSpec(window_hours=3, sensors=["x"])

@@ -1,5 +1,7 @@
 """Every batch job whose result SQL can state returns exactly that, on ordinary, awkward and empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.support import assert_same_rows, run_sql
@@ -94,10 +96,21 @@ EQUIVALENT_SQL = {
     fleet.fleet_backtest: fleet_sql.BACKTEST_BY_MAKE,
     fleet.fleet_alert_episodes: fleet_sql.ALERT_EPISODES,
 }
+FOLDERS = ["medium_dir", "awkward_dir", "empty_dir"]
+
+
+@pytest.fixture(scope="module", params=EQUIVALENT_SQL, ids=lambda job: job.__name__)
+def outcomes(spark, request):
+    """What a job and its SQL return on each folder. The folders run side by side, which halves the time."""
+    job = request.param
+
+    def run(data_dir):
+        return job(spark, data_dir).toArrow(), run_sql(data_dir, EQUIVALENT_SQL[job])
+
+    with ThreadPoolExecutor() as pool:
+        return {folder: pool.submit(run, request.getfixturevalue(folder)) for folder in FOLDERS}
 
 
-@pytest.mark.parametrize("folder", ["medium_dir", "awkward_dir", "empty_dir"])
-@pytest.mark.parametrize("job", EQUIVALENT_SQL, ids=lambda job: job.__name__)
-def test_job_equals_its_sql(spark, request, job, folder):
-    data_dir = request.getfixturevalue(folder)
-    assert_same_rows(job(spark, data_dir), run_sql(data_dir, EQUIVALENT_SQL[job]))
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_job_equals_its_sql(outcomes, folder):
+    assert_same_rows(*outcomes[folder].result())

@@ -67,7 +67,8 @@ class Distribution:
     """The finite values of a few series: each of the `columns` among the rows of each of the `subsets`.
 
     Columns, subsets and `positive`, which marks rows to count separately, are SQL. Series are numbered subset
-    by subset, and all of them share every pass over the rows. Creating the object takes the first.
+    by subset, and all of them share every pass over the rows. Creating the object takes the first. Each pass
+    must see exactly the same values, so stage a table whose values come from floating-point aggregates.
     """
 
     def __init__(

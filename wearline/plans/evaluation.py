@@ -1,4 +1,4 @@
-"""Jobs that judge the saved models against the labelled records.
+"""Jobs that measure the saved models against the labelled records.
 
 Models are loaded from `model_dir`, by default the data folder.
 """

@@ -12,9 +12,9 @@ from wearline.operators.quality import HAS_KEY, IS_VALID, key_repetition, valid_
 from wearline.operators.timeline import COUNT_COLUMNS, attach_register, flag_readings, merge_history
 from wearline.plans.features import fleet_features
 from wearline.schema import FAILURE_FLAG, KEY, LABEL, MACHINE, SENSOR_FEATURES, SENSORS
-from wearline.session import concurrently
+from wearline.session import cached, concurrently
 from wearline.sources.reports import write_reports
-from wearline.sources.storage import cached, output_folder, staged
+from wearline.sources.storage import output_folder, staged
 from wearline.sources.tables import read_fleet, read_history, read_labelled_records, read_table, read_tables
 
 __all__ = [

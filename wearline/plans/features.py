@@ -6,7 +6,6 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from wearline.functions.sql import array, literal
-from wearline.operators.feature_store import FeatureStore
 from wearline.operators.features import (
     FeatureSpec,
     build_features,
@@ -17,13 +16,14 @@ from wearline.operators.features import (
     measure_layout,
 )
 from wearline.operators.quality import collapse
-from wearline.operators.timeline import ERROR_COLUMNS, MAINT_COLUMNS, flagged_points, merge_history
+from wearline.operators.timeline import ERROR_COLUMNS, MAINT_COLUMNS, History, flagged_points, merge_history
 from wearline.plans.timeline import quarantine_readings
 from wearline.schema import SENSORS, TIME, WINDOW_HOURS
 from wearline.session import concurrently
+from wearline.sources.feature_store import FeatureStore
 from wearline.sources.reports import write_json
 from wearline.sources.storage import output_folder, write_table
-from wearline.sources.tables import History, read_history, read_table, read_tables
+from wearline.sources.tables import read_history, read_table, read_tables
 
 __all__ = [
     "feature_table",

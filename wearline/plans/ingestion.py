@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wearline.errors import DataQualityError, MissingInputError
 from wearline.operators.columns import aggregate
+from wearline.operators.timeline import History
 from wearline.plans.timeline import publish_timeline
 from wearline.schema import CSV_KINDS, TABLES, TIME
-from wearline.session import concurrently
+from wearline.session import cached, concurrently
 from wearline.sources.deliveries import ORIGIN, first_listings, read_deliveries, records_of, rejected_records
 from wearline.sources.incremental import AppendTable
-from wearline.sources.storage import cached, output_folder
-from wearline.sources.tables import History
+from wearline.sources.storage import output_folder
 
 __all__ = ["ingest_csv_files", "csv_to_timeline", "parse_telemetry_csv"]
 

@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from wearline.operators.model import SERVED_MODEL, RiskModel, align, predict, riskiest_rows, with_message
 from wearline.operators.ranking import compare_samples
 from wearline.schema import RECORD_ID, SENSOR_FEATURES
-from wearline.session import concurrently
+from wearline.session import cached, concurrently
 from wearline.sources import requests
 from wearline.sources.models import load_model, load_models
 from wearline.sources.requests import REQUEST_ID
-from wearline.sources.storage import cached, claim, materialised, output_folder, write_table
+from wearline.sources.storage import claim, materialised, output_folder, write_table
 from wearline.sources.tables import read_labelled_records, read_records, read_table
 
 __all__ = [

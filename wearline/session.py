@@ -1,11 +1,12 @@
-"""Starting a session, and running independent Spark actions side by side."""
+"""Starting and configuring a session, and sharing it and its cache between actions."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # What can only be chosen when a session starts.
 STARTUP_SETTINGS = {
@@ -19,10 +20,14 @@ STARTUP_SETTINGS = {
 RUNTIME_SETTINGS = {
     # The JVM never compiles a longer method, and a model's formula makes for long ones.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Stages with equal code share one compiled class.
     "spark.sql.codegen.useIdInClassName": "false",
     # A reading compresses to about ten bytes, so a small file is already worth several tasks.
     "spark.sql.files.openCostInBytes": "2m",
+    # A skewed join is split even where that costs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Arrow batches are limited by their rows alone. Measuring their size after every row halves the throughput.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(2**31 - 1),
     # Of a JSON member name that a request repeats, the last counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
     # Streams keep state for every key seen. RocksDB holds it on disk, and uploads only a batch's changes.
@@ -60,3 +65,12 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in running]
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """The rows, cached for the length of the block. Spark recomputes whatever a lost executor held."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()

@@ -1,11 +1,13 @@
 """Saving and loading models.
 
 A model folder holds two small Parquet tables that any tool can read: ``saved_models`` with a row per
-model, and ``model_features`` with each feature's place, median, scaling and coefficient.
+model, and ``model_features`` with each feature's place, median, scaling and coefficient. The columns
+``revision``, which ties the two tables of one save together, ``threshold`` and ``settings`` are optional.
 """
 
 import json
 import math
+import uuid
 from collections.abc import Sequence
 from dataclasses import astuple
 
@@ -21,8 +23,9 @@ from wearline.sources.reports import read_json, write_json
 from wearline.sources.storage import exists, write_table
 
 _SCHEMAS = {
-    "saved_models": "model_name string, penalty string, intercept double, threshold double, settings string",
-    "model_features": "model_name string, idx int, feature string, "
+    "saved_models": "model_name string, revision string, penalty string, "
+    "intercept double, threshold double, settings string",
+    "model_features": "model_name string, revision string, idx int, feature string, "
     "impute_median double, scaler_mean double, scaler_std double, coef double",
 }
 
@@ -34,8 +37,9 @@ SELECTED_FEATURES_FILE = "selected_features.json"
 
 def save_model(spark: SparkSession, model: RiskModel, folder: str) -> None:
     """Write everything that scoring needs, in place of the models saved there before."""
-    summary = (model.name, model.penalty, model.intercept, model.threshold, json.dumps(dict(model.settings)))
-    features = [(model.name, idx, *astuple(scale), model.coefficients[idx]) for idx, scale in enumerate(model.scales)]
+    identity = (model.name, uuid.uuid4().hex)
+    summary = (*identity, model.penalty, model.intercept, model.threshold, json.dumps(dict(model.settings)))
+    features = [(*identity, idx, *astuple(scale), model.coefficients[idx]) for idx, scale in enumerate(model.scales)]
 
     def write(table: str, rows: Sequence[tuple]) -> DataFrame:
         return write_table(small_table(spark, rows, _SCHEMAS[table]).coalesce(1), f"{folder}/{table}.parquet")
@@ -94,6 +98,8 @@ def _assemble(model: Row, features: Sequence[Row]) -> RiskModel:
         raise ModelError(f"Model '{model.model_name}' has no intercept")
     if not features or {row.idx for row in features} != set(range(len(features))):
         raise ModelError(f"Model '{model.model_name}' has no complete feature order")
+    if any(row.revision != model.revision for row in features):
+        raise ModelError(f"Model '{model.model_name}' was only half replaced; save it again")
     ordered = sorted(features, key=lambda row: row.idx)
     for row in ordered:
         for part in ("impute_median", "scaler_mean", "scaler_std", "coef"):

@@ -88,7 +88,8 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
 def write_parquet(rows: DataFrame, path: str) -> None:
     """Write Parquet to a new or claimed path. Doubles hardly repeat, so no dictionary is tried on them."""
     plain = {f"parquet.enable.dictionary#{name}": "false" for name, kind in rows.dtypes if kind == "double"}
-    rows.write.options(**plain).parquet(path, mode="overwrite")
+    mark_complete = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+    rows.write.options(**plain, **mark_complete).parquet(path, mode="overwrite")
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
@@ -119,12 +120,3 @@ def staged(rows: DataFrame) -> Iterator[DataFrame]:
     finally:
         file_system, location = _locate(rows.sparkSession, folder)
         file_system.delete(location, True)
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """The rows, cached for the length of the block. Spark recomputes whatever a lost executor held."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()

@@ -1,7 +1,6 @@
 """Reading the input tables of a data folder against their declared columns."""
 
 from collections.abc import Iterable
-from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,25 +11,12 @@ from wearline.functions.text import parse_cell
 from wearline.operators.columns import require_columns, with_columns
 from wearline.operators.quality import parse_event_time
 from wearline.operators.sampling import labelled
+from wearline.operators.timeline import History
 from wearline.schema import CSV_HEADERS, CSV_KINDS, EVENT_LOGS, FLEET_TABLES, LABEL, SENSOR_FEATURES, TABLES, TIME
 from wearline.session import concurrently, configure
 from wearline.sources.storage import exists, find
 
 
-@dataclass(frozen=True)
-class History:
-    """The readings of a fleet and its three event logs."""
-
-    telemetry: DataFrame
-    failure_log: DataFrame
-    error_log: DataFrame
-    maint_log: DataFrame
-
-    def where(self, condition: str) -> "History":
-        """The rows of each table that meet the condition."""
-        return History(**{name: rows.where(condition) for name, rows in vars(self).items()})
-
-
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Read ``<table>.parquet`` or, for a fleet table without one, the files ``*<kind>.csv``."""
     configure(spark)

@@ -12,12 +12,12 @@ from wearline.operators.columns import aggregate
 from wearline.operators.features import build_latest_features, history_features, latest_times, readings_in_window
 from wearline.operators.model import SERVED_MODEL, predict
 from wearline.operators.quality import HAS_KEY, IS_VALID, in_range, invalid_readings, valid_readings
-from wearline.operators.timeline import attach_register, merge_observations, observations
+from wearline.operators.timeline import History, attach_register, merge_observations, observations
 from wearline.schema import EVENT_LOGS, KEY, MACHINE, SENSOR_FEATURES, SENSORS, TIME, WINDOW_HOURS
+from wearline.session import cached
 from wearline.sources.incremental import AppendTable, UpsertTable
 from wearline.sources.models import load_model
-from wearline.sources.storage import cached
-from wearline.sources.tables import History, read_table
+from wearline.sources.tables import read_table
 from wearline.streaming.runtime import LiveJob, StreamOptions, append_to_files, keep_current, read_arrivals, start
 
 __all__ = ["stream_range_guard", "stream_timeline_upsert", "stream_machine_risk"]

@@ -5,10 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from wearline.functions.temporal import hour_start
 from wearline.operators.columns import aggregate
 from wearline.operators.model import SERVED_MODEL, RiskModel, predict
+from wearline.session import cached
 from wearline.sources import requests
 from wearline.sources.incremental import AppendTable
 from wearline.sources.models import load_model
-from wearline.sources.storage import cached
 from wearline.streaming.runtime import LiveJob, StreamOptions, keep_current, read_arrivals, start
 
 __all__ = ["score_stream", "stream_request_monitor"]
