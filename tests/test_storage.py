@@ -60,3 +60,10 @@ def test_the_latest_row_of_a_key_wins_with_or_without_snapshots(spark, tmp_path,
         assert sorted(table.read().collect()) == sorted(expected.items())
     assert dict(table.read(before=10).collect()) == earlier
     assert bool(list(tmp_path.glob("snapshot=*"))) == (batches_per_snapshot == 2)
+
+
+def test_a_large_table_is_not_rewritten_for_a_few_changes(spark, tmp_path):
+    table = UpsertTable(spark, str(tmp_path), ["id"], batches_per_snapshot=2)
+    table.upsert(spark.range(100_000), 0)
+    table.upsert(spark.range(1), 1)
+    assert not list(tmp_path.glob("snapshot=*"))

@@ -24,14 +24,6 @@ QUARTILES = (0.25, 0.5, 0.75)
 # `percentile_approx` errs by at most one part in this many of the rank.
 _SKETCH_ACCURACY = 5_000
 
-_MOMENTS = {
-    "n": "count(value)",
-    "mean": "if(min(value) = max(value), min(value), avg(value))",
-    "std": "if(min(value) = max(value) AND count(value) > 1, 0D, stddev_samp(value))",
-    "minimum": "min(value)",
-    "maximum": "max(value)",
-}
-
 
 def overview(tables: Mapping[str, DataFrame]) -> DataFrame:
     """The size and time span of each table."""
@@ -102,20 +94,26 @@ def summarise_approx(rows: DataFrame, columns: Sequence[str], by: Sequence[str])
     A partition of a table in time order holds a few rows of very many groups, for which partial sketches
     are larger than the rows. So the rows are first brought together by group, with large groups split.
     """
-    sketch = f"percentile_approx(value, {literal_array(QUARTILES)}, {_SKETCH_ACCURACY})"
-    statistics = ", ".join(f"{value} AS {name}" for name, value in {**_MOMENTS, "quartiles": sketch}.items())
-    per_column = array(f"struct({statistics.replace('value', finite(f'double({quoted(name)})'))})" for name in columns)
+
+    def summary(x: str) -> str:
+        return f"""struct(
+            count({x}) AS n,
+            if(min({x}) = max({x}), min({x}), avg({x})) AS mean,
+            if(min({x}) = max({x}) AND count({x}) > 1, 0D, stddev_samp({x})) AS std,
+            min({x}) AS minimum,
+            percentile_approx({x}, {literal_array(QUARTILES)}, {_SKETCH_ACCURACY}) AS q,
+            max({x}) AS maximum)"""
+
     groups = list(map(quoted, by))
+    summaries = array(summary(finite(f"double({quoted(name)})")) for name in columns)
+    statistics = [
+        "s.n", "s.mean", "s.std", "s.minimum", "s.q[0] AS q1", "s.q[1] AS median", "s.q[2] AS q3", "s.maximum"
+    ]
     return (
-        aggregate(rows.hint("rebalance", *by), by, {"summaries": per_column})
+        aggregate(rows.hint("rebalance", *by), by, {"summaries": summaries})
         .selectExpr(*groups, "posexplode(summaries) AS (idx, s)")
         .where("s.n > 0")
-        .selectExpr(
-            *groups,
-            f"{name_at(columns)} AS column_name",
-            *["s.n", "s.mean", "s.std", "s.minimum"],
-            *["s.quartiles[0] AS q1", "s.quartiles[1] AS median", "s.quartiles[2] AS q3", "s.maximum"],
-        )
+        .selectExpr(*groups, f"{name_at(columns)} AS column_name", *statistics)
     )
 
 

@@ -26,6 +26,8 @@ RUNTIME_SETTINGS = {
     "spark.sql.files.openCostInBytes": "2m",
     # A skewed join is split even where that costs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Cached rows are partitioned by their size, so that writing them makes no crowd of tiny files.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Arrow batches are limited by their rows alone. Measuring their size after every row halves the throughput.
     "spark.sql.execution.arrow.maxBytesPerBatch": str(2**31 - 1),
     # Of a JSON member name that a request repeats, the last counts.

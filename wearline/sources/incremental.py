@@ -12,9 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wearline.errors import MissingInputError
 from wearline.functions.sql import quoted
-from wearline.sources.storage import claim, find, write_parquet
+from wearline.sources.storage import claim, find, size_of, write_parquet
 
+# A snapshot is considered after this many batches, and taken if they add this share to the table. So the cost
+# of snapshots stays in proportion to what is written, however large the table is.
 BATCHES_PER_SNAPSHOT = 50
+_GROWTH_PER_SNAPSHOT = 0.25
 
 
 class AppendTable:
@@ -30,9 +33,13 @@ class AppendTable:
         write_parquet(rows, f"{claim(self.spark, self.path)}/batch={batch}")
 
     def is_snapshot_due(self, batch: int) -> bool:
-        """Whether enough batches, up to this one, have piled up since the last snapshot."""
-        _, later = self._parts(before=batch + 1)
-        return len(later) >= self.batches_per_snapshot
+        """Whether the batches up to this one are many, and large enough beside the rest to be worth rewriting it."""
+        snapshot, later = self._parts(before=batch + 1)
+        if not later or len(later) % self.batches_per_snapshot:
+            return False
+        base = f"batch={later.pop(0)}" if snapshot is None else f"snapshot={snapshot}"
+        added = sum(size_of(self.spark, f"{self.path}/batch={number}") for number in later)
+        return added >= _GROWTH_PER_SNAPSHOT * size_of(self.spark, f"{self.path}/{base}")
 
     def snapshot(self, rows: DataFrame, batch: int) -> None:
         """Store the rows to be read in place of everything up to the given batch."""

@@ -18,7 +18,14 @@ from wearline.session import cached
 from wearline.sources.incremental import AppendTable, UpsertTable
 from wearline.sources.models import load_model
 from wearline.sources.tables import read_table
-from wearline.streaming.runtime import LiveJob, StreamOptions, append_to_files, keep_current, read_arrivals, start
+from wearline.streaming.runtime import (
+    LiveJob,
+    StreamOptions,
+    append_to_files,
+    for_each_batch,
+    keep_current,
+    read_arrivals,
+)
 
 __all__ = ["stream_range_guard", "stream_timeline_upsert", "stream_machine_risk"]
 
@@ -98,8 +105,8 @@ def stream_machine_risk(
             every_end = risk.read().selectExpr(MACHINE, f"{TIME} AS window_end")
             recent.snapshot(readings_in_window(recent.read(), every_end), batch_id)
 
-    writer = read_arrivals(spark, landing_dir, "telemetry", options).writeStream.foreachBatch(update)
-    return LiveJob([start(writer, output_dir, "machine_risk", options)], risk)
+    telemetry = read_arrivals(spark, landing_dir, "telemetry", options)
+    return LiveJob([for_each_batch(telemetry, update, output_dir, "machine_risk", options)], risk)
 
 
 def _changed_windows(arrived: DataFrame, known: DataFrame | None) -> DataFrame:

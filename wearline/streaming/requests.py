@@ -1,6 +1,7 @@
 """Live jobs on scoring requests, which a queue delivers at least once and in any order."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wearline.functions.temporal import hour_start
 from wearline.operators.columns import aggregate
@@ -9,7 +10,7 @@ from wearline.session import cached
 from wearline.sources import requests
 from wearline.sources.incremental import AppendTable
 from wearline.sources.models import load_model
-from wearline.streaming.runtime import LiveJob, StreamOptions, keep_current, read_arrivals, start
+from wearline.streaming.runtime import LiveJob, StreamOptions, for_each_batch, keep_current, read_arrivals
 
 __all__ = ["score_stream", "stream_request_monitor"]
 
@@ -33,8 +34,8 @@ def score_stream(
             results.append(requests.answer_requests(parsed, model), batch_id)
             quarantine.append(requests.refused_requests(parsed), batch_id)
 
-    writer = _new_requests(spark, landing_dir, model, options).writeStream.foreachBatch(answer)
-    return LiveJob([start(writer, output_dir, "results", options)], results)
+    arriving = _new_requests(spark, landing_dir, model, options)
+    return LiveJob([for_each_batch(arriving, answer, output_dir, "results", options)], results)
 
 
 def stream_request_monitor(
@@ -65,4 +66,8 @@ def stream_request_monitor(
 def _new_requests(spark: SparkSession, landing_dir: str, model: RiskModel, options: StreamOptions) -> DataFrame:
     """Each request the first time that it arrives, parsed. The state holds nothing but the ids seen."""
     arriving = read_arrivals(spark, landing_dir, "predict_requests", options)
-    return requests.parse_requests(arriving, model.features, model.threshold)
+    # On a stream, Spark drops duplicates only after the shuffle. Dropping those within each run of rows first
+    # keeps a storm of redeliveries from landing on one task.
+    is_first_copy = F.pandas_udf(lambda ids: ~ids.duplicated(), "boolean").asNondeterministic()
+    thinned = arriving.where(is_first_copy(requests.REQUEST_ID))
+    return requests.parse_requests(thinned, model.features, model.threshold)

@@ -9,17 +9,18 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from wearline.schema import table_ddl
 from wearline.session import configure
 from wearline.sources.incremental import BATCHES_PER_SNAPSHOT, AppendTable, UpsertTable
+from wearline.sources.storage import claim
 
 
 @dataclass(frozen=True)
 class StreamOptions:
-    """How many files a batch takes at most, and how often one starts, such as '30 seconds'.
-
-    Without an interval, a job works off the files that are there and stops.
-    """
+    """How a live job takes its input and keeps its state."""
 
     files_per_batch: int = 1_000
+    # How often a batch starts, such as '30 seconds'. Without it, a job works off the files that are there and stops.
     interval: str | None = None
+    # By default the session's shuffle partitions. The first start fixes this number for the life of the checkpoint.
+    state_partitions: int | None = None
     batches_per_snapshot: int = BATCHES_PER_SNAPSHOT
 
 
@@ -52,10 +53,12 @@ def read_arrivals(spark: SparkSession, landing_dir: str, table: str, options: St
     return reader.option("maxFilesPerTrigger", options.files_per_batch).parquet(f"{landing_dir}/{table}")
 
 
-def start(writer: DataStreamWriter, output_dir: str, name: str, options: StreamOptions) -> StreamingQuery:
-    """Start a query whose progress is kept under the output folder."""
-    trigger = {"processingTime": options.interval} if options.interval else {"availableNow": True}
-    return writer.option("checkpointLocation", f"{output_dir}/checkpoints/{name}").trigger(**trigger).start()
+def for_each_batch(
+    rows: DataFrame, handle: Callable[[DataFrame, int], None], output_dir: str, name: str, options: StreamOptions
+) -> StreamingQuery:
+    """Start handing each batch's new or changed rows to a function. After a stop, it may get the last batch again."""
+    writer = rows.writeStream.outputMode("update").foreachBatch(handle)
+    return _start(rows.sparkSession, writer, f"{output_dir}/checkpoints/{name}", options)
 
 
 def keep_current(
@@ -72,10 +75,22 @@ def keep_current(
     def store(changed: DataFrame, batch_id: int) -> None:
         table.upsert(finish(changed), batch_id)
 
-    return start(aggregated.writeStream.outputMode("update").foreachBatch(store), output_dir, name, options), table
+    return for_each_batch(aggregated, store, output_dir, name, options), table
 
 
 def append_to_files(rows: DataFrame, output_dir: str, name: str, options: StreamOptions) -> StreamingQuery:
     """Start appending a stream to a Parquet table, each row exactly once."""
-    writer = rows.writeStream.format("parquet").option("path", f"{output_dir}/{name}")
-    return start(writer, output_dir, name, options)
+    writer = rows.writeStream.format("parquet").option("path", claim(rows.sparkSession, f"{output_dir}/{name}"))
+    return _start(rows.sparkSession, writer, f"{output_dir}/checkpoints/{name}", options)
+
+
+def _start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, options: StreamOptions) -> StreamingQuery:
+    """A query copies the session's settings as it starts, so the number of partitions changes only for that moment."""
+    trigger = {"processingTime": options.interval} if options.interval else {"availableNow": True}
+    setting = "spark.sql.shuffle.partitions"
+    partitions = spark.conf.get(setting)
+    spark.conf.set(setting, options.state_partitions or partitions)
+    try:
+        return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+    finally:
+        spark.conf.set(setting, partitions)
