@@ -1,6 +1,7 @@
 import json
 
 import pytest
+from pyspark.errors import PySparkException
 
 from tests.datasets import event, reading
 from tests.support import assert_same_rows, at, column
@@ -66,6 +67,12 @@ def test_other_column_names_work_and_only_the_label_needs_the_flag(timeline):
         build_features(renamed, FeatureSpec(**names))
 
 
+def test_a_row_without_a_time_stops_the_build(timeline):
+    rows = timeline([1, 2]).selectExpr("* EXCEPT (datetime)", "if(x = 1, datetime, NULL) AS datetime")
+    with pytest.raises(PySparkException, match="has no time"):
+        build_features(rows, SPEC).collect()
+
+
 def test_the_job_takes_options_and_writes_the_feature_order(spark, small_dir, tmp_path):
     table = features.feature_table(spark, small_dir, tmp_path, window_hours=36, sensors=["volt"], with_label=False)
     names = json.loads((tmp_path / "feature_names.json").read_text())

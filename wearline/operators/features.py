@@ -194,7 +194,7 @@ def _series(rows: DataFrame, spec: FeatureSpec, keep: Sequence[str] = ()) -> Dat
 
     return rows.selectExpr(
         *map(quoted, kept),
-        f"{epoch_micros(quoted(spec.time))} AS _micros",
+        f"coalesce({epoch_micros(quoted(spec.time))}, raise_error('A timeline row has no time')) AS _micros",
         f"{total(spec.error_columns)} AS _errors",
         f"{total(spec.maint_columns)} AS _maint",
         f"{total([spec.failure_flag])} AS _failed",

@@ -10,7 +10,7 @@ from wearline.operators.timeline import History
 from wearline.plans.timeline import publish_timeline
 from wearline.schema import CSV_KINDS, TABLES, TIME
 from wearline.session import cached, concurrently
-from wearline.sources.deliveries import ORIGIN, first_listings, read_deliveries, records_of, rejected_records
+from wearline.sources.deliveries import FILE, ORIGIN, first_listings, read_deliveries, records_of, rejected_records
 from wearline.sources.incremental import AppendTable
 from wearline.sources.storage import output_folder
 
@@ -43,8 +43,8 @@ def ingest_csv_files(
         writes = [partial(AppendTable(spark, f"{output}/{name}").append, rows, load) for name, rows in tables.items()]
         concurrently(spark, *writes)
         outcome = {"rows_loaded": "count_if(reason IS NULL)", "rows_rejected": "count(reason)"}
-        counts = aggregate(records, ["file_id", "kind"], outcome)
-        receipts.append(files.join(counts, ["file_id", "kind"], "left").fillna(0, list(outcome)), load)
+        counts = aggregate(records, FILE, outcome)
+        receipts.append(files.join(counts, FILE, "left").fillna(0, list(outcome)), load)
     return receipts.read()
 
 

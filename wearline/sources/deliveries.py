@@ -3,6 +3,7 @@
 A file lies there either loose, as ``<kind>/<file_id>.csv``, or packed with many others as a row
 (file_id, kind, csv_text) of ``csv_files.parquet``. Every file has a header of its own, and Spark's CSV
 reader binds all files to one. So files are read as lines, and each line is matched with its file's header.
+A file is looked at once, so senders should give it its final name only when it is complete.
 """
 
 from collections.abc import Iterable
@@ -20,6 +21,7 @@ from wearline.schema import CSV_HEADERS, CSV_KINDS, MACHINE, TABLES, TIME
 from wearline.sources.storage import escape_glob, exists, find
 from wearline.sources.tables import read_table
 
+FILE = ["file_id", "kind"]
 ORIGIN = ["file_id", "record_no"]
 
 _COLUMN_TYPES = {name: kind for table in CSV_KINDS for name, kind in TABLES[table].items()}
@@ -35,14 +37,14 @@ class Deliveries:
 
 
 def read_deliveries(spark: SparkSession, landing_dir: str, skip: DataFrame | None = None) -> Deliveries:
-    """Read the landing folder, except the files whose ``file_id`` is in `skip`.
+    """Read the landing folder, except the files that `skip` lists by id and kind.
 
     A file is refused as 'unknown_kind' or for 'missing_columns', which ``missing`` then lists. A record has
     the columns of all five tables, null where a cell is absent or unreadable, and a ``reason`` if it is rejected.
     """
 
     def new(rows: DataFrame) -> DataFrame:
-        return rows if skip is None else rows.join(skip.select("file_id"), "file_id", "left_anti")
+        return rows if skip is None else rows.join(skip.select(FILE), FILE, "left_anti")
 
     found = []
     if exists(spark, f"{landing_dir}/csv_files.parquet"):
@@ -118,19 +120,18 @@ def _identify(rows: DataFrame) -> DataFrame:
 
 def _read_loose(listing: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The files and lines of loose deliveries. A large file is read and numbered block by block."""
-    file = ["file_id", "kind"]
     paths = [escape_glob(path) for (path,) in listing.select("path").collect()]
     text = listing.sparkSession.read.schema("line string").text(paths)
     path = "url_decode(replace(_metadata.file_path, '+', '%2B')) AS path"
     block, place = f"_metadata.file_block_start AS {CHUNK}", "monotonically_increasing_id() AS place"
     lines = _identify(text.selectExpr("line", path, block, place)).drop("path")
 
-    headers = aggregate(lines.where(f"{CHUNK} = 0"), file, {"header": "min_by(line, place)"})
-    files = _check_headers(listing.drop("path").join(headers, file, "left"))
+    headers = aggregate(lines.where(f"{CHUNK} = 0"), FILE, {"header": "min_by(line, place)"})
+    files = _check_headers(listing.drop("path").join(headers, FILE, "left"))
     filled = lines.where("line != ''")
-    numbered = scan_chunks(filled, file, "place", {"record_no": total_before("1")}, filled).where("record_no > 0")
-    loaded = files.where("status = 'loaded'").select(*file, "places")
-    return files, join_salted(numbered.drop("place"), loaded, file, "record_no", "inner")
+    numbered = scan_chunks(filled, FILE, "place", {"record_no": total_before("1")}, filled).where("record_no > 0")
+    loaded = files.where("status = 'loaded'").select(*FILE, "places")
+    return files, join_salted(numbered.drop("place"), loaded, FILE, "record_no", "inner")
 
 
 def _parse(lines: DataFrame) -> DataFrame:
