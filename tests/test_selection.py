@@ -6,7 +6,7 @@ from tests import brute_force
 from tests.support import INF, NAN, by_key
 from wearline.operators.correlation import correlate
 from wearline.operators.features import FeatureSpec
-from wearline.operators.selection import SelectionRules, drop_collinear, explained_variance, judge_features
+from wearline.operators.selection import SelectionRules, assess_features, drop_collinear, explained_variance
 from wearline.plans import features, selection
 from wearline.schema import KEY, LABEL, SENSOR_FEATURES
 from wearline.sources.reports import read_json
@@ -49,8 +49,8 @@ def test_each_rule_gives_its_reason_and_the_distinct_share_is_exact_at_the_limit
     }
     names = [f"f{idx}" for idx in range(len(expected))]
     rows = spark.range(100_000).selectExpr(*expected).toDF(*names)
-    assert [verdict.status for verdict in judge_features(rows, names)] == list(expected.values())
-    assert judge_features(rows, names, SelectionRules(min_distinct_share=0))[-2].status == "selected"
+    assert [verdict.status for verdict in assess_features(rows, names)] == list(expected.values())
+    assert assess_features(rows, names, SelectionRules(min_distinct_share=0))[-2].status == "selected"
 
 
 @pytest.mark.parametrize("folder", ["medium_dir", "awkward_dir"])

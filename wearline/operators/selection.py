@@ -24,9 +24,6 @@ from wearline.operators.preprocess import fill_missing
 _EXACT_FIT = 1e-10
 # A theta sketch of this size is exact for small counts and has a standard error of 0.8% for large ones.
 _DISTINCT_ESTIMATE = "theta_sketch_estimate(theta_sketch_agg({}, 14))"
-# A first count of distinct values covers the part of the hash space that holds this many of a feature at the
-# limit. Features that come out within half of that, eight standard errors, are then counted in full.
-_DISTINCT_AT_LIMIT = 256
 
 
 @dataclass(frozen=True)
@@ -80,7 +77,11 @@ def low_variance(
         for_every_column(measured, candidates)
         .fillna(0, ["n_rows", "n_distinct"])
         .selectExpr(
-            *["feature", "n_rows", "n_distinct", f"{share} AS distinct_share", "std"],
+            "feature",
+            "n_rows",
+            "n_distinct",
+            f"{share} AS distinct_share",
+            "std",
             f"{share} <= {rules.min_distinct_share} OR coalesce(std <= {rules.min_std}, false) AS dropped",
         )
     )
@@ -107,7 +108,7 @@ def drop_collinear(rows: DataFrame, features: Sequence[str], max_vif: float = Se
     ]
 
 
-def judge_features(
+def assess_features(
     rows: DataFrame, candidates: Sequence[str], rules: SelectionRules = SelectionRules()
 ) -> list[Verdict]:
     """The first of 'constant', 'too_missing', 'high_vif' and 'low_variance' that applies, else 'selected'.
@@ -130,8 +131,8 @@ def judge_features(
     status |= {name: "high_vif" for name, (drop_step, _) in steps.items() if drop_step}
 
     spread_out = [name for name in screened if name not in status and std[name] > rules.min_std]
-    status |= dict.fromkeys(_varied(rows, spread_out, exact_share(rules.min_distinct_share) * found.n_rows), "selected")
-    status = dict.fromkeys(candidates, "low_variance") | status
+    varied = _varied(rows, spread_out, exact_share(rules.min_distinct_share), found.n_rows)
+    status = {name: "selected" if name in varied else "low_variance" for name in candidates} | status
     return [Verdict(name, idx, status[name], *steps.get(name, ())) for idx, name in enumerate(candidates)]
 
 
@@ -140,27 +141,28 @@ def selected(verdicts: Sequence[Verdict]) -> list[str]:
     return [verdict.feature for verdict in verdicts if verdict.status == "selected"]
 
 
-def _varied(rows: DataFrame, features: Sequence[str], limit: Fraction) -> list[str]:
-    """The features with more than `limit` distinct values at nine decimals.
+def _varied(rows: DataFrame, features: Sequence[str], share: Fraction, n_rows: int) -> list[str]:
+    """Exactly those features whose distinct values, at nine decimals, are more than the share of the rows.
 
-    Counting in full would shuffle every value of a continuous feature, so it is kept for the close cases.
+    Counting in full shuffles every value of a continuous feature. Such a feature passes on the values in a
+    small part of the hash space alone, so only the others, which mostly repeat, are counted in full.
     """
-    if limit < 1:
+    if share * n_rows < 1:
         return list(features)
-    one_in = max(limit // _DISTINCT_AT_LIMIT, 1)
-    counts = _count_distinct_rounded(rows, features, one_in)
-    if one_in > 1:
-        counts |= _count_distinct_rounded(rows, [name for name in features if abs(counts[name] - limit) <= limit / 2])
-    return [name for name in features if counts[name] > limit]
+    counts = _count_distinct_rounded(rows, features, hash_space=min(3 * share, 1))
+    counts |= _count_distinct_rounded(rows, [name for name in features if counts[name] <= share * n_rows])
+    return [name for name in features if counts[name] > share * n_rows]
 
 
-def _count_distinct_rounded(rows: DataFrame, features: Sequence[str], one_in: int = 1) -> dict[str, int]:
-    """Each feature's distinct values at nine decimals; an estimate if only one in several hash values is counted."""
+def _count_distinct_rounded(rows: DataFrame, features: Sequence[str], hash_space: Fraction | int = 1) -> dict[str, int]:
+    """Each feature's distinct values at nine decimals; a lower bound if only a part of the hash space is counted."""
     if not features:
         return {}
     values = melt(rows, features).selectExpr("idx", "rint(value * 1e9) AS value")
-    found = dict(_count_distinct(values.where(f"xxhash64(value) % {one_in} = 0")).collect())
-    return {name: found.get(idx, 0) * one_in for idx, name in enumerate(features)}
+    if hash_space < 1:
+        values = values.where(f"shiftrightunsigned(xxhash64(value), 1) < {int(hash_space * 2**63)}")
+    found = dict(_count_distinct(values).collect())
+    return {name: found.get(idx, 0) for idx, name in enumerate(features)}
 
 
 def _count_distinct(values: DataFrame) -> DataFrame:

@@ -99,8 +99,10 @@ def request_drift_ks(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_records_and_models(
     spark: SparkSession, data_dir: str, model_dir: str | None, model_name: str | None = None
 ) -> tuple[DataFrame, list[RiskModel]]:
-    """The feature records, and the named model or all of them."""
+    """The feature records, which may lack any feature, and the named model or all of them."""
     records, models = concurrently(
-        spark, lambda: read_records(spark, data_dir), lambda: load_models(spark, model_dir or data_dir, model_name)
+        spark,
+        lambda: read_records(spark, data_dir, required=()),
+        lambda: load_models(spark, model_dir or data_dir, model_name),
     )
     return records, models

@@ -46,16 +46,16 @@ def read_fleet(spark: SparkSession, data_dir: str) -> tuple[History, DataFrame]:
     return History(**tables), machines
 
 
-def read_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_records(spark: SparkSession, data_dir: str, required: Iterable[str] = SENSOR_FEATURES) -> DataFrame:
     """Read the feature records that outside equipment handed in."""
-    return read_table(spark, data_dir, "scoring_records")
+    records = read_table(spark, data_dir, "scoring_records")
+    require_columns(records, required, "scoring_records")
+    return records
 
 
 def read_labelled_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the feature records whose outcome is known."""
-    records = read_records(spark, data_dir)
-    require_columns(records, [*SENSOR_FEATURES, LABEL], "scoring_records")
-    return labelled(records, LABEL)
+    return labelled(read_records(spark, data_dir, [*SENSOR_FEATURES, LABEL]), LABEL)
 
 
 def read_csv_table(spark: SparkSession, paths: str | list[str], table: str) -> DataFrame:
