@@ -35,6 +35,13 @@ def find(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(location) or []]
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file a name that is not yet taken."""
+    file_system, location = _locate(spark, path)
+    if exists(spark, new_path) or not file_system.rename(location, _locate(spark, new_path)[1]):
+        raise OutputError(f"{path} cannot be renamed to {new_path}")
+
+
 def escape_glob(path: str) -> str:
     """A path that Spark's readers take literally."""
     return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
