@@ -21,6 +21,16 @@ def test_correlations_use_the_rows_that_a_pair_shares_whatever_the_offset(spark)
     assert found.n_pairs.tolist() == [[400, 400, 400], [400, 499, 499], [400, 499, 500]]
 
 
+@pytest.mark.parametrize("faulty", [101, 4_000])
+@pytest.mark.parametrize("step, partitions", [(1, 1), (-1, 1), (1, 7)])
+def test_a_faulty_logger_changes_no_correlation_of_other_rows_in_any_order(spark, faulty, step, partitions):
+    frame = pd.DataFrame(np.random.default_rng(2).normal(size=(5_000, 2)), columns=["volt", "rotate"]).cumsum(axis=1)
+    expected = frame[faulty:].corr().volt["rotate"]
+    frame[:faulty] = [2.0**32 - 1, NAN]
+    rows = spark.createDataFrame(frame[::step]).coalesce(partitions)
+    assert correlate(rows, list(frame)).r[0, 1] == pytest.approx(expected, abs=1e-12)
+
+
 def test_variance_inflation_by_hand(spark):
     rows = spark.createDataFrame([(1, 1, 5), (2, 3, 5), (3, 2, 5), (4, 4, 5)], "x int, y int, flat int")
     assert explained_variance(rows, rows.columns) == pytest.approx({"x": 0.64, "y": 0.64})

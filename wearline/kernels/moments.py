@@ -1,21 +1,52 @@
-"""Sums over pairs of columns, from which their correlations follow."""
+"""Centred moments of pairs of columns, from which their correlations follow."""
 
 from collections.abc import Iterator
+from itertools import combinations_with_replacement
 
 import numpy as np
 import pyarrow as pa
 
+# Over the rows where columns a and b are both finite: their number, the mean of a, the sum of a's squared
+# deviations from it, and the sum of the products of both columns' deviations.
+MOMENTS = ("n", "mean", "scatter", "product")
 
-def pair_sums(origin: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Reduce a partition to the numbered entries of four matrices, with values taken relative to `origin`.
 
-    Over the rows where columns a and b are both finite, they hold at [a, b] the count and the sums of a,
-    of a squared and of a times b.
-    """
-    sums = np.zeros((4, len(origin), len(origin)))
+def pair_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Reduce a partition to a row for each ordered pair of columns: its ``slot``, its MOMENTS and b's mean."""
+    total = None
     for batch in batches:
-        raw = np.vstack([column.to_numpy(zero_copy_only=False) for column in batch.columns])
-        is_finite = np.isfinite(raw)
-        values, present = np.where(is_finite, raw - origin[:, None], 0.0), is_finite.astype(float)
-        sums += [present @ present.T, values @ present.T, values**2 @ present.T, values @ values.T]
-    yield pa.record_batch({"slot": np.arange(sums.size), "value": sums.ravel()})
+        moments = _of_batch(np.vstack([column.to_numpy(zero_copy_only=False) for column in batch.columns]))
+        total = moments if total is None else _merged(total, moments)
+    if total is not None:
+        columns = {name: matrix.ravel() for name, matrix in zip(MOMENTS, total)}
+        yield pa.record_batch({"slot": np.arange(total[0].size), **columns, "other_mean": total[1].T.ravel()})
+
+
+def _of_batch(values: np.ndarray) -> np.ndarray:
+    """A matrix for each of the MOMENTS. Columns that are missing in the same rows share their matrix products."""
+    present, alike = np.isfinite(values), {}
+    for column, rows in enumerate(present):
+        alike.setdefault(rows.tobytes(), []).append(column)
+    moments = np.zeros((len(MOMENTS), len(values), len(values)))
+    # A pair of groups also writes the entries within each group, so a group's turn with itself comes last.
+    for left, right in sorted(combinations_with_replacement(alike.values(), 2), key=lambda pair: pair[0] == pair[1]):
+        columns = np.union1d(left, right)
+        shared = values[columns].compress(present[left[0]] & present[right[0]], axis=1)
+        if shared.size:
+            # Measured from its first value, a constant column has no deviation even after rounding.
+            offsets = shared - shared[:, :1]
+            shift = offsets.mean(axis=1, keepdims=True)
+            offsets -= shift
+            products = offsets @ offsets.T
+            found = (shared.shape[1], shared[:, :1] + shift, products.diagonal()[:, None], products)
+            moments[:, columns[:, None], columns] = np.broadcast_arrays(*found)
+    return moments
+
+
+def _merged(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """The moments of two sets of rows together (Chan, Golub and LeVeque, 1983)."""
+    n, gap = first[0] + second[0], second[1] - first[1]
+    share = second[0] / np.maximum(n, 1)
+    weighted = first[0] * share * gap
+    scatter, product = first[2] + second[2] + weighted * gap, first[3] + second[3] + weighted * gap.T
+    return np.array([n, first[1] + share * gap, scatter, product])

@@ -2,20 +2,14 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
 from itertools import product
 
 import numpy as np
 from pyspark.sql import DataFrame
 
 from wearline.functions.sql import quoted
-from wearline.kernels.moments import pair_sums
-from wearline.operators.columns import small_table
-from wearline.operators.reduce import sum_over_partitions
-
-# A column whose spread is below this share of its sum of squares has none but for rounding.
-_ROUNDING = 1e-11
-_ROWS_FOR_ORIGIN = 101
+from wearline.kernels.moments import MOMENTS, pair_moments
+from wearline.operators.columns import aggregate, small_table
 
 
 @dataclass(frozen=True)
@@ -32,13 +26,11 @@ class Correlations:
 def correlate(rows: DataFrame, columns: Sequence[str]) -> Correlations:
     """Correlate all pairs. A few matrix products per batch stand in for the hundreds of `corr` aggregates."""
     values = rows.selectExpr("1D AS one", *[f"double({quoted(name)}) AS _{idx}" for idx, name in enumerate(columns)])
-    size = len(columns) + 1
-    totals = sum_over_partitions(values, partial(pair_sums, _origin(values)), (4, size, size))
-    n, sums, squares, products = totals[:, 1:, 1:]
+    totals = _total_moments(values)
+    n, scatter, products = totals[:, 1:, 1:]
 
-    scatter = squares - sums * sums / np.maximum(n, 1)
-    spread = np.sqrt(np.where(scatter > _ROUNDING * squares, scatter, np.nan))
-    r = np.clip(((products + products.T) / 2 - sums * sums.T / np.maximum(n, 1)) / (spread * spread.T), -1.0, 1.0)
+    spread = np.sqrt(np.where(scatter > 0, scatter, np.nan))
+    r = np.clip((products + products.T) / 2 / (spread * spread.T), -1.0, 1.0)
     np.fill_diagonal(r, np.sign(r.diagonal()))
     std = np.nan_to_num(spread.diagonal()) / np.sqrt(np.maximum(n.diagonal() - 1, 1))
     return Correlations(int(totals[0, 0, 0]), n.astype(np.int64), r, std)
@@ -52,8 +44,25 @@ def correlation_table(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return small_table(rows.sparkSession, pairs, "column_a string, column_b string, n_pairs bigint, r double")
 
 
-def _origin(values: DataFrame) -> np.ndarray:
-    """A typical value of each column. Subtracting it changes no result, but spares the sums a large offset."""
-    head = np.array(values.take(_ROWS_FOR_ORIGIN), float).reshape(-1, len(values.columns))
-    finite = (np.sort(column[np.isfinite(column)]) for column in head.T)
-    return np.array([column[len(column) // 2] if len(column) else 0.0 for column in finite])
+def _total_moments(values: DataFrame) -> np.ndarray:
+    """The matrices n, scatter and product over all partitions, which the cluster merges.
+
+    Each partition's means are measured from those of the largest one, so a large offset costs no precision.
+    """
+    schema = ", ".join(["slot bigint", *(f"{name} double" for name in (*MOMENTS, "other_mean"))])
+    parts = values.mapInArrow(pair_moments, schema).where("n > 0")
+    centred = parts.selectExpr(
+        "*",
+        "mean - max_by(mean, n) OVER (PARTITION BY slot) AS a",
+        "other_mean - max_by(other_mean, n) OVER (PARTITION BY slot) AS b",
+    )
+    merged = {
+        "n": "sum(n)",
+        "scatter": "sum(scatter + n * a * a) - sum(n * a) * sum(n * a) / sum(n)",
+        "product": "sum(product + n * a * b) - sum(n * a) * sum(n * b) / sum(n)",
+    }
+    slots, *sums = (column.to_numpy() for column in aggregate(centred, ["slot"], merged).toArrow().columns)
+    size = len(values.columns)
+    totals = np.zeros((len(merged), size * size))
+    totals[:, slots] = sums
+    return totals.reshape(-1, size, size)
