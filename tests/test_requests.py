@@ -5,8 +5,10 @@ import json
 import pytest
 
 from tests.support import INF, at, column
+from wearline.errors import SettingError
 from wearline.operators.model import MESSAGES
 from wearline.plans import scoring
+from wearline.session import overridden
 
 STATUSES = {
     "bad_json": [
@@ -64,3 +66,8 @@ def test_each_accepted_request_gets_one_response_in_record_order(spark, backlog,
     assert [result["message"] for result in responses[0]] == [MESSAGES[1], MESSAGES[0], MESSAGES[1]]
     assert [result["pred"] for result in responses[1]] == [1, 1, 1]
     assert spark.read.parquet(f"{tmp_path}/quarantine/requests").collect() == [(2, at(0), "bad_json", "cut off")]
+
+
+def test_a_session_that_refuses_repeated_names_stops_the_job(spark, small_dir):
+    with overridden(spark, {"spark.sql.variant.allowDuplicateKeys": "false"}), pytest.raises(SettingError):
+        scoring.validate_requests(spark, small_dir)

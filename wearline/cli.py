@@ -24,7 +24,7 @@ from wearline.plans import (
     training,
     tuning,
 )
-from wearline.session import build_session
+from wearline.session import NARROW_ROW_SETTINGS, build_session
 from wearline.streaming import readings, requests
 from wearline.streaming.runtime import LiveJob
 
@@ -40,7 +40,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     arguments = vars(build_parser().parse_args(argv))
     job = JOBS[arguments["job"]]
     try:
-        result = job(build_session(), **{p.name: _value(p, arguments) for p in _parameters(job)})
+        spark = build_session(settings=NARROW_ROW_SETTINGS)
+        result = job(spark, **{p.name: _value(p, arguments) for p in _parameters(job)})
         rows = result.wait() if isinstance(result, LiveJob) else result
     except WearlineError as reason:
         print(f"{arguments['job']}: {reason}", file=sys.stderr)

@@ -23,3 +23,7 @@ class ModelError(WearlineError):
 
 class OutputError(WearlineError):
     """There is nowhere to write, or something else is in the way."""
+
+
+class SettingError(WearlineError):
+    """The session has a setting under which a job would give wrong results."""

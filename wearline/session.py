@@ -16,8 +16,8 @@ STARTUP_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "5000",
 }
 
-# What the jobs ask of any session that they run in.
-RUNTIME_SETTINGS = {
+# What makes the jobs faster. No result depends on these, and no job sets them in a caller's session.
+TUNING_SETTINGS = {
     # The JVM never compiles a longer method, and a model's formula makes for long ones.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Stages with equal code share one compiled class.
@@ -28,18 +28,12 @@ RUNTIME_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Cached rows are partitioned by their size, so that writing them makes no crowd of tiny files.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
-    # Arrow batches are limited by their rows alone. Measuring their size after every row halves the throughput.
-    "spark.sql.execution.arrow.maxBytesPerBatch": str(2**31 - 1),
-    # Of a JSON member name that a request repeats, the last counts.
-    "spark.sql.variant.allowDuplicateKeys": "true",
-    # Streams keep state for every key seen. RocksDB holds it on disk, and uploads only a batch's changes.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# For sessions that handle only numbers: Arrow batches are limited by their rows alone, since measuring their size
+# after every row halves the throughput. Long texts need the limit.
+NARROW_ROW_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": str(2**31 - 1)}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings; without `master`, spark-submit decides where it runs."""
@@ -48,13 +42,33 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """The session, after giving it each of the RUNTIME_SETTINGS that its owner has not chosen a value for."""
-    for name, value in RUNTIME_SETTINGS.items():
-        if spark.conf.get(name, None) is None:
-            spark.conf.set(name, value)
+    """The session, after giving it each of the TUNING_SETTINGS that its owner has not chosen a value for."""
+    for name, value in unchosen(spark, TUNING_SETTINGS).items():
+        spark.conf.set(name, value)
     return spark
 
 
+def unchosen(spark: SparkSession, settings: Mapping[str, str]) -> dict[str, str]:
+    """Those of the settings that the session's owner has left at Spark's default."""
+    return {name: value for name, value in settings.items() if spark.conf.get(name, None) is None}
+
+
+@contextmanager
+def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Give the session the settings for the length of the block."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def task_count(spark: SparkSession) -> int:
     """How many tasks the session spreads a large shuffle over."""
     settings = ("spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.initialPartitionNum")

@@ -1,23 +1,26 @@
 """JSON scoring requests: ``{"threshold": 0.5, "records": [{"volt_mean_14d": 181.2, ...}, ...]}``.
 
 The threshold and every feature are optional, numbers may come as strings, and unknown members are
-ignored. All steps work alike on a table and on a stream.
+ignored. Spark's JSON parser takes no number of over 1,000 digits and no nesting deeper than 1,000, so such
+a body is 'bad_json'. All steps work alike on a table and on a stream.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from wearline.errors import SettingError
 from wearline.functions.sql import array, literal, quoted
 from wearline.functions.text import is_spelled_as
 from wearline.operators.columns import aggregate
 from wearline.operators.model import DEFAULT_THRESHOLD, RiskModel, predict, with_message
 from wearline.schema import SENSOR_FEATURES
-from wearline.session import configure
 
 REQUEST_ID = "request_id"
 RESULT_COLUMNS = [REQUEST_ID, "record_idx", "proba", "threshold", "pred", "message"]
 
+_REPEATED_NAMES = "spark.sql.variant.allowDuplicateKeys"
+
 
 def parse_requests(
     requests: DataFrame, features: Sequence[str] = SENSOR_FEATURES, default_threshold: float = DEFAULT_THRESHOLD
@@ -27,7 +30,7 @@ def parse_requests(
     The reasons for a refusal are, in this order: 'bad_json', 'bad_records', 'bad_value', 'bad_threshold' and
     'empty_records'. A refused request keeps its ``body``. A record is an array of the features' values.
     """
-    configure(requests.sparkSession)
+    _allow_repeated_names(requests.sparkSession)
     # Spark stops reading after the first JSON value. Following the body with its own hash inside an array
     # shows whether anything else came after it.
     sealed = requests.dropDuplicates([REQUEST_ID]).selectExpr(
@@ -58,6 +61,13 @@ def parse_requests(
     )
 
 
+def _allow_repeated_names(spark: SparkSession) -> None:
+    """Of a member name that a request repeats, the last counts. Spark has only a session setting for that."""
+    if spark.conf.get(_REPEATED_NAMES, "true").lower() != "true":
+        raise SettingError(f"Valid requests would be refused while {_REPEATED_NAMES} is false")
+    spark.conf.set(_REPEATED_NAMES, "true")
+
+
 def _number(member: str) -> str:
     """A member's number; null if it is absent or null. NaN, which JSON cannot spell, marks anything else."""
     numeric = f"{is_spelled_as(f'string({member})', 'double')} OR schema_of_variant({member}) = 'DOUBLE'"
@@ -77,9 +87,9 @@ def request_records(parsed: DataFrame, features: Sequence[str] = SENSOR_FEATURES
     return per_record.selectExpr("* EXCEPT (record)", *values)
 
 
-def answer_requests(parsed: DataFrame, model: RiskModel) -> DataFrame:
-    """The result of every record of the accepted requests, which were parsed for the model's features."""
-    records = request_records(parsed, model.features).where("record_idx IS NOT NULL")
+def answer_requests(parsed: DataFrame, model: RiskModel, features: Sequence[str] | None = None) -> DataFrame:
+    """The result of every record of the accepted requests, which were parsed for the given or the model's features."""
+    records = request_records(parsed, features or model.features).where("record_idx IS NOT NULL")
     return with_message(predict(records, model, "threshold")).selectExpr(*RESULT_COLUMNS)
 
 

@@ -1,6 +1,6 @@
 """Reading the input tables of a data folder against their declared columns."""
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,35 +13,39 @@ from wearline.operators.quality import parse_event_time
 from wearline.operators.sampling import labelled
 from wearline.operators.timeline import History
 from wearline.schema import CSV_HEADERS, CSV_KINDS, EVENT_LOGS, FLEET_TABLES, LABEL, SENSOR_FEATURES, TABLES, TIME
-from wearline.session import concurrently, configure
+from wearline.session import concurrently
 from wearline.sources.storage import exists, find
 
 
-def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Read ``<table>.parquet`` or, for a fleet table without one, the files ``*<kind>.csv``."""
-    configure(spark)
+def read_table(spark: SparkSession, data_dir: str, table: str, optional: Collection[str] = ()) -> DataFrame:
+    """Read ``<table>.parquet`` or, for a fleet table without one, the files ``*<kind>.csv``.
+
+    It must have its declared columns, except the `optional` ones.
+    """
     parquet = f"{data_dir}/{table}.parquet"
     if exists(spark, parquet):
-        return conform(spark.read.parquet(parquet), table)
+        return conform(spark.read.parquet(parquet), table, optional)
     if table in CSV_KINDS and (files := find(spark, f"{data_dir}/*{CSV_KINDS[table]}.csv")):
-        return read_csv_table(spark, files, table)
+        return read_csv_table(spark, files, table, optional)
     raise MissingInputError(f"Table '{table}' is not in {data_dir}")
 
 
-def read_tables(spark: SparkSession, data_dir: str, tables: Iterable[str]) -> dict[str, DataFrame]:
+def read_tables(
+    spark: SparkSession, data_dir: str, tables: Iterable[str], optional: Collection[str] = ()
+) -> dict[str, DataFrame]:
     """Read several tables, by name."""
-    readers = {table: partial(read_table, spark, data_dir, table) for table in tables}
+    readers = {table: partial(read_table, spark, data_dir, table, optional) for table in tables}
     return dict(zip(readers, concurrently(spark, *readers.values())))
 
 
-def read_history(spark: SparkSession, data_dir: str) -> History:
+def read_history(spark: SparkSession, data_dir: str, optional: Collection[str] = ()) -> History:
     """Read the readings and the event logs."""
-    return History(**read_tables(spark, data_dir, ["telemetry", *EVENT_LOGS]))
+    return History(**read_tables(spark, data_dir, ["telemetry", *EVENT_LOGS], optional))
 
 
-def read_fleet(spark: SparkSession, data_dir: str) -> tuple[History, DataFrame]:
+def read_fleet(spark: SparkSession, data_dir: str, optional: Collection[str] = ()) -> tuple[History, DataFrame]:
     """Read the history and the register of machines."""
-    tables = read_tables(spark, data_dir, FLEET_TABLES)
+    tables = read_tables(spark, data_dir, FLEET_TABLES, optional)
     machines = tables.pop("machines")
     return History(**tables), machines
 
@@ -58,19 +62,27 @@ def read_labelled_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return labelled(read_records(spark, data_dir, [*SENSOR_FEATURES, LABEL]), LABEL)
 
 
-def read_csv_table(spark: SparkSession, paths: str | list[str], table: str) -> DataFrame:
+def read_csv_table(
+    spark: SparkSession, paths: str | list[str], table: str, optional: Collection[str] = ()
+) -> DataFrame:
     """Read CSV files that share one header. Columns bind by name, and unreadable cells become null."""
     text = spark.read.csv(paths, header=True, escape='"', enforceSchema=False)
     named = text.withColumnsRenamed({header: name for name, header in CSV_HEADERS.items()})
-    require_columns(named, TABLES[table], table)
-    cells = {name: parse_cell(f"trim({name})", kind) for name, kind in TABLES[table].items() if name != TIME}
+    declared = _declared(named, table, optional)
+    cells = {name: parse_cell(f"trim({name})", kind) for name, kind in declared.items() if name != TIME}
     typed = with_columns(named, cells)
-    return parse_event_time(typed, strict=False) if TIME in TABLES[table] else typed
+    return parse_event_time(typed, strict=False) if TIME in declared else typed
 
 
-def conform(rows: DataFrame, table: str) -> DataFrame:
+def conform(rows: DataFrame, table: str, optional: Collection[str] = ()) -> DataFrame:
     """Check that the declared columns are there, and cast those stored as another type."""
-    require_columns(rows, TABLES[table], table)
-    stored = dict(rows.dtypes)
-    casts = {name: F.col(name).try_cast(kind) for name, kind in TABLES[table].items() if stored[name] != kind}
+    stored, declared = dict(rows.dtypes), _declared(rows, table, optional)
+    casts = {name: F.col(name).try_cast(kind) for name, kind in declared.items() if stored[name] != kind}
     return rows.withColumns(casts) if casts else rows
+
+
+def _declared(rows: DataFrame, table: str, optional: Collection[str]) -> dict[str, str]:
+    """The types of the declared columns that the rows have. Stops if they lack one that is not optional."""
+    declared = {name: kind for name, kind in TABLES[table].items() if name in rows.columns or name not in optional}
+    require_columns(rows, declared, table)
+    return declared

@@ -7,10 +7,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from wearline.schema import table_ddl
-from wearline.session import configure
+from wearline.session import overridden, unchosen
 from wearline.sources.incremental import BATCHES_PER_SNAPSHOT, AppendTable, UpsertTable
 from wearline.sources.storage import claim
 
+# Streams keep state for every key seen. RocksDB holds it on disk, and uploads only a batch's changes.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 @dataclass(frozen=True)
 class StreamOptions:
@@ -49,7 +58,7 @@ class LiveJob:
 
 def read_arrivals(spark: SparkSession, landing_dir: str, table: str, options: StreamOptions) -> DataFrame:
     """The declared columns of a table's arriving files, as a stream."""
-    reader = configure(spark).readStream.schema(table_ddl(table))
+    reader = spark.readStream.schema(table_ddl(table))
     return reader.option("maxFilesPerTrigger", options.files_per_batch).parquet(f"{landing_dir}/{table}")
 
 
@@ -62,20 +71,11 @@ def for_each_batch(
 
 
 def keep_current(
-    aggregated: DataFrame,
-    keys: Sequence[str],
-    output_dir: str,
-    name: str,
-    options: StreamOptions,
-    finish: Callable[[DataFrame], DataFrame] = lambda changed: changed,
+    aggregated: DataFrame, keys: Sequence[str], output_dir: str, name: str, options: StreamOptions
 ) -> tuple[StreamingQuery, UpsertTable]:
-    """Start upserting the rows that each batch changes in a streaming aggregation, passed through `finish`."""
+    """Start upserting the rows that each batch changes in a streaming aggregation."""
     table = UpsertTable(aggregated.sparkSession, f"{output_dir}/{name}", keys, options.batches_per_snapshot)
-
-    def store(changed: DataFrame, batch_id: int) -> None:
-        table.upsert(finish(changed), batch_id)
-
-    return for_each_batch(aggregated, store, output_dir, name, options), table
+    return for_each_batch(aggregated, table.upsert, output_dir, name, options), table
 
 
 def append_to_files(rows: DataFrame, output_dir: str, name: str, options: StreamOptions) -> StreamingQuery:
@@ -85,12 +85,8 @@ def append_to_files(rows: DataFrame, output_dir: str, name: str, options: Stream
 
 
 def _start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, options: StreamOptions) -> StreamingQuery:
-    """A query copies the session's settings as it starts, so the number of partitions changes only for that moment."""
+    """A query copies the session's settings as it starts, so they change only for that moment."""
     trigger = {"processingTime": options.interval} if options.interval else {"availableNow": True}
-    setting = "spark.sql.shuffle.partitions"
-    partitions = spark.conf.get(setting)
-    spark.conf.set(setting, options.state_partitions or partitions)
-    try:
+    partitions = {"spark.sql.shuffle.partitions": str(options.state_partitions)} if options.state_partitions else {}
+    with overridden(spark, unchosen(spark, _STATE_SETTINGS) | partitions):
         return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
-    finally:
-        spark.conf.set(setting, partitions)
