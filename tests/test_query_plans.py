@@ -35,6 +35,7 @@ def test_the_timeline_filters_at_the_scan_and_forces_no_broadcast(spark, medium_
     assert "GreaterThanOrEqual(volt,90.0)" in plan and "partial_avg(volt" in plan
     assert "ingested_at" not in plan and "Broadcast" not in plan
     assert not re.search(r"hashpartitioning\(machine_id#\d+L, \d+\)", plan)
+    assert "Generate" not in plan
 
 
 def test_features_split_the_busy_machine_and_never_shuffle_the_wide_rows(spark, awkward_dir):

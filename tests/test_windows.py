@@ -5,9 +5,10 @@ import pandas as pd
 import pytest
 
 from tests.support import assert_same_rows
-from wearline.operators.joins import join_salted
+from wearline.operators.joins import join_skewed
 from wearline.operators.rolling import trailing_rows, trailing_windows
 from wearline.operators.scan import SeriesLayout, next_value, overall, previous_value, total_before
+from wearline.session import overridden
 
 EVENT_TIME = "if(events > 0, t, NULL)"
 SCANS = {
@@ -75,7 +76,7 @@ def plain_scans(rows):
 @pytest.mark.parametrize("width", [1, 700, 30_000])
 def test_trailing_windows_match_brute_force(frame, rows, width, chunk_rows):
     layout = SeriesLayout(rows, ["series"], "t", reach=width, chunk_rows=chunk_rows)
-    assert bool(layout.cuts) == (chunk_rows < len(frame))
+    assert layout.has_cuts == (chunk_rows < len(frame))
     windows = trailing_windows(rows, layout, "t", width, keep=[], described=["x"], summed=["events"], scans=SCANS)
     np.testing.assert_allclose(
         window_results(windows, "t"), brute_force_windows(frame, "t", width), rtol=1e-9, atol=1e-9
@@ -98,13 +99,21 @@ def test_scans_match_plain_window_functions(rows, chunk_rows):
     assert_same_rows(layout.scan(rows, "t", SCANS).select("series", "t", *SCANS), plain_scans(rows))
 
 
-def test_a_search_tree_of_three_levels_finds_the_chunks(spark):
-    rows = spark.range(30_000).selectExpr("1 AS series", "id AS t")
-    layout = SeriesLayout(rows, ["series"], "t", chunk_rows=5)
-    (cuts,) = layout.cuts.values()
-    located = layout.locate(rows, "t", "chunk").toArrow()
-    assert len(cuts) > 64 * 64
-    np.testing.assert_array_equal(located["chunk"], np.searchsorted(cuts, located["t"], side="right"))
+@pytest.mark.parametrize("position", ["id", "-id * id * id", "exp(-id / 500)", "1 + id * 2.3e-16D"])
+def test_chunks_follow_their_positions_and_keep_their_bound_however_these_cluster(spark, position):
+    rows = spark.range(4_000).selectExpr("1 AS series", f"{position} AS t")
+    located = SeriesLayout(rows, ["series"], "t", chunk_rows=5).locate(rows, "t", "chunk").toPandas().sort_values("t")
+    assert located.chunk.is_monotonic_increasing and located.chunk.value_counts().max() <= 10
+
+
+def test_any_number_of_series_is_cut_by_one_plan(spark):
+    rows = spark.range(45_000).selectExpr(
+        "if(id < 44000, id % 1100, id) AS series", "id AS t", "id % 7 DIV 6 AS events"
+    )
+    layout = SeriesLayout(rows, ["series"], "t", chunk_rows=8)
+    assert layout.cut_series(rows).count() == 44_000
+    assert layout.locate(rows, "t", "chunk").groupBy("series", "chunk").count().toPandas()["count"].max() <= 16
+    assert_same_rows(layout.scan(rows, "t", SCANS).select("series", "t", *SCANS), plain_scans(rows))
 
 
 def test_a_burst_is_spread_over_chunks_both_when_it_comes_and_when_it_expires(spark):
@@ -115,12 +124,17 @@ def test_a_burst_is_spread_over_chunks_both_when_it_comes_and_when_it_expires(sp
     layout = SeriesLayout(rows, ["series"], "t", reach=width, chunk_rows=2_000)
     located = layout.locate(layout.locate(rows, "t", "own"), f"t + {width}", "expiry")
     for chunk in ("own", "expiry"):
-        assert located.groupBy("series", chunk).count().selectExpr("max(count)").first()[0] < 7_000
+        assert located.groupBy("series", chunk).count().selectExpr("max(count)").first()[0] <= 4_000
 
 
-def test_a_salted_join_is_whole_and_splits_the_frequent_key(spark):
+def test_a_join_with_grouped_rows_is_whole_and_splits_the_frequent_key(spark):
     rows = spark.range(30_000).selectExpr("id", "if(id % 3 < 2, 0, nullif(id % 100, 5)) AS key")
-    lookup = spark.range(50).selectExpr("id AS key", "id * 2 AS found").hint("merge")
-    joined = join_salted(rows, lookup, ["key"], "id", "left")
-    assert_same_rows(joined, rows.join(lookup, "key", "left"))
-    assert "_salt" in joined._jdf.queryExecution().executedPlan().toString().split("hashpartitioning")[1]
+    lookup = spark.range(100).selectExpr("id % 50 AS key").groupBy("key").count().hint("merge")
+    small = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    }
+    with overridden(spark, small):
+        joined = join_skewed(rows, lookup, ["key"], "left")
+        assert_same_rows(joined, rows.join(lookup, "key", "left").select(joined.columns))
+    assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()

@@ -3,29 +3,29 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from wearline.schema import KEY, MACHINE, TIME
+from wearline.schema import KEY, MACHINE
 
-_SALTS = 16
 
+def join_skewed(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """An inner, left, semi or anti join in which adaptive execution can split a frequent key over many tasks.
 
-def join_salted(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str, how: str) -> DataFrame:
-    """A left or inner join in which the rows of one key are spread by a hash of `spread_by`.
-
-    The lookup grows with the data, so it has no broadcast hint: Spark broadcasts it only while its size is
-    under the session's limit. Beyond that the salt splits a frequent key. It also gives the join shuffles of
-    its own, without which adaptive execution would not split a skewed partition further.
+    The lookup grows with the data, so it has no broadcast hint: Spark broadcasts it only while its size is under
+    the session's limit. Beyond that, Spark splits only a join that has shuffles of its own on both sides. Also
+    comparing a key's hash sees to that where a side has just been grouped by the keys, and copies no row.
     """
-    salted = rows.selectExpr("*", f"pmod(hash({spread_by}), {_SALTS}) AS _salt")
-    copies = lookup.selectExpr("*", f"explode(sequence(0, {_SALTS - 1})) AS _salt")
-    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+    found = {key: f"_lookup_{key}" for key in keys}
+    same = [F.col(key) == F.col(other) for key, other in found.items()]
+    same.append(F.hash(keys[0]) == F.hash(F.col(found[keys[0]]).try_cast(rows.schema[keys[0]].dataType)))
+    return rows.join(lookup.withColumnsRenamed(found), same, how).drop(*found.values())
 
 
 def join_by_machine(rows: DataFrame, per_machine: DataFrame, how: str = "left") -> DataFrame:
     """Attach one row per machine to timed rows, however many of them a machine has."""
-    return join_salted(rows, per_machine, [MACHINE], TIME, how)
+    return join_skewed(rows, per_machine, [MACHINE], how)
 
 
 def join_by_key(readings: DataFrame, per_key: DataFrame) -> DataFrame:
-    """Attach rows by machine and time to raw readings. Exact copies differ only in the partition that they lie in."""
-    return join_salted(readings, per_key, KEY, "spark_partition_id()", "left")
+    """Attach rows by machine and time to raw readings, however often one of them is repeated."""
+    return join_skewed(readings, per_key, KEY, "left")

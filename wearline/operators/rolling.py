@@ -53,7 +53,7 @@ def trailing_windows(
     """
     scans, by = scans or {}, layout.by
     inputs, kernel, result = _prepare(rows, by, position, width, keep, described, summed, scans)
-    if not layout.cuts:
+    if not layout.has_cuts:
         whole_series = inputs.selectExpr("*", "true AS _own").groupBy(by)
         return whole_series.applyInArrow(lambda series: kernel.windows(series, None), result)
 

@@ -5,33 +5,25 @@ and over one summary row per chunk, which tells every chunk what lies before and
 fall decides only how evenly the work is spread, never the result.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Literal
 
-import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StructType
 
 from wearline.functions.sql import literal, quoted
-from wearline.operators.columns import aggregate, small_table, with_columns
+from wearline.operators.columns import aggregate, with_columns
+from wearline.operators.joins import join_skewed
 from wearline.session import task_count
+from wearline.sources.storage import materialised
 
 CHUNK = "_chunk"
 
-# A table is cut into a few chunks per task, within these limits on the rows of a chunk.
+# A table is cut into a few chunks per task, within these limits on the rows that a chunk is meant to have.
 _CHUNKS_PER_TASK = 4
 _MIN_CHUNK_ROWS = 3_000
 _MAX_CHUNK_ROWS = 200_000
-# Cuts are placed from random probes of the positions, the way Spark's range partitioner places its own.
-_PROBES_PER_CHUNK = 32
-_MIN_PROBES_PER_CHUNK = 4
-# No more probes than this are fetched. That bounds the cuts, which are broadcast, at some 30 MB.
-_MAX_PROBES = 16_000_000
-_MAX_LISTED_SERIES = 1_000
-# A node of the search tree holds fewer than 2 ** _NODE_BITS cuts.
-_NODE_BITS = 6
 
 
 @dataclass(frozen=True)
@@ -104,68 +96,64 @@ def scan_chunks(
 class SeriesLayout:
     """Where to cut the series that the non-null `by` columns tell apart. Short series stay whole, as chunk 0.
 
-    Creating it probes the rows, and cuts every long series into chunks of about `chunk_rows` rows however its
-    positions cluster. `reach` is the width of a trailing window, for which a row is handled again that much later.
+    Creating it counts the rows of each series in Spark, and divides the long ones into equal steps of their finite
+    position. Chunks that are still overfull are counted and divided again, until none has more than twice
+    `chunk_rows` rows at different positions, however these cluster. `reach` is the width of a trailing window, for
+    which a row is handled again that much later; the same bound holds for such rows. The steps stay in tables,
+    so neither their number nor that of the series is limited.
     """
 
     def __init__(
         self, rows: DataFrame, by: Sequence[str], position: str, *, reach: int = 0, chunk_rows: int | None = None
     ):
         self.by = list(by)
-        n_rows = max(rows.count(), 1)
+        self._levels: list[DataFrame] = []
+        n_rows = rows.count()
         if chunk_rows is None:
             even_share = n_rows // (_CHUNKS_PER_TASK * task_count(rows.sparkSession))
             chunk_rows = min(max(even_share, _MIN_CHUNK_ROWS), _MAX_CHUNK_ROWS)
-        fraction = min(_PROBES_PER_CHUNK / chunk_rows, _MAX_PROBES / n_rows, 1.0)
-        per_chunk = max(round(fraction * chunk_rows), _MIN_PROBES_PER_CHUNK)
-        probed = rows.sample(fraction=fraction, seed=0).selectExpr(*map(quoted, by), f"double({position}) AS _at")
-        probes = probed.toArrow().drop_null().to_pandas()
-        of_long_series = probes[probes.groupby(self.by)["_at"].transform("size") >= 2 * per_chunk]
-
-        self._key_fields = probed.schema.fields[:-1]
-        self.cuts: dict[tuple, np.ndarray] = {}
-        for series, positions in of_long_series.groupby(self.by)["_at"]:
-            handled = np.sort(np.concatenate([positions, positions + reach]))
-            places = np.linspace(0, len(handled), len(positions) // per_chunk, endpoint=False, dtype=int)
-            self.cuts[series] = np.unique(handled[places[1:]])
-        self._leading_keys = of_long_series[by[0]].unique().tolist()
+        if n_rows <= 2 * chunk_rows:
+            return
+        placed = rows.selectExpr(*map(quoted, by), f"{position} AS _at").dropna()
+        delays = "0"
+        while not (steps := materialised(self._overfull(placed, delays, chunk_rows))).isEmpty():
+            self._levels.append(steps)
+            delays = f"0, {reach}" if reach else delays
+
+    @property
+    def has_cuts(self) -> bool:
+        """Whether any series has several chunks."""
+        return bool(self._levels)
 
     def cut_series(self, rows: DataFrame) -> DataFrame:
-        """The rows of at least the series that are cut, by a filter that is simple enough to reach the file scan."""
-        if len(self._leading_keys) > _MAX_LISTED_SERIES:
-            return rows
-        return rows.where(f"{quoted(self.by[0])} IN ({', '.join(map(literal, self._leading_keys))})")
+        """The rows of the series that are cut."""
+        return join_skewed(rows, self._levels[0].select(self.by), self.by, "left_semi")
 
     def locate(self, rows: DataFrame, position: str, name: str = CHUNK) -> DataFrame:
-        """Add the chunk of the row's series that holds the position.
-
-        The cuts are searched as a tree, one join per level, so a row never carries more than a few of them.
-        """
-        rows = with_columns(rows, {name: "0"})
-        most_cuts = max(map(len, self.cuts.values()), default=0)
-        schema = StructType([*self._key_fields]).add(name, IntegerType()).add("_cuts", ArrayType(DoubleType()))
-        for level in reversed(range(0, most_cuts.bit_length(), _NODE_BITS)):
-            stride, span = 1 << level, 1 << (level + _NODE_BITS)
-            nodes = [
-                (*series, start // span, cuts[start + stride - 1 : start + span - 1 : stride])
-                for series, cuts in self.cuts.items()
-                for start in range(0, len(cuts), span)
-            ]
-            at_node = rows.join(F.broadcast(small_table(rows.sparkSession, nodes, schema)), [*self.by, name], "left")
-            searched = _count_passed(at_node, position, min((most_cuts >> level).bit_length(), _NODE_BITS))
-            rows = with_columns(searched, {name: f"{name} * {1 << _NODE_BITS} + _passed"}).drop("_cuts", "_passed")
+        """Add the chunk of the row's series that holds the position. A chunk goes by the position where it starts."""
+        rows = with_columns(rows, {name: "0D"})
+        for steps in self._levels:
+            keys = self.by if steps is self._levels[0] else [*self.by, name]
+            stepped = join_skewed(rows, steps.withColumnRenamed(CHUNK, name).select(*keys, "_step"), keys, "left")
+            start = f"coalesce(floor(double({position}) / _step) * _step, {name})"
+            rows = with_columns(stepped, {name: start}).drop("_step")
         return rows
 
     def scan(self, rows: DataFrame, position: str, scans: Mapping[str, Scan], ties: Sequence[str] = ()) -> DataFrame:
         """Add one column per scan, along each series in the order of `position` and then `ties`."""
-        cut = self.locate(self.cut_series(rows), position) if self.cuts else None
+        cut = self.locate(self.cut_series(rows), position) if self.has_cuts else None
         return scan_chunks(self.locate(rows, position), self.by, ", ".join([position, *ties]), scans, cut)
 
+    def _overfull(self, placed: DataFrame, delays: str, chunk_rows: int) -> DataFrame:
+        """The ``_step`` that divides each chunk with too many rows.
 
-def _count_passed(rows: DataFrame, position: str, steps: int) -> DataFrame:
-    """Add how many ``_cuts`` are at most the position. A lambda would end code generation, so the steps are spelled."""
-    passed = "0"
-    for step in (1 << bit for bit in reversed(range(steps))):
-        advance = f"if(get(_cuts, {passed} + {step - 1}) <= {position}, {step}, 0)"
-        rows, passed = with_columns(rows, {"_passed": f"{passed} + {advance}"}), "_passed"
-    return rows
+        Steps are powers of two, so chunks nest without rounding, and are no finer than doubles are spaced.
+        """
+        handled = placed.selectExpr("*", f"explode(array({delays})) AS _delay")
+        at = "double(_at + _delay)"
+        contents = {"n": "greatest(count_if(_delay = 0), count_if(_delay > 0))", "lo": f"min({at})", "hi": f"max({at})"}
+        chunks = aggregate(self.locate(handled, at), [*self.by, CHUNK], {f"_{k}": v for k, v in contents.items()})
+        finest = f"greatest(-_lo, _hi) * {literal(2.0**-53)}, {literal(math.ulp(0.0))}"
+        step = f"pow(2, floor(log2(greatest((_hi - _lo) / _n * {chunk_rows}, {finest}))))"
+        overfull = chunks.where(f"_n > {2 * chunk_rows} AND _lo < _hi")
+        return overfull.selectExpr(*map(quoted, self.by), CHUNK, f"{step} AS _step")

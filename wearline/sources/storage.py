@@ -3,7 +3,7 @@
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,6 +35,14 @@ def find(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(location) or []]
 
 
+def input_files(rows: DataFrame) -> DataFrame:
+    """The ``uri`` of each file that Spark has listed for a read, empty ones too. The list never leaves the JVM."""
+    spark = rows.sparkSession
+    uris = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(rows._jdf.inputFiles())
+    listed = spark._jsparkSession.createDataset(uris, spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(listed.toDF(), spark).toDF("uri")
+
+
 def rename(spark: SparkSession, path: str, new_path: str) -> None:
     """Give a file a name that is not yet taken."""
     file_system, location = _locate(spark, path)
@@ -72,6 +80,18 @@ def write_text(spark: SparkSession, text: str, path: str) -> None:
         stream.close()
 
 
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """Read a short text from one plain file, or None if there is none."""
+    file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
+        return None
+    stream = file_system.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may fall back to a temporary one."""
     context = spark.sparkContext
@@ -98,11 +118,11 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     return str(output_dir) if output_dir else scratch_folder(spark)
 
 
-def write_parquet(rows: DataFrame, path: str) -> None:
+def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Write Parquet to a new or claimed path. Doubles hardly repeat, so no dictionary is tried on them."""
     plain = {f"parquet.enable.dictionary#{name}": "false" for name, kind in rows.dtypes if kind == "double"}
     mark_complete = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
-    rows.write.options(**plain, **mark_complete).parquet(path, mode="overwrite")
+    rows.write.options(**plain, **mark_complete).parquet(path, mode="overwrite", partitionBy=list(partition_by))
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
