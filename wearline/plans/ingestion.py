@@ -10,7 +10,14 @@ from wearline.operators.timeline import History
 from wearline.plans.timeline import publish_timeline
 from wearline.schema import CSV_KINDS, TABLES, TIME
 from wearline.session import cached, concurrently
-from wearline.sources.deliveries import FILE, ORIGIN, first_listings, read_deliveries, records_of, rejected_records
+from wearline.sources.deliveries import (
+    ORIGIN,
+    REPEATED_ID,
+    first_listings,
+    read_deliveries,
+    records_of,
+    rejected_records,
+)
 from wearline.sources.incremental import AppendTable
 from wearline.sources.storage import output_folder
 
@@ -20,18 +27,18 @@ __all__ = ["ingest_csv_files", "csv_to_timeline", "parse_telemetry_csv"]
 def ingest_csv_files(
     spark: SparkSession, landing_dir: str, output_dir: str | None = None, *, strict: bool = False
 ) -> DataFrame:
-    """Load each new CSV file of a landing folder into the five typed tables, and return every file's receipt.
+    """Load each new CSV file of a landing folder into the five typed tables, and return each file id's receipt.
 
     Refused files and rejected records go to a quarantine with their reason; with `strict`, a file that lacks
     required columns stops the job instead. The receipts are written last and decide what counts as loaded,
-    so a run that was stopped is repeated in full and no file is ever loaded twice.
+    so a run that was stopped is repeated in full and no id is ever loaded twice: a further file with it is refused.
     """
     output = output_folder(spark, output_dir)
     receipts = AppendTable(spark, f"{output}/receipts")
     earlier = receipts.batches()
-    deliveries = read_deliveries(spark, landing_dir, skip=receipts.read() if earlier else None)
+    deliveries = read_deliveries(spark, landing_dir, seen=receipts.read() if earlier else None)
     if earlier and deliveries.files.isEmpty():
-        return receipts.read()
+        return _per_id(receipts)
     if strict and (file := deliveries.files.where("status = 'missing_columns'").orderBy("file_id").first()):
         raise MissingInputError(f"File {file.file_id} of table '{file.kind}' lacks required columns: {file.missing}")
 
@@ -43,9 +50,10 @@ def ingest_csv_files(
         writes = [partial(AppendTable(spark, f"{output}/{name}").append, rows, load) for name, rows in tables.items()]
         concurrently(spark, *writes)
         outcome = {"rows_loaded": "count_if(reason IS NULL)", "rows_rejected": "count(reason)"}
-        counts = aggregate(records, FILE, outcome)
-        receipts.append(files.join(counts, FILE, "left").fillna(0, list(outcome)), load)
-    return receipts.read()
+        counts = aggregate(records, ["file_id"], {"status": "'loaded'", **outcome})
+        counted = files.join(counts, ["file_id", "status"], "left").fillna(0, list(outcome))
+        receipts.append(counted.select(*files.columns, *outcome), load)
+    return _per_id(receipts)
 
 
 def read_ingested(spark: SparkSession, output_dir: str) -> dict[str, DataFrame]:
@@ -76,3 +84,7 @@ def parse_telemetry_csv(spark: SparkSession, landing_dir: str, *, strict: bool =
     if strict and (record := records.where(f"{TIME} IS NULL").orderBy(ORIGIN).first()):
         raise DataQualityError(f"Record {record.record_no} of file {record.file_id} has no readable time")
     return records.selectExpr("file_id", "int(record_no) AS record_no", *TABLES["telemetry"])
+
+
+def _per_id(receipts: AppendTable) -> DataFrame:
+    return receipts.read().where(f"status != '{REPEATED_ID}'").drop("path")

@@ -4,24 +4,26 @@ A file lies there either loose, as ``<kind>/<file_id>.csv``, or packed with many
 (file_id, kind, csv_text) of ``csv_files.parquet``. Every file has a header of its own, and Spark's CSV
 reader binds all files to one. So files are read as lines, and each line is matched with its file's header.
 A file is looked at once, so senders should give it its final name only when it is complete.
+Each id is loaded once. Of new files that share one, a packed file goes first, and then the first by its path.
 """
 
 from collections.abc import Iterable
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from wearline.errors import MissingInputError
 from wearline.functions.sql import array, literal, literal_array
 from wearline.functions.text import csv_cells, parse_cell
-from wearline.operators.columns import aggregate, small_table, union_all
-from wearline.operators.joins import join_salted
+from wearline.operators.columns import aggregate, union_all
+from wearline.operators.joins import join_skewed
 from wearline.operators.scan import CHUNK, scan_chunks, total_before
 from wearline.schema import CSV_HEADERS, CSV_KINDS, MACHINE, TABLES, TIME
-from wearline.sources.storage import escape_glob, exists, find
+from wearline.sources.storage import escape_glob, exists, input_files
 from wearline.sources.tables import read_table
 
-FILE = ["file_id", "kind"]
+REPEATED_ID = "repeated_id"
 ORIGIN = ["file_id", "record_no"]
 
 _COLUMN_TYPES = {name: kind for table in CSV_KINDS for name, kind in TABLES[table].items()}
@@ -36,26 +38,29 @@ class Deliveries:
     records: DataFrame
 
 
-def read_deliveries(spark: SparkSession, landing_dir: str, skip: DataFrame | None = None) -> Deliveries:
-    """Read the landing folder, except the files that `skip` lists by id and kind.
+def read_deliveries(spark: SparkSession, landing_dir: str, seen: DataFrame | None = None) -> Deliveries:
+    """Read the landing folder, except the files that `seen` lists with their ``path`` and ``file_id``.
 
-    A file is refused as 'unknown_kind' or for 'missing_columns', which ``missing`` then lists. A record has
-    the columns of all five tables, null where a cell is absent or unreadable, and a ``reason`` if it is rejected.
+    A file is refused for a 'repeated_id', as 'unknown_kind' or for 'missing_columns', which ``missing`` then lists.
+    A record has the columns of all five tables, null where a cell is absent or unreadable, and a ``reason`` if it
+    is rejected.
     """
-
-    def new(rows: DataFrame) -> DataFrame:
-        return rows if skip is None else rows.join(skip.select(FILE), FILE, "left_anti")
+    packed, text = _packed_files(spark, landing_dir), _loose_text(spark, landing_dir)
+    listings = [] if packed is None else [packed.selectExpr("file_id", "kind", "path", "true AS is_packed")]
+    if text is not None:
+        listings.append(_identify(input_files(text), "uri").selectExpr("* EXCEPT (uri)", "false AS is_packed"))
+    if not listings:
+        raise MissingInputError(f"There are no CSV deliveries in {landing_dir}")
+    listing = _mark_repeats(union_all(listings), seen)
 
     found = []
-    if exists(spark, f"{landing_dir}/csv_files.parquet"):
-        found.append(_unpack(new(read_table(spark, landing_dir, "csv_files"))))
-    if paths := find(spark, f"{landing_dir}/*/*.csv"):
-        listing = new(_identify(small_table(spark, zip(paths), "path string")))
-        found.append(_read_loose(listing))
-    if not found:
-        raise MissingInputError(f"There are no CSV deliveries in {landing_dir}")
+    if packed is not None:
+        found.append(_unpack(packed if seen is None else packed.join(seen, "file_id", "left_anti")))
+    if text is not None:
+        found.append(_read_loose(text, listing.where("NOT (is_packed OR is_repeat)")))
     files, lines = (union_all(parts) for parts in zip(*found))
-    return Deliveries(files.select("file_id", "kind", "status", "missing"), _parse(lines))
+    repeats = listing.where("is_repeat").selectExpr("*", f"'{REPEATED_ID}' AS status")
+    return Deliveries(union_all([files, repeats]).select("file_id", "kind", "status", "missing", "path"), _parse(lines))
 
 
 def records_of(records: DataFrame, table: str) -> DataFrame:
@@ -100,6 +105,33 @@ def _check_headers(files: DataFrame) -> DataFrame:
     )
 
 
+def _packed_files(spark: SparkSession, landing_dir: str) -> DataFrame | None:
+    if not exists(spark, f"{landing_dir}/csv_files.parquet"):
+        return None
+    files = read_table(spark, landing_dir, "csv_files")
+    return files.selectExpr(*TABLES["csv_files"], "'csv_files.parquet#' || file_id AS path")
+
+
+def _loose_text(spark: SparkSession, landing_dir: str) -> DataFrame | None:
+    try:
+        return spark.read.schema("line string").text(f"{escape_glob(str(landing_dir))}/*/*.csv")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
+def _mark_repeats(listing: DataFrame, seen: DataFrame | None) -> DataFrame:
+    """The files that have not been seen, and whether each ``is_repeat`` of an id that another file has taken."""
+    listing = listing.selectExpr("*", "false AS is_seen")
+    if seen is not None:
+        earlier = seen.selectExpr("file_id", "path", "true AS is_seen")
+        listing = union_all([listing.join(seen, "path", "left_anti"), earlier])
+    before = "lag(path) OVER (PARTITION BY file_id ORDER BY is_seen DESC, is_packed DESC, path)"
+    is_repeat = f"if({before} = path, raise_error('Two packed files have the id ' || file_id), {before} IS NOT NULL)"
+    return listing.selectExpr("*", f"{is_repeat} AS is_repeat").where("NOT is_seen")
+
+
 def _unpack(packed: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The files and lines of packed deliveries. Lines are dealt out before parsing, as one file may dwarf the rest."""
     files = _check_headers(packed.selectExpr("*", f"split(csv_text, {_LINE_BREAK}, 2)[0] AS header"))
@@ -111,27 +143,30 @@ def _unpack(packed: DataFrame) -> tuple[DataFrame, DataFrame]:
     return files.drop("csv_text"), lines.where("record_no > 0").hint("rebalance", *ORIGIN)
 
 
-def _identify(rows: DataFrame) -> DataFrame:
-    """Add the kind and id that a loose file's ``path`` gives. A name that is no number is hashed into one."""
-    name = "regexp_extract(path, r'([^/]*)[.]csv$')"
-    file_id = f"coalesce({parse_cell(name, 'bigint')}, xxhash64(substring_index(path, '/', -2)))"
-    return rows.selectExpr("*", f"{file_id} AS file_id", "split_part(path, '/', -2) AS kind")
+def _identify(rows: DataFrame, uri: str) -> DataFrame:
+    """Add the path within the landing folder, kind and id of a loose file. A name that is no number is hashed."""
+    path = f"substring_index(url_decode(replace({uri}, '+', '%2B')), '/', -2)"
+    name = f"regexp_extract({path}, r'([^/]*)[.]csv$')"
+    file_id = f"coalesce({parse_cell(name, 'bigint')}, xxhash64({path}))"
+    return rows.selectExpr("*", f"{path} AS path", f"{file_id} AS file_id", f"split_part({path}, '/', 1) AS kind")
 
 
-def _read_loose(listing: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The files and lines of loose deliveries. A large file is read and numbered block by block."""
-    paths = [escape_glob(path) for (path,) in listing.select("path").collect()]
-    text = listing.sparkSession.read.schema("line string").text(paths)
-    path = "url_decode(replace(_metadata.file_path, '+', '%2B')) AS path"
-    block, place = f"_metadata.file_block_start AS {CHUNK}", "monotonically_increasing_id() AS place"
-    lines = _identify(text.selectExpr("line", path, block, place)).drop("path")
+def _read_loose(text: DataFrame, listing: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The listed files and their lines. A large file is read and numbered block by block."""
+    # Spark applies this filter to its list of files, so where ids ascend, those of earlier runs are not opened.
+    ((lowest,),) = listing.selectExpr("min(file_id)").collect()
+    block = f"_metadata.file_block_start AS {CHUNK}"
+    lines = _identify(text.selectExpr("line", "_metadata.file_path", block), "file_path")
+    lines = lines.where(f"file_id >= {literal(lowest)}")
+    lines = lines.selectExpr("line", "path", CHUNK, "monotonically_increasing_id() AS place")
+    lines = join_skewed(lines, listing.select("path"), ["path"], "left_semi")
 
-    headers = aggregate(lines.where(f"{CHUNK} = 0"), FILE, {"header": "min_by(line, place)"})
-    files = _check_headers(listing.drop("path").join(headers, FILE, "left"))
+    headers = aggregate(lines.where(f"{CHUNK} = 0"), ["path"], {"header": "min_by(line, place)"})
+    files = _check_headers(listing.join(headers, "path", "left"))
     filled = lines.where("line != ''")
-    numbered = scan_chunks(filled, FILE, "place", {"record_no": total_before("1")}, filled).where("record_no > 0")
-    loaded = files.where("status = 'loaded'").select(*FILE, "places")
-    return files, join_salted(numbered.drop("place"), loaded, FILE, "record_no", "inner")
+    numbered = scan_chunks(filled, ["path"], "place", {"record_no": total_before("1")}, filled).where("record_no > 0")
+    loaded = files.where("status = 'loaded'").select("path", "file_id", "kind", "places")
+    return files, join_skewed(numbered.drop("place"), loaded, ["path"]).drop("path")
 
 
 def _parse(lines: DataFrame) -> DataFrame:
