@@ -119,12 +119,19 @@ def summarise_approx(rows: DataFrame, columns: Sequence[str], by: Sequence[str])
 
 def histogram(rows: DataFrame, columns: Sequence[str], bins: int = 50) -> DataFrame:
     """Counts in bins of equal width between each column's extremes, empty bins too. The last bin is closed."""
-    values = Distribution(rows, list(map(quoted, columns)))
-    edges = []
-    for summary in values.summaries:
-        margin = 0.5 if summary.lo == summary.hi else 0.0
-        edges.append(np.linspace(summary.lo - margin, summary.hi + margin, bins + 1).tolist() if summary.n else [])
-    counted = [(*described, found.n) for *described, found in _count_bins(values, columns, edges, -EDGE_TOLERANCE)]
+    values = [finite(f"double({quoted(name)})") for name in columns]
+    (extremes,) = rows.selectExpr(array(f"array(min({value}), max({value}))" for value in values)).first()
+    spans = [(lo, hi) if lo is None or lo < hi else (lo - 0.5, hi + 0.5) for lo, hi in extremes]
+    lo, hi = (f"double({literal_array(ends)}[idx])" for ends in zip(*spans))
+    place = f"int(least(width_bucket(value + {literal(EDGE_TOLERANCE)}, {lo}, {hi}, {bins}), {bins}))"
+    placed = melt(rows, columns).where("value IS NOT NULL").selectExpr("idx", f"{place} AS bin")
+    counts = {(idx, number): n for idx, number, n in placed.groupBy("idx", "bin").count().collect()}
+    counted = [
+        (columns[idx], number, *edges, counts.get((idx, number), 0))
+        for idx, span in enumerate(spans)
+        if None not in span
+        for number, edges in enumerate(pairwise(np.linspace(*span, bins + 1).tolist()), start=1)
+    ]
     return small_table(rows.sparkSession, counted, "column_name string, bin int, lo double, hi double, n bigint")
 
 
@@ -134,19 +141,19 @@ def event_rate_by_quantile(rows: DataFrame, columns: Sequence[str], label: str,
     edges = [sorted(set(own)) for own in values.quantiles([step / bins for step in range(bins + 1)])]
     rates = [
         (*described, found.n, found.pos / found.n if found.n else None)
-        for *described, found in _count_bins(values, columns, edges, EDGE_TOLERANCE)
+        for *described, found in _count_bins(values, columns, edges)
     ]
     schema = "feature string, bin int, lo double, hi double, n bigint, event_rate double"
     return small_table(rows.sparkSession, rates, schema)
 
 
 def _count_bins(
-    values: Distribution, columns: Sequence[str], edges: Sequence[Sequence[float]], shift: float
+    values: Distribution, columns: Sequence[str], edges: Sequence[Sequence[float]]
 ) -> Iterator[tuple[str, int, float, float, Contents]]:
-    """Each column's bins with their number, edges and contents. Values are divided at each inner edge + `shift`."""
+    """Each column's bins with their number, edges and contents. A value on an inner edge belongs to the bin below."""
     ranges = []
     for own in edges:
-        limits = [-math.inf, *(edge + shift for edge in own[1:-1]), math.inf]
+        limits = [-math.inf, *(edge + EDGE_TOLERANCE for edge in own[1:-1]), math.inf]
         ranges.append([(lo, math.nextafter(hi, -math.inf)) for lo, hi in pairwise(limits)])
     for name, own, counted in zip(columns, edges, values.count(ranges)):
         for number, ((lo, hi), contents) in enumerate(zip(pairwise(own), counted), start=1):

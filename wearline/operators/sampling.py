@@ -11,6 +11,7 @@ from fractions import Fraction
 from itertools import accumulate
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wearline.errors import TrainingError
 from wearline.functions.sql import literal, literal_array, quoted
@@ -49,19 +50,27 @@ def with_class_weights(rows: DataFrame, label: str) -> DataFrame:
 
 
 def sample_exactly(rows: DataFrame, keys: Sequence[str], size: int, seed: int = SEED) -> DataFrame:
-    """A uniform sample of exactly `size` rows, or all rows if there are fewer."""
-    return rows.where(f"{_Lottery(rows, keys, f'sample {seed}', ['true']).deal([[size]])} = 0")
+    """A uniform sample of exactly `size` rows, or all rows if there are fewer. It must fit one task."""
+    return rows.orderBy(F.expr(_draw(keys, f"sample {seed}")), *map(quoted, keys)).limit(size)
 
 
 def split_stratified(
     rows: DataFrame, keys: Sequence[str], label: str, test_size: float = 0.2, seed: int = SEED
 ) -> DataFrame:
     """Add ``split``: 'test' for that share of the rows, rounded up and with each class in proportion, else 'train'."""
+    return split_and_count(rows, keys, label, test_size, seed)[0]
+
+
+def split_and_count(
+    rows: DataFrame, keys: Sequence[str], label: str, test_size: float = 0.2, seed: int = SEED
+) -> tuple[DataFrame, tuple[int, int]]:
+    """`split_stratified`, and the `class_sizes` of its training rows, which take no further pass."""
     lottery = _Lottery(rows, keys, f"split {seed}", _strata(label))
     n_0, n_1 = _two_classes(lottery.sizes, label)
     n_test = math.ceil(_test_share(test_size) * (n_0 + n_1))
     test_1 = round(Fraction(n_test * n_1, max(n_0 + n_1, 1)))
-    return with_columns(rows, {SPLIT: f"if({lottery.deal([[n_test - test_1], [test_1]])} = 0, 'test', 'train')"})
+    split = f"if({lottery.deal([[n_test - test_1], [test_1]])} = 0, 'test', 'train')"
+    return with_columns(rows, {SPLIT: split}), (n_0 - (n_test - test_1), n_1 - test_1)
 
 
 def deal_folds(rows: DataFrame, keys: Sequence[str], label: str, n_folds: int = 3, seed: int = SEED) -> DataFrame:
@@ -101,11 +110,16 @@ def split_chronologically(
     return with_columns(timed, {SPLIT: split})
 
 
+def _draw(keys: Sequence[str], occasion: str) -> str:
+    """A row's 53 random bits, which a double holds exactly, anew for each `occasion`."""
+    return f"shiftrightunsigned(xxhash64({literal(occasion)}, {', '.join(map(quoted, keys))}), 11)"
+
+
 class _Lottery:
-    """The draws of the rows in each stratum: 53 random bits, which a double holds exactly, anew for each `occasion`."""
+    """The draws of the rows in each stratum."""
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], occasion: str, strata: Sequence[str]):
-        self._draw = f"shiftrightunsigned(xxhash64({literal(occasion)}, {', '.join(map(quoted, keys))}), 11)"
+        self._draw = _draw(keys, occasion)
         self._strata = strata
         self._draws = Distribution(rows, [self._draw], strata)
         self.sizes = [summary.n for summary in self._draws.summaries]
