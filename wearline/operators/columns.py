@@ -106,10 +106,10 @@ def unique_names(names: Iterable[str]) -> list[str]:
     taken: dict[str, str] = {}
     for name in names:
         candidate, copies = name, 0
-        while candidate.lower() in taken:
+        while candidate.upper().lower() in taken:
             copies += 1
             candidate = f"{name}_{copies}"
-        taken[candidate.lower()] = candidate
+        taken[candidate.upper().lower()] = candidate
     return list(taken.values())
 
 

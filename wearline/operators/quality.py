@@ -1,5 +1,6 @@
 """Rules that readings must meet, and audits of what breaks them."""
 
+import sys
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
@@ -18,34 +19,42 @@ HAS_KEY = f"({MACHINE} IS NOT NULL AND {TIME} IS NOT NULL)"
 
 
 def in_range(sensor: str) -> str:
-    """Whether a sensor lies in its physical range. Never null, and simple enough to reach the file scan."""
-    lo, hi = map(literal, SENSOR_RANGES[sensor])
-    return f"({sensor} IS NOT NULL AND {sensor} >= {lo} AND {sensor} <= {hi})"
+    """Whether a sensor lies in its physical range, or is finite if it has none on record.
 
+    Never null, and simple enough to reach the file scan.
+    """
+    lo, hi = map(literal, SENSOR_RANGES.get(sensor, (-sys.float_info.max, sys.float_info.max)))
+    return f"({quoted(sensor)} IS NOT NULL AND {quoted(sensor)} >= {lo} AND {quoted(sensor)} <= {hi})"
+
+
+def reading_rules(sensors: Sequence[str] = SENSORS) -> dict[str, str]:
+    """What a valid reading meets, under the name that a quarantined reading gets for breaking it."""
+    keyed = {"no_machine": f"({MACHINE} IS NOT NULL)", "no_time": f"({TIME} IS NOT NULL)"}
+    return keyed | {f"bad_{sensor}": in_range(sensor) for sensor in sensors}
+
+
+def is_valid(sensors: Sequence[str]) -> str:
+    """Whether a reading meets all rules for these sensors."""
+    return f"({' AND '.join(reading_rules(sensors).values())})"
 
-# What a valid reading meets, under the name that a quarantined reading gets for breaking it.
-READING_RULES = {
-    "no_machine": f"({MACHINE} IS NOT NULL)",
-    "no_time": f"({TIME} IS NOT NULL)",
-    **{f"bad_{sensor}": in_range(sensor) for sensor in SENSORS},
-}
-IS_VALID = f"({' AND '.join(READING_RULES.values())})"
 
+IS_VALID = is_valid(SENSORS)
 
-def valid_readings(telemetry: DataFrame) -> DataFrame:
+
+def valid_readings(telemetry: DataFrame, sensors: Sequence[str] = SENSORS) -> DataFrame:
     """The readings that have a machine, a time and every sensor in range."""
-    return telemetry.where(IS_VALID)
+    return telemetry.where(is_valid(sensors))
 
 
-def invalid_readings(telemetry: DataFrame) -> DataFrame:
+def invalid_readings(telemetry: DataFrame, sensors: Sequence[str] = SENSORS) -> DataFrame:
     """All other readings, each with the comma-separated ``broken_rule`` names."""
-    broken = ", ".join(f"if({condition}, NULL, '{name}')" for name, condition in READING_RULES.items())
-    return telemetry.where(f"NOT {IS_VALID}").selectExpr("*", f"concat_ws(',', {broken}) AS broken_rule")
+    broken = ", ".join(f"if({rule}, NULL, {literal(name)})" for name, rule in reading_rules(sensors).items())
+    return telemetry.where(f"NOT {is_valid(sensors)}").selectExpr("*", f"concat_ws(',', {broken}) AS broken_rule")
 
 
-def require_valid_readings(telemetry: DataFrame) -> None:
+def require_valid_readings(telemetry: DataFrame, sensors: Sequence[str] = SENSORS) -> None:
     """Stop if any reading is invalid, naming each broken rule."""
-    counts = count_rules(telemetry, {name: f"NOT {condition}" for name, condition in READING_RULES.items()})
+    counts = count_rules(telemetry, {name: f"NOT {condition}" for name, condition in reading_rules(sensors).items()})
     broken = [f"{row.rule} ({row.n})" for row in counts.where("n > 0").collect()]
     if broken:
         raise DataQualityError(f"Table 'telemetry' has invalid readings: {', '.join(broken)}")
@@ -148,15 +157,24 @@ def event_fates(telemetry: DataFrame, events: DataFrame) -> DataFrame:
 
 
 def flat_sensor_days(telemetry: DataFrame, min_hours: int) -> DataFrame:
-    """The days on which a machine's sensor was 'stuck' at one value or 'dead', with readings at least so far apart."""
+    """The days on which a machine's sensor was 'stuck' or 'dead'.
+
+    It is stuck if its finite values are all equal and lie at least `min_hours` apart, and dead if it has none in
+    readings that far apart.
+    """
+
+    def figures_of(sensor: str) -> str:
+        value = finite(sensor)
+        measured_at = f"nvl2({value}, {TIME}, NULL)"
+        covered = f"coalesce(max({measured_at}) - min({measured_at}), max({TIME}) - min({TIME}))"
+        return f"struct('{sensor}', min({value}), max({value}), {covered})"
+
     by_day = telemetry.where(HAS_KEY).selectExpr("*", f"{day_start(TIME)} AS day_start")
-    extremes = array(f"struct('{sensor}', min({finite(sensor)}), max({finite(sensor)}))" for sensor in SENSORS)
-    figures = {"n_readings": "count(*)", "covered": f"max({TIME}) - min({TIME})", "extremes": extremes}
+    figures = {"n_readings": "count(*)", "figures": array(map(figures_of, SENSORS))}
     return (
         aggregate(by_day, [MACHINE, "day_start"], figures)
-        .where(f"covered >= INTERVAL {min_hours} HOURS")
-        .selectExpr(MACHINE, "day_start", "n_readings", "inline(extremes) AS (sensor, value, largest)")
-        .where("value <=> largest")
+        .selectExpr(MACHINE, "day_start", "n_readings", "inline(figures) AS (sensor, value, largest, covered)")
+        .where(f"value <=> largest AND covered >= INTERVAL {min_hours} HOURS")
         .selectExpr(
             MACHINE, "day_start", "sensor", "if(value IS NULL, 'dead', 'stuck') AS fault", "value", "n_readings"
         )

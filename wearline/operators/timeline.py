@@ -4,14 +4,15 @@ Every input is reduced to one row per machine and time before it is joined. A jo
 multiplies rows, and neither a busy machine nor a much-repeated row makes one task larger than the rest.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from wearline.errors import DataQualityError
-from wearline.functions.sql import literal
-from wearline.operators.columns import aggregate, fill_defaults, union_all, unique_names
+from wearline.functions.sql import literal, quoted
+from wearline.operators.columns import aggregate, fill_defaults, require_columns, union_all, unique_names
 from wearline.operators.joins import join_by_key, join_by_machine
 from wearline.operators.quality import HAS_KEY, valid_readings
 from wearline.schema import COMPONENTS, ERROR_CODES, FAILURE_FLAG, KEY, MACHINE, SENSORS
@@ -31,30 +32,84 @@ class History:
         return History(**{name: rows.where(condition) for name, rows in vars(self).items()})
 
 
-def _counters(prefix: str, code_column: str, codes: Sequence[str]) -> dict[str, str]:
-    """Aggregates that count one log's rows per code, and with any code."""
-    total, *names = unique_names([f"{prefix}_count", *(f"{prefix}_{code}" for code in codes)])
-    per_code = {name: f"count_if({code_column} = {literal(code)})" for name, code in zip(names, codes)}
-    return {**per_code, total: f"count({code_column})"}
+@dataclass(frozen=True)
+class TimelineSpec:
+    """The sensors that a reading must have in range, and the event codes that get a count column of their own."""
+
+    sensors: Sequence[str] = SENSORS
+    error_codes: Sequence[str] = ERROR_CODES
+    components: Sequence[str] = COMPONENTS
+
+    @classmethod
+    def of(
+        cls,
+        history: History,
+        sensors: Sequence[str] | None = None,
+        error_codes: Sequence[str] | None = None,
+        components: Sequence[str] | None = None,
+    ) -> "TimelineSpec":
+        """The given lists, or in place of None those of the usual sensors that the fleet has and all codes it logs."""
+        sensors = usual_sensors(history.telemetry) if sensors is None else sensors
+        require_columns(history.telemetry, sensors or SENSORS, "telemetry")
+        return cls(
+            sensors,
+            _codes_in(history.error_log, "error_id") if error_codes is None else error_codes,
+            _codes_in(history.maint_log, "comp") if components is None else components,
+        )
+
+    @property
+    def error_columns(self) -> dict[str, str]:
+        """The name of each error code's column."""
+        return _column_names("error", self.error_codes)
+
+    @property
+    def maint_columns(self) -> dict[str, str]:
+        """The name of each serviced component's column."""
+        return _column_names("maint", self.components)
+
+    @property
+    def counters(self) -> dict[str, str]:
+        """Aggregates that count each log's rows per code, and with any code."""
+        counters = {}
+        for prefix, source, names in (("error", "error_id", self.error_columns), ("maint", "comp", self.maint_columns)):
+            counters |= {name: f"count_if({source} = {literal(code)})" for code, name in names.items()}
+            counters[f"{prefix}_count"] = f"count({source})"
+        return counters
+
+
+def _column_names(prefix: str, codes: Sequence[str]) -> dict[str, str]:
+    """Spark ignores the case of names, so codes that differ only in case get a number too."""
+    return dict(zip(codes, unique_names([f"{prefix}_count", *(f"{prefix}_{code}" for code in codes)])[1:]))
 
 
 _SENSOR_MEANS = {sensor: f"avg({sensor})" for sensor in SENSORS}
 _FAILURE_FACTS = {FAILURE_FLAG: f"coalesce(max({FAILURE_FLAG}), 0)", "failure": "min(failure)"}
-_ERROR_COUNTERS = _counters("error", "error_id", ERROR_CODES)
-_MAINT_COUNTERS = _counters("maint", "comp", COMPONENTS)
-_EVENT_FACTS = _FAILURE_FACTS | _ERROR_COUNTERS | _MAINT_COUNTERS
+_EVENT_FACTS = _FAILURE_FACTS | TimelineSpec().counters
 
-ERROR_COLUMNS = tuple(_ERROR_COUNTERS)
-MAINT_COLUMNS = tuple(_MAINT_COUNTERS)
-COUNT_COLUMNS = (*ERROR_COLUMNS, *MAINT_COLUMNS)
+COUNT_COLUMNS = tuple(TimelineSpec().counters)
+ERROR_COLUMNS = tuple(name for name in COUNT_COLUMNS if name.startswith("error_"))
+MAINT_COLUMNS = tuple(name for name in COUNT_COLUMNS if name.startswith("maint_"))
 TIMELINE_COLUMNS = (*KEY, "model", "age", *SENSORS, *_EVENT_FACTS)
 
+# How several of `partial_rows` for one machine and time add up, once they have the register's columns.
+PARTIAL_ROW_MERGE = {
+    **{name: f"min({name})" for name in ("model", "age")},
+    **{sensor: f"sum({sensor} * n_readings) / nullif(sum(n_readings), 0)" for sensor in SENSORS},
+    **_FAILURE_FACTS,
+    **{name: f"sum({name})" for name in (*COUNT_COLUMNS, "n_readings")},
+}
+
 _NO_EVENTS = dict.fromkeys([FAILURE_FLAG, *COUNT_COLUMNS], 0)
 
 
-def average_readings(telemetry: DataFrame) -> DataFrame:
+def usual_sensors(telemetry: DataFrame) -> list[str]:
+    """Those of the sensors with a known range that the table has."""
+    return [sensor for sensor in SENSORS if sensor in telemetry.columns]
+
+
+def average_readings(telemetry: DataFrame, sensors: Sequence[str] = SENSORS) -> DataFrame:
     """One row per machine and time that has a valid reading, with each sensor's mean over those readings."""
-    return aggregate(valid_readings(telemetry), KEY, _SENSOR_MEANS)
+    return aggregate(valid_readings(telemetry, sensors), KEY, {name: f"avg({quoted(name)})" for name in sensors})
 
 
 def flag_readings(readings: DataFrame, failure_log: DataFrame) -> DataFrame:
@@ -67,10 +122,13 @@ def flagged_points(telemetry: DataFrame, failure_log: DataFrame) -> DataFrame:
     return fill_defaults(average_readings(telemetry).join(_failed_keys(failure_log), KEY, "left"), {FAILURE_FLAG: 0})
 
 
-def merge_history(history: History) -> DataFrame:
+def merge_history(history: History, spec: TimelineSpec = TimelineSpec()) -> DataFrame:
     """The timeline without the register: averaged valid readings and the events at exactly their time."""
-    events = aggregate(_events(history), KEY, _EVENT_FACTS)
-    return fill_defaults(average_readings(history.telemetry).join(events, KEY, "left"), _NO_EVENTS)
+    counters = _numbered(spec.counters)
+    events = aggregate(_events(history), KEY, _FAILURE_FACTS | counters)
+    merged = average_readings(history.telemetry, spec.sensors).join(events, KEY, "left")
+    filled = fill_defaults(merged, dict.fromkeys([FAILURE_FLAG, *counters], 0))
+    return filled.toDF(*KEY, *spec.sensors, *_FAILURE_FACTS, *spec.counters)
 
 
 def observations(history: History) -> DataFrame:
@@ -78,17 +136,26 @@ def observations(history: History) -> DataFrame:
     return union_all([valid_readings(history.telemetry).selectExpr(*KEY, *SENSORS), _events(history)])
 
 
-def merge_observations(observed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """`merge_history` as a single aggregation, which can be kept current whichever row comes first.
+def partial_rows(observed: DataFrame, further: Mapping[str, str] | None = None) -> DataFrame:
+    """Observations merged by machine and time, with any `further` aggregates.
 
-    `keep` may name further columns that have one value per machine and time.
+    Those with ``n_readings`` above 0 are the rows of `merge_history`; the others are events that lack a reading.
     """
-    return aggregate(observed, [*KEY, *keep], _SENSOR_MEANS | _EVENT_FACTS).where(f"{SENSORS[0]} IS NOT NULL")
+    counted = {"n_readings": f"count({SENSORS[0]})"}
+    return aggregate(observed, KEY, _SENSOR_MEANS | _EVENT_FACTS | counted | dict(further or {}))
 
 
 def attach_register(merged: DataFrame, machines: DataFrame) -> DataFrame:
     """Complete the timeline with each machine's model and age, null if it is unlisted."""
-    return join_by_machine(merged, machines.select(MACHINE, "model", "age")).selectExpr(*TIMELINE_COLUMNS)
+    others = [quoted(name) for name in merged.columns if name not in KEY]
+    return join_by_machine(merged, machines.select(MACHINE, "model", "age")).select(*KEY, "model", "age", *others)
+
+
+def listed_counts(columns: Mapping[str, str]) -> Column:
+    """A timeline row's counts above 0 as 'code=count,...' in the order of the codes, or null if it has none."""
+    counts = {code: F.col(quoted(columns[code])) for code in sorted(columns)}
+    entries = [F.when(count > 0, F.concat(F.lit(f"{code}="), count)) for code, count in counts.items()]
+    return F.nullif(F.concat_ws(",", *entries), F.lit(""))
 
 
 def merge_uncollapsed(history: History) -> DataFrame:
@@ -97,12 +164,17 @@ def merge_uncollapsed(history: History) -> DataFrame:
     Repeated readings stay, and a reading with k failure rows appears k times for each distinct failure.
     The copies are generated from the count instead of by joining the log twice.
     """
-    facts = {**_EVENT_FACTS, "_copies": f"sum({FAILURE_FLAG})"}
-    failures = history.failure_log.select(*KEY, "failure").distinct()
-    events = aggregate(_events(history), KEY, facts).drop("failure").join(failures, KEY, "left")
-    merged = join_by_key(valid_readings(history.telemetry).selectExpr(*KEY, *SENSORS), events)
-    repeated = merged.selectExpr("*", "explode(sequence(1, coalesce(_copies, 1))) AS _copy")
-    return fill_defaults(repeated.drop("_copies", "_copy"), _NO_EVENTS)
+    repeated = _raw_merge(history).selectExpr("*", "explode(sequence(1, _copies)) AS _copy")
+    return repeated.select(*KEY, *SENSORS, *_EVENT_FACTS)
+
+
+def collapse_raw_merge(history: History) -> DataFrame:
+    """The rows of `merge_uncollapsed` as one per machine and time, with their number ``n_readings``.
+
+    Sensors are averaged and counts added. The copies only multiply the counts, and are never made.
+    """
+    totals = {name: f"sum({name} * _copies)" for name in COUNT_COLUMNS} | {"n_readings": "sum(_copies)"}
+    return aggregate(_raw_merge(history), KEY, _SENSOR_MEANS | _FAILURE_FACTS | totals)
 
 
 def count_events(
@@ -115,13 +187,25 @@ def count_events(
 
     Where a list of codes is None, every code in that log gets a column.
     """
-    counters = {
-        **_counters("error", "error_id", _codes_in(error_log, "error_id") if error_codes is None else error_codes),
-        **_counters("maint", "comp", _codes_in(maint_log, "comp") if components is None else components),
-    }
-    # Codes can hold any character, so the columns get their names only after the SQL is parsed.
-    numbered = {f"_{place}": counter for place, counter in enumerate(counters.values())}
-    return aggregate(_coded_events(error_log, maint_log), KEY, numbered).toDF(*KEY, *counters)
+    counters = TimelineSpec(
+        error_codes=_codes_in(error_log, "error_id") if error_codes is None else error_codes,
+        components=_codes_in(maint_log, "comp") if components is None else components,
+    ).counters
+    return aggregate(_coded_events(error_log, maint_log), KEY, _numbered(counters)).toDF(*KEY, *counters)
+
+
+def _numbered(counters: Mapping[str, str]) -> dict[str, str]:
+    """Codes can hold any character, so their columns get their names only after the SQL is parsed."""
+    return {f"_{place}": counter for place, counter in enumerate(counters.values())}
+
+
+def _raw_merge(history: History) -> DataFrame:
+    """Each valid reading once for each distinct failure at its time, with the number of ``_copies`` that it gets."""
+    facts = {**_EVENT_FACTS, "_copies": f"sum({FAILURE_FLAG})"}
+    failures = history.failure_log.select(*KEY, "failure").distinct()
+    events = aggregate(_events(history), KEY, facts).drop("failure").join(failures, KEY, "left")
+    merged = join_by_key(valid_readings(history.telemetry).selectExpr(*KEY, *SENSORS), events)
+    return fill_defaults(merged, {**_NO_EVENTS, "_copies": 1})
 
 
 def _codes_in(log: DataFrame, column: str) -> list[str]:

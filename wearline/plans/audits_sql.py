@@ -78,7 +78,10 @@ FLAT_SENSOR_DAYS = _UNION.join(
                if(count(x) = 0, 'dead', 'stuck') AS fault, any_value(x) AS value, count(*) AS n_readings
         FROM (SELECT *, if(isfinite({sensor}), {sensor}, NULL) AS x FROM telemetry WHERE machine_id IS NOT NULL)
         GROUP BY machine_id, day_start
-        HAVING count(DISTINCT x) <= 1 AND min(datetime) + INTERVAL 12 HOURS <= max(datetime)"""
+        HAVING CASE count(DISTINCT x)
+               WHEN 0 THEN min(datetime) + INTERVAL 12 HOURS <= max(datetime)
+               WHEN 1 THEN min(datetime) FILTER (x IS NOT NULL) + INTERVAL 12 HOURS
+                           <= max(datetime) FILTER (x IS NOT NULL) END"""
     for sensor in SENSORS
 )
 
