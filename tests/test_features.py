@@ -5,7 +5,7 @@ from pyspark.errors import PySparkException
 
 from tests.datasets import event, reading
 from tests.support import assert_same_rows, at, column
-from wearline.errors import MissingInputError
+from wearline.errors import DataQualityError, MissingInputError
 from wearline.operators.features import FeatureSpec, build_features, build_row_frame_features
 from wearline.plans import exploration, features
 from wearline.schema import KEY
@@ -126,6 +126,28 @@ class TestFeatureStore:
         assert rewritten.selectExpr("collect_set(machine_id)", "min(datetime)").first() == ([1], at(150))
         assert sorted(store.read().groupBy("first_delivery").count().collect()) == [(0, 338), (1, 10), (2, 2), (3, 1)]
 
+    def test_a_merge_opens_neither_distant_days_nor_stored_features(self, store, history, tmp_path):
+        self.merge(store, history, 0)
+        spared = ("observations/*/day=2024-03-0[1-5]/*.parquet", "features/*/*/*.parquet")
+        contents = {path: path.read_bytes() for pattern in spared for path in tmp_path.glob(pattern)}
+        assert len(contents) > 5
+        for path in contents:
+            path.write_text("an unreadable file, made up for the test")
+        self.merge(store, history, 1)
+        for path, content in contents.items():
+            path.write_bytes(content)
+        self.assert_current(store, history, 1)
+
+    def test_a_rerun_merges_what_came_since_and_refuses_changed_history(self, spark, make_folder, tmp_path):
+        readings = [reading(1, hour, volt=100.0 + hour / 10, arrived=hour) for hour in range(0, 600, 50)]
+        for known in (readings[:6], readings, readings):
+            table = features.feature_table_upsert(spark, make_folder(telemetry=known), tmp_path)
+            assert table.count() == len(known)
+        assert_same_rows(table.drop("is_new"), features.feature_table(spark, make_folder(telemetry=readings)))
+        assert [path.name for path in sorted(tmp_path.glob("features/batch=*"))] == ["batch=0", "batch=1", "batch=2"]
+        with pytest.raises(DataQualityError, match="have changed since they were merged"):
+            features.feature_table_upsert(spark, make_folder(telemetry=[*readings, reading(2, 5)]), tmp_path)
+
     def test_a_repeated_delivery_changes_nothing(self, store, history, tmp_path):
         for number in (0, 2):
             self.merge(store, history, number)

@@ -175,13 +175,39 @@ def build_latest_features(readings: DataFrame, window_ends: DataFrame, hours: in
     One window per machine is a plain aggregation, which costs far less than a window for every row.
     """
     points = average_readings(readings_in_window(readings, window_ends, hours))
+    return _window_features(summarise_points(points, [MACHINE]), hours)
+
+
+def summarise_points(points: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Per group, its latest time, its ``n_points`` and the STATISTICS of each sensor."""
     statistics = {TIME: f"max({TIME})", "n_points": "count(*)"}
     for sensor in SENSORS:
-        lo, hi = f"min({sensor})", f"max({sensor})"
-        mean, std = f"if({lo} < {hi}, avg({sensor}), {lo})", f"if({lo} < {hi}, stddev_pop({sensor}), 0D)"
-        statistics |= {f"{sensor}_{name}": value for name, value in zip(STATISTICS, (lo, hi, mean, std))}
+        statistics |= _described(sensor, *(f"{name}({sensor})" for name in ("min", "max", "avg", "stddev_pop")))
+    return aggregate(points, by, statistics)
+
+
+def features_from_summaries(summaries: DataFrame, hours: int = WINDOW_HOURS) -> DataFrame:
+    """`build_latest_features` from `summarise_points` over the few parts, such as days, of each machine's window."""
+    per_machine = f"OVER (PARTITION BY {MACHINE})"
+    statistics, centres = {TIME: f"max({TIME})", "n_points": "sum(n_points)"}, []
+    for sensor in SENSORS:
+        lo, hi, mean, std = (f"{sensor}_{statistic}" for statistic in STATISTICS)
+        centres.append(f"sum(n_points * {mean}) {per_machine} / sum(n_points) {per_machine} AS {sensor}_centre")
+        variance = f"sum(n_points * (pow({std}, 2) + pow({mean} - {sensor}_centre, 2))) / sum(n_points)"
+        statistics |= _described(sensor, f"min({lo})", f"max({hi})", f"min({sensor}_centre)", f"sqrt({variance})")
+    centred = summaries.where("n_points > 0").selectExpr("*", *centres)
+    return _window_features(aggregate(centred, [MACHINE], statistics), hours)
+
+
+def _described(sensor: str, lo: str, hi: str, mean: str, std: str) -> dict[str, str]:
+    """A sensor's STATISTICS, free of rounding where it is constant."""
+    values = (lo, hi, f"if({lo} < {hi}, {mean}, {lo})", f"if({lo} < {hi}, {std}, 0D)")
+    return {f"{sensor}_{name}": value for name, value in zip(STATISTICS, values)}
+
+
+def _window_features(summaries: DataFrame, hours: int) -> DataFrame:
     features = {"n_points": "n_points", **sensor_features(SENSORS, window_suffix(hours))}
-    return _select(aggregate(points, [MACHINE], statistics), FeatureSpec(), features)
+    return _select(summaries, FeatureSpec(), features)
 
 
 def _series(rows: DataFrame, spec: FeatureSpec, keep: Sequence[str] = ()) -> DataFrame:

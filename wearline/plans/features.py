@@ -5,7 +5,7 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wearline.functions.sql import array, literal
+from wearline.functions.sql import array, literal, quoted
 from wearline.operators.features import (
     FeatureSpec,
     build_features,
@@ -16,19 +16,29 @@ from wearline.operators.features import (
     measure_layout,
 )
 from wearline.operators.quality import collapse
-from wearline.operators.timeline import ERROR_COLUMNS, MAINT_COLUMNS, History, flagged_points, merge_history
-from wearline.plans.timeline import quarantine_readings
-from wearline.schema import SENSORS, TIME, WINDOW_HOURS
+from wearline.operators.timeline import (
+    ERROR_COLUMNS,
+    MAINT_COLUMNS,
+    History,
+    TimelineSpec,
+    flagged_points,
+    listed_counts,
+    merge_history,
+    usual_sensors,
+)
+from wearline.plans.timeline import publish_timeline, quarantine_readings
+from wearline.schema import KEY, SENSORS, TIME, WINDOW_HOURS
 from wearline.session import concurrently
 from wearline.sources.feature_store import FeatureStore
 from wearline.sources.reports import write_json
 from wearline.sources.storage import output_folder, write_table
-from wearline.sources.tables import read_history, read_table, read_tables
+from wearline.sources.tables import read_fleet, read_history, read_table, read_tables
 
 __all__ = [
     "feature_table",
     "feature_table_row_frames",
     "feature_table_upsert",
+    "onboard_fleet",
     "rolling_sensor_stats",
     "horizon_labels",
     "horizon_balance",
@@ -44,19 +54,23 @@ def feature_table(
     output_dir: str | None = None,
     *,
     window_hours: int = WINDOW_HOURS,
-    sensors: Sequence[str] = SENSORS,
+    sensors: Sequence[str] | None = None,
     with_label: bool = True,
 ) -> DataFrame:
     """Build the modelling table: trailing sensor and event features, and whether the machine fails next.
 
-    Writes ``features``, the ordered ``feature_names.json`` and ``quarantine/readings``.
+    Any numeric telemetry columns can be the `sensors`; by default they are those of the usual four that exist.
+    A reading counts if these and the usual ones are in range. Writes ``features``, the ordered
+    ``feature_names.json`` and ``quarantine/readings``.
     """
-    spec = FeatureSpec(window_hours, sensors, with_label)
-    history, output = read_history(spark, data_dir), output_folder(spark, output_dir)
+    history, output = read_history(spark, data_dir, optional=SENSORS), output_folder(spark, output_dir)
+    usual = usual_sensors(history.telemetry)
+    spec = FeatureSpec(window_hours, usual if sensors is None else sensors, with_label)
+    checked = TimelineSpec.of(history, list(dict.fromkeys([*usual, *spec.sensors])), error_codes=(), components=())
     table, _ = concurrently(
         spark,
-        lambda: write_table(fleet_features(history, spec), f"{output}/features"),
-        lambda: quarantine_readings(history.telemetry, output),
+        lambda: write_table(fleet_features(history, spec, checked), f"{output}/features"),
+        lambda: quarantine_readings(history.telemetry, output, checked.sensors),
     )
     write_json(spark, spec.features, f"{output}/feature_names.json")
     return table
@@ -78,17 +92,35 @@ def feature_table_upsert(
     """Store the feature table as of a week before the latest reading, then merge in everything that arrived since.
 
     Late rows correct the features and labels that they change. ``is_new`` marks the rows that the merge
-    added. Further deliveries go into the same folder through `FeatureStore.merge`, numbered from 2.
+    added. A later run on the same folder merges what has been ingested since, and stops if older rows changed.
     """
     history = read_history(spark, data_dir)
-    ((latest,),) = history.telemetry.selectExpr(f"max({TIME})").collect()
-    cutoff = literal(latest - timedelta(hours=recent_hours) if latest else datetime.max)
     store = FeatureStore(spark, output_folder(spark, output_dir))
-    store.merge(history.where(f"ingested_at < {cutoff}"), 0)
-    store.merge(history.where(f"ingested_at >= {cutoff}"), 1)
+    if not store.features.batches():
+        ((latest,),) = history.telemetry.selectExpr(f"max({TIME})").collect()
+        cutoff = literal(latest - timedelta(hours=recent_hours) if latest else datetime.max)
+        store.catch_up(history.where(f"ingested_at < {cutoff}"))
+    store.catch_up(history)
     return store.read().selectExpr("* EXCEPT (first_delivery)", "first_delivery > 0 AS is_new")
 
 
+def onboard_fleet(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    sensors: Sequence[str] | None = None,
+    error_codes: Sequence[str] | None = None,
+    components: Sequence[str] | None = None,
+) -> DataFrame:
+    """Take a fleet with its own sensors and event codes from raw tables to a timeline and a feature table.
+
+    Without lists, the sensors are those of the usual four that exist, and every code found gets a count column.
+    """
+    history, machines = read_fleet(spark, data_dir, optional=SENSORS)
+    return publish_onboarded(history, machines, output_folder(spark, output_dir), sensors, error_codes, components)
+
+
 def rolling_sensor_stats(spark: SparkSession, data_dir: str, *, window_hours: int = 24) -> DataFrame:
     """Compute rolling statistics per machine and sensor over all finite values, in range or not."""
     spec, telemetry = FeatureSpec(window_hours, with_label=False), read_table(spark, data_dir, "telemetry")
@@ -112,6 +144,34 @@ def horizon_balance(spark: SparkSession, data_dir: str, *, horizons: Sequence[in
     return labels.selectExpr(f"{balances} AS balances").selectExpr("inline(balances)")
 
 
-def fleet_features(history: History, spec: FeatureSpec = FeatureSpec()) -> DataFrame:
+def fleet_features(
+    history: History, spec: FeatureSpec = FeatureSpec(), timeline: TimelineSpec = TimelineSpec()
+) -> DataFrame:
     """The feature table of a fleet's history, not yet stored."""
-    return build_features(merge_history(history), spec, measure_layout(history.telemetry, spec))
+    return build_features(merge_history(history, timeline), spec, measure_layout(history.telemetry, spec))
+
+
+def publish_onboarded(
+    history: History,
+    machines: DataFrame,
+    output: str,
+    sensors: Sequence[str] | None = None,
+    error_codes: Sequence[str] | None = None,
+    components: Sequence[str] | None = None,
+) -> DataFrame:
+    """Write ``timeline`` and ``features`` for the given sensors alone, and return the features.
+
+    Each feature row also lists its own events as ``error_codes`` and ``maint_codes``. ``event_columns.json``
+    tells which timeline column counts which code, and ``feature_names.json`` the order of the features.
+    """
+    spark, columns = machines.sparkSession, TimelineSpec.of(history, sensors, error_codes, components)
+    spec = FeatureSpec(sensors=columns.sensors)
+    by_code = {"error_codes": columns.error_columns, "maint_codes": columns.maint_columns}
+    timeline = publish_timeline(history, machines, output, spec=columns)
+    inputs = map(quoted, [*KEY, *spec.sensors, spec.failure_flag, *spec.error_columns, *spec.maint_columns])
+    listed = timeline.select(*inputs, *(listed_counts(names).alias(name) for name, names in by_code.items()))
+    ordered = map(quoted, [*KEY, *by_code, *spec.features, spec.label])
+    table = build_features(listed, spec, keep=list(by_code)).select(*ordered)
+    write_json(spark, by_code, f"{output}/event_columns.json")
+    write_json(spark, spec.features, f"{output}/feature_names.json")
+    return write_table(table, f"{output}/features")

@@ -1,18 +1,24 @@
 """Parquet tables that grow by numbered batches, so that a repeated or stopped write does no harm.
 
 Each batch is a folder of its own and counts once Spark has marked it complete. Writing the same number
-again replaces that folder and nothing else. A snapshot stands in for all batches up to its number, so
-reading does not slow down for ever; the folders before it are no longer read and can be archived.
+again replaces that folder and nothing else. A snapshot stands in for all batches up to its number, and later
+batches go to a new folder ``since=<snapshot>``. What came before is neither listed nor read again, and can be
+archived.
 """
 
+import json
 import re
-from collections.abc import Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from wearline.errors import MissingInputError
 from wearline.functions.sql import quoted
-from wearline.sources.storage import claim, find, size_of, write_parquet
+from wearline.operators.columns import aggregate
+from wearline.sources.storage import claim, exists, find, read_text, size_of, write_parquet, write_text
+
+DAY = "day"
 
 # A snapshot is considered after this many batches, and taken if they add this share to the table. So the cost
 # of snapshots stays in proportion to what is written, however large the table is.
@@ -21,83 +27,154 @@ _GROWTH_PER_SNAPSHOT = 0.25
 
 
 class AppendTable:
-    """A table whose rows are those of all its batches."""
+    """A table whose rows are those of all its batches, partitioned by the day of `dated_by` if that is given."""
 
-    def __init__(self, spark: SparkSession, path: str, batches_per_snapshot: int = BATCHES_PER_SNAPSHOT):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        batches_per_snapshot: int = BATCHES_PER_SNAPSHOT,
+        *,
+        dated_by: str | None = None,
+    ):
         self.spark = spark
         self.path = path
         self.batches_per_snapshot = batches_per_snapshot
+        self.dated_by = dated_by
 
     def append(self, rows: DataFrame, batch: int) -> None:
         """Store the rows as the given batch."""
-        write_parquet(rows, f"{claim(self.spark, self.path)}/batch={batch}")
+        claim(self.spark, self.path)
+        self._write(rows, self._batch_folders([batch])[0])
+
+    def compact(self, batch: int) -> None:
+        """Store everything up to the batch as a snapshot, if one is due."""
+        if self.is_snapshot_due(batch):
+            self.snapshot(self._stored(before=batch + 1), batch)
 
     def is_snapshot_due(self, batch: int) -> bool:
         """Whether the batches up to this one are many, and large enough beside the rest to be worth rewriting it."""
-        snapshot, later = self._parts(before=batch + 1)
-        if not later or len(later) % self.batches_per_snapshot:
+        if (batch + 1) % self.batches_per_snapshot:
             return False
-        base = f"batch={later.pop(0)}" if snapshot is None else f"snapshot={snapshot}"
-        added = sum(size_of(self.spark, f"{self.path}/batch={number}") for number in later)
-        return added >= _GROWTH_PER_SNAPSHOT * size_of(self.spark, f"{self.path}/{base}")
+        snapshot, later = self._parts(before=batch + 1)
+        added = self._batch_folders(later)
+        base = added.pop(0) if snapshot is None else f"{self.path}/snapshot={snapshot}"
+        return sum(size_of(self.spark, folder) for folder in added) > _GROWTH_PER_SNAPSHOT * size_of(self.spark, base)
 
     def snapshot(self, rows: DataFrame, batch: int) -> None:
         """Store the rows to be read in place of everything up to the given batch."""
-        write_parquet(rows, f"{self.path}/snapshot={batch}")
+        write_text(self.spark, f"{batch}\n", f"{self.path}/_latest_snapshot")
+        self._write(rows, f"{self.path}/snapshot={batch}")
 
     def batches(self, before: int | None = None) -> list[int]:
-        """The numbers of the complete batches and snapshots, ascending."""
-        return sorted({*self._complete("batch", before), *self._complete("snapshot", before)})
+        """The numbers of the latest snapshot and of the complete batches after it, ascending."""
+        snapshot, later = self._parts(before)
+        return later if snapshot is None else [snapshot, *later]
+
+    def days(self, batches: Sequence[int]) -> list[str]:
+        """The days on which the given batches have rows, ascending, as their folders tell."""
+        folders = [found for batch in self._batch_folders(batches) for found in find(self.spark, f"{batch}/{DAY}=*")]
+        return sorted({folder.rpartition("=")[2] for folder in folders})
 
-    def read_batches(self, batches: Sequence[int]) -> DataFrame:
-        """The rows of the given batches, each with its ``batch``."""
+    def read_batches(self, batches: Sequence[int], days: Collection[str] | None = None) -> DataFrame:
+        """The rows of the given batches since the latest snapshot, each with its ``batch``."""
         if not batches:
             raise MissingInputError(f"Nothing has been written to {self.path} yet")
-        folders = [f"{self.path}/batch={batch}" for batch in batches]
-        return self.spark.read.option("basePath", self.path).parquet(*folders)
+        folders = self._batch_folders(batches)
+        reader = self.spark.read.schema(self._schema().add("batch", "long"))
+        return self._on(days, reader.option("basePath", folders[0].rpartition("/")[0]).parquet(*folders))
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or the rows as they were before a batch."""
+    def read(self, before: int | None = None, days: Collection[str] | None = None) -> DataFrame:
+        """The current rows, or the rows as they were before a batch. With `days`, no other day's file is opened."""
+        return self._stored(before, days)
+
+    def _stored(self, before: int | None, days: Collection[str] | None = None) -> DataFrame:
         snapshot, later = self._parts(before)
         if snapshot is None:
-            base, later = self.read_batches(later[:1]).drop("batch"), later[1:]
+            base, later = self.read_batches(later[:1], days).drop("batch"), later[1:]
         else:
-            base = self.spark.read.parquet(f"{self.path}/snapshot={snapshot}")
-        return self._combine(base, later) if later else base
+            base = self._on(days, self.spark.read.schema(self._schema()).parquet(f"{self.path}/snapshot={snapshot}"))
+        return self._combine(base, self.read_batches(later, days), len(later)) if later else base
+
+    def _combine(self, base: DataFrame, changes: DataFrame, n_batches: int) -> DataFrame:
+        return base.unionByName(changes.drop("batch"))
+
+    def _write(self, rows: DataFrame, folder: str) -> None:
+        if self.dated_by:
+            rows = rows.selectExpr("*", f"date({quoted(self.dated_by)}) AS {DAY}").hint("rebalance", DAY)
+        # A batch without rows has no file to tell the columns.
+        if not read_text(self.spark, f"{self.path}/_schema.json"):
+            write_text(self.spark, rows.schema.json(), f"{self.path}/_schema.json")
+        write_parquet(rows, folder, [DAY] if self.dated_by else [])
+
+    def _schema(self) -> StructType:
+        return StructType.fromJson(json.loads(read_text(self.spark, f"{self.path}/_schema.json")))
 
-    def _combine(self, base: DataFrame, later: Sequence[int]) -> DataFrame:
-        return base.unionByName(self.read_batches(later).drop("batch"))
+    def _on(self, days: Collection[str] | None, rows: DataFrame) -> DataFrame:
+        chosen = rows if days is None else rows.where(f"{DAY} IN ({date_list(days)})")
+        return chosen.drop(DAY) if self.dated_by else chosen
 
     def _parts(self, before: int | None) -> tuple[int | None, list[int]]:
         """The latest snapshot, if any, and the batches that came after it."""
-        snapshot = max(self._complete("snapshot", before), default=None)
-        return snapshot, [batch for batch in self._complete("batch", before) if snapshot is None or batch > snapshot]
-
-    def _complete(self, kind: str, before: int | None) -> list[int]:
-        markers = find(self.spark, f"{self.path}/{kind}=*/_SUCCESS")
+        snapshot = self._latest_snapshot(before)
+        return snapshot, self._complete(f"{self._since(snapshot)}/batch", before)
+
+    def _latest_snapshot(self, before: int | None) -> int | None:
+        """A snapshot is noted before it is written. Only if it is unfinished, or too late, are the others listed."""
+        noted = read_text(self.spark, f"{self.path}/_latest_snapshot")
+        if noted is None:
+            return None
+        usable = noted.endswith("\n") and (before is None or int(noted) < before)
+        if usable and exists(self.spark, f"{self.path}/snapshot={int(noted)}/_SUCCESS"):
+            return int(noted)
+        return max(self._complete(f"{self.path}/snapshot", before), default=None)
+
+    def _since(self, snapshot: int | None) -> str:
+        return self.path if snapshot is None else f"{self.path}/since={snapshot}"
+
+    def _batch_folders(self, batches: Sequence[int]) -> list[str]:
+        folder = self._since(self._latest_snapshot(before=min(batches, default=None)))
+        return [f"{folder}/batch={batch}" for batch in batches]
+
+    def _complete(self, prefix: str, before: int | None) -> list[int]:
+        markers = find(self.spark, f"{prefix}=*/_SUCCESS")
         numbers = sorted(int(re.search(r"=(\d+)/_SUCCESS$", marker)[1]) for marker in markers)
         return [number for number in numbers if before is None or number < before]
 
 
 class UpsertTable(AppendTable):
-    """A table with one row per key, in which a later batch's row replaces an earlier one's."""
+    """A table with one row per key. A later row replaces an earlier one, or the two are aggregated by `merge`."""
 
     def __init__(
-        self, spark: SparkSession, path: str, keys: Sequence[str], batches_per_snapshot: int = BATCHES_PER_SNAPSHOT
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str],
+        batches_per_snapshot: int = BATCHES_PER_SNAPSHOT,
+        *,
+        dated_by: str | None = None,
+        merge: Mapping[str, str] | None = None,
     ):
-        super().__init__(spark, path, batches_per_snapshot)
+        super().__init__(spark, path, batches_per_snapshot, dated_by=dated_by)
         self.keys = list(keys)
+        self.merge = merge
 
     def upsert(self, rows: DataFrame, batch: int) -> None:
         """Insert or update the rows, which must be unique by key. Only they are written, unless a snapshot is due."""
         self.append(rows, batch)
-        if self.is_snapshot_due(batch):
-            self.snapshot(self.read(before=batch + 1), batch)
+        self.compact(batch)
 
-    def _combine(self, base: DataFrame, later: Sequence[int]) -> DataFrame:
-        changes = self.read_batches(later)
+    def _combine(self, base: DataFrame, changes: DataFrame, n_batches: int) -> DataFrame:
         untouched = base.join(changes.select(self.keys), self.keys, "left_anti")
-        if len(later) > 1:
+        if self.merge:
+            touched = base.join(changes.select(self.keys), self.keys, "left_semi")
+            changes = aggregate(touched.unionByName(changes.drop("batch")), self.keys, self.merge)
+        elif n_batches > 1:
             age = f"row_number() OVER (PARTITION BY {', '.join(map(quoted, self.keys))} ORDER BY batch DESC)"
             changes = changes.selectExpr("*", f"{age} AS _age").where("_age = 1")
         return changes.drop("batch", "_age").unionByName(untouched)
+
+
+def date_list(days: Collection[str]) -> str:
+    """Days as the items of an SQL list, which cannot be empty."""
+    return ", ".join(f"DATE '{day}'" for day in days) or "date(NULL)"

@@ -8,7 +8,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from wearline.session import concurrently
-from wearline.sources.storage import claim, exists, write_text
+from wearline.sources.storage import claim, read_text, write_text
 
 
 def write_csv(report: DataFrame, path: str) -> None:
@@ -33,4 +33,5 @@ def write_json(spark: SparkSession, document: Any, path: str) -> None:
 
 def read_json(spark: SparkSession, path: str) -> Any:
     """Read one JSON document, or None if there is no such file."""
-    return json.loads(spark.read.text(path, wholetext=True).first().value) if exists(spark, path) else None
+    text = read_text(spark, path)
+    return None if text is None else json.loads(text)

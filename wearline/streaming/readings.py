@@ -1,21 +1,33 @@
 """Live jobs on the fleet's readings and events."""
 
-from datetime import datetime
-from functools import partial
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wearline.errors import ModelError
-from wearline.functions.sql import literal
 from wearline.functions.temporal import day_start
 from wearline.operators.columns import aggregate
-from wearline.operators.features import build_latest_features, history_features, latest_times, readings_in_window
+from wearline.operators.features import (
+    features_from_summaries,
+    history_features,
+    latest_times,
+    readings_in_window,
+    summarise_points,
+)
+from wearline.operators.joins import join_by_machine, join_skewed
 from wearline.operators.model import SERVED_MODEL, predict
 from wearline.operators.quality import HAS_KEY, IS_VALID, in_range, invalid_readings, valid_readings
-from wearline.operators.timeline import History, attach_register, merge_observations, observations
+from wearline.operators.timeline import (
+    PARTIAL_ROW_MERGE,
+    History,
+    attach_register,
+    average_readings,
+    observations,
+    partial_rows,
+)
 from wearline.schema import EVENT_LOGS, KEY, MACHINE, SENSOR_FEATURES, SENSORS, TIME, WINDOW_HOURS
 from wearline.session import cached
-from wearline.sources.incremental import AppendTable, UpsertTable
+from wearline.sources.incremental import DAY, AppendTable, UpsertTable
 from wearline.sources.models import load_model
 from wearline.sources.tables import read_table
 from wearline.streaming.runtime import (
@@ -30,6 +42,19 @@ from wearline.streaming.runtime import (
 __all__ = ["stream_range_guard", "stream_timeline_upsert", "stream_machine_risk"]
 
 _QUARANTINE = "quarantine/readings"
+_MACHINE_DAY = [MACHINE, DAY]
+_FIRST_DAY = f"date(window_end - INTERVAL {WINDOW_HOURS} HOURS)"
+
+
+class LiveTimeline(UpsertTable):
+    """The table that `stream_timeline_upsert` keeps. Events are stored at once, but shown only with a reading."""
+
+    def __init__(self, spark: SparkSession, output_dir: str, options: StreamOptions = StreamOptions()):
+        path = f"{output_dir}/timeline"
+        super().__init__(spark, path, KEY, options.batches_per_snapshot, dated_by=TIME, merge=PARTIAL_ROW_MERGE)
+
+    def read(self, before: int | None = None, days: Collection[str] | None = None) -> DataFrame:
+        return super().read(before, days).where("n_readings > 0").drop("n_readings")
 
 
 def stream_range_guard(
@@ -60,13 +85,17 @@ def stream_timeline_upsert(
 ) -> LiveJob:
     """Keep the ``timeline`` current from live readings and events, whichever arrive first.
 
-    The state holds sums and counts per machine and time, so a batch rewrites only the rows that it touches,
-    and an event waits there until its reading comes. The ``machines`` table is read from `register_dir`.
+    There is no stream state. Each batch writes its own means and counts per machine and time, and the table
+    adds them to those before, so a batch costs the same however long the history is. The ``machines`` table is
+    read from `register_dir`.
     """
-    with_register = partial(attach_register, machines=read_table(spark, register_dir, "machines"))
+    machines, timeline = read_table(spark, register_dir, "machines"), LiveTimeline(spark, output_dir, options)
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        timeline.upsert(attach_register(partial_rows(batch), machines), batch_id)
+
     arriving = History(*[read_arrivals(spark, landing_dir, table, options) for table in ("telemetry", *EVENT_LOGS)])
-    merged = merge_observations(observations(arriving))
-    merging, timeline = keep_current(merged, KEY, output_dir, "timeline", options, with_register)
+    merging = for_each_batch(observations(arriving), merge, output_dir, "timeline", options)
     quarantining = append_to_files(invalid_readings(arriving.telemetry), output_dir, _QUARANTINE, options)
     return LiveJob([merging, quarantining], timeline)
 
@@ -83,27 +112,29 @@ def stream_machine_risk(
     """Keep ``machine_risk`` current: each machine's features over its latest 14 days, and its failure risk.
 
     A busy machine's window would not fit one entry of a state store, so readings are kept in a table
-    instead. A window only moves forward, so readings that arrive or fall behind it are not kept.
+    instead. A window only moves forward, so readings that arrive or fall behind it are not kept. Another table
+    summarises each machine's days, and a batch summarises again only those that it adds to or that the window leaves.
     """
     model = load_model(spark, model_dir, model_name)
     if lacking := history_features(model.features):
         raise ModelError(f"Readings alone do not give the features {', '.join(lacking)} of model '{model.name}'")
-    recent = AppendTable(spark, f"{output_dir}/recent_readings", options.batches_per_snapshot)
+    recent = AppendTable(spark, f"{output_dir}/recent_readings", options.batches_per_snapshot, dated_by=TIME)
+    daily = UpsertTable(spark, f"{output_dir}/daily_summaries", _MACHINE_DAY, options.batches_per_snapshot)
     risk = UpsertTable(spark, f"{output_dir}/machine_risk", [MACHINE], options.batches_per_snapshot)
 
     def update(batch: DataFrame, batch_id: int) -> None:
         arrived = valid_readings(batch)
         known = risk.read(before=batch_id) if risk.batches(before=batch_id) else None
         with cached(_changed_windows(arrived, known)) as window_ends:
-            ((earliest_end,),) = window_ends.selectExpr("min(window_end)").collect()
             recent.append(readings_in_window(arrived, window_ends), batch_id)
-            in_reach = f"{TIME} > {literal(earliest_end or datetime.max)} - INTERVAL {WINDOW_HOURS} HOURS"
-            features = build_latest_features(recent.read().where(in_reach), window_ends)
+            daily.append(_changed_days(recent, batch_id, window_ends), batch_id)
+            features = features_from_summaries(_days_in_window(daily.read(), window_ends))
             current = predict(features, model).selectExpr(*KEY, "n_points", *SENSOR_FEATURES, "proba", "pred")
             risk.upsert(current, batch_id)
-        if recent.is_snapshot_due(batch_id):
-            every_end = risk.read().selectExpr(MACHINE, f"{TIME} AS window_end")
-            recent.snapshot(readings_in_window(recent.read(), every_end), batch_id)
+        for table, in_window in ((recent, readings_in_window), (daily, _days_in_window)):
+            if table.is_snapshot_due(batch_id):
+                every_end = risk.read().selectExpr(MACHINE, f"{TIME} AS window_end")
+                table.snapshot(in_window(table.read(), every_end), batch_id)
 
     telemetry = read_arrivals(spark, landing_dir, "telemetry", options)
     return LiveJob([for_each_batch(telemetry, update, output_dir, "machine_risk", options)], risk)
@@ -119,3 +150,19 @@ def _changed_windows(arrived: DataFrame, known: DataFrame | None) -> DataFrame:
         .where(f"{TIME} IS NULL OR window_end > {TIME} - INTERVAL {WINDOW_HOURS} HOURS")
         .selectExpr(MACHINE, f"greatest(window_end, {TIME}) AS window_end")
     )
+
+
+def _changed_days(recent: AppendTable, batch_id: int, window_ends: DataFrame) -> DataFrame:
+    """New summaries of the days that a batch adds to or in which a window now starts; of nulls if nothing is left."""
+    dated = f"date({TIME}) AS {DAY}"
+    added_to = recent.read_batches([batch_id]).selectExpr(MACHINE, dated)
+    changed = added_to.union(window_ends.selectExpr(MACHINE, _FIRST_DAY)).distinct()
+    ((first_days,),) = window_ends.selectExpr(f"collect_set(string({_FIRST_DAY}))").collect()
+    nearby = recent.read(days={*recent.days([batch_id]), *first_days}).selectExpr("*", dated)
+    readings = readings_in_window(join_skewed(nearby, changed, _MACHINE_DAY, "left_semi"), window_ends)
+    summaries = summarise_points(average_readings(readings).selectExpr("*", dated), _MACHINE_DAY)
+    return changed.join(summaries, _MACHINE_DAY, "left")
+
+
+def _days_in_window(summaries: DataFrame, window_ends: DataFrame) -> DataFrame:
+    return join_by_machine(summaries, window_ends, "inner").where(f"{DAY} >= {_FIRST_DAY}").drop("window_end")

@@ -33,6 +33,7 @@ def score_stream(
         with cached(batch) as parsed:
             results.append(requests.answer_requests(parsed, model), batch_id)
             quarantine.append(requests.refused_requests(parsed), batch_id)
+        results.compact(batch_id)
 
     arriving = _new_requests(spark, landing_dir, model, options)
     return LiveJob([for_each_batch(arriving, answer, output_dir, "results", options)], results)
