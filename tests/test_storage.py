@@ -3,10 +3,14 @@ from types import SimpleNamespace
 
 import pytest
 
+from tests.support import assert_same_rows
 from wearline.errors import MissingInputError, OutputError
-from wearline.session import RUNTIME_SETTINGS, configure
+from wearline.plans import explanation, scoring
+from wearline.session import TUNING_SETTINGS, configure
+from wearline.sources import incremental
 from wearline.sources.incremental import AppendTable, UpsertTable
-from wearline.sources.storage import shared_folder, staged, write_table
+from wearline.sources.storage import find, shared_folder, staged, write_table
+from wearline.sources.tables import read_table
 
 
 def test_staged_rows_lie_in_the_shared_folder_and_only_for_the_block(spark):
@@ -38,7 +42,20 @@ def test_settings_that_the_owner_chose_are_left_alone(spark):
     session, chosen = spark.newSession(), "spark.sql.codegen.hugeMethodLimit"
     session.conf.set(chosen, "12345")
     configure(session)
-    assert {name: session.conf.get(name) for name in RUNTIME_SETTINGS} == {**RUNTIME_SETTINGS, chosen: "12345"}
+    assert {name: session.conf.get(name) for name in TUNING_SETTINGS} == {**TUNING_SETTINGS, chosen: "12345"}
+
+
+def test_reading_a_table_changes_no_setting(spark, small_dir):
+    session = spark.newSession()
+    before = session.conf.getAll
+    read_table(session, small_dir, "telemetry")
+    assert session.conf.getAll == before
+
+
+@pytest.mark.parametrize("job", [scoring.align_features, explanation.shap_global], ids=lambda job: job.__name__)
+def test_jobs_that_need_no_intercept_read_the_model_features_alone(spark, small_dir, tmp_path, job):
+    (tmp_path / "model_features.parquet").symlink_to(f"{small_dir}/model_features.parquet")
+    assert_same_rows(job(spark, small_dir, model_dir=tmp_path), job(spark, small_dir))
 
 
 def test_a_batch_counts_once_and_only_when_complete(spark, tmp_path):
@@ -67,3 +84,26 @@ def test_a_large_table_is_not_rewritten_for_a_few_changes(spark, tmp_path):
     table.upsert(spark.range(100_000), 0)
     table.upsert(spark.range(1), 1)
     assert not list(tmp_path.glob("snapshot=*"))
+
+
+def test_superseded_batches_are_not_listed_again(spark, tmp_path, monkeypatch):
+    table, listed = UpsertTable(spark, str(tmp_path), ["id"], batches_per_snapshot=2), []
+    for batch in range(7):
+        table.upsert(spark.range(batch, batch + 1), batch)
+
+    def find_and_note(*arguments):
+        listed.extend(found := find(*arguments))
+        return found
+
+    monkeypatch.setattr(incremental, "find", find_and_note)
+    assert table.read().count() == 7
+    assert listed == [f"file:{tmp_path}/since=5/batch=6/_SUCCESS"]
+
+
+def test_an_unfinished_snapshot_is_passed_over(spark, tmp_path):
+    table = UpsertTable(spark, str(tmp_path), ["id"], batches_per_snapshot=2, merge={"n": "sum(n)"})
+    for batch in range(5):
+        table.upsert(spark.range(batch + 1).selectExpr("id", "1L AS n"), batch)
+        if batch == 3:
+            (tmp_path / "snapshot=3/_SUCCESS").unlink()
+    assert sorted(table.read().collect()) == [(0, 5), (1, 4), (2, 3), (3, 2), (4, 1)]

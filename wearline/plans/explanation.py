@@ -10,6 +10,8 @@ from wearline.operators.model import SERVED_MODEL
 from wearline.operators.sampling import labelled
 from wearline.plans.scoring import read_records_and_models
 from wearline.schema import LABEL, RECORD_ID
+from wearline.sources.models import load_without_intercept
+from wearline.sources.tables import read_records
 
 __all__ = ["linear_shap", "shap_waterfall", "shap_global"]
 
@@ -34,8 +36,9 @@ def shap_global(
     spark: SparkSession, data_dir: str, *, model_dir: str | None = None, model_name: str = SERVED_MODEL
 ) -> DataFrame:
     """Summarise how strongly and in which direction each feature moves a saved model's predictions."""
-    records, explainer = _explainer(spark, data_dir, model_dir, model_name)
-    return explainer.summary(records).drop("idx")
+    model = load_without_intercept(spark, model_dir or data_dir, model_name)
+    records = read_records(spark, data_dir, required=())
+    return Explainer.against(model, labelled(records, LABEL)).summary(records).drop("idx")
 
 
 def _explainer(

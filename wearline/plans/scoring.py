@@ -3,6 +3,8 @@
 Models are loaded from `model_dir`, by default the data folder.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wearline.operators.model import SERVED_MODEL, RiskModel, align, predict, riskiest_rows, with_message
@@ -10,7 +12,7 @@ from wearline.operators.ranking import compare_samples
 from wearline.schema import RECORD_ID, SENSOR_FEATURES
 from wearline.session import cached, concurrently
 from wearline.sources import requests
-from wearline.sources.models import load_model, load_models
+from wearline.sources.models import load_model, load_models, load_without_intercept
 from wearline.sources.requests import REQUEST_ID
 from wearline.sources.storage import claim, materialised, output_folder, write_table
 from wearline.sources.tables import read_labelled_records, read_records, read_table
@@ -30,8 +32,8 @@ def align_features(
     spark: SparkSession, data_dir: str, *, model_dir: str | None = None, model_name: str = "compact"
 ) -> DataFrame:
     """Line records up with a saved model's feature order. Absent features are missing, unknown columns ignored."""
-    records, (model,) = read_records_and_models(spark, data_dir, model_dir, model_name)
-    return align(records, model.scales, [RECORD_ID])
+    model = load_without_intercept(spark, model_dir or data_dir, model_name)
+    return align(read_records(spark, data_dir, required=()), model.scales, [RECORD_ID])
 
 
 def score_batch(
@@ -78,15 +80,7 @@ def score_requests(
     Writes ``results``, one line of JSON per accepted request in ``responses``, and ``quarantine/requests``.
     """
     model, output = load_model(spark, model_dir or data_dir, model_name), output_folder(spark, output_dir)
-    backlog = read_table(spark, data_dir, "predict_requests")
-    with cached(requests.parse_requests(backlog, model.features, model.threshold)) as parsed:
-        results = write_table(requests.answer_requests(parsed, model), f"{output}/results")
-        concurrently(
-            spark,
-            lambda: requests.responses(results).write.json(claim(spark, f"{output}/responses"), mode="overwrite"),
-            lambda: write_table(requests.refused_requests(parsed), f"{output}/quarantine/requests"),
-        )
-    return results
+    return answer_backlog(read_table(spark, data_dir, "predict_requests"), model, model.features, output)
 
 
 def request_drift_ks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,6 +90,19 @@ def request_drift_ks(spark: SparkSession, data_dir: str) -> DataFrame:
     return compared.selectExpr("feature", "n_first AS n_records", "n_second AS n_requests", "ks_stat", "mean_shift")
 
 
+def answer_backlog(backlog: DataFrame, model: RiskModel, features: Sequence[str], output: str) -> DataFrame:
+    """Write the results, responses and quarantine for requests that may give the features, and return the results."""
+    spark = backlog.sparkSession
+    with cached(requests.parse_requests(backlog, features, model.threshold)) as parsed:
+        results = write_table(requests.answer_requests(parsed, model, features), f"{output}/results")
+        concurrently(
+            spark,
+            lambda: requests.responses(results).write.json(claim(spark, f"{output}/responses"), mode="overwrite"),
+            lambda: write_table(requests.refused_requests(parsed), f"{output}/quarantine/requests"),
+        )
+    return results
+
+
 def read_records_and_models(
     spark: SparkSession, data_dir: str, model_dir: str | None, model_name: str | None = None
 ) -> tuple[DataFrame, list[RiskModel]]:

@@ -10,6 +10,7 @@ import math
 import uuid
 from collections.abc import Sequence
 from dataclasses import astuple
+from functools import partial
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
@@ -50,18 +51,7 @@ def save_model(spark: SparkSession, model: RiskModel, folder: str) -> None:
 
 def load_models(spark: SparkSession, folder: str, name: str | None = None) -> list[RiskModel]:
     """Every model in the folder, or only the named one. Stops if anything that scoring needs is missing."""
-
-    def read(table: str) -> list[Row]:
-        path = f"{folder}/{table}.parquet"
-        if not exists(spark, path):
-            raise ModelError(f"{folder} has no table '{table}'; train and save a model first")
-        stored = spark.read.schema(_SCHEMAS[table]).parquet(path)
-        rows = stored.where(f"model_name = {literal(name)}" if name else "true").coalesce(1).take(_MAX_ROWS + 1)
-        if len(rows) > _MAX_ROWS:
-            raise ModelError(f"Table '{table}' has over {_MAX_ROWS} rows; load its models by name")
-        return rows
-
-    models, features = concurrently(spark, lambda: read("saved_models"), lambda: read("model_features"))
+    models, features = concurrently(spark, *(partial(_read_rows, spark, folder, table, name) for table in _SCHEMAS))
     if not models:
         raise ModelError(f"{folder} has no model" + (f" named '{name}'" if name else ""))
     return [_assemble(model, [row for row in features if row.model_name == model.model_name]) for model in models]
@@ -72,6 +62,15 @@ def load_model(spark: SparkSession, folder: str, name: str = SERVED_MODEL) -> Ri
     return load_models(spark, folder, name)[0]
 
 
+def load_without_intercept(spark: SparkSession, folder: str, name: str = SERVED_MODEL) -> RiskModel:
+    """What ``model_features`` alone tells of a model: enough to align records and attribute risk, not to score."""
+    features = _read_rows(spark, folder, "model_features", name)
+    if not features:
+        raise ModelError(f"{folder} has no model named '{name}'")
+    unknown = {"penalty": "", "intercept": 0.0, "threshold": None, "settings": None}
+    return _assemble(Row(model_name=name, revision=features[0].revision, **unknown), features)
+
+
 def load_selected_features(spark: SparkSession, folder: str, model: RiskModel) -> list[str]:
     """The list that feature selection left beside the model, or else the model's feature order."""
     return read_json(spark, f"{folder}/{SELECTED_FEATURES_FILE}") or model.features
@@ -90,6 +89,17 @@ def load_scales(spark: SparkSession, path: str) -> Scales:
     return tuple(FeatureScale(**entry) for entry in entries)
 
 
+def _read_rows(spark: SparkSession, folder: str, table: str, name: str | None) -> list[Row]:
+    path = f"{folder}/{table}.parquet"
+    if not exists(spark, path):
+        raise ModelError(f"{folder} has no table '{table}'; train and save a model first")
+    stored = spark.read.schema(_SCHEMAS[table]).parquet(path)
+    rows = stored.where(f"model_name = {literal(name)}" if name else "true").coalesce(1).take(_MAX_ROWS + 1)
+    if len(rows) > _MAX_ROWS:
+        raise ModelError(f"Table '{table}' has over {_MAX_ROWS} rows; load its models by name")
+    return rows
+
+
 def _assemble(model: Row, features: Sequence[Row]) -> RiskModel:
     def is_number(value: float | None) -> bool:
         return value is not None and math.isfinite(value)
