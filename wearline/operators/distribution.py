@@ -27,10 +27,9 @@ _MANTISSA_BITS = 52
 _FIRST_BITS = 7
 # A pass divides the overfull bins into at least this many bins together.
 _BINS_PER_PASS = 2**15
-# Limits on the values that one task sorts. Beyond the last, ranges grow, so that the histogram stays small.
+# Limits on the values that one task sorts.
 _MIN_RANGE_ROWS = 20_000
 _MAX_RANGE_ROWS = 500_000
-_MAX_RANGES = 250_000
 
 _CUMULATIVE_SCHEMA = (
     "series bigint, range_id bigint, place bigint, value double, n bigint, pos bigint, below bigint, pos_below bigint"
@@ -90,8 +89,9 @@ class Distribution:
 
         self._bins = bins[bins.lo < np.inf]
         total = int(self._bins.n.sum())
-        self._max_rows = max(max_range_rows, total // _MAX_RANGES)
+        self._max_rows = max_range_rows
         self._range_rows = min(max(total // (2 * task_count(rows.sparkSession)), _MIN_RANGE_ROWS), self._max_rows)
+        self.most_ranges = total // self._range_rows + len(every_series)
 
     def values_at(self, ranks: Sequence[Sequence[int]]) -> list[list[float]]:
         """Per series, the values at the given ranks, which count from 0 and must be below its size."""
@@ -133,7 +133,7 @@ class Distribution:
         """One row per distinct ``value`` of one ``series`` or all of them.
 
         ``n`` and ``pos`` count its rows and positives, ``below`` and ``pos_below`` those with smaller values.
-        ``range_id`` and ``place`` ascend with the value.
+        ``range_id``, of which there are at most `most_ranges`, and ``place`` ascend with the value.
         """
         return self._accumulate(self._refine(lambda bins: bins if series is None else bins[bins.series == series]))
 

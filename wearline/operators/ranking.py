@@ -1,7 +1,8 @@
 """How well scores put failing rows above the others: ROC, KS, average precision and thresholds."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from itertools import accumulate
 from typing import NamedTuple
 
@@ -15,10 +16,12 @@ from wearline.functions.sql import literal_array, quoted
 from wearline.operators.columns import aggregate, for_every_column, small_table, union_all
 from wearline.operators.distribution import Distribution
 from wearline.operators.scan import SeriesLayout, total_before
+from wearline.sources.storage import staged
 
 # A score this little below a threshold still reaches it, where rounding should not decide.
 SCORE_TOLERANCE = 1e-12
 
+_MAX_BROADCAST_RANGES = 1_000_000
 _WIDEST_GAP = "max(abs(try_divide(tp, n_pos) - try_divide(fp, n_neg)))"
 
 
@@ -79,6 +82,17 @@ class Ranking:
         self._scores = Distribution(rows.where(f"{quoted(label)} IN (0, 1)"), scores, subsets, f"{quoted(label)} = 1")
         self.n_pos = [summary.pos for summary in self._scores.summaries]
         self.n_neg = [summary.n - summary.pos for summary in self._scores.summaries]
+        self._cumulative: DataFrame | None = None
+
+    @contextmanager
+    def counted_once(self) -> Iterator[None]:
+        """Within the block, metrics and curves share one stored table of cumulative counts, and must be used there."""
+        with staged(self._scores.cumulative()) as cumulative:
+            self._cumulative = cumulative
+            try:
+                yield
+            finally:
+                self._cumulative = None
 
     def metrics(self) -> list[RankingMetrics]:
         """The exact metrics. Without both classes there is no area and KS is 0, as it is for all but equal scores."""
@@ -154,7 +168,11 @@ class Ranking:
     def counts(self, series: int | None = None) -> DataFrame:
         """Per distinct score: its rows of each class, those with at least that score, and all of them."""
         n_pos, n_neg = (f"{literal_array(sizes)}[int(series)]" for sizes in (self.n_pos, self.n_neg))
-        return self._scores.cumulative(series).selectExpr(
+        if self._cumulative is None:
+            cumulative = self._scores.cumulative(series)
+        else:
+            cumulative = self._cumulative.where("true" if series is None else f"series = {series}")
+        return cumulative.selectExpr(
             "*",
             "n - pos AS neg",
             f"{n_pos} - pos_below AS tp",
@@ -171,8 +189,9 @@ class Ranking:
             "sum(size) OVER (PARTITION BY series ORDER BY range_id) - size AS earlier",
             "sum(size) OVER (PARTITION BY series) AS n_points",
         )
-        # `Distribution` limits the number of ranges, which bounds this broadcast.
-        return counts.join(F.broadcast(per_range), "range_id").selectExpr("*", "earlier + place AS lower")
+        if self._scores.most_ranges <= _MAX_BROADCAST_RANGES:
+            per_range = F.broadcast(per_range)
+        return counts.join(per_range, "range_id").selectExpr("*", "earlier + place AS lower")
 
 
 def auc_by_group(scored: DataFrame, by: Sequence[str], label: str) -> DataFrame:

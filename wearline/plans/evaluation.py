@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wearline.operators import evaluation
 from wearline.operators.columns import small_table
-from wearline.operators.holdout import Holdout
+from wearline.operators.holdout import measure_splits
 from wearline.operators.model import SERVED_MODEL, predict, score_with_each
 from wearline.operators.ranking import SCORE_TOLERANCE, Ranking
 from wearline.operators.sampling import labelled, split_chronologically
@@ -113,7 +113,7 @@ def metrics_report(
     """Write the training job's ``metrics.json`` for a saved model, on an earlier and a later period of records."""
     records, (model,) = read_records_and_models(spark, data_dir, model_dir, model_name)
     periods = split_chronologically(labelled(records, LABEL))
-    metrics = Holdout(periods, model, LABEL).metrics(tolerance=SCORE_TOLERANCE)
+    metrics = measure_splits(periods, model, LABEL, tolerance=SCORE_TOLERANCE)
     write_json(spark, metrics.document(), f"{output_folder(spark, output_dir)}/metrics.json")
     return metrics.table(spark)
 
