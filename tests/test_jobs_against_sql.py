@@ -61,6 +61,7 @@ EQUIVALENT_SQL = {
     features.feature_table: features_sql.FEATURE_TABLE,
     features.feature_table_row_frames: features_sql.ROW_FRAME_FEATURE_TABLE,
     features.feature_table_upsert: features_sql.MERGED_FEATURE_TABLE,
+    features.onboard_fleet: features_sql.ONBOARDED_FEATURES,
     features.rolling_sensor_stats: features_sql.DAILY_SENSOR_STATISTICS,
     features.horizon_labels: features_sql.HORIZON_LABELS,
     features.horizon_balance: features_sql.HORIZON_BALANCE,
@@ -95,6 +96,7 @@ EQUIVALENT_SQL = {
     fleet.fleet_latest_risk: fleet_sql.LATEST_RISK,
     fleet.fleet_backtest: fleet_sql.BACKTEST_BY_MAKE,
     fleet.fleet_alert_episodes: fleet_sql.ALERT_EPISODES,
+    fleet.failure_lead_times: fleet_sql.WARNINGS_BEFORE_FAILURES,
 }
 FOLDERS = ["medium_dir", "awkward_dir", "empty_dir"]
 

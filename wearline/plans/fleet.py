@@ -19,6 +19,7 @@ from wearline.operators.features import (
     measure_layout,
 )
 from wearline.operators.joins import join_by_machine
+from wearline.operators.lead_times import warnings_before
 from wearline.operators.model import SERVED_MODEL, RiskModel, predict
 from wearline.operators.quality import valid_readings
 from wearline.operators.ranking import auc_by_group
@@ -30,7 +31,7 @@ from wearline.sources.models import load_model
 from wearline.sources.storage import materialised, output_folder, write_table
 from wearline.sources.tables import read_history, read_table, read_tables
 
-__all__ = ["fleet_risk_backfill", "fleet_latest_risk", "fleet_backtest", "fleet_alert_episodes"]
+__all__ = ["fleet_risk_backfill", "fleet_latest_risk", "fleet_backtest", "fleet_alert_episodes", "failure_lead_times"]
 
 
 def fleet_risk_backfill(
@@ -113,6 +114,14 @@ def fleet_alert_episodes(
     return aggregate(flagged, [MACHINE, "last_calm"], episode).drop("last_calm")
 
 
+def failure_lead_times(
+    spark: SparkSession, data_dir: str, *, model_dir: str | None = None, model_name: str = SERVED_MODEL
+) -> DataFrame:
+    """Show for every real failure whether a saved model warned in the 14 days before it, and how early."""
+    risk = fleet_risk_backfill(spark, data_dir, model_dir=model_dir, model_name=model_name)
+    return warnings_before(risk, read_table(spark, data_dir, "failure_log"))
+
+
 def _predict_history(spark: SparkSession, data_dir: str, model: RiskModel) -> DataFrame:
     """Every reading time's prediction beside its label, and whether that label is ``complete``."""
     if history_features(model.features):

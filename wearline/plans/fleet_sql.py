@@ -50,3 +50,15 @@ FROM (SELECT *, sum(1 - pred) OVER (PARTITION BY machine_id ORDER BY datetime) A
 WHERE pred = 1
 GROUP BY machine_id, calm_readings
 """
+
+WARNINGS_BEFORE_FAILURES = f"""
+SELECT f.machine_id, f.datetime, f.failure, count(proba) AS n_rows, count(*) FILTER (pred = 1) AS n_flagged,
+       CASE WHEN n_rows = 0 THEN 'unobserved' WHEN n_flagged = 0 THEN 'missed' ELSE 'warned' END AS status,
+       (epoch_us(f.datetime) - min(epoch_us(r.datetime)) FILTER (pred = 1)) / 3600e6 AS lead_hours,
+       arg_max(proba, r.datetime) AS last_proba
+FROM (SELECT {_KEY}, min(failure) AS failure FROM failure_log
+      WHERE machine_id IS NOT NULL AND datetime IS NOT NULL GROUP BY ALL) f
+LEFT JOIN ({RISK_HISTORY}) r
+    ON r.machine_id = f.machine_id AND r.datetime >= f.datetime - INTERVAL 336 HOURS AND r.datetime < f.datetime
+GROUP BY f.machine_id, f.datetime, f.failure
+"""
