@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wearline.llm.frames import Stage
+from wearline.operators.joins import join_skewed
 
 
 def component_roots(edges: DataFrame, stage: Stage) -> DataFrame:
@@ -32,10 +33,10 @@ def _smallest_neighbours(links: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Link each node's larger neighbours to its smallest one."""
     onward = _smallest_neighbours(links).withColumnRenamed("node", "root")
-    return links.join(onward, "root", "left").selectExpr("node", "coalesce(smallest, root) AS root")
+    return join_skewed(links, onward, ["root"], "left").selectExpr("node", "coalesce(smallest, root) AS root")
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link each node and its smaller neighbours to the smallest of them."""
-    joined = links.join(_smallest_neighbours(links), "node")
+    joined = join_skewed(links, _smallest_neighbours(links), ["node"])
     return joined.selectExpr("if(root = smallest, node, root) AS node", "smallest AS root").distinct()

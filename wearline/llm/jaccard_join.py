@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from wearline.llm.components import component_roots
 from wearline.llm.frames import FACTS, KEY, Stage, attach, scratch_tables, stored
 from wearline.llm.kernels.shingles import overlaps, shingle_sets
+from wearline.operators.joins import join_skewed
 
 _HAS_WORDS = r"coalesce(text RLIKE r'\S', false)"
 
@@ -127,8 +128,9 @@ def _text_groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
         roots = component_roots(bridges.union(roots), stage)
 
         members = _with_roots(texts.drop("shingles"), roots)
-        heads = members.groupBy("root").agg(F.expr("min(struct(first_id IS NULL AS unnamed, first_id, digest)) AS head"))
-        return stored(members.join(heads, "root").select("digest", "size", "head"))
+        head = F.expr("min(struct(first_id IS NULL AS unnamed, first_id, digest)) AS head")
+        heads = members.groupBy("root").agg(head)
+        return stored(join_skewed(members, heads, ["root"]).select("digest", "size", "head"))
 
 
 def _private_shingle_counts(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -179,7 +181,7 @@ def _rarest_first(texts: DataFrame, similarity: Similarity) -> DataFrame:
     shared = holdings.groupBy("shingle").count().where("count > 1")
     token = "shiftleft(bigint(6 * log2(count)), 55) | shiftrightunsigned(shingle, 9)"
     return (
-        holdings.join(shared, "shingle")
+        join_skewed(holdings, shared, ["shingle"])
         .select("node", "size", F.expr(token).alias("token"))
         .groupBy("node", "size")
         .agg(F.sort_array(F.collect_list("token")).alias("tokens"))
@@ -209,7 +211,9 @@ def _posting(name: str) -> Column:
 def _pairs_with_centres(postings: DataFrame) -> DataFrame:
     """Each set paired, for each prefix shingle, with the set that reaches furthest there: the least altered one."""
     centres = postings.select("token", _posting("y")).groupBy("token").agg(F.max("y").alias("y"))
-    return _candidates(postings.select("token", _posting("x")).join(centres, "token"))
+    pairs = _candidates(join_skewed(postings.select("token", _posting("x")), centres, ["token"]))
+    # They may share earlier tokens whose centre is a third set, so their suffixes start at the first token.
+    return pairs.withColumns({"index_a": F.lit(0), "index_b": F.lit(0)})
 
 
 def _pairs_across_groups(postings: DataFrame) -> DataFrame:
@@ -229,7 +233,7 @@ def _pairs_across_groups(postings: DataFrame) -> DataFrame:
 
 
 def _candidates(met: DataFrame) -> DataFrame:
-    """The distinct pairs a < b of postings x and y within each other's reach, with their first shared token's indexes."""
+    """The distinct pairs a < b of postings x and y that reach each other, with the indexes where they first meet."""
     ordered = met.where("x.node != y.node AND x.size <= y.reach AND y.size <= x.reach").selectExpr(
         "if(x.node < y.node, x, y) AS x", "if(x.node < y.node, y, x) AS y"
     )
