@@ -3,11 +3,12 @@
 import json
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from contextlib import ExitStack, contextmanager
+from contextlib import AbstractContextManager, ExitStack, contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wearline.session import overridden, unchosen
 from wearline.sources.storage import materialised, staged
 
 Stage = Callable[[DataFrame], DataFrame]
@@ -15,6 +16,7 @@ Stage = Callable[[DataFrame], DataFrame]
 # Names for working columns that stand beside a caller's, which cannot have them.
 KEY, FACTS = (f"{name}_{uuid.uuid4().hex}" for name in ("key", "facts"))
 
+# What holds while a table is written, unless the session's owner has chosen otherwise.
 _WRITE_SETTINGS = {
     # Once a table is written nothing reads its shuffle files again, so they need not wait for a garbage collection.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
@@ -68,14 +70,5 @@ def scratch_tables() -> Iterator[Stage]:
         yield stage
 
 
-@contextmanager
-def _write_settings(spark: SparkSession) -> Iterator[None]:
-    """For the length of one write, the _WRITE_SETTINGS that the session's owner has not chosen a value for."""
-    unset = [name for name in _WRITE_SETTINGS if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, _WRITE_SETTINGS[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
+def _write_settings(spark: SparkSession) -> AbstractContextManager[None]:
+    return overridden(spark, unchosen(spark, _WRITE_SETTINGS))

@@ -123,7 +123,7 @@ def _parse_record(record: bytes) -> dict:
     headers = _parse_headers(head.decode())
     length = int(headers["content-length"])
     if rest[length:] != _BLANK_LINE:
-        raise ValueError(f"Content-Length is {length}, but the frame has a block of {len(rest) - len(_BLANK_LINE)} bytes")
+        raise ValueError(f"Content-Length is {length}, but the block has {len(rest) - len(_BLANK_LINE)} bytes")
     http_head, payload = b"", rest[:length]
     if headers.get("content-type", "").startswith("application/http"):
         http_head, _, payload = payload.partition(_BLANK_LINE)

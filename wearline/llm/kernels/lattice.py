@@ -83,7 +83,9 @@ def marginals(batches: Iterable[pa.RecordBatch], trie: PieceTrie, log_probs: np.
         yield batch.append_column("score", pa.array(lattice.forward()[lattice.exits] / np.log(10)))
 
 
-def expected_uses(batches: Iterable[pa.RecordBatch], trie: PieceTrie, log_probs: np.ndarray) -> Iterator[pa.RecordBatch]:
+def expected_uses(
+    batches: Iterable[pa.RecordBatch], trie: PieceTrie, log_probs: np.ndarray
+) -> Iterator[pa.RecordBatch]:
     """How often each piece is expected to be used for words that occur ``n_train`` times, as (slot, value)."""
     uses = np.zeros(len(log_probs))
     for batch in text_slices(batches, "word"):

@@ -14,7 +14,9 @@ _QUERY_TILE, _CANDIDATE_TILE, _GATHERED_VALUES = 256, 2048, 2**17
 _SLACK = 1e-9
 
 
-def search_block(queries: pa.Table, candidates: pa.Table, k: int, by_distance: bool, lengths: tuple[int, ...]) -> pa.Table:
+def search_block(
+    queries: pa.Table, candidates: pa.Table, k: int, by_distance: bool, lengths: tuple[int, ...]
+) -> pa.Table:
     """The k best (vec_id, copies, score) for each query, with its query_id and query_hash. Smaller ids win ties."""
     candidates = candidates.sort_by("vec_id")
     widest = max(pc.max(pc.list_value_length(side["vector"])).as_py() or 0 for side in (queries, candidates))

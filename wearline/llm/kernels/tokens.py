@@ -25,7 +25,7 @@ def token_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def sum_frequent_tokens(batches: Iterable[pa.RecordBatch], frequent: Broadcast) -> Iterator[pa.RecordBatch]:
-    """Replace ``text`` by n_tokens, its ``rare`` tokens, and the sums of the `frequent` table's values over the others."""
+    """Replace ``text`` by n_tokens, its ``rare`` tokens, and the sums of the others' values in `frequent`."""
     words, values = frequent.value["word"].combine_chunks(), frequent.value.drop_columns("word").combine_chunks()
     for batch in text_slices(batches):
         tokens, rows = _tokens(batch["text"])

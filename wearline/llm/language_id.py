@@ -62,7 +62,7 @@ def learn_profiles(labelled: DataFrame, size: int = 1000) -> LanguageProfiles:
 
 
 def identify_language(docs: DataFrame, profiles: LanguageProfiles, top: int = 300) -> DataFrame:
-    """Every row with lang_pred, and a score from 0 (none of its `top` n-grams is in the profile) to 1 (all in place)."""
+    """Every row with lang_pred, and a score from 0 (the profile lacks its `top` n-grams) to 1 (all are in place)."""
     best = _prediction(profiles, top)
     return docs.withColumns({"lang_pred": best["lang"], "score": best["score"]})
 

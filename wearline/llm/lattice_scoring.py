@@ -131,7 +131,8 @@ def _sum_by_document(texts: DataFrame, lexicon: DataFrame, frequent_count: float
     frequent = texts.sparkSession.sparkContext.broadcast(listed.select("word", *_SUMMED).toArrow())
     partly_summed = texts.mapInArrow(
         partial(sum_frequent_tokens, frequent=frequent),
-        "doc_id long, held_out boolean, n_tokens long, rare array<string>, n_known long, base_score double, score double",
+        "doc_id long, held_out boolean, n_tokens long, rare array<string>, "
+        "n_known long, base_score double, score double",
     )
     try:
         # The numbers are read only from the written table, so a task that runs again cannot change them.

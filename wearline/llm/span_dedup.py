@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from wearline.llm.frames import FACTS, attach, document_key, scratch_tables, stored
 from wearline.llm.kernels.sentences import sentence_spans
 from wearline.llm.text import between_spans, merged_spans
+from wearline.operators.joins import join_skewed
 
 
 @dataclass(frozen=True)
@@ -66,9 +67,9 @@ def _repeats(docs: DataFrame, rule: SpanRule) -> DataFrame:
         spans = stage(hashed).selectExpr("id", "text_hash", "inline(spans)")
         recurring = spans.groupBy("high").count().where("count > 1")
         place = "struct(id IS NULL AS unnamed, id, text_hash, start) AS place"
-        repeated = stage(spans.join(recurring, "high", "left_semi")).selectExpr("high", "low", place, "stop")
+        repeated = stage(join_skewed(spans, recurring, ["high"], "left_semi")).selectExpr("high", "low", place, "stop")
         firsts = repeated.groupBy("high", "low").agg(F.min("place").alias("first_place"))
-        later = repeated.join(firsts, ["high", "low"]).where("place != first_place").select("place.*", "stop")
+        later = join_skewed(repeated, firsts, ["high", "low"]).where("place != first_place").select("place.*", "stop")
         covered = later.groupBy("id", "text_hash").agg(
             F.sort_array(F.collect_list("start")).alias("starts"), F.sort_array(F.collect_list("stop")).alias("stops")
         )
@@ -78,7 +79,7 @@ def _repeats(docs: DataFrame, rule: SpanRule) -> DataFrame:
 def _remaining_text() -> str:
     """The text without its spans. A cut from inside a line to its end leaves the line break."""
     keeps_break = "span.start > 0 AND substr(bytes, span.start, 1) != X'0A' AND substr(bytes, span.stop, 1) = X'0A'"
-    cuts = f"transform({FACTS}.spans, span -> named_struct('start', span.start, 'stop', span.stop - int({keeps_break})))"
+    cuts = f"transform({FACTS}.spans, span -> struct(span.start AS start, span.stop - int({keeps_break}) AS stop))"
     kept = between_spans(cuts, "length(bytes)", "string(substr(bytes, gap.start + 1, gap.size))")
     # The one-element array names the bytes, so that the text is encoded once and not for each span.
     return f"if({FACTS} IS NULL, text, transform(array(binary(text)), bytes -> array_join({kept}, ''))[0])"

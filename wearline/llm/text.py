@@ -53,7 +53,7 @@ def word_windows(docs: DataFrame, widths: Sequence[int]) -> DataFrame:
 
 
 def between_spans(spans: str, length: str, part: str) -> str:
-    """An array of `part` for each gap around sorted (start, stop) spans, with the gap's ``gap.start`` and ``gap.size``."""
+    """An array of `part` for each gap around sorted (start, stop) spans, from ``gap.start`` and ``gap.size``."""
     starts = f"concat(array(0), {spans}.stop)"
     stops = f"concat({spans}.start, array({length}))"
     return f"transform(zip_with({starts}, {stops}, (a, b) -> named_struct('start', a, 'size', b - a)), gap -> {part})"

@@ -26,6 +26,7 @@ from wearline.llm.kernels.archives import (
     read_archives,
     skippable_frame,
 )
+from wearline.operators.joins import join_skewed
 from wearline.sources.storage import escape_glob, find, rename, write_text
 
 
@@ -58,9 +59,9 @@ def read_warc(
 def restore_payloads(records: DataFrame) -> DataFrame:
     """The records, with each revisit given the payload of a response that has its digest, if there is one."""
     originals = records.where("record_type = 'response'").selectExpr("payload_digest AS key", "payload")
-    restored = attach(records.where("record_type = 'revisit'"), originals.dropDuplicates(["key"]), F.col("payload_digest"))
-    revisits = restored.withColumn("payload", F.col(FACTS)["payload"]).drop(FACTS)
-    return records.where("record_type IS DISTINCT FROM 'revisit'").unionByName(revisits)
+    is_revisit = F.col("record_type").eqNullSafe("revisit")
+    revisits = attach(records.where(is_revisit), originals.dropDuplicates(["key"]), F.col("payload_digest"))
+    return records.where(~is_revisit).unionByName(revisits.withColumn("payload", F.col(FACTS)["payload"]).drop(FACTS))
 
 
 def write_warc(
@@ -97,7 +98,7 @@ def write_warc(
 def _revisits(ids: DataFrame) -> DataFrame:
     """The key (page_id, digest) of each page that repeats a payload, and the page that it refers_to."""
     responses = ids.groupBy("digest").agg(F.min("page_id").alias("refers_to"), F.count("*").alias("n")).where("n > 1")
-    later = ids.join(responses, "digest").where("page_id IS DISTINCT FROM refers_to")
+    later = join_skewed(ids, responses, ["digest"]).where("page_id IS DISTINCT FROM refers_to")
     return later.selectExpr("struct(page_id, digest) AS key", "refers_to").distinct()
 
 
@@ -105,12 +106,13 @@ def _record(captured_at: datetime) -> str:
     """The bytes of the record for the columns page_id, url, payload, digest and refers_to."""
     http_head = r"'HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: '"
     block = rf"({http_head} || octet_length(payload) || '\r\n\r\n' || if(refers_to IS NULL, payload, ''))"
-    escaped = r"transform(split(url, ''), c -> if(c RLIKE r'[\x00-\x20\x7F]', '%' || hex(c), c))"
+    unsafe = r"RLIKE r'[\x00-\x20\x7F]'"
+    escaped = f"array_join(transform(split(url, ''), c -> if(c {unsafe}, '%' || hex(c), c)), '')"
     fields = {
         "WARC-Type": "if(refers_to IS NULL, 'response', 'revisit')",
         "WARC-Record-ID": _record_id("page_id"),
         "WARC-Date": f"'{captured_at:%Y-%m-%dT%H:%M:%SZ}'",
-        "WARC-Target-URI": rf"coalesce(if(url RLIKE r'[\x00-\x20\x7F]', array_join({escaped}, ''), url), 'about:blank')",
+        "WARC-Target-URI": f"coalesce(if(url {unsafe}, {escaped}, url), 'about:blank')",
         "WARC-Payload-Digest": "'sha256:' || digest",
         "WARC-Page-ID": "page_id",
         "WARC-Profile": "nvl2(refers_to, 'http://netpreserve.org/warc/1.1/revisit/identical-payload-digest', NULL)",
