@@ -5,7 +5,7 @@ import dataclasses
 import inspect
 import sys
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from types import NoneType, UnionType
 
 from wearline.errors import WearlineError
@@ -35,12 +35,16 @@ _MODULES = (
 JOBS: dict[str, Callable] = {name: getattr(module, name) for module in _MODULES for name in module.__all__}
 
 
-def main(argv: Sequence[str] | None = None) -> int:
-    """Run one job and show the first rows of its result. Returns the exit status."""
-    arguments = vars(build_parser().parse_args(argv))
-    job = JOBS[arguments["job"]]
+def main(
+    argv: Sequence[str] | None = None,
+    jobs: Mapping[str, Callable] = JOBS,
+    settings: Mapping[str, str] = NARROW_ROW_SETTINGS,
+) -> int:
+    """Run one of the jobs and show the first rows of its result. Returns the exit status."""
+    arguments = vars(build_parser(jobs).parse_args(argv))
+    job = jobs[arguments["job"]]
     try:
-        spark = build_session(settings=NARROW_ROW_SETTINGS)
+        spark = build_session(settings=settings)
         result = job(spark, **{p.name: _value(p, arguments) for p in _parameters(job)})
         rows = result.wait() if isinstance(result, LiveJob) else result
     except WearlineError as reason:
@@ -53,11 +57,11 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Callable] = JOBS) -> argparse.ArgumentParser:
     """A parser with one command per job. A parameter that is a dataclass gives one option per field."""
     parser = argparse.ArgumentParser(prog="wearline", description="Equipment telemetry and failure risk on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         summary = inspect.getdoc(job).splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=inspect.getdoc(job))
         for parameter in _parameters(job):
