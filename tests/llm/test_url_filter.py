@@ -1,5 +1,6 @@
 """All URLs here are made up for the tests."""
 
+import math
 import random
 
 import pytest
@@ -59,6 +60,11 @@ def test_the_model_is_accurate_on_unseen_urls_and_scores_as_it_was_fitted(spark)
     assert judge_urls(training, model).selectExpr("avg(block_probability)").first()[0] == pytest.approx(1 / 3, abs=1e-4)
 
 
+def test_no_more_examples_are_used_than_the_bound_allows(spark):
+    urls = spark.range(5_000).selectExpr("'http://a/' || id % 2000 AS url", "true AS blocked")
+    assert fit_url_model(urls, max_examples=99).intercept == pytest.approx(math.log(100))
+
+
 @pytest.mark.parametrize("rows, probability", [([], 0.5), ([("http://a/", True)] * 5, 2 / 3)])
 def test_without_both_classes_every_url_gets_the_blocked_share(spark, rows, probability):
     model = fit_url_model(table(spark, rows, LABELLED))

@@ -80,9 +80,8 @@ def fit_url_model(
 
     Rows with a null are left out. Without both classes the model gives every URL the smoothed blocked share.
     """
-    distinct = labelled.select("url", F.col("blocked").cast("double")).dropna().distinct()
     with scratch_tables() as stage:
-        chosen = stage(distinct.orderBy(F.xxhash64("url"), "url", "blocked").limit(max_examples))
+        chosen = stage(_sample(labelled.select("url", F.col("blocked").cast("double")).dropna(), max_examples))
         blocked, allowed = chosen.selectExpr("count_if(blocked = 1)", "count_if(blocked = 0)").first()
         if not blocked or not allowed:
             return UrlModel((0.0,), math.log((blocked + 1) / (allowed + 1)))
@@ -103,6 +102,13 @@ def judge_urls(pages: DataFrame, model: UrlModel, rules: Sequence[UrlRule] = (),
     )
 
 
+def _sample(examples: DataFrame, size: int) -> DataFrame:
+    """The distinct examples with the lowest hashes. Most others are left out before the one task that picks them."""
+    (n_urls,) = examples.select(F.approx_count_distinct("url")).first()
+    draw = F.xxhash64("url") / 2.0**64 + 0.5
+    return examples.where(draw * n_urls <= 2 * size).distinct().orderBy(draw, "url", "blocked").limit(size)
+
+
 def _with_parts(pages: DataFrame) -> DataFrame:
     host, path = (f"regexp_extract(coalesce(url, ''), '://([^/?#]*)([^?#]*)', {group})" for group in (1, 2))
     return pages.withColumns({"host": F.expr(lower_ascii(host)), "path": F.expr(path)})
