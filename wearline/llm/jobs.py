@@ -17,6 +17,19 @@ from wearline.llm.warc import read_warc, write_warc
 from wearline.operators.columns import require_columns
 from wearline.sources.storage import escape_glob, exists, output_folder
 
+__all__ = [
+    "benchmark_contamination",
+    "document_likelihoods",
+    "license_findings",
+    "archive_round_trip",
+    "language_predictions",
+    "texts_without_repeats",
+    "nearest_embeddings",
+    "source_mix_usage",
+    "url_verdicts",
+    "near_duplicate_components",
+]
+
 # The columns that each table must have.
 TABLES = {
     "documents": ("doc_id", "text"),
