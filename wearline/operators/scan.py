@@ -114,11 +114,12 @@ class SeriesLayout:
             chunk_rows = min(max(even_share, _MIN_CHUNK_ROWS), _MAX_CHUNK_ROWS)
         if n_rows <= 2 * chunk_rows:
             return
-        placed = rows.selectExpr(*map(quoted, by), f"{position} AS _at").dropna()
-        delays = "0"
-        while not (steps := materialised(self._overfull(placed, delays, chunk_rows))).isEmpty():
+        placed = rows.selectExpr(*map(quoted, by), f"{position} AS _at", f"0D AS {CHUNK}").dropna(subset=self.by)
+        steps = self._overfull(placed.selectExpr("*", "0 AS _delay"), chunk_rows)
+        while not steps.isEmpty():
             self._levels.append(steps)
-            delays = f"0, {reach}" if reach else delays
+            handled = self.cut_series(placed).selectExpr("*", f"explode(array_distinct(array(0, {reach}))) AS _delay")
+            steps = self._overfull(self.locate(handled, "_at + _delay"), chunk_rows)
 
     @property
     def has_cuts(self) -> bool:
@@ -144,16 +145,17 @@ class SeriesLayout:
         cut = self.locate(self.cut_series(rows), position) if self.has_cuts else None
         return scan_chunks(self.locate(rows, position), self.by, ", ".join([position, *ties]), scans, cut)
 
-    def _overfull(self, placed: DataFrame, delays: str, chunk_rows: int) -> DataFrame:
-        """The ``_step`` that divides each chunk with too many rows.
+    def _overfull(self, handled: DataFrame, chunk_rows: int) -> DataFrame:
+        """A table of the ``_step`` that divides each chunk with too many rows.
 
         Steps are powers of two, so chunks nest without rounding, and are no finer than doubles are spaced.
         """
-        handled = placed.selectExpr("*", f"explode(array({delays})) AS _delay")
-        at = "double(_at + _delay)"
-        contents = {"n": "greatest(count_if(_delay = 0), count_if(_delay > 0))", "lo": f"min({at})", "hi": f"max({at})"}
-        chunks = aggregate(self.locate(handled, at), [*self.by, CHUNK], {f"_{k}": v for k, v in contents.items()})
+        contents = {
+            "_n": "greatest(count_if(_delay = 0), count_if(_delay > 0))",
+            "_lo": "double(min(_at + _delay))",
+            "_hi": "double(max(_at + _delay))",
+        }
+        overfull = aggregate(handled, [*self.by, CHUNK], contents).where(f"_n > {2 * chunk_rows} AND _lo < _hi")
         finest = f"greatest(-_lo, _hi) * {literal(2.0**-53)}, {literal(math.ulp(0.0))}"
         step = f"pow(2, floor(log2(greatest((_hi - _lo) / _n * {chunk_rows}, {finest}))))"
-        overfull = chunks.where(f"_n > {2 * chunk_rows} AND _lo < _hi")
-        return overfull.selectExpr(*map(quoted, self.by), CHUNK, f"{step} AS _step")
+        return materialised(overfull.selectExpr(*map(quoted, self.by), CHUNK, f"{step} AS _step"))

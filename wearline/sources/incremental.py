@@ -76,25 +76,28 @@ class AppendTable:
         folders = [found for batch in self._batch_folders(batches) for found in find(self.spark, f"{batch}/{DAY}=*")]
         return sorted({folder.rpartition("=")[2] for folder in folders})
 
-    def read_batches(self, batches: Sequence[int], days: Collection[str] | None = None) -> DataFrame:
-        """The rows of the given batches since the latest snapshot, each with its ``batch``."""
+    def read_batches(self, batches: Sequence[int]) -> DataFrame:
+        """The rows of the given batches since the latest snapshot, each with its ``batch`` and, if dated, its DAY."""
         if not batches:
             raise MissingInputError(f"Nothing has been written to {self.path} yet")
         folders = self._batch_folders(batches)
         reader = self.spark.read.schema(self._schema().add("batch", "long"))
-        return self._on(days, reader.option("basePath", folders[0].rpartition("/")[0]).parquet(*folders))
+        return reader.option("basePath", folders[0].rpartition("/")[0]).parquet(*folders)
 
     def read(self, before: int | None = None, days: Collection[str] | None = None) -> DataFrame:
         """The current rows, or the rows as they were before a batch. With `days`, no other day's file is opened."""
         return self._stored(before, days)
 
     def _stored(self, before: int | None, days: Collection[str] | None = None) -> DataFrame:
+        def chosen(rows: DataFrame) -> DataFrame:
+            return (rows if days is None else on_days(rows, days)).drop(DAY) if self.dated_by else rows
+
         snapshot, later = self._parts(before)
         if snapshot is None:
-            base, later = self.read_batches(later[:1], days).drop("batch"), later[1:]
+            base, later = self.read_batches(later[:1]).drop("batch"), later[1:]
         else:
-            base = self._on(days, self.spark.read.schema(self._schema()).parquet(f"{self.path}/snapshot={snapshot}"))
-        return self._combine(base, self.read_batches(later, days), len(later)) if later else base
+            base = self.spark.read.schema(self._schema()).parquet(f"{self.path}/snapshot={snapshot}")
+        return self._combine(chosen(base), chosen(self.read_batches(later)), len(later)) if later else chosen(base)
 
     def _combine(self, base: DataFrame, changes: DataFrame, n_batches: int) -> DataFrame:
         return base.unionByName(changes.drop("batch"))
@@ -110,10 +113,6 @@ class AppendTable:
     def _schema(self) -> StructType:
         return StructType.fromJson(json.loads(read_text(self.spark, f"{self.path}/_schema.json")))
 
-    def _on(self, days: Collection[str] | None, rows: DataFrame) -> DataFrame:
-        chosen = rows if days is None else rows.where(f"{DAY} IN ({date_list(days)})")
-        return chosen.drop(DAY) if self.dated_by else chosen
-
     def _parts(self, before: int | None) -> tuple[int | None, list[int]]:
         """The latest snapshot, if any, and the batches that came after it."""
         snapshot = self._latest_snapshot(before)
@@ -175,6 +174,11 @@ class UpsertTable(AppendTable):
         return changes.drop("batch", "_age").unionByName(untouched)
 
 
+def on_days(rows: DataFrame, days: Collection[str]) -> DataFrame:
+    """The rows whose DAY is one of the given ones."""
+    return rows.where(f"{DAY} IN ({date_list(days)})")
+
+
 def date_list(days: Collection[str]) -> str:
     """Days as the items of an SQL list, which cannot be empty."""
     return ", ".join(f"DATE '{day}'" for day in days) or "date(NULL)"

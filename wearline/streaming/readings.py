@@ -155,7 +155,7 @@ def _changed_windows(arrived: DataFrame, known: DataFrame | None) -> DataFrame:
 def _changed_days(recent: AppendTable, batch_id: int, window_ends: DataFrame) -> DataFrame:
     """New summaries of the days that a batch adds to or in which a window now starts; of nulls if nothing is left."""
     dated = f"date({TIME}) AS {DAY}"
-    added_to = recent.read_batches([batch_id]).selectExpr(MACHINE, dated)
+    added_to = recent.read_batches([batch_id]).select(_MACHINE_DAY)
     changed = added_to.union(window_ends.selectExpr(MACHINE, _FIRST_DAY)).distinct()
     ((first_days,),) = window_ends.selectExpr(f"collect_set(string({_FIRST_DAY}))").collect()
     nearby = recent.read(days={*recent.days([batch_id]), *first_days}).selectExpr("*", dated)
