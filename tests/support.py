@@ -11,6 +11,14 @@ import pyarrow.compute as pc
 NAN, INF = float("nan"), float("inf")
 START = datetime(2024, 3, 1)
 
+# Settings under which a few kilobytes of one key already count as skew.
+TINY_SKEW_LIMITS = {
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+}
+
 
 def at(hours):
     return START + timedelta(hours=hours)

@@ -6,7 +6,7 @@ import pytest
 
 from wearline.operators.model import predict
 from wearline.operators.timeline import attach_register, merge_history
-from wearline.plans import audits, evaluation, explanation, features, preparation, scoring
+from wearline.plans import audits, evaluation, explanation, exploration, features, preparation, scoring
 from wearline.sources.models import load_model
 from wearline.sources.tables import read_fleet, read_history, read_records
 
@@ -63,6 +63,11 @@ def test_fitted_steps_are_applied_without_a_shuffle_or_python(spark, small_dir,
     assert not re.search("Exchange|Arrow|Python", plan_of(job(spark, small_dir)))
 
 
+def test_a_histogram_needs_no_python_worker(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(spark.sparkContext, "pythonExec", "/no/such/python")
+    assert exploration.sensor_histogram(spark, small_dir).count() == 200
+
+
 def test_scoring_reads_only_the_features_that_count(spark, small_dir):
     plan = plan_of(predict(read_records(spark, small_dir), load_model(spark, small_dir, "compact")).select("proba"))
     assert re.search(r"ReadSchema: struct<(.*)>", plan)[1].count(":double") == 4

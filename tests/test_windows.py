@@ -4,7 +4,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tests.support import assert_same_rows
+from tests.support import TINY_SKEW_LIMITS, assert_same_rows
 from wearline.operators.joins import join_skewed
 from wearline.operators.rolling import trailing_rows, trailing_windows
 from wearline.operators.scan import SeriesLayout, next_value, overall, previous_value, total_before
@@ -130,11 +130,7 @@ def test_a_burst_is_spread_over_chunks_both_when_it_comes_and_when_it_expires(sp
 def test_a_join_with_grouped_rows_is_whole_and_splits_the_frequent_key(spark):
     rows = spark.range(30_000).selectExpr("id", "if(id % 3 < 2, 0, nullif(id % 100, 5)) AS key")
     lookup = spark.range(100).selectExpr("id % 50 AS key").groupBy("key").count().hint("merge")
-    small = {
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
-    }
-    with overridden(spark, small):
+    with overridden(spark, TINY_SKEW_LIMITS):
         joined = join_skewed(rows, lookup, ["key"], "left")
         assert_same_rows(joined, rows.join(lookup, "key", "left").select(joined.columns))
     assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
