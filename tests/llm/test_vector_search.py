@@ -1,6 +1,7 @@
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.errors import PythonException
 
 from tests.llm.corpus import table, with_clashing_columns
 from tests.support import INF, NAN
@@ -37,6 +38,13 @@ def test_odd_rows(spark):
     assert top_k(rows.limit(0), rows, 1).isEmpty() and top_k(rows, rows.limit(0), 1).isEmpty()
 
 
+def test_a_score_never_wraps_around(spark):
+    rows = table(spark, [(1, [2**40]), (2, [3]), (3, [2**40])], "vec_id long, embedding array<long>")
+    assert top_k(rows.where("vec_id = 1"), rows.where("vec_id < 3"), 1).collect() == [(1, 1, 2, 3 * 2**40)]
+    with pytest.raises(PythonException, match="too long for a 64-bit score"):
+        top_k(rows, rows, 1).collect()
+
+
 @pytest.mark.parametrize("by_distance", [False, True])
 def test_finer_segments_prune_more_but_never_a_better_pair(by_distance):
     walks = np.random.default_rng(1).normal(size=(400, 64)).cumsum(axis=1)

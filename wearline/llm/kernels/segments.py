@@ -47,10 +47,7 @@ class Vectors:
         components, step = lists.flatten().to_numpy(), np.lcm.reduce(lengths)
         values = np.zeros((len(lists), max(-(-width // step), 1) * step), components.dtype)
         values[np.arange(values.shape[1]) < lists.value_lengths().to_numpy()[:, None]] = components
-        limit = 2.0**60 if values.dtype.kind == "i" else 1e300
-        if np.einsum("ij,ij->i", values, values, dtype=np.float64).max(initial=0) > limit:
-            raise OverflowError(f"A vector is too long for exact scores of type {values.dtype}")
-        norms = np.einsum("ij,ij->i", values, values)
+        norms = np.einsum("ij,ij->i", values, values, dtype=np.float64)
         return Vectors(table["vec_id"].to_numpy(), values, norms, *(summary(values, length) for length in lengths))
 
 
@@ -69,6 +66,8 @@ def _best(queries: Vectors, candidates: Vectors, k: int, by_distance: bool) -> t
         # The first tiles are small, so that there is soon a score to beat.
         tile = candidates[start : start + min(max(start, 2 * k), _CANDIDATE_TILE)]
         rows, columns = survivors(queries, tile, to_beat, by_distance)
+        if kind.kind == "i":
+            _require_room(np.sqrt(queries.norms)[rows], np.sqrt(tile.norms)[columns], by_distance)
         gains = _pair_gains(queries.values, tile.values, rows, columns, by_distance)
         better = gains > to_beat[rows]
         rows, columns, gains = map(np.concatenate, zip(best, (rows[better], start + columns[better], gains[better])))
@@ -96,6 +95,12 @@ def survivors(queries: Vectors, tile: Vectors, to_beat: np.ndarray, by_distance:
     return np.nonzero(alive)
 
 
+def _require_room(lengths_a: np.ndarray, lengths_b: np.ndarray, by_distance: bool) -> None:
+    """Stop where the score of two integer vectors of these lengths could wrap around."""
+    if ((lengths_a + lengths_b) ** 2 if by_distance else lengths_a * lengths_b).max(initial=0) >= 2.0**63:
+        raise OverflowError("Two vectors are too long for a 64-bit score; give them as doubles")
+
+
 def _pair_gains(a: np.ndarray, b: np.ndarray, rows: np.ndarray, columns: np.ndarray, by_distance: bool) -> np.ndarray:
     gains, step = np.empty(len(rows), a.dtype), max(_GATHERED_VALUES // a.shape[1], 1)
     for start in range(0, len(rows), step):

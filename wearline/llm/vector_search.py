@@ -33,8 +33,8 @@ def top_k(
 ) -> DataFrame:
     """Rows (query_id, rank from 1, vec_id, score) for tables of ``vec_id`` and ``embedding``.
 
-    Scores are exact longs if both tables hold integers, and else doubles. A block has about `block_values`
-    components. Only speed depends on that and on the `segment_lengths`.
+    Scores are doubles, or exact longs if both tables hold integers; a long that might overflow stops the query.
+    A block has about `block_values` components. Only speed depends on that and on the `segment_lengths`.
     """
     if metric not in METRICS or k < 1:
         raise ValueError(f"k must be positive and the metric one of {METRICS}")
