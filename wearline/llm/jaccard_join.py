@@ -217,17 +217,25 @@ def _pairs_with_centres(postings: DataFrame) -> DataFrame:
 
 
 def _pairs_across_groups(postings: DataFrame) -> DataFrame:
-    """All candidate pairs with different roots. A set meets a group as a whole before it meets any member.
+    """All candidate pairs with different roots.
 
-    The smaller set of a pair must reach at least its own size, which shortens its prefix by about half.
+    The smaller set of a pair must reach at least its own size, which shortens its prefix by about half. The filters
+    are tried on summaries first, so that many sets which fail them are not tried on each other: a group meets the
+    few sizes under its token before it meets their sets, and a set meets a group before it meets the members.
     """
     groups = postings.groupBy("token", "root").agg(
-        F.min("size").alias("smallest"), F.max("size").alias("largest"), F.max("reach").alias("furthest")
+        F.min("size").alias("smallest"), F.max(F.least("size", "reach")).alias("largest_partner")
     )
-    smaller = postings.where("size <= reach").select("token", F.col("root").alias("own_root"), _posting("x"))
-    open_groups = smaller.join(groups, "token").where(
-        "own_root != root AND x.size <= least(largest, furthest) AND smallest <= x.reach"
+    smaller = postings.where("size <= reach")
+    sizes = smaller.groupBy(F.col("token").alias("own_token"), "size").agg(
+        F.max("reach").alias("reach"), F.expr("if(min(root) = max(root), min(root), NULL) AS only_root")
     )
+    may_meet = "token = own_token AND NOT root <=> only_root AND size <= largest_partner AND smallest <= reach"
+    open_groups = join_skewed(
+        smaller.select("token", F.col("root").alias("own_root"), _posting("x")),
+        groups.join(sizes, F.expr(may_meet), "left_semi"),
+        ["token"],
+    ).where("own_root != root AND x.size <= largest_partner AND smallest <= x.reach")
     met = open_groups.join(postings.select("token", "root", _posting("y")), ["token", "root"])
     return _candidates(met.where("(x.size, x.node) < (y.size, y.node)"))
 
