@@ -49,6 +49,33 @@ def test_the_first_occurrence_stays_and_the_rest_of_a_text_keeps_its_bytes(spark
     assert remaining(spark, texts) == [texts[0], "  Süß! \n终。", "Top\nBottom", texts[3]]
 
 
+def test_no_long_passage_recurs_wherever_it_begins_and_ends(spark):
+    rng, passages, texts = random.Random(5), [], []
+    for number in range(200):
+        marks = ["", ".", "\n"], [rng.choice([3, 15, 40, 1000]), 1, 0.2]
+        passages.append(" ".join(word + rng.choices(*marks)[0] for word in words(51, f"passage{number}")))
+        for copy in range(2):
+            before, after = ([f"{side}{number}.{copy}.{n}" for n in range(rng.randrange(70))] for side in "<>")
+            texts.append(" ".join([*before, passages[-1], *after]))
+    found = remaining(spark, texts)
+    assert found[::2] == texts[::2]
+    for passage, text, kept in zip(passages, texts[1::2], found[1::2]):
+        before, after = text.split(passage)
+        assert kept.startswith(before) and kept.endswith(after.lstrip())
+        assert len(kept.split()) <= len(text.split()) - 20
+
+
+def test_a_short_quotation_inside_a_long_sentence_stays(spark):
+    texts = [" ".join([*words(80, f"a{n}"), f"<{n}", *words(39, "q"), f">{n}", *words(80, f"b{n}")]) for n in range(9)]
+    assert remaining(spark, texts) == texts
+
+
+def test_a_stutter_is_shortened_alike_in_any_partitioning(spark):
+    docs = texts_table(spark, [f"Start{n} {f'ha{n} ' * (300 + n)}end" for n in range(12)])
+    whole, spread = (column(cut_repeated_spans(docs.repartition(n)), "text", "doc_id") for n in (1, 5))
+    assert whole == spread and all(3 <= len(text.split()) < 40 for text in whole)
+
+
 def test_odd_rows(spark):
     passage, long = prose(3, "passage"), prose(20_000, "long")
     rows = [(2, passage), (2, passage), (None, passage), (3, f"{long} {passage}"), (4, None), (5, ""), (6, " \n")]

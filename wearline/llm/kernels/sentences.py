@@ -2,48 +2,74 @@
 
 import re
 from collections.abc import Iterable, Iterator
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 
-from wearline.llm.kernels.words import grouped, text_slices
+from wearline.llm.kernels.words import grouped, text_slices, word_hashes
 
 # A sentence ends at a line break, at a mark that white space follows, or at a full-width mark.
 _SENTENCE_END = re.compile(r"""\n\s*|[.!?]["')\]]*+\s+|(?:。|！|？)+\s*""".encode())
+_IS_SPACE = np.array([bytes([byte]).isspace() for byte in range(256)])
+# Odd, so it has an inverse modulo 2⁶⁴.
+_BASE = 0x9E3779B97F4A7C15
 
 
 def sentence_spans(
-    batches: Iterable[pa.RecordBatch], sentences: int, min_words: int, long_words: int
+    batches: Iterable[pa.RecordBatch], sentences: int, min_words: int, long_words: int, passage_words: int
 ) -> Iterator[pa.RecordBatch]:
-    """Replace the binary ``text`` by its ``spans``: the two halves of each one's hash, and its range in bytes."""
+    """Replace the binary ``text`` by its ``spans``: the two halves of each one's hash, and its range in bytes.
+
+    Case of A-Z and the kind of white space do not enter the hash.
+    """
     for batch in text_slices(batches):
-        found = [_spans(text, sentences, min_words, long_words) for text in batch["text"].to_pylist()]
-        high, low, start, stop = np.concatenate(found).T
-        fields = {"high": high, "low": low, "start": start.astype(np.int32), "stop": stop.astype(np.int32)}
-        spans = pa.StructArray.from_arrays(list(fields.values()), list(fields))
-        rows = np.repeat(np.arange(len(batch)), [len(part) for part in found])
-        yield batch.drop_columns("text").append_column("spans", grouped(spans, rows, len(batch)))
-
-
-def _spans(text: bytes, sentences: int, min_words: int, long_words: int) -> np.ndarray:
-    """A row (high, low, start, stop) for each span. Case of A-Z and the kind of white space do not enter the hash."""
-    opening = len(text) - len(text.lstrip())
-    borders = sorted({opening, *(end.end() for end in _SENTENCE_END.finditer(text, opening)), len(text)})
-    lowered, spellings, lengths = text.lower(), [], [0]
-    for start, stop in pairwise(borders):
-        words = lowered[start:stop].split()
-        spellings.append(b" ".join(words))
-        lengths.append(len(words))
-    firsts, stops = shortest_runs(np.cumsum(lengths), sentences, min_words, long_words)
-    runs = (b" ".join(spellings[first:stop]) for first, stop in zip(firsts.tolist(), stops.tolist()))
-    hashes = np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, runs)), np.int64).reshape(-1, 2)
-    offsets = np.array(borders)
-    return np.column_stack([hashes, offsets[firsts], offsets[stops]])
-
-
-def shortest_runs(before: np.ndarray, sentences: int, min_words: int, long_words: int) -> tuple[np.ndarray, np.ndarray]:
+        words = _Words(batch["text"].to_pylist())
+        runs = words.within_texts(words.borders[shortest_runs(words.borders, sentences, min_words, long_words)])
+        passages = _passages_without_run(words, runs, passage_words)
+        runs = _distinct(runs, _stand_ins(words, passages, passage_words, min(long_words, passage_words)))
+        spans = grouped(words.spans(runs), words.rows[runs[0]], len(batch))
+        yield batch.drop_columns("text").append_column("spans", spans)
+
+
+class _Words:
+    """The words of some texts, numbered through. A run of them is a column (first, stop) of a two-row array.
+
+    Each word has its row and hash. The `borders` are the words that open a sentence, and the end of the last.
+    """
+
+    def __init__(self, texts: list[bytes]) -> None:
+        # The line breaks around each text end the sentence before it and its own last one.
+        joined = b"\n".join([b"", *texts, b""]).lower()
+        space = _IS_SPACE[np.frombuffer(joined, np.uint8)]
+        sentence_starts = np.fromiter(map(re.Match.end, _SENTENCE_END.finditer(joined)), np.int64)
+        opens_word = np.concatenate([[False], space[:-1] & ~space[1:], [True]])
+        opens_word[sentence_starts] = True
+        self._starts = np.flatnonzero(opens_word)
+        self._text_starts = np.cumsum([1, *(len(text) + 1 for text in texts)])
+        buffers = pa.py_buffer(self._starts), pa.py_buffer(joined)
+        spelled = pa.LargeStringArray.from_buffers(len(self._starts) - 1, *buffers)
+        self.hashes = word_hashes(pc.ascii_rtrim_whitespace(spelled))
+        self.first_of_row = self._starts.searchsorted(self._text_starts)
+        self.rows = np.repeat(np.arange(len(texts)), np.diff(self.first_of_row))
+        self.borders = self._starts.searchsorted(sentence_starts)
+
+    def within_texts(self, runs: np.ndarray) -> np.ndarray:
+        return runs[:, self.rows[runs[0]] == self.rows[runs[1] - 1]]
+
+    def spans(self, runs: np.ndarray) -> pa.StructArray:
+        """Each run's hash, and its bytes in its own text with the white space that follows."""
+        hashes, (firsts, stops) = memoryview(self.hashes), runs
+        digests = b"".join([xxhash.xxh3_128_digest(hashes[first:stop]) for first, stop in zip(*runs.tolist())])
+        high, low = np.frombuffer(digests, np.int64).reshape(-1, 2).T
+        text_start, text_stop = self._text_starts[self.rows[firsts]], self._text_starts[self.rows[firsts] + 1] - 1
+        start = (self._starts[firsts] - text_start).astype(np.int32)
+        stop = (np.minimum(self._starts[stops], text_stop) - text_start).astype(np.int32)
+        return pa.StructArray.from_arrays([high, low, start, stop], ["high", "low", "start", "stop"])
+
+
+def shortest_runs(before: np.ndarray, sentences: int, min_words: int, long_words: int) -> np.ndarray:
     """The first and stop sentence of the shortest long-enough run from, and up to, each border between sentences.
 
     `before` holds the number of words before each border.
@@ -54,4 +80,44 @@ def shortest_runs(before: np.ndarray, sentences: int, min_words: int, long_words
     enough_behind = np.minimum(borders - sentences, before.searchsorted(before - min_words, "right") - 1)
     firsts = np.maximum(enough_behind, before.searchsorted(before - long_words, "right") - 1)
     ahead, behind = stops < len(before), (firsts >= 0) & (stops[firsts] != borders)
-    return np.concatenate([borders[ahead], firsts[behind]]), np.concatenate([stops[ahead], borders[behind]])
+    return np.hstack([[borders[ahead], stops[ahead]], [firsts[behind], borders[behind]]])
+
+
+def _distinct(*parts: np.ndarray) -> np.ndarray:
+    """Each run once, in the order of the words."""
+    runs = np.hstack(parts)
+    runs = runs[:, np.lexsort(runs[::-1])]
+    return runs[:, np.diff(runs, prepend=-1).any(axis=0)]
+
+
+def _passages_without_run(words: _Words, runs: np.ndarray, length: int) -> np.ndarray:
+    """The first word of each passage of `length` words that has no run strictly inside it.
+
+    A run at the passage's very edge does not count, since a sentence need not begin or end there in a copy.
+    """
+    firsts, stops = runs[:, runs[1] - runs[0] <= length - 2]
+    count = len(words.rows)
+    entering = np.bincount(np.maximum(stops - length + 1, 0), minlength=count)
+    bare = np.flatnonzero(np.cumsum(entering - np.bincount(firsts, minlength=count)) == 0)
+    bare = bare[bare + length <= count]
+    return words.within_texts(np.array([bare, bare + length]))[0]
+
+
+def _stand_ins(words: _Words, passages: np.ndarray, length: int, width: int) -> np.ndarray:
+    """Of each passage, the run of `width` words with the smallest rolling hash (winnowing: Schleimer et al., 2003).
+
+    Equal passages thus choose equal runs, and neighbouring ones mostly the same run. Where a passage has equal runs
+    any of them will do, and a hash of their place in the text keeps the neighbours agreed.
+    """
+    count = len(words.rows)
+    powers, inverses = (np.full(count, base, np.uint64).cumprod() for base in (_BASE, pow(_BASE, -1, 2**64)))
+    sums = np.insert((words.hashes * powers).cumsum(), 0, 0)
+    rolling = (sums[width:] - sums[:-width]) * inverses[: max(count - width + 1, 0)]
+    places = (np.arange(count) - words.first_of_row[words.rows])[: len(rolling)].astype(np.uint64)
+    order = (rolling & ~np.uint64(0xFFFF)) | (places * np.uint64(_BASE) >> np.uint64(48))
+    chosen = passages
+    for step in range(1, length - width + 1):
+        rivals = passages + step
+        chosen = np.where(order[rivals] < order[chosen], rivals, chosen)
+    chosen = chosen[np.diff(chosen, prepend=-1) != 0]
+    return np.array([chosen, chosen + width])

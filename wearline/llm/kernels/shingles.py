@@ -5,9 +5,8 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 
-from wearline.llm.kernels.words import spaced_words, text_slices
+from wearline.llm.kernels.words import spaced_words, text_slices, word_hashes
 
 _SUFFIX_DEPTH = 2
 
@@ -26,13 +25,10 @@ def shingle_sets(batches: Iterable[pa.RecordBatch], width: int, share: float = 1
 def _shingle_hashes(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The hash and row of every run of `width` words. A shorter text, unless it has no words, is one run."""
     words, rows = spaced_words(texts)
-    encoded = words.dictionary_encode()
-    spellings = encoded.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-    word_hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))
     # Zeros between the texts keep runs from reaching into the next one, and fill up the run of a short text.
     places = np.arange(len(words)) + rows * width
     padded = np.zeros(len(words) + len(texts) * width + width, np.uint64)
-    padded[places] = word_hashes[encoded.indices.to_numpy()]
+    padded[places] = word_hashes(words)
     hashes = np.zeros(len(padded) - width, np.uint64)
     for step in range(width):
         hashes += padded[step : step + len(hashes)]

@@ -6,6 +6,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 
 _SLICE_BYTES = 2**21
 
@@ -27,6 +28,13 @@ def spaced_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return words.filter(present), split.value_parent_indices().filter(present).to_numpy()
 
 
+def word_hashes(words: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each word's bytes. A word that recurs is hashed once."""
+    encoded = words.dictionary_encode()
+    spellings = encoded.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))[encoded.indices.to_numpy()]
+
+
 def grouped(values: pa.Array | np.ndarray, rows: np.ndarray, n_rows: int) -> pa.ListArray:
     """One list for each row, from values in the order of their rows."""
     return pa.ListArray.from_arrays(np.searchsorted(rows, np.arange(n_rows + 1)).astype(np.int32), values)

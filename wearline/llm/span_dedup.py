@@ -28,14 +28,19 @@ class SpanRule:
 
     So stock phrases are not taken for copies, nor is a copy missed for having few full stops. A span starts and
     another ends at every sentence, so a repeated run of sentences that holds one span is removed in full.
+
+    A copy that begins and ends inside long sentences may hold no such span. So in any `passage_words` words that
+    hold none, `long_words` of them, picked by their content, stand in for one. No passage of that length thus
+    recurs uncut with the same line breaks. Only stand-ins cut into a sentence.
     """
 
     sentences: int = 3
     min_words: int = 20
     long_words: int = 40
+    passage_words: int = 51
 
     def __post_init__(self) -> None:
-        if min(self.sentences, self.min_words, self.long_words) < 1:
+        if min(self.sentences, self.min_words, self.long_words, self.passage_words) < 1:
             raise ValueError(f"A span needs at least one sentence and one word: {self}")
 
 
