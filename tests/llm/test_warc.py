@@ -3,6 +3,7 @@
 import base64
 import hashlib
 import io
+import random
 import struct
 
 import pytest
@@ -11,6 +12,7 @@ from pyspark.errors import PySparkException
 
 from tests.llm.corpus import prose, table, with_clashing_columns
 from wearline.llm.warc import read_warc, restore_payloads, write_warc
+from wearline.session import overridden
 
 PAGES = "page_id long, url string, html string"
 
@@ -87,3 +89,31 @@ def test_each_fault_is_reported_and_reading_goes_on(spark, tmp_path):
     assert [(row.payload, row.headers["x-note"]) for row in found[1::2]] == [(b"body", "folded line")] * len(faults)
     with pytest.raises(PySparkException, match=f"a.warc.zst at byte {len(opening)}: Content-Length is 5"):
         read_warc(spark, str(tmp_path)).count()
+
+
+def test_a_file_is_streamed_whole_whatever_the_limits_on_splits_and_values(spark, tmp_path):
+    """Noise is stored as it is, so the magic numbers in these payloads also stand inside their frames."""
+    rng = random.Random(2)
+    payloads = [zstandard.FRAME_HEADER.join(rng.randbytes(9_000) for _ in range(3)) for _ in range(150)]
+    frames = [zstandard.compress(record(payload), -5) for payload in payloads]
+    padding = struct.pack("<II", 0x184D2A51, len(payloads[0])) + payloads[0]
+    assert all(frame.count(zstandard.FRAME_HEADER) > 1 for frame in frames)
+    (tmp_path / "a b.warc.zst").write_bytes(padding.join(frames))
+    limits = {"files.maxPartitionBytes": 50_000, "sources.binaryFile.maxLength": 50_000}
+    limits["execution.arrow.maxRecordsPerBatch"] = 7
+    with overridden(spark, {f"spark.sql.{name}": str(value) for name, value in limits.items()}):
+        found = read_warc(spark, str(tmp_path)).collect()
+    assert [row.payload for row in found] == payloads and found[0].path.endswith("/a b.warc.zst")
+    assert found[-1].offset == len(padding.join(frames)) - len(frames[-1])
+
+
+def test_files_in_one_task_stay_apart_and_one_named_twice_is_read_once(spark, tmp_path):
+    good = zstandard.compress(record())
+    contents = {"cut": good + zstandard.FRAME_HEADER, "empty": b"", "text": "\ufeffno archive".encode(), "whole": good}
+    for name, content in contents.items():
+        (tmp_path / f"{name}.warc.zst").write_bytes(content)
+    paths = [f"{tmp_path}/{name}.warc.zst" for name in [*contents, "cut", "whole"]]
+    with overridden(spark, {"spark.sql.files.minPartitionNum": "1"}):
+        found = read_warc(spark, paths, strict=False).collect()
+    outcomes = sorted((row.path.rpartition("/")[2].partition(".")[0], row.offset, not row.error) for row in found)
+    assert outcomes == [("cut", 0, True), ("cut", len(good), False), ("text", 0, False), ("whole", 0, True)]

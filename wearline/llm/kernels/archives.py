@@ -5,7 +5,9 @@ import hashlib
 import re
 import struct
 from collections.abc import Iterable, Iterator
-from itertools import chain
+from itertools import chain, groupby
+from operator import itemgetter
+from urllib.parse import unquote
 
 import pyarrow as pa
 import zstandard
@@ -13,6 +15,7 @@ import zstandard
 from wearline.llm.kernels.words import text_slices
 
 # Magic numbers and mandatory fields of the Zstandard and WARC formats.
+FRAME_MAGIC = zstandard.FRAME_HEADER
 SKIPPABLE_MAGIC = range(0x184D2A50, 0x184D2A60)
 DICTIONARY_MAGIC = 0x184D2A5D
 _VERSIONS = ("WARC/1.0", "WARC/1.1")
@@ -59,57 +62,106 @@ def compress_records(batches: Iterable[pa.RecordBatch], level: int, dictionary_b
 
 
 def read_archives(batches: Iterable[pa.RecordBatch], max_record_bytes: int) -> Iterator[pa.RecordBatch]:
-    """Rows of RECORD_SCHEMA, a few megabytes at a time, for files given as (path, content)."""
+    """Rows of RECORD_SCHEMA, a few megabytes at a time, for files given as rows (uri, file_size, piece).
+
+    A file's pieces come in order, and are what lies before, between and after the magic numbers that open frames.
+    """
     rows, size = [], 0
-    for batch in batches:
-        for path, content in zip(batch["path"].to_pylist(), batch["content"]):
-            for row in _records(memoryview(content.as_buffer()).cast("B"), max_record_bytes):
-                rows.append({"path": path, **row})
-                size += len(row.get("payload") or b"") + 1024
-                if size >= _BATCH_BYTES:
-                    yield pa.RecordBatch.from_pylist(rows, RECORD_SCHEMA)
-                    rows, size = [], 0
+    for path, archive in _archives(batches):
+        for row in _records(archive, max_record_bytes):
+            rows.append({"path": path, **row})
+            size += len(row.get("payload") or b"") + 1024
+            if size >= _BATCH_BYTES:
+                yield pa.RecordBatch.from_pylist(rows, RECORD_SCHEMA)
+                rows, size = [], 0
     yield pa.RecordBatch.from_pylist(rows, RECORD_SCHEMA)
 
 
-def _records(archive: memoryview, max_bytes: int) -> Iterator[dict]:
+class _Archive:
+    """A file that arrives in parts, of which only those from the frame at hand onward are held."""
+
+    def __init__(self, parts: Iterable[bytes], size: int) -> None:
+        self.size, self._parts, self._held, self._stop = size, iter(parts), bytearray(), 0
+
+    def read(self, offset: int, length: int) -> bytearray:
+        """The bytes at the offset, fewer than asked for where the file ends."""
+        while self._stop < offset + length and (part := next(self._parts, None)) is not None:
+            self._held += part
+            self._stop += len(part)
+        start = offset - self._stop + len(self._held)
+        return self._held[start : start + length]
+
+    def release(self, offset: int) -> None:
+        """Let go of all bytes before the offset."""
+        while self._stop < offset and (part := next(self._parts, None)) is not None:
+            self._held, self._stop = bytearray(part), self._stop + len(part)
+        del self._held[: offset - self._stop + len(self._held)]
+
+    def next_frame(self, offset: int) -> int:
+        """The offset of the first magic number from there on, or the file's size."""
+        while ahead := self.read(offset, _FEED_BYTES + len(FRAME_MAGIC)):
+            if FRAME_MAGIC in ahead:
+                return offset + ahead.index(FRAME_MAGIC)
+            offset += _FEED_BYTES
+        return self.size
+
+
+def _archives(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, _Archive]]:
+    rows = chain.from_iterable(zip(*batch.to_pydict().values()) for batch in text_slices(batches, "piece"))
+    for (uri, size), own in groupby(rows, itemgetter(0, 1)):
+        yield unquote(uri), _Archive(_with_magic_numbers(map(itemgetter(2), own), size), size)
+
+
+def _with_magic_numbers(pieces: Iterator[bytes], size: int) -> Iterator[bytes]:
+    """Consecutive parts of a file. One that ends in a magic number has no piece after it."""
+    for part in chain([next(pieces)], (FRAME_MAGIC + piece for piece in pieces)):
+        size -= len(part)
+        yield part
+    if size >= len(FRAME_MAGIC):
+        yield FRAME_MAGIC
+
+
+def _records(archive: _Archive, max_bytes: int) -> Iterator[dict]:
     """A row for each record or fault. After a broken frame, reading resumes at the next frame's magic number."""
     decompressor, offset = zstandard.ZstdDecompressor(), 0
-    while offset < len(archive):
+    while offset < archive.size:
         following = None
         try:
-            magic, length = struct.unpack_from(_SKIPPABLE_HEAD, archive, offset)
+            magic, length = struct.unpack(_SKIPPABLE_HEAD, archive.read(offset, _SKIPPABLE_HEAD_BYTES))
             if magic not in SKIPPABLE_MAGIC:
                 record, following = _decode_frame(decompressor, archive, offset, max_bytes)
                 yield {"offset": offset, **_parse_record(record)}
-            elif (stop := offset + _SKIPPABLE_HEAD_BYTES + length) > len(archive):
+            elif (stop := offset + _SKIPPABLE_HEAD_BYTES + length) > archive.size:
                 raise ValueError("skippable frame is cut off")
             else:
                 following = stop
                 if magic == DICTIONARY_MAGIC and offset == 0:
-                    decompressor = _with_dictionary(archive[_SKIPPABLE_HEAD_BYTES : stop], max_bytes)
-        except (ValueError, struct.error, zstandard.ZstdError) as fault:
+                    decompressor = _with_dictionary(archive, length, max_bytes)
+        except struct.error:
+            yield {"offset": offset, "error": "frame is cut off"}
+        except (ValueError, zstandard.ZstdError) as fault:
             yield {"offset": offset, "error": str(fault)}
-        if following is None:
-            found = re.compile(re.escape(zstandard.FRAME_HEADER)).search(archive, offset + 1)
-            following = found.start() if found else len(archive)
-        offset = following
+        offset = archive.next_frame(offset + 1) if following is None else following
+        archive.release(offset)
 
 
-def _with_dictionary(content: memoryview, max_bytes: int) -> zstandard.ZstdDecompressor:
-    """A decompressor for the dictionary frame's content, which may itself be compressed."""
-    if content[:4] == zstandard.FRAME_HEADER:
-        content, _ = _decode_frame(zstandard.ZstdDecompressor(), content, 0, max_bytes)
-    return zstandard.ZstdDecompressor(dict_data=zstandard.ZstdCompressionDict(bytes(content)))
+def _with_dictionary(archive: _Archive, length: int, max_bytes: int) -> zstandard.ZstdDecompressor:
+    """A decompressor for the content of the leading frame, which may itself be compressed."""
+    if length > max_bytes:
+        raise ValueError(f"dictionary has more than {max_bytes} bytes")
+    content = bytes(archive.read(_SKIPPABLE_HEAD_BYTES, length))
+    if content.startswith(FRAME_MAGIC):
+        content, _ = _decode_frame(zstandard.ZstdDecompressor(), _Archive([content], length), 0, max_bytes)
+    return zstandard.ZstdDecompressor(dict_data=zstandard.ZstdCompressionDict(content))
 
 
 def _decode_frame(
-    decompressor: zstandard.ZstdDecompressor, archive: memoryview, offset: int, max_bytes: int
+    decompressor: zstandard.ZstdDecompressor, archive: _Archive, offset: int, max_bytes: int
 ) -> tuple[bytes, int]:
     """The content of the frame at the offset, and the offset after it."""
     stream, content = decompressor.decompressobj(), bytearray()
     while not stream.eof:
-        if not (feed := archive[offset : offset + _FEED_BYTES]):
+        if not (feed := archive.read(offset, _FEED_BYTES)):
             raise ValueError("frame is cut off")
         content += stream.decompress(feed)
         offset += len(feed)

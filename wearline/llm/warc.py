@@ -20,6 +20,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from wearline.llm.frames import FACTS, attach, scratch_tables
 from wearline.llm.kernels.archives import (
+    FRAME_MAGIC,
     RECORD_SCHEMA,
     SKIPPABLE_MAGIC,
     compress_records,
@@ -29,19 +30,33 @@ from wearline.llm.kernels.archives import (
 from wearline.operators.joins import join_skewed
 from wearline.sources.storage import escape_glob, find, rename, write_text
 
+# With these options the text source streams a file's raw bytes to one task, cut at the magic numbers of its frames.
+# Hadoop's pass-through codec takes the place of its Zstandard codec, which knows no dictionaries.
+_AS_FRAMES = {
+    "io.compression.codecs": "org.apache.hadoop.io.compress.PassthroughCodec",
+    "io.compress.passthrough.extension": ".zst",
+    # The same setting, as the shaded Hadoop client that comes with Spark spells it.
+    "org.apache.hadoop.shaded.io.compress.passthrough.extension": ".zst",
+    "lineSep": FRAME_MAGIC.decode("ISO-8859-1"),
+    "encoding": "ISO-8859-1",
+}
+
 
 def read_warc(
     spark: SparkSession, paths: str | Sequence[str], strict: bool = True, max_record_bytes: int = 2**30
 ) -> DataFrame:
-    """The records of the ``.warc.zst`` files at or under the paths, each file in one task and at most 2 GB.
+    """The records of the ``.warc.zst`` files at or under the paths.
+
+    Each file is streamed through one task, so memory depends on the size of a record and not on that of the file.
 
     Columns: path, offset (of the frame), headers (by lower-case name), payload (without its HTTP head; null for a
     revisit), payload_bytes (for a revisit, what its HTTP head declares), error, record_type, record_id, target_uri
     and payload_digest. The version, mandatory headers, Content-Length, record end, digests and frame checksums are
     validated. A fault stops the query if `strict`, and is otherwise a row with only path, offset and error.
     """
-    files = spark.read.load(paths, format="binaryFile", pathGlobFilter="*.warc.zst", recursiveFileLookup=True)
-    records = files.select("path", "content").mapInArrow(
+    files = spark.read.options(**_AS_FRAMES).text(paths, pathGlobFilter="*.warc.zst", recursiveFileLookup=True)
+    pieces = files.selectExpr("_metadata.file_path AS uri", "_metadata.file_size", "binary(value) AS piece")
+    records = pieces.mapInArrow(
         partial(read_archives, max_record_bytes=max_record_bytes), from_arrow_schema(RECORD_SCHEMA)
     )
     if strict:
