@@ -20,7 +20,7 @@ _BASE = 0x9E3779B97F4A7C15
 def sentence_spans(
     batches: Iterable[pa.RecordBatch], sentences: int, min_words: int, long_words: int, passage_words: int
 ) -> Iterator[pa.RecordBatch]:
-    """Replace the binary ``text`` by its ``spans``: the two halves of each one's hash, and its range in bytes.
+    """Replace the binary ``text`` by its ``spans``: the two parts of each one's 96-bit hash, and its range in bytes.
 
     Case of A-Z and the kind of white space do not enter the hash.
     """
@@ -66,7 +66,7 @@ class _Words:
         text_start, text_stop = self._text_starts[self.rows[firsts]], self._text_starts[self.rows[firsts] + 1] - 1
         start = (self._starts[firsts] - text_start).astype(np.int32)
         stop = (np.minimum(self._starts[stops], text_stop) - text_start).astype(np.int32)
-        return pa.StructArray.from_arrays([high, low, start, stop], ["high", "low", "start", "stop"])
+        return pa.StructArray.from_arrays([high, low.astype(np.int32), start, stop], ["high", "low", "start", "stop"])
 
 
 def shortest_runs(before: np.ndarray, sentences: int, min_words: int, long_words: int) -> np.ndarray:

@@ -3,7 +3,8 @@
 Every span of consecutive sentences is hashed, and the hashes are joined across the whole corpus. Of equal spans
 the first stays: that in the document with the smallest doc_id, and there the earliest. Each sentence that any
 other occurrence covers is cut out. Only hashes and offsets are shuffled for this, and a span's first occurrence
-is found by aggregation, so boilerplate in a third of all documents never gathers in one task.
+is found by aggregation, so boilerplate in a third of all documents never gathers in one task. Spans are compared by
+96-bit hashes: among 10¹³ of them, the odds of even one false match are below one in a thousand.
 
 Odd input: null and empty texts stay as they are. Null ids come last, and different texts with one id are ordered
 by their hash. Rows with the same id and text are one document and are cut alike. Added columns replace input
@@ -16,7 +17,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wearline.llm.frames import FACTS, attach, document_key, scratch_tables, stored
+from wearline.llm.frames import FACTS, Stage, attach, document_key, scratch_tables, stored
 from wearline.llm.kernels.sentences import sentence_spans
 from wearline.llm.text import between_spans, merged_spans
 from wearline.operators.joins import join_skewed
@@ -66,13 +67,11 @@ def _repeats(docs: DataFrame, rule: SpanRule) -> DataFrame:
     texts = docs.where("text IS NOT NULL").select(document_key().alias("key"), F.col("text").cast("binary"))
     hashed = texts.select("key.*", "text").mapInArrow(
         partial(sentence_spans, **asdict(rule)),
-        "id long, text_hash long, spans array<struct<high long, low long, start int, stop int>>",
+        "id long, text_hash long, spans array<struct<high long, low int, start int, stop int>>",
     )
     with scratch_tables() as stage:
-        spans = stage(hashed).selectExpr("id", "text_hash", "inline(spans)")
-        recurring = spans.groupBy("high").count().where("count > 1")
         place = "struct(id IS NULL AS unnamed, id, text_hash, start) AS place"
-        repeated = stage(join_skewed(spans, recurring, ["high"], "left_semi")).selectExpr("high", "low", place, "stop")
+        repeated = _recurring(hashed, stage).selectExpr("high", "low", place, "stop")
         firsts = repeated.groupBy("high", "low").agg(F.min("place").alias("first_place"))
         later = join_skewed(repeated, firsts, ["high", "low"]).where("place != first_place").select("place.*", "stop")
         covered = later.groupBy("id", "text_hash").agg(
@@ -81,6 +80,14 @@ def _repeats(docs: DataFrame, rule: SpanRule) -> DataFrame:
         return stored(covered.selectExpr("struct(id, text_hash) AS key", f"{merged_spans('starts', 'stops')} AS spans"))
 
 
+def _recurring(hashed: DataFrame, stage: Stage) -> DataFrame:
+    """The spans whose ``high`` bits occur more than once. Each step's shuffle and table go as soon as they are used."""
+    with scratch_tables() as briefly:
+        spans = briefly(hashed).selectExpr("id", "text_hash", "inline(spans)")
+        recurring = briefly(spans.groupBy("high").count().where("count > 1").select("high"))
+        return stage(join_skewed(spans, recurring, ["high"], "left_semi"))
+
+
 def _remaining_text() -> str:
     """The text without its spans. A cut from inside a line to its end leaves the line break."""
     keeps_break = "span.start > 0 AND substr(bytes, span.start, 1) != X'0A' AND substr(bytes, span.stop, 1) = X'0A'"
