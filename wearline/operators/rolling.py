@@ -58,7 +58,7 @@ def trailing_windows(
         return whole_series.applyInArrow(lambda series: kernel.windows(series, None), result)
 
     def with_chunks(part: DataFrame) -> DataFrame:
-        return layout.locate(layout.locate(part, quoted(position)), f"{quoted(position)} + {width}", _EXPIRY_CHUNK)
+        return layout.locate_each(part, {CHUNK: quoted(position), _EXPIRY_CHUNK: f"{quoted(position)} + {width}"})
 
     totals = {
         f"{name}_{partial}": template.format(finite(quoted(name)))

@@ -6,8 +6,9 @@ fall decides only how evenly the work is spread, never the result.
 """
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import product
 from typing import Literal
 
 from pyspark.sql import DataFrame
@@ -132,12 +133,20 @@ class SeriesLayout:
 
     def locate(self, rows: DataFrame, position: str, name: str = CHUNK) -> DataFrame:
         """Add the chunk of the row's series that holds the position. A chunk goes by the position where it starts."""
-        rows = with_columns(rows, {name: "0D"})
-        for steps in self._levels:
-            keys = self.by if steps is self._levels[0] else [*self.by, name]
-            stepped = join_skewed(rows, steps.withColumnRenamed(CHUNK, name).select(*keys, "_step"), keys, "left")
-            start = f"coalesce(floor(double({position}) / _step) * _step, {name})"
-            rows = with_columns(stepped, {name: start}).drop("_step")
+        return self.locate_each(rows, {name: position})
+
+    def locate_each(self, rows: DataFrame, positions: Mapping[str, str]) -> DataFrame:
+        """`locate` for several named positions, which share the lookup of their series."""
+
+        def stepped(rows: DataFrame, steps: DataFrame, keys: Sequence[str], names: Iterable[str]) -> DataFrame:
+            starts = {name: f"coalesce(floor(double({positions[name]}) / _step) * _step, {name})" for name in names}
+            return with_columns(join_skewed(rows, steps.select(*keys, "_step"), keys, "left"), starts).drop("_step")
+
+        rows = with_columns(rows, dict.fromkeys(positions, "0D"))
+        if self.has_cuts:
+            rows = stepped(rows, self._levels[0], self.by, positions)
+        for steps, name in product(self._levels[1:], positions):
+            rows = stepped(rows, steps.withColumnRenamed(CHUNK, name), [*self.by, name], [name])
         return rows
 
     def scan(self, rows: DataFrame, position: str, scans: Mapping[str, Scan], ties: Sequence[str] = ()) -> DataFrame:
