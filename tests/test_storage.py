@@ -107,3 +107,17 @@ def test_an_unfinished_snapshot_is_passed_over(spark, tmp_path):
         if batch == 3:
             (tmp_path / "snapshot=3/_SUCCESS").unlink()
     assert sorted(table.read().collect()) == [(0, 5), (1, 4), (2, 3), (3, 2), (4, 1)]
+
+
+@pytest.mark.parametrize("batches_per_snapshot", [2, 50])
+def test_reading_some_days_lists_no_file_of_the_others(spark, tmp_path, batches_per_snapshot):
+    table = UpsertTable(spark, str(tmp_path / "table"), ["id"], batches_per_snapshot, dated_by="at")
+    settings = spark.conf.getAll
+    for batch, ids in enumerate([(0, 40), (0, 20), (1, 2)]):
+        rows = spark.range(*ids).selectExpr("id", "DATE '2024-01-01' + int(id) AS at", f"{batch} AS version")
+        table.upsert(rows, batch)
+    chosen = table.read(days=["2024-01-02", "2024-01-03", "2024-01-31", "2030-01-01"])
+    assert sorted(chosen.select("id", "version").collect()) == [(1, 2), (2, 1), (30, 0)]
+    assert {Path(path).parent.name[-2:] for path in chosen.inputFiles()} == {"02", "03", "31"}
+    assert table.read(days=[]).columns == chosen.columns and table.read(days=[]).isEmpty()
+    assert table.read().count() == 40 and spark.conf.getAll == settings

@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 from wearline.errors import MissingInputError
 from wearline.functions.sql import quoted
 from wearline.operators.columns import aggregate
+from wearline.session import overridden, unchosen
 from wearline.sources.storage import claim, exists, find, read_text, size_of, write_parquet, write_text
 
 DAY = "day"
@@ -25,6 +26,9 @@ DAY = "day"
 BATCHES_PER_SNAPSHOT = 50
 _GROWTH_PER_SNAPSHOT = 0.25
 
+# A file costs time however small it is, so a few rows of many days are still written by several tasks.
+_DATED_WRITE_SETTINGS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
+
 
 class AppendTable:
     """A table whose rows are those of all its batches, partitioned by the day of `dated_by` if that is given."""
@@ -76,28 +80,39 @@ class AppendTable:
         folders = [found for batch in self._batch_folders(batches) for found in find(self.spark, f"{batch}/{DAY}=*")]
         return sorted({folder.rpartition("=")[2] for folder in folders})
 
-    def read_batches(self, batches: Sequence[int]) -> DataFrame:
+    def read_batches(self, batches: Sequence[int], days: Collection[str] | None = None) -> DataFrame:
         """The rows of the given batches since the latest snapshot, each with its ``batch`` and, if dated, its DAY."""
         if not batches:
             raise MissingInputError(f"Nothing has been written to {self.path} yet")
         folders = self._batch_folders(batches)
-        reader = self.spark.read.schema(self._schema().add("batch", "long"))
-        return reader.option("basePath", folders[0].rpartition("/")[0]).parquet(*folders)
+        return self._scan(folders[0].rpartition("/")[0], folders, self._schema().add("batch", "long"), days)
 
     def read(self, before: int | None = None, days: Collection[str] | None = None) -> DataFrame:
-        """The current rows, or the rows as they were before a batch. With `days`, no other day's file is opened."""
+        """The current rows, or the rows as they were before a batch. With `days`, no other day's files are listed."""
         return self._stored(before, days)
 
     def _stored(self, before: int | None, days: Collection[str] | None = None) -> DataFrame:
-        def chosen(rows: DataFrame) -> DataFrame:
-            return (rows if days is None else on_days(rows, days)).drop(DAY) if self.dated_by else rows
-
+        undated = [DAY] if self.dated_by else []
         snapshot, later = self._parts(before)
         if snapshot is None:
-            base, later = self.read_batches(later[:1]).drop("batch"), later[1:]
+            base, later = self.read_batches(later[:1], days).drop("batch", *undated), later[1:]
         else:
-            base = self.spark.read.schema(self._schema()).parquet(f"{self.path}/snapshot={snapshot}")
-        return self._combine(chosen(base), chosen(self.read_batches(later)), len(later)) if later else chosen(base)
+            folder = f"{self.path}/snapshot={snapshot}"
+            base = self._scan(folder, [folder], self._schema(), days).drop(*undated)
+        return self._combine(base, self.read_batches(later, days).drop(*undated), len(later)) if later else base
+
+    def _scan(self, root: str, folders: Sequence[str], schema: StructType, days: Collection[str] | None) -> DataFrame:
+        """The rows in complete folders under the root, whose files are listed by a task per core and not per day."""
+        by_day = self.dated_by and days is not None
+        if by_day:
+            # Spark refuses a pattern that matches nothing, so this one also matches the marker, which it skips.
+            names = ",".join(["_SUCCESS", *(f"{DAY}={day}" for day in sorted(days))])
+            folders = [f"{folder}/{{{names}}}" for folder in folders]
+        cores = str(self.spark.sparkContext.defaultParallelism)
+        listing = unchosen(self.spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores})
+        with overridden(self.spark, listing):
+            rows = self.spark.read.schema(schema).option("basePath", root).parquet(*folders)
+        return rows.where(f"{DAY} IN ({date_list(days)})") if by_day else rows
 
     def _combine(self, base: DataFrame, changes: DataFrame, n_batches: int) -> DataFrame:
         return base.unionByName(changes.drop("batch"))
@@ -108,7 +123,8 @@ class AppendTable:
         # A batch without rows has no file to tell the columns.
         if not read_text(self.spark, f"{self.path}/_schema.json"):
             write_text(self.spark, rows.schema.json(), f"{self.path}/_schema.json")
-        write_parquet(rows, folder, [DAY] if self.dated_by else [])
+        with overridden(rows.sparkSession, unchosen(rows.sparkSession, _DATED_WRITE_SETTINGS if self.dated_by else {})):
+            write_parquet(rows, folder, [DAY] if self.dated_by else [])
 
     def _schema(self) -> StructType:
         return StructType.fromJson(json.loads(read_text(self.spark, f"{self.path}/_schema.json")))
@@ -174,11 +190,6 @@ class UpsertTable(AppendTable):
         return changes.drop("batch", "_age").unionByName(untouched)
 
 
-def on_days(rows: DataFrame, days: Collection[str]) -> DataFrame:
-    """The rows whose DAY is one of the given ones."""
-    return rows.where(f"{DAY} IN ({date_list(days)})")
-
-
 def date_list(days: Collection[str]) -> str:
     """Days as the items of an SQL list, which cannot be empty."""
     return ", ".join(f"DATE '{day}'" for day in days) or "date(NULL)"
