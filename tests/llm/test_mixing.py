@@ -4,6 +4,7 @@ from fractions import Fraction
 
 import pytest
 from hypothesis import given, strategies
+from pyspark.sql import functions as F
 
 from tests.llm.corpus import assert_clashing_columns_kept, table, with_clashing_columns
 from wearline.llm.apportionment import capped_shares, sainte_lague
@@ -78,3 +79,18 @@ def test_repeated_rows_are_documents_of_their_own(spark):
     mixed = mixture.documents.collect()
     assert Counter(" ".join(row.text for row in mixed).split()) == {"a": 6, "b": 6, "c": 2, "word": 400_000}
     assert_clashing_columns_kept(mixed)
+
+
+def test_a_row_that_fills_the_table_is_spread_over_tasks(spark):
+    docs = spark.range(100_000).selectExpr("bigint(NULL) AS doc_id", "'a b c' AS text", "'s' AS source")
+    small_tasks = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+    }
+    with overridden(spark, small_tasks):
+        mixed = mix_sources(docs, {"s": 1}, MixRule(block_words=3)).documents
+        uses = mixed.select("position", "text", F.spark_partition_id().alias("task")).toPandas()
+    assert sorted(uses.position) == list(range(0, 300_000, 3)) and set(uses.text) == {"a b c"}
+    assert uses.task.value_counts().max() < 60_000

@@ -7,7 +7,8 @@ target exceeds its size. So every word of a source is taken equally often, give
 proportions of the whole, and a document is cut only where a quota begins or ends.
 
 Places on the ring come from running sums within ranges of the seeded order plus the totals of earlier ranges, so
-a large source is never sorted in one task. Results do not depend on partitioning.
+a large source is never sorted in one task. The copies of a repeated row lie on the ring in runs of bounded length,
+so they are spread over tasks too. Results do not depend on partitioning.
 
 Odd input: a null text has size 0, and nothing is taken of it. Null is a source like any other, ordered last.
 Repeated rows are documents of their own; if they agree in doc_id, source and text but not elsewhere, any of them
@@ -28,12 +29,14 @@ from wearline.errors import DataQualityError
 from wearline.llm.apportionment import capped_shares, sainte_lague
 from wearline.llm.frames import FACTS, KEY, document_key, stored
 from wearline.llm.text import SPACED_WORD, word_count
+from wearline.operators.joins import join_skewed
 from wearline.session import task_count
 
 Weights = Mapping[str | None, float] | Callable[[Sequence[str | None]], Sequence[float]]
 
 # The table of quotas, a row for each source and shard, is computed in one place and broadcast.
 _MAX_QUOTAS = 1_000_000
+_RUN_COPIES = 4096
 
 
 @dataclass(frozen=True)
@@ -88,7 +91,7 @@ def mix_sources(docs: DataFrame, weights: Weights, rule: MixRule = MixRule()) ->
     taken = " + ".join(f"greatest(least({start} + size, length) - greatest({start}, 0), 0)" for start in starts)
     usage = placed.selectExpr("key.id AS doc_id", "source", "size", "source_size", "target", f"{taken} AS taken")
     uses = placed.selectExpr("key", "source", "size", "length", f"explode(array({', '.join(starts)})) AS start")
-    documents = _cut_documents(docs, _pieces(uses, quotas, rule))
+    documents = _cut_documents(_originals(docs, units), _pieces(uses, quotas, rule))
     return Mixture(block_words, quotas.select("source", "shard", "blocks"), usage, documents)
 
 
@@ -96,6 +99,12 @@ def _row_key() -> Column:
     return document_key().withField("source", F.col("source").cast("string"))
 
 
+def _originals(docs: DataFrame, units: DataFrame) -> DataFrame:
+    """One row for each KEY. Where no row is repeated, the texts are spared the shuffle that picks it."""
+    keyed = docs.withColumn(KEY, _row_key())
+    return keyed if units.where("copies > 1").isEmpty() else keyed.dropDuplicates([KEY])
+
+
 def _apportion(units: DataFrame, weights: Weights, rule: MixRule) -> tuple[int, DataFrame, DataFrame]:
     """The block size, each source's target and the length taken of it, and each quota's range in that length."""
     spark, most = units.sparkSession, _MAX_QUOTAS // rule.shards
@@ -136,12 +145,14 @@ def _join_by_source(rows: DataFrame, facts: DataFrame, *keys: str) -> DataFrame:
 def _placed(units: DataFrame, sources: DataFrame, block_words: int, rule: MixRule) -> DataFrame:
     """Each input row with its source's columns and its place on the ring, counted from the source's first block."""
     range_bits = (8 * task_count(units.sparkSession)).bit_length()
-    drawn = units.withColumn("draw", F.xxhash64(F.lit(rule.seed), "key"))
+    runs = units.selectExpr("*", f"explode(sequence(0, copies - 1, {_RUN_COPIES})) AS first_copy")
+    runs = runs.withColumn("copies", F.expr(f"least(copies - first_copy, {_RUN_COPIES})"))
+    drawn = runs.withColumn("draw", F.xxhash64(F.lit(rule.seed), "key", "first_copy"))
     drawn = drawn.selectExpr("*", f"shiftright(draw, {64 - range_bits}) AS part", "size * copies AS words")
     parts = drawn.groupBy("source", "part").agg(F.sum("words").alias("words"))
     by_part = Window.partitionBy("source").orderBy("part")
     parts = parts.select("source", "part", (F.sum("words").over(by_part) - F.col("words")).alias("part_start"))
-    by_draw = Window.partitionBy("source", "part").orderBy("draw", "key")
+    by_draw = Window.partitionBy("source", "part").orderBy("draw", "key", "first_copy")
     drawn = drawn.withColumn("before", F.sum("words").over(by_draw) - F.col("words"))
 
     ring = "greatest(source_size, 1)"
@@ -168,14 +179,12 @@ def _pieces(uses: DataFrame, quotas: DataFrame, rule: MixRule) -> DataFrame:
     )
 
 
-def _cut_documents(docs: DataFrame, pieces: DataFrame) -> DataFrame:
+def _cut_documents(originals: DataFrame, pieces: DataFrame) -> DataFrame:
     words = rf"regexp_extract_all(text, r'{SPACED_WORD}\s*', 0)"
     part = f"array_join(slice({words}, int({FACTS}.first_word) + 1, int({FACTS}.n_words)), '')"
     columns = {name: F.col(FACTS)[name] for name in ("shard", "position", "first_word", "n_words")}
     return (
-        docs.withColumn(KEY, _row_key())
-        .dropDuplicates([KEY])
-        .join(pieces.select(F.col("key").alias(KEY), F.struct(*columns, "size").alias(FACTS)), KEY)
+        join_skewed(pieces.select(F.col("key").alias(KEY), F.struct(*columns, "size").alias(FACTS)), originals, [KEY])
         .withColumns({"text": F.expr(f"if({FACTS}.n_words = {FACTS}.size, text, {part})"), **columns})
         .drop(KEY, FACTS)
     )
