@@ -86,3 +86,11 @@ def test_odd_rows(spark):
     assert_clashing_columns_kept(found)
     kept = deduplicate_spans(docs)
     assert kept.columns == docs.columns and column(kept, "doc_id", "doc_id") == [2, 2, 3, 4, 5, 6]
+
+
+def test_every_copy_of_a_much_repeated_row_is_cut_alike(spark):
+    first, second, own = prose(5, "first"), prose(4, "second"), prose(3, "own")
+    rows = [(1, first), (2, second), *[(3, f"{first} {own} {second}")] * 2_000]
+    found = cut_repeated_spans(texts_table(spark, rows)).selectExpr("text", "size(removed_spans) AS n_cuts")
+    counts = found.groupBy("text", "n_cuts").count().collect()
+    assert set(counts) == {(first, 0, 1), (second, 0, 1), (f"{own} ", 2, 2_000)}

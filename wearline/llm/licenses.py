@@ -131,14 +131,18 @@ def _template_grams(spark: SparkSession, templates: Sequence[Template], rule: Vo
 
 
 def _diagonals(docs: DataFrame, grams: DataFrame, rule: VotingRule) -> DataFrame:
-    """The votes on each diagonal, and whether they make up the whole template word for word."""
+    """The votes on each diagonal, and whether they make up the whole template word for word.
+
+    A repeated row votes once, so what a task gathers for a document is bounded by the length of its text.
+    """
     return (
         word_windows(docs, [rule.gram])
         .join(grams, "hash")
         .selectExpr("key", "template", "label", "length", "struct(start, place, words = expected AS agrees) AS vote")
+        .distinct()
         .repartition("key")
         .groupBy("key", "template", "label", "length", F.expr("vote.start - vote.place AS diagonal"))
-        .agg(F.collect_set("vote").alias("votes"))
+        .agg(F.collect_list("vote").alias("votes"))
         .withColumn("exact", F.expr(f"size(filter(votes, vote -> vote.agrees)) = length - {rule.gram - 1}"))
     )
 

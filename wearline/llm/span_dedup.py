@@ -74,9 +74,9 @@ def _repeats(docs: DataFrame, rule: SpanRule) -> DataFrame:
         repeated = _recurring(hashed, stage).selectExpr("high", "low", place, "stop")
         firsts = repeated.groupBy("high", "low").agg(F.min("place").alias("first_place"))
         later = join_skewed(repeated, firsts, ["high", "low"]).where("place != first_place").select("place.*", "stop")
-        covered = later.groupBy("id", "text_hash").agg(
-            F.sort_array(F.collect_list("start")).alias("starts"), F.sort_array(F.collect_list("stop")).alias("stops")
-        )
+        # As a set, a document's cuts are bounded by its length, however often its row is repeated.
+        cuts = later.groupBy("id", "text_hash").agg(F.expr("collect_set(struct(start, stop)) AS cuts"))
+        covered = cuts.selectExpr("*", "sort_array(cuts.start) AS starts", "sort_array(cuts.stop) AS stops")
         return stored(covered.selectExpr("struct(id, text_hash) AS key", f"{merged_spans('starts', 'stops')} AS spans"))
 
 
