@@ -15,6 +15,8 @@ _SENTENCE_END = re.compile(r"""\n\s*|[.!?]["')\]]*+\s+|(?:。|！|？)+\s*""".en
 _IS_SPACE = np.array([bytes([byte]).isspace() for byte in range(256)])
 # Odd, so it has an inverse modulo 2⁶⁴.
 _BASE = 0x9E3779B97F4A7C15
+# The working arrays take some twenty times the size of their text.
+_SLICE_BYTES = 2**19
 
 
 def sentence_spans(
@@ -24,7 +26,7 @@ def sentence_spans(
 
     Case of A-Z and the kind of white space do not enter the hash.
     """
-    for batch in text_slices(batches):
+    for batch in text_slices(batches, n_bytes=_SLICE_BYTES):
         words = _Words(batch["text"].to_pylist())
         runs = words.within_texts(words.borders[shortest_runs(words.borders, sentences, min_words, long_words)])
         passages = _passages_without_run(words, runs, passage_words)

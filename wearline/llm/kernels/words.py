@@ -8,14 +8,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-_SLICE_BYTES = 2**21
 
-
-def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of about two megabytes of text, plus one row, which bounds what a kernel holds."""
+def text_slices(
+    batches: Iterable[pa.RecordBatch], column: str = "text", n_bytes: int = 2**21
+) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about `n_bytes` of text, plus one row, which bounds what a kernel holds."""
     for batch in batches:
         sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy()
-        starts = np.unique((np.cumsum(sizes) - sizes) // _SLICE_BYTES, return_index=True)[1]
+        starts = np.unique((np.cumsum(sizes) - sizes) // n_bytes, return_index=True)[1]
         for start, stop in pairwise([*starts, len(batch)]):
             yield batch.slice(start, stop - start)
 
