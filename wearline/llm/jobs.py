@@ -4,12 +4,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wearline.errors import MissingInputError
+from wearline.llm.conversation_repair import repair_conversations
 from wearline.llm.decontamination import measure_contamination
 from wearline.llm.jaccard_join import Similarity, near_duplicate_groups
 from wearline.llm.language_id import identify_language, learn_profiles
 from wearline.llm.lattice_scoring import PieceModel, score_documents
 from wearline.llm.licenses import KEY_PHRASES, NOTICES, scan_licenses
 from wearline.llm.mixing import mix_sources, repeating_weights
+from wearline.llm.packing import CAPACITY, assemble_sequences, pack_pieces, token_pieces
+from wearline.llm.periodic_runs import collapse_runs
 from wearline.llm.span_dedup import cut_repeated_spans
 from wearline.llm.url_filter import UrlRule, apply_rules, fit_url_model, judge_urls
 from wearline.llm.vector_search import top_k
@@ -28,6 +31,10 @@ __all__ = [
     "source_mix_usage",
     "url_verdicts",
     "near_duplicate_components",
+    "texts_without_loops",
+    "repaired_conversations",
+    "piece_placements",
+    "packed_sequences",
 ]
 
 # The columns that each table must have.
@@ -36,6 +43,7 @@ TABLES = {
     "benchmark": ("item_id", "text"),
     "pages": ("page_id", "url", "html"),
     "embeddings": ("vec_id", "embedding"),
+    "conversations": ("conv_id", "turn", "role", "text"),
 }
 
 # The crawl's standing decisions on hosts and paths.
@@ -153,6 +161,32 @@ def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.select("doc_id", "n_shingles", "component_id")
 
 
+def texts_without_loops(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's periodic runs, and its text with every run cut to one period."""
+    return collapse_runs(read_table(spark, data_dir, "documents")).select("doc_id", "text", "runs")
+
+
+def repaired_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The messages of every conversation after the cheapest repair of its order of roles."""
+    return repair_conversations(read_table(spark, data_dir, "conversations")).messages
+
+
+def piece_placements(
+    spark: SparkSession, data_dir: str, tokenizer_file: str | None = None, capacity: int = CAPACITY
+) -> DataFrame:
+    """Where each piece of each document goes when all are packed into sequences, with a checksum of its ids."""
+    pieces = token_pieces(read_table(spark, data_dir, "documents"), tokenizer_file, capacity)
+    return pack_pieces(pieces.selectExpr("* EXCEPT (ids)", "crc32(ids) AS ids_crc32"), capacity)
+
+
+def packed_sequences(
+    spark: SparkSession, data_dir: str, tokenizer_file: str | None = None, capacity: int = CAPACITY
+) -> DataFrame:
+    """The training sequences that all documents are packed into: their token ids and the pieces that they hold."""
+    pieces = token_pieces(read_table(spark, data_dir, "documents"), tokenizer_file, capacity)
+    return assemble_sequences(pack_pieces(pieces, capacity))
+
+
 def _held_out(one_in: int) -> Column:
     """Whether a document is among the one in so many that its id keeps out of training. A null id does."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % one_in == 0, F.lit(True))
