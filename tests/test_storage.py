@@ -1,3 +1,4 @@
+from contextlib import ExitStack
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -6,7 +7,7 @@ import pytest
 from tests.support import assert_same_rows
 from wearline.errors import MissingInputError, OutputError
 from wearline.plans import explanation, scoring
-from wearline.session import TUNING_SETTINGS, configure
+from wearline.session import TUNING_SETTINGS, configure, preferred
 from wearline.sources import incremental
 from wearline.sources.incremental import AppendTable, UpsertTable
 from wearline.sources.storage import find, shared_folder, staged, write_table
@@ -121,3 +122,13 @@ def test_reading_some_days_lists_no_file_of_the_others(spark, tmp_path, batches_
     assert {Path(path).parent.name[-2:] for path in chosen.inputFiles()} == {"02", "03", "31"}
     assert table.read(days=[]).columns == chosen.columns and table.read(days=[]).isEmpty()
     assert table.read().count() == 40 and spark.conf.getAll == settings
+
+
+def test_a_preferred_setting_lasts_until_its_last_user_leaves_and_yields_to_the_owner(spark):
+    name = "spark.sql.files.minPartitionNum"
+    first, second = (preferred(spark, {name: "7", "spark.sql.shuffle.partitions": "99"}) for _ in range(2))
+    with ExitStack() as outlasting:
+        with first:
+            outlasting.enter_context(second)
+        assert (spark.conf.get(name), spark.conf.get("spark.sql.shuffle.partitions")) == ("7", "4")
+    assert spark.conf.get(name, None) is None

@@ -1,5 +1,7 @@
 """Starting and configuring a session, and sharing it and its cache between actions."""
 
+import threading
+from collections import Counter
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -34,6 +36,10 @@ TUNING_SETTINGS = {
 # after every row halves the throughput. Long texts need the limit.
 NARROW_ROW_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": str(2**31 - 1)}
 
+# How many running blocks rely on each `preferred` setting of a session.
+_reliance: Counter[tuple[SparkSession, str]] = Counter()
+_reliance_lock = threading.Lock()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings; without `master`, spark-submit decides where it runs."""
@@ -55,7 +61,7 @@ def unchosen(spark: SparkSession, settings: Mapping[str, str]) -> dict[str, str]
 
 @contextmanager
 def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Give the session the settings for the length of the block."""
+    """Give the session the settings for the length of the block, beside which no other thread may use them."""
     before = {name: spark.conf.get(name, None) for name in settings}
     for name, value in settings.items():
         spark.conf.set(name, value)
@@ -69,6 +75,26 @@ def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def preferred(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Give the session those settings that its owner has not chosen, until the last thread has left such a block."""
+    with _reliance_lock:
+        free = unchosen(spark, settings)
+        held = [(spark, name) for name in settings if name in free or (spark, name) in _reliance]
+        _reliance.update(held)
+        for name, value in free.items():
+            spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        with _reliance_lock:
+            _reliance.subtract(held)
+            for key in held:
+                if not _reliance[key]:
+                    del _reliance[key]
+                    spark.conf.unset(key[1])
+
+
 def task_count(spark: SparkSession) -> int:
     """How many tasks the session spreads a large shuffle over."""
     settings = ("spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.initialPartitionNum")

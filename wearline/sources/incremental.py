@@ -16,8 +16,17 @@ from pyspark.sql.types import StructType
 from wearline.errors import MissingInputError
 from wearline.functions.sql import quoted
 from wearline.operators.columns import aggregate
-from wearline.session import overridden, unchosen
-from wearline.sources.storage import claim, exists, find, read_text, size_of, write_parquet, write_text
+from wearline.session import preferred
+from wearline.sources.storage import (
+    claim,
+    exists,
+    find,
+    listing_by_cores,
+    read_text,
+    size_of,
+    write_parquet,
+    write_text,
+)
 
 DAY = "day"
 
@@ -102,15 +111,13 @@ class AppendTable:
         return self._combine(base, self.read_batches(later, days).drop(*undated), len(later)) if later else base
 
     def _scan(self, root: str, folders: Sequence[str], schema: StructType, days: Collection[str] | None) -> DataFrame:
-        """The rows in complete folders under the root, whose files are listed by a task per core and not per day."""
+        """The rows in complete folders under the root."""
         by_day = self.dated_by and days is not None
         if by_day:
             # Spark refuses a pattern that matches nothing, so this one also matches the marker, which it skips.
             names = ",".join(["_SUCCESS", *(f"{DAY}={day}" for day in sorted(days))])
             folders = [f"{folder}/{{{names}}}" for folder in folders]
-        cores = str(self.spark.sparkContext.defaultParallelism)
-        listing = unchosen(self.spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores})
-        with overridden(self.spark, listing):
+        with listing_by_cores(self.spark):
             rows = self.spark.read.schema(schema).option("basePath", root).parquet(*folders)
         return rows.where(f"{DAY} IN ({date_list(days)})") if by_day else rows
 
@@ -123,7 +130,7 @@ class AppendTable:
         # A batch without rows has no file to tell the columns.
         if not read_text(self.spark, f"{self.path}/_schema.json"):
             write_text(self.spark, rows.schema.json(), f"{self.path}/_schema.json")
-        with overridden(rows.sparkSession, unchosen(rows.sparkSession, _DATED_WRITE_SETTINGS if self.dated_by else {})):
+        with preferred(rows.sparkSession, _DATED_WRITE_SETTINGS if self.dated_by else {}):
             write_parquet(rows, folder, [DAY] if self.dated_by else [])
 
     def _schema(self) -> StructType:

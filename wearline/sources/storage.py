@@ -4,11 +4,13 @@ import re
 import tempfile
 import uuid
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wearline.errors import OutputError
+from wearline.session import preferred
 
 
 def _locate(spark: SparkSession, path: str):
@@ -35,6 +37,12 @@ def find(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(location) or []]
 
 
+def listing_by_cores(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within the block, a reader that is given many paths lists them with a task per core and not one per path."""
+    cores = str(spark.sparkContext.defaultParallelism)
+    return preferred(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores})
+
+
 def input_files(rows: DataFrame) -> DataFrame:
     """The ``uri`` of each file that Spark has listed for a read, empty ones too. The list never leaves the JVM."""
     spark = rows.sparkSession
@@ -55,6 +63,11 @@ def escape_glob(path: str) -> str:
     return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
 
 
+def folder_name(name: str) -> str:
+    """A name that came with the data as one harmless part of a path."""
+    return quote(name, safe="").replace(".", "%2E") or "%"
+
+
 def claim(spark: SparkSession, path: str) -> str:
     """Reserve a path for output by a hidden marker beside it, and return it.
 
