@@ -99,6 +99,13 @@ def test_scans_match_plain_window_functions(rows, chunk_rows):
     assert_same_rows(layout.scan(rows, "t", SCANS).select("series", "t", *SCANS), plain_scans(rows))
 
 
+def test_summaries_that_outgrow_a_task_are_cut_in_turn(rows):
+    layout = SeriesLayout(rows, ["series"], "t", chunk_rows=100, fan_in=3)
+    scanned = layout.scan(rows, "t", SCANS).select("series", "t", *SCANS)
+    assert "_outside__outside_earlier" in scanned._jdf.queryExecution().optimizedPlan().toString()
+    assert_same_rows(scanned, plain_scans(rows))
+
+
 @pytest.mark.parametrize("position", ["id", "-id * id * id", "exp(-id / 500)", "1 + id * 2.3e-16D"])
 def test_chunks_follow_their_positions_and_keep_their_bound_however_these_cluster(spark, position):
     rows = spark.range(4_000).selectExpr("1 AS series", f"{position} AS t")
@@ -106,7 +113,8 @@ def test_chunks_follow_their_positions_and_keep_their_bound_however_these_cluste
     assert located.chunk.is_monotonic_increasing and located.chunk.value_counts().max() <= 10
 
 
-def test_any_number_of_series_is_cut_by_one_plan(spark):
+def test_any_number_of_series_is_cut_by_one_plan(spark, monkeypatch):
+    monkeypatch.setattr("wearline.operators.scan._FETCHED_SERIES", 1_000)
     rows = spark.range(45_000).selectExpr(
         "if(id < 44000, id % 1100, id) AS series", "id AS t", "id % 7 DIV 6 AS events"
     )

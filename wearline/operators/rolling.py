@@ -4,7 +4,8 @@ A sliding frame in Spark aggregates all its rows again for every row, and keeps
 task. Here a long series is cut into chunks, and a row is shuffled to at most two of them: its own, and
 the one in which it expires from the window. In the chunks between, it belongs to every window, so these
 get one summary in place of such rows. No task needs a whole window, and within a task the cost per row
-grows only with the logarithm of the window's length.
+grows only with the logarithm of the window's length. The summaries are read from the same shuffle as the
+rows, so the input is computed once.
 """
 
 from collections.abc import Mapping, Sequence
@@ -16,7 +17,7 @@ from wearline.functions.numeric import finite
 from wearline.functions.sql import quoted
 from wearline.kernels.windows import WindowKernel
 from wearline.operators.columns import aggregate, with_columns
-from wearline.operators.scan import CHUNK, Scan, SeriesLayout
+from wearline.operators.scan import CHUNK, IS_CUT, Scan, SeriesLayout, from_same_shuffle
 
 STATISTICS = ("min", "max", "mean", "std")
 
@@ -57,8 +58,9 @@ def trailing_windows(
         whole_series = inputs.selectExpr("*", "true AS _own").groupBy(by)
         return whole_series.applyInArrow(lambda series: kernel.windows(series, None), result)
 
-    def with_chunks(part: DataFrame) -> DataFrame:
-        return layout.locate_each(part, {CHUNK: quoted(position), _EXPIRY_CHUNK: f"{quoted(position)} + {width}"})
+    located = layout.locate_each(inputs, {CHUNK: quoted(position), _EXPIRY_CHUNK: f"{quoted(position)} + {width}"})
+    copies = located.selectExpr("*", f"explode(if({CHUNK} = {_EXPIRY_CHUNK}, array(true), array(true, false))) AS _own")
+    sent = with_columns(copies, {CHUNK: f"if(_own, {CHUNK}, {_EXPIRY_CHUNK})"}).repartition(*by, CHUNK)
 
     totals = {
         f"{name}_{partial}": template.format(finite(quoted(name)))
@@ -67,15 +69,10 @@ def trailing_windows(
     }
     totals |= {name: f"sum({quoted(name)})" for name in summed}
     totals |= {name: f"{scan.function}({name})" for name, scan in scans.items()}
-    summaries = aggregate(with_chunks(layout.cut_series(inputs)), [*by, CHUNK, _EXPIRY_CHUNK], totals)
+    summaries = aggregate(from_same_shuffle(sent, f"_own AND {IS_CUT}"), [*by, CHUNK, _EXPIRY_CHUNK], totals)
     surroundings = summaries.groupBy(by).applyInArrow(
         lambda series: kernel.surroundings(series), summaries.drop(_EXPIRY_CHUNK).schema.toNullable()
     )
-
-    copies = with_chunks(inputs).selectExpr(
-        "*", f"explode(if({CHUNK} = {_EXPIRY_CHUNK}, array(true), array(true, false))) AS _own"
-    )
-    sent = with_columns(copies, {CHUNK: f"if(_own, {CHUNK}, {_EXPIRY_CHUNK})"}).drop(_EXPIRY_CHUNK)
     paired = sent.groupBy(*by, CHUNK).cogroup(surroundings.groupBy(*by, CHUNK))
     return paired.applyInArrow(lambda chunk, around: kernel.windows(chunk, around), result)
 

@@ -1,30 +1,46 @@
 """Window functions over series that are too long for one task.
 
-A long series is cut into consecutive chunks. Each window function runs twice: over the rows of a chunk,
-and over one summary row per chunk, which tells every chunk what lies before and after it. Where the cuts
-fall decides only how evenly the work is spread, never the result.
+A long series is cut into consecutive chunks. Each window function runs over the rows of a chunk, and over one
+summary row per chunk, which tells every chunk what lies before and after it. Summaries that are themselves too many
+for a task are cut in the same way, level by level. Rows and summaries come from one and the same shuffle. Where the
+cuts fall decides only how evenly the work is spread, never the result.
 """
 
 import math
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import product
 from typing import Literal
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wearline.functions.sql import literal, quoted
-from wearline.operators.columns import aggregate, with_columns
+from wearline.operators.columns import aggregate, small_table, with_columns
 from wearline.operators.joins import join_skewed
-from wearline.session import task_count
+from wearline.session import cached, task_count
 from wearline.sources.storage import materialised
 
 CHUNK = "_chunk"
+_WHOLE_SERIES = "double('-inf')"
+IS_CUT = f"{CHUNK} > {_WHOLE_SERIES}"
 
 # A table is cut into a few chunks per task, within these limits on the rows that a chunk is meant to have.
 _CHUNKS_PER_TASK = 4
 _MIN_CHUNK_ROWS = 3_000
 _MAX_CHUNK_ROWS = 200_000
+# Cuts are planned on marks: about this many rows of a full chunk, picked by hash. A chunk is divided if it has half
+# as many again, which one of twice the intended size fails to have with a chance below 1e-15.
+_MARKS_PER_CHUNK = 512
+_OVERFULL = 1.5
+# The steps of up to this many series become constants of the plan, and those of more a stored table.
+_FETCHED_SERIES = 2_000
+
+_EXTENT = {
+    "_marks": "greatest(count_if(_delay = 0), count_if(_delay > 0))",
+    "_lo": "double(min(_at + _delay))",
+    "_hi": "double(max(_at + _delay))",
+}
 
 
 @dataclass(frozen=True)
@@ -71,56 +87,58 @@ def previous_value(value: str) -> Scan:
     return Scan("max", value, "before")
 
 
-def scan_chunks(
-    rows: DataFrame, by: Sequence[str], order: str, scans: Mapping[str, Scan], cut: DataFrame | None
-) -> DataFrame:
-    """Replace the CHUNK column by one column per scan, along each series by chunk and then by `order`.
+def scan_chunks(rows: DataFrame, by: Sequence[str], order: str, scans: Mapping[str, Scan]) -> DataFrame:
+    """Replace the rows' own CHUNK column by one column per scan, along each series by chunk and then by `order`."""
+    totals, outside = _totals(scans)
+    carried = _within(aggregate(rows, [*by, CHUNK], totals), by, CHUNK, outside)
+    return _merged(_within(rows, [*by, CHUNK], order, scans).join(carried, [*by, CHUNK], "left"), scans).drop(CHUNK)
 
-    `cut` holds the rows of at least those series that have several chunks, and is None if none has.
-    """
-    series = ", ".join(map(quoted, by))
-    in_chunk = f"PARTITION BY {series}, {CHUNK} ORDER BY {order}"
-    scanned = with_columns(rows, {name: scan.over(scan.value, in_chunk) for name, scan in scans.items()})
 
-    outside = {f"_outside_{name}": scan for name, scan in scans.items()}
-    if cut is None:
-        scanned = with_columns(scanned, dict.fromkeys(outside, "NULL"))
-    else:
-        totals = {name: f"{scan.function}({scan.value})" for name, scan in outside.items()}
-        over_chunks = f"PARTITION BY {series} ORDER BY {CHUNK}"
-        carried = {name: scan.over(name, over_chunks) for name, scan in outside.items()}
-        scanned = scanned.join(with_columns(aggregate(cut, [*by, CHUNK], totals), carried), [*by, CHUNK], "left")
-    merged = {name: scan.merge(name, f"_outside_{name}") for name, scan in scans.items()}
-    return with_columns(scanned, merged).drop(CHUNK, *outside)
+def from_same_shuffle(shuffled: DataFrame, condition: str = "true") -> DataFrame:
+    """The rows that meet the condition, read from the one shuffle that all uses of `shuffled` have in common.
 
+    Spark reuses a shuffle only if the plans below it are equal, which they are not once it has pushed each use's
+    filters and choice of columns down. It pushes nothing past a filter that reads all columns and the task's number.
+    """
+    always = f"spark_partition_id() >= least(hash({', '.join(map(quoted, shuffled.columns))}), 0)"
+    return shuffled.where(f"({condition}) = ({always})")
 
-class SeriesLayout:
-    """Where to cut the series that the non-null `by` columns tell apart. Short series stay whole, as chunk 0.
 
-    Creating it counts the rows of each series in Spark, and divides the long ones into equal steps of their finite
-    position. Chunks that are still overfull are counted and divided again, until none has more than twice
-    `chunk_rows` rows at different positions, however these cluster. `reach` is the width of a trailing window, for
-    which a row is handled again that much later; the same bound holds for such rows. The steps stay in tables,
-    so neither their number nor that of the series is limited.
+class SeriesLayout:
+    """Where to cut the series that the non-null `by` columns tell apart. Short series stay whole.
+
+    Creating it scans the series and their finite `position` once, and keeps a few rows in a thousand as marks. Long
+    series are divided into equal steps, and chunks that still have too many marks again and again, until none has
+    more than twice `chunk_rows` rows at different positions, however these cluster. `reach` is the width of a trailing
+    window, for which a row is handled again that much later; the same bound holds for such rows. `ties` tell apart
+    rows of one position that are not merged before they are scanned. A small table is cut finer, to keep all tasks
+    busy. Neither the number of steps nor that of series is limited, and a task scans about `fan_in` summaries at most.
     """
 
     def __init__(
-        self, rows: DataFrame, by: Sequence[str], position: str, *, reach: int = 0, chunk_rows: int | None = None
+        self,
+        rows: DataFrame,
+        by: Sequence[str],
+        position: str,
+        *,
+        reach: int = 0,
+        ties: Sequence[str] = (),
+        chunk_rows: int = _MAX_CHUNK_ROWS,
+        fan_in: int = _MAX_CHUNK_ROWS,
     ):
         self.by = list(by)
         self._levels: list[DataFrame] = []
-        n_rows = rows.count()
-        if chunk_rows is None:
-            even_share = n_rows // (_CHUNKS_PER_TASK * task_count(rows.sparkSession))
-            chunk_rows = min(max(even_share, _MIN_CHUNK_ROWS), _MAX_CHUNK_ROWS)
-        if n_rows <= 2 * chunk_rows:
-            return
-        placed = rows.selectExpr(*map(quoted, by), f"{position} AS _at", f"0D AS {CHUNK}").dropna(subset=self.by)
-        steps = self._overfull(placed.selectExpr("*", "0 AS _delay"), chunk_rows)
-        while not steps.isEmpty():
-            self._levels.append(steps)
-            handled = self.cut_series(placed).selectExpr("*", f"explode(array_distinct(array(0, {reach}))) AS _delay")
-            steps = self._overfull(self.locate(handled, "_at + _delay"), chunk_rows)
+        self._of_summaries: SeriesLayout | None = None
+        spacing = max(chunk_rows // _MARKS_PER_CHUNK, 1)
+        placed = rows.selectExpr(*map(quoted, [*by, *ties]), f"{position} AS _at").dropna(subset=[*by, "_at"])
+        picked = placed.where(f"pmod(xxhash64({', '.join(map(quoted, placed.columns))}), {spacing}) = 0")
+        with cached(picked.distinct()) as marks:
+            full = chunk_rows / spacing
+            longest = self._cut_evenly(marks, min(_MIN_CHUNK_ROWS / spacing, full), full)
+            if self.has_cuts and longest > _OVERFULL * full:
+                self._cut_clusters(marks, reach, full)
+            if longest > _OVERFULL * full * fan_in:
+                self._of_summaries = SeriesLayout(marks, by, "_at", chunk_rows=int(full * fan_in), fan_in=fan_in)
 
     @property
     def has_cuts(self) -> bool:
@@ -142,29 +160,90 @@ class SeriesLayout:
             starts = {name: f"coalesce(floor(double({positions[name]}) / _step) * _step, {name})" for name in names}
             return with_columns(join_skewed(rows, steps.select(*keys, "_step"), keys, "left"), starts).drop("_step")
 
-        rows = with_columns(rows, dict.fromkeys(positions, "0D"))
+        rows = with_columns(rows, dict.fromkeys(positions, _WHOLE_SERIES))
         if self.has_cuts:
             rows = stepped(rows, self._levels[0], self.by, positions)
         for steps, name in product(self._levels[1:], positions):
             rows = stepped(rows, steps.withColumnRenamed(CHUNK, name), [*self.by, name], [name])
         return rows
 
-    def scan(self, rows: DataFrame, position: str, scans: Mapping[str, Scan], ties: Sequence[str] = ()) -> DataFrame:
-        """Add one column per scan, along each series in the order of `position` and then `ties`."""
-        cut = self.locate(self.cut_series(rows), position) if self.has_cuts else None
-        return scan_chunks(self.locate(rows, position), self.by, ", ".join([position, *ties]), scans, cut)
-
-    def _overfull(self, handled: DataFrame, chunk_rows: int) -> DataFrame:
-        """A table of the ``_step`` that divides each chunk with too many rows.
-
-        Steps are powers of two, so chunks nest without rounding, and are no finer than doubles are spaced.
-        """
-        contents = {
-            "_n": "greatest(count_if(_delay = 0), count_if(_delay > 0))",
-            "_lo": "double(min(_at + _delay))",
-            "_hi": "double(max(_at + _delay))",
-        }
-        overfull = aggregate(handled, [*self.by, CHUNK], contents).where(f"_n > {2 * chunk_rows} AND _lo < _hi")
-        finest = f"greatest(-_lo, _hi) * {literal(2.0**-53)}, {literal(math.ulp(0.0))}"
-        step = f"pow(2, floor(log2(greatest((_hi - _lo) / _n * {chunk_rows}, {finest}))))"
-        return materialised(overfull.selectExpr(*map(quoted, self.by), CHUNK, f"{step} AS _step"))
+    def scan(
+        self,
+        rows: DataFrame,
+        position: str,
+        scans: Mapping[str, Scan],
+        ties: Sequence[str] = (),
+        chunk_as: str | None = None,
+    ) -> DataFrame:
+        """Add one column per scan, along each series by `position` and then `ties`, and the chunk if it is named."""
+        # Spark would shuffle again for a key that is a double, so the chunk's bits stand in for it.
+        keys, order = [*self.by, "_chunk_id"], ", ".join([position, *ties])
+        dealt = self.locate(rows, position).selectExpr("*", f"xxhash64({CHUNK}) AS _chunk_id").repartition(*keys)
+        totals, outside = _totals(scans)
+        if self.has_cuts:
+            summaries = aggregate(from_same_shuffle(dealt, IS_CUT), keys, {"_start": f"min({CHUNK})", **totals})
+            carried = self._scan_summaries(summaries.drop("_chunk_id"), outside)
+            carried = carried.selectExpr("* EXCEPT (_start)", "xxhash64(_start) AS _chunk_id")
+            scanned = _within(from_same_shuffle(dealt), keys, order, scans).join(carried, keys, "left")
+        else:
+            scanned = with_columns(_within(dealt, keys, order, scans), dict.fromkeys(outside, "NULL"))
+        return with_columns(_merged(scanned, scans), {chunk_as: CHUNK} if chunk_as else {}).drop(CHUNK, "_chunk_id")
+
+    def _scan_summaries(self, summaries: DataFrame, scans: Mapping[str, Scan]) -> DataFrame:
+        if self._of_summaries:
+            return self._of_summaries.scan(summaries, "_start", scans)
+        return _within(summaries, self.by, "_start", scans)
+
+    def _cut_evenly(self, marks: DataFrame, fewest: float, most: float) -> int:
+        """Divide the long series into equal steps of so many marks, and return the marks of the longest."""
+        spark, undelayed = marks.sparkSession, marks.selectExpr("*", "0 AS _delay")
+        extent = [F.expr(f"{value} AS {name}") for name, value in _EXTENT.items()]
+        with_total = undelayed.groupingSets([self.by, []], *self.by).agg(*extent)
+        fetched = with_total.orderBy(F.desc("_marks"), *self.by).take(_FETCHED_SERIES + 1)
+        if not fetched:
+            return 0
+        total, *longest = fetched
+        target = min(max(total["_marks"] / (_CHUNKS_PER_TASK * task_count(spark)), fewest), most)
+        overfull = [series for series in longest if series["_marks"] > _OVERFULL * target]
+        if len(overfull) == _FETCHED_SERIES:
+            self._levels.append(materialised(_steps(aggregate(undelayed, self.by, _EXTENT), target)))
+        elif overfull:
+            self._levels.append(_steps(small_table(spark, overfull, with_total.schema), target))
+        return longest[0]["_marks"]
+
+    def _cut_clusters(self, marks: DataFrame, reach: int, target: float) -> None:
+        """Divide the chunks in which marks crowd, be it when they come or when they leave the window."""
+        handled = self.cut_series(marks).selectExpr("*", f"explode(array_distinct(array(0, {reach}))) AS _delay")
+        while True:
+            extents = aggregate(self.locate(handled, "_at + _delay"), [*self.by, CHUNK], _EXTENT)
+            if (steps := materialised(_steps(extents, target))).isEmpty():
+                return
+            self._levels.append(steps)
+
+
+def _steps(extents: DataFrame, target: float) -> DataFrame:
+    """The ``_step`` that divides each overfull extent into parts of the target size.
+
+    Steps are powers of two, so chunks nest without rounding, and are no finer than doubles are spaced.
+    """
+    finest = f"greatest(-_lo, _hi) * {literal(2.0**-53)}, {literal(math.ulp(0.0))}"
+    step = f"pow(2, floor(log2(greatest((_hi - _lo) / _marks * {literal(target)}, {finest}))))"
+    overfull = extents.where(f"_marks > {literal(_OVERFULL * target)} AND _lo < _hi")
+    return overfull.selectExpr(f"* EXCEPT ({', '.join(_EXTENT)})", f"{step} AS _step")
+
+
+def _within(rows: DataFrame, keys: Sequence[str], order: str, scans: Mapping[str, Scan]) -> DataFrame:
+    window = f"PARTITION BY {', '.join(map(quoted, keys))} ORDER BY {order}"
+    return with_columns(rows, {name: scan.over(scan.value, window) for name, scan in scans.items()})
+
+
+def _totals(scans: Mapping[str, Scan]) -> tuple[dict[str, str], dict[str, Scan]]:
+    """The aggregates that summarise a chunk, and the scans over such summaries."""
+    outside = {f"_outside_{name}": scan for name, scan in scans.items()}
+    totals = {name: f"{scan.function}({scan.value})" for name, scan in outside.items()}
+    return totals, {name: replace(scan, value=name) for name, scan in outside.items()}
+
+
+def _merged(scanned: DataFrame, scans: Mapping[str, Scan]) -> DataFrame:
+    merged = {name: scan.merge(name, f"_outside_{name}") for name, scan in scans.items()}
+    return with_columns(scanned, merged).drop(*(f"_outside_{name}" for name in scans))

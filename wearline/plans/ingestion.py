@@ -11,9 +11,12 @@ from wearline.plans.timeline import publish_timeline
 from wearline.schema import CSV_KINDS, TABLES, TIME
 from wearline.session import cached, concurrently
 from wearline.sources.deliveries import (
+    FILES_PER_LOAD,
     ORIGIN,
     REPEATED_ID,
+    Deliveries,
     first_listings,
+    new_deliveries,
     read_deliveries,
     records_of,
     rejected_records,
@@ -25,35 +28,31 @@ __all__ = ["ingest_csv_files", "csv_to_timeline", "parse_telemetry_csv"]
 
 
 def ingest_csv_files(
-    spark: SparkSession, landing_dir: str, output_dir: str | None = None, *, strict: bool = False
+    spark: SparkSession,
+    landing_dir: str,
+    output_dir: str | None = None,
+    *,
+    strict: bool = False,
+    files_per_load: int = FILES_PER_LOAD,
 ) -> DataFrame:
     """Load each new CSV file of a landing folder into the five typed tables, and return each file id's receipt.
 
     Refused files and rejected records go to a quarantine with their reason; with `strict`, a file that lacks
-    required columns stops the job instead. The receipts are written last and decide what counts as loaded,
-    so a run that was stopped is repeated in full and no id is ever loaded twice: a further file with it is refused.
+    required columns stops the job instead. A backlog is worked off in loads of about `files_per_load` loose files.
+    A load's receipts are written last and are the checkpoint: after a stop only that load is repeated, a loose file
+    with a receipt is never opened again, and no id is ever loaded twice: a further file with it is refused.
     """
     output = output_folder(spark, output_dir)
     receipts = AppendTable(spark, f"{output}/receipts")
     earlier = receipts.batches()
-    deliveries = read_deliveries(spark, landing_dir, seen=receipts.read() if earlier else None)
-    if earlier and deliveries.files.isEmpty():
-        return _per_id(receipts)
-    if strict and (file := deliveries.files.where("status = 'missing_columns'").orderBy("file_id").first()):
-        raise MissingInputError(f"File {file.file_id} of table '{file.kind}' lacks required columns: {file.missing}")
-
-    load = max(earlier, default=-1) + 1
-    with cached(deliveries.records) as records, cached(deliveries.files) as files:
-        tables = {table: records_of(records, table) for table in CSV_KINDS}
-        tables["quarantine/files"] = files.where("status != 'loaded'")
-        tables["quarantine/records"] = rejected_records(records)
-        writes = [partial(AppendTable(spark, f"{output}/{name}").append, rows, load) for name, rows in tables.items()]
-        concurrently(spark, *writes)
-        outcome = {"rows_loaded": "count_if(reason IS NULL)", "rows_rejected": "count(reason)"}
-        counts = aggregate(records, ["file_id"], {"status": "'loaded'", **outcome})
-        counted = files.join(counts, ["file_id", "status"], "left").fillna(0, list(outcome))
-        receipts.append(counted.select(*files.columns, *outcome), load)
-    return _per_id(receipts)
+    loads = new_deliveries(spark, landing_dir, receipts.read() if earlier else None, files_per_load)
+    for load, deliveries in enumerate(loads, start=max(earlier, default=-1) + 1):
+        if strict and (file := deliveries.files.where("status = 'missing_columns'").orderBy("file_id").first()):
+            raise MissingInputError(
+                f"File {file.file_id} of table '{file.kind}' lacks required columns: {file.missing}"
+            )
+        _load(deliveries, output, receipts, load)
+    return receipts.read().where(f"status != '{REPEATED_ID}'").drop("path")
 
 
 def read_ingested(spark: SparkSession, output_dir: str) -> dict[str, DataFrame]:
@@ -86,5 +85,15 @@ def parse_telemetry_csv(spark: SparkSession, landing_dir: str, *, strict: bool =
     return records.selectExpr("file_id", "int(record_no) AS record_no", *TABLES["telemetry"])
 
 
-def _per_id(receipts: AppendTable) -> DataFrame:
-    return receipts.read().where(f"status != '{REPEATED_ID}'").drop("path")
+def _load(deliveries: Deliveries, output: str, receipts: AppendTable, load: int) -> None:
+    spark = receipts.spark
+    with cached(deliveries.records) as records, cached(deliveries.files) as files:
+        tables = {table: records_of(records, table) for table in CSV_KINDS}
+        tables["quarantine/files"] = files.where("status != 'loaded'")
+        tables["quarantine/records"] = rejected_records(records)
+        writes = [partial(AppendTable(spark, f"{output}/{name}").append, rows, load) for name, rows in tables.items()]
+        concurrently(spark, *writes)
+        outcome = {"rows_loaded": "count_if(reason IS NULL)", "rows_rejected": "count(reason)"}
+        counts = aggregate(records, ["file_id"], {"status": "'loaded'", **outcome})
+        counted = files.join(counts, ["file_id", "status"], "left").fillna(0, list(outcome))
+        receipts.append(counted.select(*files.columns, *outcome), load)

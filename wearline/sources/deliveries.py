@@ -7,7 +7,8 @@ A file is looked at once, so senders should give it its final name only when it
 Each id is loaded once. Of new files that share one, a packed file goes first, and then the first by its path.
 """
 
-from collections.abc import Iterable
+import math
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -20,13 +21,15 @@ from wearline.operators.columns import aggregate, union_all
 from wearline.operators.joins import join_skewed
 from wearline.operators.scan import CHUNK, scan_chunks, total_before
 from wearline.schema import CSV_HEADERS, CSV_KINDS, MACHINE, TABLES, TIME
-from wearline.sources.storage import escape_glob, exists, input_files
+from wearline.sources.storage import escape_glob, exists, input_files, listing_by_cores, staged
 from wearline.sources.tables import read_table
 
 REPEATED_ID = "repeated_id"
 ORIGIN = ["file_id", "record_no"]
+FILES_PER_LOAD = 20_000
 
 _COLUMN_TYPES = {name: kind for table in CSV_KINDS for name, kind in TABLES[table].items()}
+_IS_READ_LOOSE = "NOT (is_packed OR is_repeat)"
 _LINE_BREAK = r"r'\r?\n'"
 
 
@@ -38,29 +41,40 @@ class Deliveries:
     records: DataFrame
 
 
-def read_deliveries(spark: SparkSession, landing_dir: str, seen: DataFrame | None = None) -> Deliveries:
-    """Read the landing folder, except the files that `seen` lists with their ``path`` and ``file_id``.
+def read_deliveries(spark: SparkSession, landing_dir: str) -> Deliveries:
+    """Read the whole landing folder.
 
     A file is refused for a 'repeated_id', as 'unknown_kind' or for 'missing_columns', which ``missing`` then lists.
     A record has the columns of all five tables, null where a cell is absent or unreadable, and a ``reason`` if it
     is rejected.
     """
-    packed, text = _packed_files(spark, landing_dir), _loose_text(spark, landing_dir)
-    listings = [] if packed is None else [packed.selectExpr("file_id", "kind", "path", "true AS is_packed")]
-    if text is not None:
-        listings.append(_identify(input_files(text), "uri").selectExpr("* EXCEPT (uri)", "false AS is_packed"))
-    if not listings:
-        raise MissingInputError(f"There are no CSV deliveries in {landing_dir}")
-    listing = _mark_repeats(union_all(listings), seen)
+    packed, text, listing = _discover(spark, landing_dir, seen=None)
+    return _read(packed, text, listing)
 
-    found = []
-    if packed is not None:
-        found.append(_unpack(packed if seen is None else packed.join(seen, "file_id", "left_anti")))
-    if text is not None:
-        found.append(_read_loose(text, listing.where("NOT (is_packed OR is_repeat)")))
-    files, lines = (union_all(parts) for parts in zip(*found))
-    repeats = listing.where("is_repeat").selectExpr("*", f"'{REPEATED_ID}' AS status")
-    return Deliveries(union_all([files, repeats]).select("file_id", "kind", "status", "missing", "path"), _parse(lines))
+
+def new_deliveries(
+    spark: SparkSession, landing_dir: str, seen: DataFrame | None, files_per_load: int = FILES_PER_LOAD
+) -> Iterator[Deliveries]:
+    """`read_deliveries` for the files that `seen` does not list by ``path`` and ``file_id``, load by load.
+
+    Old loose files are listed but never opened: each load names the paths that it reads, about `files_per_load` of
+    them. Packed files all come with the first, and a refused repeat never before the file that took its id. Without
+    `seen` there is at least one load. A load must be used before the next is asked for.
+    """
+    packed, text, listing = _discover(spark, landing_dir, seen)
+    if packed is not None and seen is not None:
+        packed = packed.join(seen, "file_id", "left_anti")
+    if text is None:
+        if seen is None or not listing.isEmpty():
+            yield _read(packed, None, listing)
+        return
+    with staged(listing) as new:
+        n_packed, n_loose = new.selectExpr("count_if(is_packed)", "count_if(NOT is_packed)").first()
+        n_loads = max(math.ceil(n_loose / files_per_load), int(n_packed > 0 or seen is None))
+        for load in range(n_loads):
+            own = new.where(f"if(is_packed, 0, pmod(xxhash64(file_id), {n_loads})) = {load}")
+            paths = [escape_glob(f"{landing_dir}/{file.path}") for file in own.where(_IS_READ_LOOSE).collect()]
+            yield _read(packed if load == 0 and n_packed else None, _lines(spark, paths), own)
 
 
 def records_of(records: DataFrame, table: str) -> DataFrame:
@@ -80,6 +94,28 @@ def first_listings(machine_records: DataFrame) -> DataFrame:
     return first.selectExpr(MACHINE, "listing.model", "listing.age")
 
 
+def _discover(
+    spark: SparkSession, landing_dir: str, seen: DataFrame | None
+) -> tuple[DataFrame | None, DataFrame | None, DataFrame]:
+    """The packed files and the lines of the loose ones, where there are any, and a listing of those not seen."""
+    packed, text = _packed_files(spark, landing_dir), _loose_text(spark, landing_dir)
+    listings = [] if packed is None else [packed.selectExpr("file_id", "kind", "path", "true AS is_packed")]
+    if text is not None:
+        listings.append(_identify(input_files(text), "uri").selectExpr("* EXCEPT (uri)", "false AS is_packed"))
+    if not listings:
+        raise MissingInputError(f"There are no CSV deliveries in {landing_dir}")
+    return packed, text, _mark_repeats(union_all(listings), seen)
+
+
+def _read(packed: DataFrame | None, text: DataFrame | None, listing: DataFrame) -> Deliveries:
+    found = [] if packed is None else [_unpack(packed)]
+    if text is not None:
+        found.append(_read_loose(text, listing.where(_IS_READ_LOOSE)))
+    files, lines = (union_all(parts) for parts in zip(*found))
+    repeats = listing.where("is_repeat").selectExpr("*", f"'{REPEATED_ID}' AS status")
+    return Deliveries(union_all([files, repeats]).select("file_id", "kind", "status", "missing", "path"), _parse(lines))
+
+
 def _headers(columns: Iterable[str]) -> list[str]:
     return [CSV_HEADERS.get(name, name) for name in columns]
 
@@ -112,9 +148,14 @@ def _packed_files(spark: SparkSession, landing_dir: str) -> DataFrame | None:
     return files.selectExpr(*TABLES["csv_files"], "'csv_files.parquet#' || file_id AS path")
 
 
+def _lines(spark: SparkSession, patterns: list[str]) -> DataFrame:
+    with listing_by_cores(spark):
+        return spark.read.schema("line string").text(patterns)
+
+
 def _loose_text(spark: SparkSession, landing_dir: str) -> DataFrame | None:
     try:
-        return spark.read.schema("line string").text(f"{escape_glob(str(landing_dir))}/*/*.csv")
+        return _lines(spark, [f"{escape_glob(str(landing_dir))}/*/*.csv"])
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
@@ -153,18 +194,15 @@ def _identify(rows: DataFrame, uri: str) -> DataFrame:
 
 def _read_loose(text: DataFrame, listing: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The listed files and their lines. A large file is read and numbered block by block."""
-    # Spark applies this filter to its list of files, so where ids ascend, those of earlier runs are not opened.
-    ((lowest,),) = listing.selectExpr("min(file_id)").collect()
     block = f"_metadata.file_block_start AS {CHUNK}"
     lines = _identify(text.selectExpr("line", "_metadata.file_path", block), "file_path")
-    lines = lines.where(f"file_id >= {literal(lowest)}")
     lines = lines.selectExpr("line", "path", CHUNK, "monotonically_increasing_id() AS place")
     lines = join_skewed(lines, listing.select("path"), ["path"], "left_semi")
 
     headers = aggregate(lines.where(f"{CHUNK} = 0"), ["path"], {"header": "min_by(line, place)"})
     files = _check_headers(listing.join(headers, "path", "left"))
     filled = lines.where("line != ''")
-    numbered = scan_chunks(filled, ["path"], "place", {"record_no": total_before("1")}, filled).where("record_no > 0")
+    numbered = scan_chunks(filled, ["path"], "place", {"record_no": total_before("1")}).where("record_no > 0")
     loaded = files.where("status = 'loaded'").select("path", "file_id", "kind", "places")
     return files, join_skewed(numbered.drop("place"), loaded, ["path"]).drop("path")
 
