@@ -7,6 +7,7 @@ from hypothesis import strategies as st
 from tests.support import INF, NAN
 from wearline.operators.columns import small_table
 from wearline.operators.distribution import Contents, Distribution, column_quantiles
+from wearline.operators.ranking import Ranking
 from wearline.plans import exploration, preparation
 
 LEVELS = [0, 0.01, 0.3, 0.5, 0.99, 1]
@@ -61,7 +62,27 @@ def test_cumulative_counts_are_exact(frame, values):
 
 def test_no_range_outgrows_a_task(spark, frame):
     values = Distribution(spark.createDataFrame(frame), ["crowded", "a_third_tied"], max_range_rows=200)
-    assert values.cumulative().groupBy("range_id").count().selectExpr("max(count)").first()[0] <= 400
+    assert values.cumulative().groupBy("range_id", "part").count().selectExpr("max(count)").first()[0] <= 400
+
+
+def test_ten_times_the_scores_bring_no_more_rows_to_the_driver(spark, monkeypatch):
+    frame_type, fetched = type(spark.range(1)), []
+
+    def counting(fetch):
+        def counted(rows):
+            fetched[-1] += len(result := fetch(rows))
+            return result
+
+        return counted
+
+    for name in ("collect", "toArrow"):
+        monkeypatch.setattr(frame_type, name, counting(getattr(frame_type, name)))
+    for n in (20_000, 200_000):
+        fetched.append(0)
+        rows = spark.range(n).selectExpr(f"0.5 + id / {2 * n} AS score", "id % 2 AS y")
+        (metrics,) = Ranking(rows, "y", ["score"], max_range_rows=40).metrics()
+        assert metrics.auc == pytest.approx(0.5 + 1 / n, abs=1e-12)
+    assert 0 < fetched[1] <= fetched[0] < 300
 
 
 def test_ranges_are_closed_and_may_overlap_or_be_empty(spark):

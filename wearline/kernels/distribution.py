@@ -52,7 +52,7 @@ class RangeKernel:
         table = pa.table(
             {
                 "series": np.full(len(n), series),
-                "range_id": np.full(len(n), range_id),
+                "range_id": np.full(len(n), self.ranges["id"][range_id]),
                 "place": np.arange(len(n)),
                 "value": distinct,
                 "n": n,

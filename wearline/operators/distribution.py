@@ -3,7 +3,9 @@
 Spark's `percentile` gathers every distinct value in one task, and so does a window without partitions.
 Here a histogram comes first. It tells exactly how many values lie below each bin, so any range of bins can
 be sorted and accumulated by a task of its own, and a quantile needs only the bin that holds its rank.
-A bin that is too full for a task is divided by a further pass; one full of equal values is a single count.
+A bin full of equal values is a single count. One that is too full for a task is divided: for a quantile by further
+passes of a fixed number of bins, and for cumulative counts into chunks that stay in Spark, with prefix sums over
+them. So the driver holds 128 bins for each binary order of magnitude that occurs, however many values there are.
 """
 
 import math
@@ -18,19 +20,21 @@ from pyspark.sql import DataFrame
 
 from wearline.functions.sql import quoted
 from wearline.kernels.distribution import RangeKernel
-from wearline.operators.columns import aggregate
+from wearline.operators.columns import aggregate, small_table
+from wearline.operators.scan import SeriesLayout, total_before
 from wearline.session import task_count
 
 # A bin holds the values that agree in sign, exponent and the leading bits of the mantissa. Such bins are
 # ordered like their values and need no knowledge of the range.
 _MANTISSA_BITS = 52
 _FIRST_BITS = 7
-# A pass divides the overfull bins into at least this many bins together.
+# A pass divides the overfull bins into about this many bins together.
 _BINS_PER_PASS = 2**15
 # Limits on the values that one task sorts.
 _MIN_RANGE_ROWS = 20_000
-_MAX_RANGE_ROWS = 500_000
+MAX_RANGE_ROWS = 500_000
 
+_PIECE_SCHEMA = "range_id bigint, value array<double>, n array<bigint>, pos array<bigint>"
 _CUMULATIVE_SCHEMA = (
     "series bigint, range_id bigint, place bigint, value double, n bigint, pos bigint, below bigint, pos_below bigint"
 )
@@ -77,7 +81,7 @@ class Distribution:
         subsets: Sequence[str] = ("true",),
         positive: str = "false",
         *,
-        max_range_rows: int = _MAX_RANGE_ROWS,
+        max_range_rows: int = MAX_RANGE_ROWS,
     ):
         fields = [*(f"({flag}) IS TRUE" for flag in (positive, *subsets)), *(f"double({value})" for value in columns)]
         self._rows = rows.selectExpr(*[f"{field} AS _{place}" for place, field in enumerate(fields)])
@@ -91,7 +95,6 @@ class Distribution:
         total = int(self._bins.n.sum())
         self._max_rows = max_range_rows
         self._range_rows = min(max(total // (2 * task_count(rows.sparkSession)), _MIN_RANGE_ROWS), self._max_rows)
-        self.most_ranges = total // self._range_rows + len(every_series)
 
     def values_at(self, ranks: Sequence[Sequence[int]]) -> list[list[float]]:
         """Per series, the values at the given ranks, which count from 0 and must be below its size."""
@@ -133,9 +136,13 @@ class Distribution:
         """One row per distinct ``value`` of one ``series`` or all of them.
 
         ``n`` and ``pos`` count its rows and positives, ``below`` and ``pos_below`` those with smaller values.
-        ``range_id``, of which there are at most `most_ranges`, and ``place`` ascend with the value.
+        ``range_id``, of which there are no more than bins, and the ``place`` within that range ascend with the value.
+        Each ``part`` of a range was sorted by one task.
         """
-        return self._accumulate(self._refine(lambda bins: bins if series is None else bins[bins.series == series]))
+        bins = self._bins if series is None else self._bins[self._bins.series == series]
+        crowded = (bins.n > self._max_rows) & (bins.lo < bins.hi)
+        counted = self._accumulate(bins[~crowded]).selectExpr("*", "0D AS part")
+        return counted.unionByName(self._accumulate_crowded(bins[crowded])) if crowded.any() else counted
 
     def histogram(self, too_coarse: Callable[[pd.DataFrame], pd.Series]) -> pd.DataFrame:
         """Bins from ``lo`` to ``hi`` with the counts of `cumulative`, divided for as long as any is too coarse."""
@@ -149,7 +156,7 @@ class Distribution:
         """The needed bins, divided until each holds a single value or is fine enough, by default for one task."""
         bins, bits = needed(self._bins), _FIRST_BITS
         while (coarse := (too_coarse(bins) if too_coarse else bins.n > self._max_rows) & (bins.lo < bins.hi)).any():
-            parts = max(_BINS_PER_PASS / coarse.sum(), 4 * bins.n[coarse].mean() / self._max_rows, 4)
+            parts = max(_BINS_PER_PASS / coarse.sum(), 4)
             bits = min(bits + math.ceil(math.log2(parts)), _MANTISSA_BITS)
             finer = pd.concat([bins[~coarse], self._divide(bins[coarse], bits)])
             bins = needed(finer.sort_values(["series", "lo"], ignore_index=True))
@@ -176,14 +183,36 @@ class Distribution:
     def _accumulate(self, bins: pd.DataFrame, ranks: dict[int, np.ndarray] | None = None) -> DataFrame:
         neighbours = bins.groupby([bins.series, bins.below.rename("block") // self._range_rows])
         ranges = neighbours.agg({"lo": "min", "hi": "max", "below": "min", "pos_below": "min"}).reset_index()
-        kernel = self._kernel(ranges)
-        pieces = self._rows.mapInArrow(
-            kernel.count_values, "range_id bigint, value array<double>, n array<bigint>, pos array<bigint>"
-        )
+        kernel = self._kernel(ranges.assign(id=self._range_ids(ranges)))
+        pieces = self._rows.mapInArrow(kernel.count_values, _PIECE_SCHEMA)
         return pieces.groupBy("range_id").applyInArrow(lambda own: kernel.accumulate(own, ranks), _CUMULATIVE_SCHEMA)
 
+    def _accumulate_crowded(self, bins: pd.DataFrame) -> DataFrame:
+        """`_accumulate` with each bin as a range of its own, which is a series to scan."""
+        pieces = self._rows.mapInArrow(self._kernel(bins).count_values, _PIECE_SCHEMA)
+        values = pieces.selectExpr("range_id AS bin", "inline(arrays_zip(value, n, pos))")
+        counts = aggregate(values, ["bin", "value"], {"n": "sum(n)", "pos": "sum(pos)"})
+        scans = {"place": total_before("1"), "n_before": total_before("n"), "pos_before": total_before("pos")}
+        layout = SeriesLayout(values, ["bin"], "value", chunk_rows=self._max_rows)
+        starts = bins[["series", "below", "pos_below"]].assign(range_id=self._range_ids(bins))
+        schema = "bin bigint, series bigint, below bigint, pos_below bigint, range_id bigint"
+        starts = small_table(self._rows.sparkSession, starts.reset_index(drop=True).itertuples(), schema)
+        return (
+            layout.scan(counts, "value", scans, chunk_as="part")
+            .join(starts.hint("broadcast"), "bin")
+            .selectExpr(
+                *["series", "range_id", "place", "value", "n", "pos", "part"],
+                *["below + n_before AS below", "pos_below + pos_before AS pos_below"],
+            )
+        )
+
+    def _range_ids(self, ranges: pd.DataFrame) -> np.ndarray:
+        """A range goes by the number of values before it, in its own series and in earlier ones."""
+        before = np.cumsum([0, *(summary.n for summary in self.summaries)])
+        return before[ranges.series.to_numpy(np.int64)] + ranges.below.to_numpy(np.int64)
+
     def _kernel(self, ranges: pd.DataFrame) -> RangeKernel:
-        described = ranges.filter(["series", "lo", "hi", "below", "pos_below"])
+        described = ranges.filter(["id", "series", "lo", "hi", "below", "pos_below"])
         return RangeKernel(self._n_subsets, {name: column.to_numpy() for name, column in described.items()})
 
 

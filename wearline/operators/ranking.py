@@ -14,14 +14,13 @@ from pyspark.sql import functions as F
 from wearline.functions.numeric import kolmogorov_tail, ratio
 from wearline.functions.sql import literal_array, quoted
 from wearline.operators.columns import aggregate, for_every_column, small_table, union_all
-from wearline.operators.distribution import Distribution
+from wearline.operators.distribution import MAX_RANGE_ROWS, Distribution
 from wearline.operators.scan import SeriesLayout, total_before
 from wearline.sources.storage import staged
 
 # A score this little below a threshold still reaches it, where rounding should not decide.
 SCORE_TOLERANCE = 1e-12
 
-_MAX_BROADCAST_RANGES = 1_000_000
 _WIDEST_GAP = "max(abs(try_divide(tp, n_pos) - try_divide(fp, n_neg)))"
 
 
@@ -78,8 +77,17 @@ class Ranking:
     says so, and equal ones enter together. Rows without a finite score or a class are left out.
     """
 
-    def __init__(self, rows: DataFrame, label: str, scores: Sequence[str], subsets: Sequence[str] = ("true",)):
-        self._scores = Distribution(rows.where(f"{quoted(label)} IN (0, 1)"), scores, subsets, f"{quoted(label)} = 1")
+    def __init__(
+        self,
+        rows: DataFrame,
+        label: str,
+        scores: Sequence[str],
+        subsets: Sequence[str] = ("true",),
+        *,
+        max_range_rows: int = MAX_RANGE_ROWS,
+    ):
+        known, positive = rows.where(f"{quoted(label)} IN (0, 1)"), f"{quoted(label)} = 1"
+        self._scores = Distribution(known, scores, subsets, positive, max_range_rows=max_range_rows)
         self.n_pos = [summary.pos for summary in self._scores.summaries]
         self.n_neg = [summary.n - summary.pos for summary in self._scores.summaries]
         self._cumulative: DataFrame | None = None
@@ -182,16 +190,14 @@ class Ranking:
         )
 
     def _numbered(self, series: int) -> DataFrame:
-        """`counts` with the number of ``lower`` distinct scores, and of all of them."""
+        """`counts` with the number of ``lower`` distinct scores, and of all. There are no more ranges than bins."""
         counts = self.counts(series)
         per_range = aggregate(counts, ["series", "range_id"], {"size": "count(*)"}).selectExpr(
             "range_id",
             "sum(size) OVER (PARTITION BY series ORDER BY range_id) - size AS earlier",
             "sum(size) OVER (PARTITION BY series) AS n_points",
         )
-        if self._scores.most_ranges <= _MAX_BROADCAST_RANGES:
-            per_range = F.broadcast(per_range)
-        return counts.join(per_range, "range_id").selectExpr("*", "earlier + place AS lower")
+        return counts.join(F.broadcast(per_range), "range_id").selectExpr("*", "earlier + place AS lower")
 
 
 def auc_by_group(scored: DataFrame, by: Sequence[str], label: str) -> DataFrame:
