@@ -9,6 +9,7 @@ from wearline.errors import DataQualityError, MissingInputError
 from wearline.operators.features import FeatureSpec, build_features, build_row_frame_features
 from wearline.plans import exploration, features
 from wearline.schema import KEY
+from wearline.session import overridden
 from wearline.sources.feature_store import FeatureStore
 from wearline.sources.tables import read_history
 
@@ -146,7 +147,27 @@ class TestFeatureStore:
         assert_same_rows(table.drop("is_new"), features.feature_table(spark, make_folder(telemetry=readings)))
         assert [path.name for path in sorted(tmp_path.glob("features/batch=*"))] == ["batch=0", "batch=1", "batch=2"]
         with pytest.raises(DataQualityError, match="have changed since they were merged"):
-            features.feature_table_upsert(spark, make_folder(telemetry=[*readings, reading(2, 5)]), tmp_path)
+            features.feature_table_upsert(spark, make_folder(telemetry=readings[1:]), tmp_path)
+        with pytest.raises(DataQualityError, match="have changed since they were merged"):
+            altered = make_folder(telemetry=[reading(2, 0, arrived=0), *readings[1:]])
+            features.feature_table_upsert(spark, altered, tmp_path, audit=True)
+
+    def test_a_lagging_log_and_a_row_behind_its_mark_are_merged(self, spark, make_folder, tmp_path, monkeypatch):
+        readings = [reading(1, hour, volt=100.0 + hour, arrived=hour) for hour in (0, 30, 60)]
+        errors = [event(1, hour, "error1", arrived=hour + 1) for hour in (0, 30)]
+        store, plans, enter = FeatureStore(spark, str(tmp_path)), [], FeatureStore._enter
+
+        def note_plan(self, observed, number):
+            plans.append(observed._jdf.queryExecution().executedPlan().toString())
+            enter(self, observed, number)
+
+        monkeypatch.setattr(FeatureStore, "_enter", note_plan)
+        stages = [(readings, errors[:1]), (readings, errors), ([*readings, reading(1, 30, arrived=5)], errors)]
+        with overridden(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+            for telemetry, error_log in stages:
+                store.catch_up(read_history(spark, folder := make_folder(telemetry=telemetry, error_log=error_log)))
+        assert_same_rows(store.read().drop("first_delivery"), features.feature_table(spark, folder))
+        assert plans[1].count("GreaterThan(ingested_at,") == 2 and "observations" not in plans[1]
 
     def test_a_repeated_delivery_changes_nothing(self, store, history, tmp_path):
         for number in (0, 2):

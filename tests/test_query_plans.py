@@ -5,7 +5,7 @@ import re
 import pytest
 
 from wearline.operators.model import predict
-from wearline.operators.timeline import attach_register, merge_history
+from wearline.operators.timeline import TimelineSpec, attach_register, merge_history
 from wearline.plans import audits, evaluation, explanation, exploration, features, preparation, scoring
 from wearline.sources.models import load_model
 from wearline.sources.tables import read_fleet, read_history, read_records
@@ -45,6 +45,21 @@ def test_features_split_the_busy_machine_and_never_shuffle_the_wide_rows(spark,
     assert re.search(r"hashpartitioning\(machine_id#\d+L, _chunk", below)
 
 
+@pytest.mark.parametrize("labels_only", [False, True])
+def test_rows_and_chunk_summaries_share_one_scan_of_the_readings(spark, awkward_dir, labels_only):
+    history = read_history(spark, awkward_dir)
+    rows = features.horizon_labels(spark, awkward_dir) if labels_only else features.fleet_features(history)
+    rows.collect()
+    executed = plan_of(rows).partition("== Initial Plan ==")[0]
+    assert len(re.findall(r"FileScan parquet \[[^]]*volt", executed)) == 1 and "ReusedExchange" in executed
+
+
+def test_event_codes_become_columns_only_after_the_last_shuffle(spark, small_dir):
+    spec = TimelineSpec(error_codes=[f"error{number}" for number in range(300)])
+    plan = plan_of(merge_history(read_history(spark, small_dir), spec))
+    assert "error_error0" in plan and "error_error" not in plan.partition("Join")[2]
+
+
 @pytest.mark.parametrize(
     "job",
     [features.horizon_labels, features.feature_table_row_frames, audits.reading_gap_audit, evaluation.roc_curve],

@@ -2,17 +2,19 @@
 
 Every input is reduced to one row per machine and time before it is joined. A join therefore never
 multiplies rows, and neither a busy machine nor a much-repeated row makes one task larger than the rest.
+
+Events are counted into one map per log, of the codes that occur at a machine and time. Only `widen` gives
+each code a column, after the last shuffle, so the number of codes costs nothing before the table is written.
 """
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from wearline.errors import DataQualityError
-from wearline.functions.sql import literal, quoted
-from wearline.operators.columns import aggregate, fill_defaults, require_columns, union_all, unique_names
+from wearline.functions.sql import literal, literal_array, quoted
+from wearline.operators.columns import aggregate, fill_defaults, require_columns, union_all, unique_names, with_columns
 from wearline.operators.joins import join_by_key, join_by_machine
 from wearline.operators.quality import HAS_KEY, valid_readings
 from wearline.schema import COMPONENTS, ERROR_CODES, FAILURE_FLAG, KEY, MACHINE, SENSORS
@@ -68,13 +70,15 @@ class TimelineSpec:
         return _column_names("maint", self.components)
 
     @property
-    def counters(self) -> dict[str, str]:
-        """Aggregates that count each log's rows per code, and with any code."""
-        counters = {}
-        for prefix, source, names in (("error", "error_id", self.error_columns), ("maint", "comp", self.maint_columns)):
-            counters |= {name: f"count_if({source} = {literal(code)})" for code, name in names.items()}
-            counters[f"{prefix}_count"] = f"count({source})"
-        return counters
+    def code_columns(self) -> dict[str, dict[str, str]]:
+        """For each of the two maps of counts, the name of each code's column."""
+        return {"error_codes": self.error_columns, "maint_codes": self.maint_columns}
+
+
+TOTALS_ONLY = TimelineSpec(error_codes=(), components=())
+
+# Each map of counts, with the log's column of codes and the column that counts rows with any code.
+_LOGS = {"error_codes": ("error_id", "error_count"), "maint_codes": ("comp", "maint_count")}
 
 
 def _column_names(prefix: str, codes: Sequence[str]) -> dict[str, str]:
@@ -82,11 +86,21 @@ def _column_names(prefix: str, codes: Sequence[str]) -> dict[str, str]:
     return dict(zip(codes, unique_names([f"{prefix}_count", *(f"{prefix}_{code}" for code in codes)])[1:]))
 
 
+def _usual_counters() -> dict[str, str]:
+    """An aggregate for each of the few usual codes and for each total, for rows that are merged in a single step."""
+    counters = {}
+    for counts, (source, total) in _LOGS.items():
+        names = TimelineSpec().code_columns[counts]
+        counters |= {name: f"count_if({source} = {literal(code)})" for code, name in names.items()}
+        counters[total] = f"count({source})"
+    return counters
+
+
 _SENSOR_MEANS = {sensor: f"avg({sensor})" for sensor in SENSORS}
 _FAILURE_FACTS = {FAILURE_FLAG: f"coalesce(max({FAILURE_FLAG}), 0)", "failure": "min(failure)"}
-_EVENT_FACTS = _FAILURE_FACTS | TimelineSpec().counters
+_EVENT_FACTS = _FAILURE_FACTS | _usual_counters()
 
-COUNT_COLUMNS = tuple(TimelineSpec().counters)
+COUNT_COLUMNS = tuple(_usual_counters())
 ERROR_COLUMNS = tuple(name for name in COUNT_COLUMNS if name.startswith("error_"))
 MAINT_COLUMNS = tuple(name for name in COUNT_COLUMNS if name.startswith("maint_"))
 TIMELINE_COLUMNS = (*KEY, "model", "age", *SENSORS, *_EVENT_FACTS)
@@ -124,11 +138,30 @@ def flagged_points(telemetry: DataFrame, failure_log: DataFrame) -> DataFrame:
 
 def merge_history(history: History, spec: TimelineSpec = TimelineSpec()) -> DataFrame:
     """The timeline without the register: averaged valid readings and the events at exactly their time."""
-    counters = _numbered(spec.counters)
-    events = aggregate(_events(history), KEY, _FAILURE_FACTS | counters)
+    return widen(merge_sparse(history, spec), spec)
+
+
+def merge_sparse(history: History, spec: TimelineSpec = TimelineSpec()) -> DataFrame:
+    """`merge_history` with the maps ``error_codes`` and ``maint_codes``, null or empty where no listed code occurs."""
+    events = _count_codes(_events(history), spec, _FAILURE_FACTS)
     merged = average_readings(history.telemetry, spec.sensors).join(events, KEY, "left")
-    filled = fill_defaults(merged, dict.fromkeys([FAILURE_FLAG, *counters], 0))
-    return filled.toDF(*KEY, *spec.sensors, *_FAILURE_FACTS, *spec.counters)
+    return fill_defaults(merged, dict.fromkeys([FAILURE_FLAG, *(total for _, total in _LOGS.values())], 0))
+
+
+def widen(rows: DataFrame, spec: TimelineSpec = TimelineSpec()) -> DataFrame:
+    """Replace each map of counts, in its place, by a column for each of its log's listed codes."""
+    columns, dense, wide = spec.code_columns, {}, {}
+    for counts, names in columns.items():
+        codes = f"CAST({literal_array(names)} AS array<string>)"
+        looked_up = f"transform({codes}, code -> coalesce(try_element_at({counts}, code), 0))"
+        dense[counts] = f"if(size({counts}) > 0, {looked_up}, array_repeat(0L, {len(names)}))"
+    for column in rows.columns:
+        if column in columns:
+            wide |= {name: f"{column}[{place}]" for place, name in enumerate(columns[column].values())}
+        else:
+            wide[column] = quoted(column)
+    # Codes can hold any character, so their columns get their names only after the SQL is parsed.
+    return with_columns(rows, dense).selectExpr(*wide.values()).toDF(*wide)
 
 
 def observations(history: History) -> DataFrame:
@@ -151,11 +184,10 @@ def attach_register(merged: DataFrame, machines: DataFrame) -> DataFrame:
     return join_by_machine(merged, machines.select(MACHINE, "model", "age")).select(*KEY, "model", "age", *others)
 
 
-def listed_counts(columns: Mapping[str, str]) -> Column:
-    """A timeline row's counts above 0 as 'code=count,...' in the order of the codes, or null if it has none."""
-    counts = {code: F.col(quoted(columns[code])) for code in sorted(columns)}
-    entries = [F.when(count > 0, F.concat(F.lit(f"{code}="), count)) for code, count in counts.items()]
-    return F.nullif(F.concat_ws(",", *entries), F.lit(""))
+def listed_counts(counts: str) -> str:
+    """A map of counts as 'code=count,...' in the order of the codes, or null if it has none."""
+    entries = f"transform(sort_array(map_entries({counts})), entry -> entry.key || '=' || entry.value)"
+    return f"nullif(array_join({entries}, ','), '')"
 
 
 def merge_uncollapsed(history: History) -> DataFrame:
@@ -187,16 +219,27 @@ def count_events(
 
     Where a list of codes is None, every code in that log gets a column.
     """
-    counters = TimelineSpec(
+    spec = TimelineSpec(
         error_codes=_codes_in(error_log, "error_id") if error_codes is None else error_codes,
         components=_codes_in(maint_log, "comp") if components is None else components,
-    ).counters
-    return aggregate(_coded_events(error_log, maint_log), KEY, _numbered(counters)).toDF(*KEY, *counters)
+    )
+    return widen(_count_codes(_coded_events(error_log, maint_log), spec, {}), spec)
+
 
+def _count_codes(events: DataFrame, spec: TimelineSpec, facts: Mapping[str, str]) -> DataFrame:
+    """Per machine and time: `facts` that may be aggregated twice, and each log's map of listed codes and total.
 
-def _numbered(counters: Mapping[str, str]) -> dict[str, str]:
-    """Codes can hold any character, so their columns get their names only after the SQL is parsed."""
-    return {f"_{place}": counter for place, counter in enumerate(counters.values())}
+    Unlisted codes count only towards the total, so no map outgrows its list.
+    """
+    listed, per_code, per_key = {}, dict(facts), dict(facts)
+    for (counts, (source, total)), names in zip(_LOGS.items(), spec.code_columns.values()):
+        per_code[total] = f"count({source})"
+        per_key |= {counts: "CAST(map() AS map<string, bigint>)", total: f"sum({total})"}
+        if names:
+            listed[counts] = f"if({source} IN ({', '.join(map(literal, names))}), {source}, NULL)"
+            entries = f"collect_list(struct({counts}, {total})) FILTER (WHERE {counts} IS NOT NULL)"
+            per_key[counts] = f"map_from_entries({entries})"
+    return aggregate(aggregate(with_columns(events, listed), [*KEY, *listed], per_code), KEY, per_key)
 
 
 def _raw_merge(history: History) -> DataFrame:

@@ -6,6 +6,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from wearline.functions.sql import array, literal, quoted
+from wearline.operators.columns import with_columns
 from wearline.operators.features import (
     FeatureSpec,
     build_features,
@@ -19,19 +20,23 @@ from wearline.operators.quality import collapse
 from wearline.operators.timeline import (
     ERROR_COLUMNS,
     MAINT_COLUMNS,
+    TOTALS_ONLY,
     History,
     TimelineSpec,
+    attach_register,
     flagged_points,
     listed_counts,
     merge_history,
+    merge_sparse,
     usual_sensors,
+    widen,
 )
-from wearline.plans.timeline import publish_timeline, quarantine_readings
+from wearline.plans.timeline import quarantine_readings
 from wearline.schema import KEY, SENSORS, TIME, WINDOW_HOURS
 from wearline.session import concurrently
 from wearline.sources.feature_store import FeatureStore
 from wearline.sources.reports import write_json
-from wearline.sources.storage import output_folder, write_table
+from wearline.sources.storage import output_folder, staged, write_table
 from wearline.sources.tables import read_fleet, read_history, read_table, read_tables
 
 __all__ = [
@@ -87,12 +92,13 @@ def feature_table_row_frames(spark: SparkSession, data_dir: str, *, window_rows:
 
 
 def feature_table_upsert(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, recent_hours: int = 168
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, recent_hours: int = 168, audit: bool = False
 ) -> DataFrame:
     """Store the feature table as of a week before the latest reading, then merge in everything that arrived since.
 
     Late rows correct the features and labels that they change. ``is_new`` marks the rows that the merge
-    added. A later run on the same folder merges what has been ingested since, and stops if older rows changed.
+    added. A later run on the same folder merges what each table has gained since. With `audit` it also reads all
+    older rows, and stops if any of them changed.
     """
     history = read_history(spark, data_dir)
     store = FeatureStore(spark, output_folder(spark, output_dir))
@@ -100,7 +106,7 @@ def feature_table_upsert(
         ((latest,),) = history.telemetry.selectExpr(f"max({TIME})").collect()
         cutoff = literal(latest - timedelta(hours=recent_hours) if latest else datetime.max)
         store.catch_up(history.where(f"ingested_at < {cutoff}"))
-    store.catch_up(history)
+    store.catch_up(history, audit)
     return store.read().selectExpr("* EXCEPT (first_delivery)", "first_delivery > 0 AS is_new")
 
 
@@ -145,10 +151,10 @@ def horizon_balance(spark: SparkSession, data_dir: str, *, horizons: Sequence[in
 
 
 def fleet_features(
-    history: History, spec: FeatureSpec = FeatureSpec(), timeline: TimelineSpec = TimelineSpec()
+    history: History, spec: FeatureSpec = FeatureSpec(), timeline: TimelineSpec = TOTALS_ONLY
 ) -> DataFrame:
     """The feature table of a fleet's history, not yet stored."""
-    return build_features(merge_history(history, timeline), spec, measure_layout(history.telemetry, spec))
+    return build_features(merge_sparse(history, timeline), spec, measure_layout(history.telemetry, spec))
 
 
 def publish_onboarded(
@@ -165,13 +171,16 @@ def publish_onboarded(
     tells which timeline column counts which code, and ``feature_names.json`` the order of the features.
     """
     spark, columns = machines.sparkSession, TimelineSpec.of(history, sensors, error_codes, components)
-    spec = FeatureSpec(sensors=columns.sensors)
-    by_code = {"error_codes": columns.error_columns, "maint_codes": columns.maint_columns}
-    timeline = publish_timeline(history, machines, output, spec=columns)
-    inputs = map(quoted, [*KEY, *spec.sensors, spec.failure_flag, *spec.error_columns, *spec.maint_columns])
-    listed = timeline.select(*inputs, *(listed_counts(names).alias(name) for name, names in by_code.items()))
-    ordered = map(quoted, [*KEY, *by_code, *spec.features, spec.label])
-    table = build_features(listed, spec, keep=list(by_code)).select(*ordered)
+    spec, by_code = FeatureSpec(sensors=columns.sensors), columns.code_columns
+    ordered = list(map(quoted, [*KEY, *by_code, *spec.features, spec.label]))
+    with staged(attach_register(merge_sparse(history, columns), machines)) as sparse:
+        listed = with_columns(sparse, {counts: listed_counts(counts) for counts in by_code})
+        table, *_ = concurrently(
+            spark,
+            lambda: write_table(build_features(listed, spec, keep=list(by_code)).select(ordered), f"{output}/features"),
+            lambda: write_table(widen(sparse, columns), f"{output}/timeline"),
+            lambda: quarantine_readings(history.telemetry, output, columns.sensors),
+        )
     write_json(spark, by_code, f"{output}/event_columns.json")
     write_json(spark, spec.features, f"{output}/feature_names.json")
-    return write_table(table, f"{output}/features")
+    return table
