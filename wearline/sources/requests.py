@@ -30,7 +30,7 @@ def parse_requests(
     The reasons for a refusal are, in this order: 'bad_json', 'bad_records', 'bad_value', 'bad_threshold' and
     'empty_records'. A refused request keeps its ``body``. A record is an array of the features' values.
     """
-    _allow_repeated_names(requests.sparkSession)
+    allow_repeated_names(requests.sparkSession)
     # Spark stops reading after the first JSON value. Following the body with its own hash inside an array
     # shows whether anything else came after it.
     sealed = requests.dropDuplicates([REQUEST_ID]).selectExpr(
@@ -61,7 +61,7 @@ def parse_requests(
     )
 
 
-def _allow_repeated_names(spark: SparkSession) -> None:
+def allow_repeated_names(spark: SparkSession) -> None:
     """Of a member name that a request repeats, the last counts. Spark has only a session setting for that."""
     if spark.conf.get(_REPEATED_NAMES, "true").lower() != "true":
         raise SettingError(f"Valid requests would be refused while {_REPEATED_NAMES} is false")

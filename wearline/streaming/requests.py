@@ -1,19 +1,33 @@
-"""Live jobs on scoring requests, which a queue delivers at least once and in any order."""
+"""Live jobs on scoring requests, which a queue delivers at least once and in any order.
+
+They keep no stream state. A ledger of files tells a redelivery from a new request, however late it comes.
+"""
+
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from wearline.functions.temporal import hour_start
 from wearline.operators.columns import aggregate
 from wearline.operators.model import SERVED_MODEL, RiskModel, predict
-from wearline.session import cached
+from wearline.session import cached, concurrently
 from wearline.sources import requests
-from wearline.sources.incremental import AppendTable
+from wearline.sources.incremental import AppendTable, UpsertTable
 from wearline.sources.models import load_model
-from wearline.streaming.runtime import LiveJob, StreamOptions, for_each_batch, keep_current, read_arrivals
+from wearline.streaming.ledger import IdLedger
+from wearline.streaming.runtime import LiveJob, StreamOptions, for_each_batch, read_arrivals
 
 __all__ = ["score_stream", "stream_request_monitor"]
 
+_HOURLY_COUNTS = {
+    "n_requests": "count_if(status != 'ok' OR record_idx = 0)",
+    "n_refused": "count_if(status != 'ok')",
+    "n_records": "count(record_idx)",
+    "n_alerts": "count_if(pred = 1)",
+}
+
 
 def score_stream(
     spark: SparkSession,
@@ -29,14 +43,15 @@ def score_stream(
     results = AppendTable(spark, f"{output_dir}/results")
     quarantine = AppendTable(spark, f"{output_dir}/quarantine/requests")
 
-    def answer(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch) as parsed:
-            results.append(requests.answer_requests(parsed, model), batch_id)
-            quarantine.append(requests.refused_requests(parsed), batch_id)
+    def answer(parsed: DataFrame, batch_id: int) -> None:
+        results.append(requests.answer_requests(parsed, model), batch_id)
         results.compact(batch_id)
 
-    arriving = _new_requests(spark, landing_dir, model, options)
-    return LiveJob([for_each_batch(arriving, answer, output_dir, "results", options)], results)
+    def refuse(parsed: DataFrame, batch_id: int) -> None:
+        quarantine.append(requests.refused_requests(parsed), batch_id)
+
+    arriving = read_arrivals(spark, landing_dir, "predict_requests", options)
+    return LiveJob([_handle_once(arriving, model, [answer, refuse], output_dir, "results", options)], results)
 
 
 def stream_request_monitor(
@@ -49,26 +64,36 @@ def stream_request_monitor(
     options: StreamOptions = StreamOptions(),
 ) -> LiveJob:
     """Keep ``hourly_requests`` current: requests, refusals, scored records, alerts and mean risk per hour."""
-    model = load_model(spark, model_dir, model_name)
-    records = requests.request_records(_new_requests(spark, landing_dir, model, options), model.features)
-    scored = predict(records, model, "threshold").selectExpr("*", f"{hour_start('received_at')} AS hour_start")
-    figures = {
-        "n_requests": "count_if(status != 'ok' OR record_idx = 0)",
-        "n_refused": "count_if(status != 'ok')",
-        "n_records": "count(record_idx)",
-        "n_alerts": "count_if(pred = 1)",
-        "mean_proba": "avg(if(status = 'ok', proba, NULL))",
-    }
-    keys = ["hour_start"]
-    query, hourly = keep_current(aggregate(scored, keys, figures), keys, output_dir, "hourly_requests", options)
-    return LiveJob([query], hourly)
-
-
-def _new_requests(spark: SparkSession, landing_dir: str, model: RiskModel, options: StreamOptions) -> DataFrame:
-    """Each request the first time that it arrives, parsed. The state holds nothing but the ids seen."""
+    model, keys = load_model(spark, model_dir, model_name), ["hour_start"]
+    merge = {name: f"sum({name})" for name in _HOURLY_COUNTS}
+    merge["mean_proba"] = "try_divide(sum(mean_proba * n_records), sum(n_records))"
+    hourly = UpsertTable(spark, f"{output_dir}/hourly_requests", keys, options.batches_per_snapshot, merge=merge)
+
+    def count(parsed: DataFrame, batch_id: int) -> None:
+        scored = predict(requests.request_records(parsed, model.features), model, "threshold")
+        timed = scored.selectExpr("*", f"{hour_start('received_at')} AS hour_start")
+        figures = _HOURLY_COUNTS | {"mean_proba": "avg(if(status = 'ok', proba, NULL))"}
+        hourly.upsert(aggregate(timed, keys, figures), batch_id)
+
     arriving = read_arrivals(spark, landing_dir, "predict_requests", options)
-    # On a stream, Spark drops duplicates only after the shuffle. Dropping those within each run of rows first
-    # keeps a storm of redeliveries from landing on one task.
-    is_first_copy = F.pandas_udf(lambda ids: ~ids.duplicated(), "boolean").asNondeterministic()
-    thinned = arriving.where(is_first_copy(requests.REQUEST_ID))
-    return requests.parse_requests(thinned, model.features, model.threshold)
+    return LiveJob([_handle_once(arriving, model, [count], output_dir, "hourly_requests", options)], hourly)
+
+
+def _handle_once(
+    arriving: DataFrame,
+    model: RiskModel,
+    handlers: Sequence[Callable[[DataFrame, int], None]],
+    output_dir: str,
+    name: str,
+    options: StreamOptions,
+) -> StreamingQuery:
+    """Start giving the handlers each request, parsed, with the number of the first batch that it arrives in."""
+    spark, path = arriving.sparkSession, f"{output_dir}/ledgers/{name}"
+    ledger = IdLedger(spark, path, requests.REQUEST_ID, "received_at", options.batches_per_snapshot)
+    requests.allow_repeated_names(spark)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        with cached(requests.parse_requests(ledger.unseen(batch, batch_id), model.features, model.threshold)) as parsed:
+            concurrently(spark, *(partial(write, parsed, batch_id) for write in [*handlers, ledger.record]))
+
+    return for_each_batch(arriving, handle, output_dir, name, options)
