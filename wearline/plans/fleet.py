@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wearline.functions.temporal import epoch_micros
 from wearline.operators import evaluation
+from wearline.operators.calibration import calibrate, calibration_quality, fit_calibration
 from wearline.operators.columns import aggregate
 from wearline.operators.explain import with_top_feature
 from wearline.operators.features import (
@@ -23,15 +24,24 @@ from wearline.operators.lead_times import warnings_before
 from wearline.operators.model import SERVED_MODEL, RiskModel, predict
 from wearline.operators.quality import valid_readings
 from wearline.operators.ranking import auc_by_group
+from wearline.operators.sampling import IS_TEST, IS_TRAIN, split_chronologically
 from wearline.operators.scan import SeriesLayout, previous_value, total_before
 from wearline.operators.timeline import average_readings, flagged_points
 from wearline.plans.features import fleet_features
 from wearline.schema import KEY, LABEL, MACHINE, TIME
-from wearline.sources.models import load_model
-from wearline.sources.storage import materialised, output_folder, write_table
+from wearline.sources.models import load_model, save_calibration
+from wearline.sources.reports import write_json
+from wearline.sources.storage import materialised, output_folder, staged, write_table
 from wearline.sources.tables import read_history, read_table, read_tables
 
-__all__ = ["fleet_risk_backfill", "fleet_latest_risk", "fleet_backtest", "fleet_alert_episodes", "failure_lead_times"]
+__all__ = [
+    "fleet_risk_backfill",
+    "fleet_latest_risk",
+    "fleet_backtest",
+    "calibrate_fleet_risk",
+    "fleet_alert_episodes",
+    "failure_lead_times",
+]
 
 
 def fleet_risk_backfill(
@@ -66,7 +76,7 @@ def fleet_latest_risk(
         features = build_latest_features(readings, latest_times(readings))
     latest = with_top_feature(predict(features, model), model)
     rated = materialised(latest.selectExpr(*KEY, "proba", "pred", "top_feature", "top_effect", "0 AS fleet"))
-    layout = SeriesLayout(rated, ["fleet"], "-proba")
+    layout = SeriesLayout(rated, ["fleet"], "-proba", ties=[MACHINE])
     ranked = layout.scan(rated, "-proba", {"ahead": total_before("1")}, ties=[MACHINE])
     return ranked.join(machines.select(MACHINE, "model", "age"), MACHINE, "left").selectExpr(
         *KEY, "model", "age", "proba", "pred", "ahead + 1 AS risk_rank", "top_feature", "top_effect"
@@ -92,6 +102,33 @@ def fleet_backtest(
     )
 
 
+def calibrate_fleet_risk(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    test_size: float = 0.2,
+    model_dir: str | None = None,
+    model_name: str = SERVED_MODEL,
+) -> DataFrame:
+    """Turn a saved model's scores into failure probabilities that hold for this fleet, and judge them on later rows.
+
+    A model fitted with class weights, or to another fleet, ranks well but overstates or understates the risk. The
+    correction is learned from the earliest rows whose outcome is known, one horizon before the latest `test_size`
+    of them, which are returned; with nothing to learn from there are none. Writes ``calibration.parquet`` for
+    `load_calibration`, ``calibrated_risk`` and ``calibration_quality.json``.
+    """
+    predictions = _predict_history(spark, data_dir, load_model(spark, model_dir or data_dir, model_name))
+    output = output_folder(spark, output_dir)
+    with staged(predictions.where("complete").select(*KEY, LABEL, "proba")) as known:
+        rows = split_chronologically(known, test_size)
+        correction = save_calibration(fit_calibration(rows.where(IS_TRAIN), LABEL), output)
+        corrected = calibrate(rows.where(IS_TEST).select(known.columns), correction).where("calibrated IS NOT NULL")
+        test = write_table(corrected, f"{output}/calibrated_risk")
+    write_json(spark, calibration_quality(test, LABEL).first().asDict(), f"{output}/calibration_quality.json")
+    return test
+
+
 def fleet_alert_episodes(
     spark: SparkSession, data_dir: str, *, model_dir: str | None = None, model_name: str = SERVED_MODEL
 ) -> DataFrame:

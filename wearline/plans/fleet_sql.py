@@ -41,6 +41,23 @@ FROM (SELECT model, count(DISTINCT machine_id) AS n_machines, count(*) AS n_rows
 JOIN ({areas("outcomes", "model")}) USING (model)
 """
 
+# From the lowest score up, each step is the longest run of scores with the lowest failure share.
+CALIBRATED_TEST_RISK = f"""
+WITH RECURSIVE known AS MATERIALIZED (
+    SELECT {_KEY}, fail_next_14d, proba FROM ({RISK_HISTORY}) JOIN ({HORIZON_LABELS}) USING ({_KEY}) WHERE complete_14d),
+cutoff AS (SELECT datetime FROM known QUALIFY row_number() OVER (ORDER BY datetime) = (4 * count(*) OVER () + 4) // 5),
+totals AS MATERIALIZED (
+    SELECT proba, sum(count(*)) OVER (ORDER BY proba) AS n, sum(sum(fail_next_14d)) OVER (ORDER BY proba) AS failed
+    FROM known WHERE datetime + INTERVAL 336 HOURS <= (FROM cutoff) GROUP BY proba),
+steps(n, failed, from_proba, calibrated) AS (
+    SELECT 0::HUGEINT, 0::HUGEINT, NULL::DOUBLE, NULL::DOUBLE
+    UNION ALL
+    (SELECT t.n, t.failed, if(s.n = 0, -1, min(t.proba) OVER ()), (t.failed - s.failed) / (t.n - s.n) AS share
+     FROM steps s JOIN totals t ON t.n > s.n QUALIFY row_number() OVER (ORDER BY share, t.n DESC) = 1))
+SELECT {_KEY}, fail_next_14d, proba, calibrated
+FROM (FROM known WHERE datetime > (FROM cutoff)) ASOF JOIN (FROM steps WHERE n > 0) ON proba + 1e-12 >= from_proba
+"""
+
 ALERT_EPISODES = f"""
 SELECT machine_id, min(datetime) AS started_at, max(datetime) AS ended_at, count(*) AS n_readings,
        max(proba) AS peak_proba,

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 
 from wearline.errors import ModelError
 from wearline.functions.sql import literal
+from wearline.operators.calibration import STEP_SCHEMA
 from wearline.operators.columns import small_table
 from wearline.operators.model import DEFAULT_THRESHOLD, SERVED_MODEL, RiskModel
 from wearline.operators.preprocess import FeatureScale, Scales
@@ -89,6 +90,18 @@ def load_scales(spark: SparkSession, path: str) -> Scales:
     return tuple(FeatureScale(**entry) for entry in entries)
 
 
+def save_calibration(correction: DataFrame, folder: str) -> DataFrame:
+    """Write the steps that `fit_calibration` found, and return them as stored."""
+    return write_table(correction, f"{folder}/calibration.parquet")
+
+
+def load_calibration(spark: SparkSession, folder: str) -> DataFrame:
+    """Read what `save_calibration` wrote, for `calibrate` to apply to any scores of the same model."""
+    if not exists(spark, f"{folder}/calibration.parquet/_SUCCESS"):
+        raise ModelError(f"{folder} has no saved calibration")
+    return spark.read.schema(STEP_SCHEMA).parquet(f"{folder}/calibration.parquet")
+
+
 def _read_rows(spark: SparkSession, folder: str, table: str, name: str | None) -> list[Row]:
     path = f"{folder}/{table}.parquet"
     if not exists(spark, path):
