@@ -20,6 +20,8 @@ from wearline.plans import (
     fleet_sql,
     ingestion,
     ingestion_sql,
+    pipelines,
+    pipelines_sql,
     preparation,
     preparation_sql,
     scoring,
@@ -73,6 +75,7 @@ EQUIVALENT_SQL = {
     preparation.winsor_ks_report: preparation_sql.CAPPING_EFFECT,
     preparation.chronological_split: preparation_sql.SPLIT_BY_TIME,
     preparation.class_weights: preparation_sql.BALANCED_WEIGHTS,
+    pipelines.export_saved_models: pipelines_sql.PREDICTIONS_OF_EACH_MODEL,
     scoring.align_features: scoring_sql.ALIGNED_RECORDS,
     scoring.score_batch: scoring_sql.RECORD_PREDICTIONS,
     scoring.top_risk: scoring_sql.RISKIEST_RECORDS,
@@ -95,6 +98,7 @@ EQUIVALENT_SQL = {
     fleet.fleet_risk_backfill: fleet_sql.RISK_HISTORY,
     fleet.fleet_latest_risk: fleet_sql.LATEST_RISK,
     fleet.fleet_backtest: fleet_sql.BACKTEST_BY_MAKE,
+    fleet.calibrate_fleet_risk: fleet_sql.CALIBRATED_TEST_RISK,
     fleet.fleet_alert_episodes: fleet_sql.ALERT_EPISODES,
     fleet.failure_lead_times: fleet_sql.WARNINGS_BEFORE_FAILURES,
 }

@@ -17,6 +17,7 @@ from wearline.plans import (
     features,
     fleet,
     ingestion,
+    pipelines,
     preparation,
     scoring,
     selection,
@@ -30,7 +31,7 @@ from wearline.streaming.runtime import LiveJob
 
 _MODULES = (
     *(ingestion, timeline, audits, exploration, features, selection, preparation),
-    *(training, tuning, scoring, evaluation, explanation, fleet, requests, readings),
+    *(training, tuning, pipelines, scoring, evaluation, explanation, fleet, requests, readings),
 )
 JOBS: dict[str, Callable] = {name: getattr(module, name) for module in _MODULES for name in module.__all__}
 

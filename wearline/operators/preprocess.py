@@ -61,6 +61,12 @@ def fit_subset_scales(rows: DataFrame, features: Sequence[str], subsets: Sequenc
     return [tuple(islice(scales, len(present))) for _ in subsets]
 
 
+def fit_moments(rows: DataFrame, features: Sequence[str]) -> Scales:
+    """`fit_scales` in a single pass, with the mean to fill gaps. A feature without any value is a constant 0."""
+    summaries = Distribution(rows, list(map(quoted, features))).summaries
+    return tuple(_scale(name, summary, summary.mean or 0.0) for name, summary in zip(features, summaries))
+
+
 def _scale(feature: str, values: Summary, median: float = 0.0) -> FeatureScale:
     """Combine the moments of a column's values with those of the medians that fill its gaps."""
     if values.lo == values.hi:
