@@ -1,6 +1,7 @@
 import random
 from collections import Counter
 from fractions import Fraction
+from itertools import cycle, islice
 
 import pytest
 from hypothesis import given, strategies
@@ -12,7 +13,7 @@ from wearline.llm.mixing import MixRule, mix_sources, repeating_weights
 from wearline.session import overridden
 
 SOURCED = "doc_id long, text string, source string"
-RULE = MixRule(shards=5, block_words=16, min_blocks=10)
+RULE = MixRule(shards=5, block_words=16)
 
 
 @pytest.fixture(scope="module")
@@ -61,6 +62,27 @@ def test_the_mix_meets_its_targets_in_every_shard_and_repeats_words_evenly(docs)
         assert max(uses.values()) <= min(fewest + 1, 3)
 
 
+def test_a_tiny_source_changes_neither_the_block_size_nor_the_other_sources(spark, docs):
+    weights, total = {"a": 1, "é": 1, "tiny": 1}, sum(len((row.text or "").split()) for row in docs.collect())
+    with_tiny = docs.union(table(spark, [(999, "two words", "tiny")], SOURCED))
+    before = mix_sources(docs, weights, MixRule(block_words=500))
+    after = mix_sources(with_tiny, weights, MixRule(block_words=500, budget=(total + 6) / (total + 2)))
+    taken = [dict(mixture.usage.select("doc_id", "taken").collect()) for mixture in (before, after)]
+    assert after.block_words == 500 and taken[1].pop(999) == 6
+    assert sum(abs(taken[0][doc_id] - words) for doc_id, words in taken[1].items()) <= 2
+
+
+def test_what_is_taken_equals_going_round_the_ring_word_by_word(docs):
+    own = docs.where("source = 'é'").selectExpr("*", "'old' AS shard", "'old' AS position", "'old' AS n_words")
+    mixture = mix_sources(own, {"é": 1}, MixRule(budget=1.7, shards=3, block_words=50))
+    stream = " ".join(row.text for row in mixture.documents.orderBy("position").collect()).split()
+    corpus = [word for row in own.collect() for word in row.text.split()]
+    walked = list(islice(cycle(stream[: len(corpus)]), round(1.7 * len(corpus))))
+    assert sorted(stream[: len(corpus)]) == sorted(corpus) and stream == walked
+    taken = dict(mixture.usage.where("size > 0").select("doc_id", "taken").collect())
+    assert taken == Counter(int(word.partition(":")[0]) for word in walked)
+
+
 def test_only_the_seed_changes_what_is_taken(spark, docs):
     def taken(rows, rule):
         return dict(mix_sources(rows, {"a": 1, None: 1}, rule).usage.select("doc_id", "taken").collect())

@@ -4,7 +4,8 @@ Each source's documents are laid end to end in a seeded order, as a ring that is
 Every shard of the mix has the same number of blocks, give or take one, and they go to the sources by highest
 quotients. A source then fills its quotas with successive blocks from a seeded first one, going round again if its
 target exceeds its size. So every word of a source is taken equally often, give or take once, each shard has the
-proportions of the whole, and a document is cut only where a quota begins or ends.
+proportions of the whole, and a document is cut only where a quota begins or ends. A source's last block ends at its
+target, so every target is met to the word, however small the source is beside a block.
 
 Places on the ring come from running sums within ranges of the seeded order plus the totals of earlier ranges, so
 a large source is never sorted in one task. The copies of a repeated row lie on the ring in runs of bounded length,
@@ -12,10 +13,10 @@ so they are spread over tasks too. Results do not depend on partitioning.
 
 Odd input: a null text has size 0, and nothing is taken of it. Null is a source like any other, ordered last.
 Repeated rows are documents of their own; if they agree in doc_id, source and text but not elsewhere, any of them
-stands for all. Added columns replace input columns of the same name.
+stands for all. A very long text may span several quotas, and an empty table gives an empty mix.
+Added columns replace input columns of the same name.
 """
 
-import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import cycle, islice
@@ -41,20 +42,16 @@ _RUN_COPIES = 4096
 
 @dataclass(frozen=True)
 class MixRule:
-    """The mix has `budget` times the words of the corpus in `shards` parts, and no word more than `max_epochs` times.
-
-    A block has `block_words` words, or fewer if the smallest target would else have under `min_blocks` of them.
-    """
+    """The mix has `budget` times the corpus's words in `shards` parts, and no word more than `max_epochs` times."""
 
     budget: float = 1.0
     max_epochs: int = 3
     shards: int = 8
     block_words: int = 2048
-    min_blocks: int = 500
     seed: int = 0
 
     def __post_init__(self) -> None:
-        if self.budget < 0 or min(self.max_epochs, self.shards, self.block_words, self.min_blocks) < 1:
+        if self.budget < 0 or min(self.max_epochs, self.shards, self.block_words) < 1:
             raise ValueError(f"The budget must not be negative, and all counts must be positive: {self}")
 
 
@@ -83,8 +80,8 @@ def mix_sources(docs: DataFrame, weights: Weights, rule: MixRule = MixRule()) ->
     """Mix documents by their ``source``. A source that a mapping of weights does not name gets nothing."""
     sized = docs.select(_row_key().alias("key"), F.expr(word_count("text", SPACED_WORD)).alias("size"))
     units = stored(sized.groupBy("key", "size").agg(F.count("*").alias("copies"))).selectExpr("*", "key.source")
-    block_words, sources, quotas = _apportion(units, weights, rule)
-    placed = _placed(units, sources, block_words, rule)
+    sources, quotas = _apportion(units, weights, rule)
+    placed = _placed(units, sources, rule)
     laps = range(-1, rule.max_epochs)
     # Lap -1 holds the end of the one document that the first block cuts in two.
     starts = [f"place + {lap} * source_size" for lap in laps]
@@ -92,7 +89,7 @@ def mix_sources(docs: DataFrame, weights: Weights, rule: MixRule = MixRule()) ->
     usage = placed.selectExpr("key.id AS doc_id", "source", "size", "source_size", "target", f"{taken} AS taken")
     uses = placed.selectExpr("key", "source", "size", "length", f"explode(array({', '.join(starts)})) AS start")
     documents = _cut_documents(_originals(docs, units), _pieces(uses, quotas, rule))
-    return Mixture(block_words, quotas.select("source", "shard", "blocks"), usage, documents)
+    return Mixture(rule.block_words, quotas.select("source", "shard", "blocks"), usage, documents)
 
 
 def _row_key() -> Column:
@@ -105,8 +102,8 @@ def _originals(docs: DataFrame, units: DataFrame) -> DataFrame:
     return keyed if units.where("copies > 1").isEmpty() else keyed.dropDuplicates([KEY])
 
 
-def _apportion(units: DataFrame, weights: Weights, rule: MixRule) -> tuple[int, DataFrame, DataFrame]:
-    """The block size, each source's target and the length taken of it, and each quota's range in that length."""
+def _apportion(units: DataFrame, weights: Weights, rule: MixRule) -> tuple[DataFrame, DataFrame]:
+    """Each source's target and the length taken of it, and each quota's range in that length."""
     spark, most = units.sparkSession, _MAX_QUOTAS // rule.shards
     size_of = dict(units.groupBy("source").agg(F.expr("sum(size * copies)")).limit(most + 1).collect())
     if len(size_of) > most:
@@ -117,12 +114,12 @@ def _apportion(units: DataFrame, weights: Weights, rule: MixRule) -> tuple[int,
     votes = weights(names) if callable(weights) else [weights.get(name, 0) for name in names]
     targets = capped_shares(rule.budget * int(sizes.sum()), votes, ceilings.tolist())
 
-    block_words = int(np.clip(min(filter(None, targets), default=0) // rule.min_blocks, 1, rule.block_words))
-    n_blocks = round(math.fsum(targets) / block_words)
+    lengths = np.rint(targets).astype(np.int64)
+    blocks = (-(-lengths // rule.block_words)).tolist()
     # A shard's quotas are the seats that it adds to the shards before it, so rounding errors do not pile up.
-    seats = [sainte_lague(targets, n_blocks * shard // rule.shards) for shard in range(rule.shards + 1)]
+    seats = [sainte_lague(blocks, sum(blocks) * shard // rule.shards) for shard in range(rule.shards + 1)]
     seats = np.array(seats, np.int64)
-    borders = np.minimum(seats * block_words, ceilings)
+    borders = np.minimum(seats * rule.block_words, lengths)
     source = pa.array(names, pa.string())
     sources = {"source": source, "source_size": sizes, "target": np.array(targets), "length": borders[-1]}
     quotas = {
@@ -133,7 +130,7 @@ def _apportion(units: DataFrame, weights: Weights, rule: MixRule) -> tuple[int,
         "quota_stop": borders[1:].ravel(),
         "length": np.tile(borders[-1], rule.shards),
     }
-    return block_words, spark.createDataFrame(pa.table(sources)), spark.createDataFrame(pa.table(quotas))
+    return spark.createDataFrame(pa.table(sources)), spark.createDataFrame(pa.table(quotas))
 
 
 def _join_by_source(rows: DataFrame, facts: DataFrame, *keys: str) -> DataFrame:
@@ -142,7 +139,7 @@ def _join_by_source(rows: DataFrame, facts: DataFrame, *keys: str) -> DataFrame:
     return left.join(right, ["source", *keys]).withColumn("source", F.col("source")[0])
 
 
-def _placed(units: DataFrame, sources: DataFrame, block_words: int, rule: MixRule) -> DataFrame:
+def _placed(units: DataFrame, sources: DataFrame, rule: MixRule) -> DataFrame:
     """Each input row with its source's columns and its place on the ring, counted from the source's first block."""
     range_bits = (8 * task_count(units.sparkSession)).bit_length()
     runs = units.selectExpr("*", f"explode(sequence(0, copies - 1, {_RUN_COPIES})) AS first_copy")
@@ -155,7 +152,7 @@ def _placed(units: DataFrame, sources: DataFrame, block_words: int, rule: MixRul
     by_draw = Window.partitionBy("source", "part").orderBy("draw", "key", "first_copy")
     drawn = drawn.withColumn("before", F.sum("words").over(by_draw) - F.col("words"))
 
-    ring = "greatest(source_size, 1)"
+    ring, block_words = "greatest(source_size, 1)", rule.block_words
     first_block = f"pmod(xxhash64({rule.seed}, source), ({ring} + {block_words - 1}) div {block_words})"
     place = f"pmod(part_start + before + copy * size - {first_block} * {block_words}, {ring})"
     located = _join_by_source(_join_by_source(drawn, parts, "part"), F.broadcast(sources))
