@@ -1,5 +1,8 @@
 """The damaged license notices here are made up for the tests."""
 
+import random
+from collections import defaultdict
+
 import pytest
 
 from tests.llm.corpus import assert_clashing_columns_kept, texts_table, with_clashing_columns, words
@@ -45,6 +48,59 @@ def test_neighbouring_diagonals_merge_and_spans_are_verified(spark, max_broadcas
     assert matches_of(spark, list(map(" ".join, texts)), templates=templates, rule=rule) == list(expected)
 
 
+def voted_by_hand(text, template):
+    """The matches of one template, from comparing every three words of the text with every three of the template."""
+    diagonals = defaultdict(list)
+    for start in range(len(text) - 2):
+        for place in range(len(template) - 2):
+            if text[start : start + 3] == template[place : place + 3]:
+                diagonals[start - place].append((start, place))
+    exact = [diagonals.pop(d) for d in sorted(diagonals) if len(diagonals[d]) == len(template) - 2]
+    bands = []
+    for diagonal in sorted(diagonals):
+        if not any(diagonal - drift in diagonals for drift in range(1, 7)):
+            bands.append([])
+        bands[-1] += diagonals[diagonal]
+    for votes in exact + bands:
+        (first, place), *later = sorted(votes)
+        start, agreed = first, 3
+        for vote in later:
+            if (gain := min(3, vote[0] - start, vote[1] - place)) > 0:
+                (start, place), agreed = vote, agreed + gain
+        if (similarity := agreed / max(len(template), start + 3 - first)) >= 0.85:
+            yield first, start + 3, "own", similarity, votes in exact
+
+
+def test_randomly_edited_notices_get_the_matches_of_brute_force(spark):
+    rng, texts = random.Random(6), []
+    for number in range(300):
+        text = list(NOTICE)
+        for _ in range(number % 6):
+            place = rng.randrange(len(text))
+            text[place : place + rng.randrange(3)] = rng.choices([*NOTICE[:3], "x"], k=rng.randrange(4))
+        texts.append([*words(number % 4, number), *text])
+    expected = [sorted(voted_by_hand(text, NOTICE)) for text in texts]
+    assert 100 < sum(map(bool, expected)) < 290
+    assert matches_of(spark, list(map(" ".join, texts)), templates=[Template("own", " ".join(NOTICE))]) == expected
+
+
+def test_a_notice_is_not_taken_for_its_siblings(spark):
+    notice = (
+        "This {} is free software; you can redistribute it and/or modify it under the terms of the GNU {} General "
+        "Public License as published by the Free Software Foundation; either version 3 of the License, or later."
+    )
+    expected = {
+        notice.format("program", ""): ["gpl"],
+        notice.format("library", "Lesser"): ["lgpl"],
+        notice.format("program", "Lesser").replace("you can", "you may"): ["lgpl"],
+        notice.format("program", "Affero"): ["agpl"],
+        notice.format("program", "") + notice.format("part", "Lesser"): ["gpl", "lgpl"],
+        "// SPDX-License-Identifier: Apache-2.0": ["apache-2"],
+        "This work is licensed under a Creative Commons Attribution 4.0 International License.": ["cc-by"],
+    }
+    assert dict(scan_licenses(texts_table(spark, list(expected))).select("text", "labels").collect()) == expected
+
+
 def test_odd_rows_are_judged_each_by_its_own_text(spark):
     both = "All rights reserved. CC BY-NC."
     docs = with_clashing_columns(texts_table(spark, [(1, both), (1, both), (None, both), (1, ""), (None, None)]))

@@ -6,7 +6,9 @@ votes on one diagonal. Inserted or missing words shift the rest to a diagonal ne
 diagonals are merged. The resulting span is verified on its actual words and their order.
 
 Odd input: a null or empty text has no words and no match. Documents with null or repeated ids are judged each by
-its own text. Matches that tie or overlap are all reported. Added columns replace input columns of the same name.
+its own text. A match gives way to a more similar one that covers over half of it, so a notice is not also taken for a
+sibling's; exact matches and ties all stay. A very long text is scanned whole, and an empty table stays empty. Added
+columns replace input columns of the same name.
 """
 
 import re
@@ -35,6 +37,30 @@ KEY_PHRASES = (
     Template("cc-by-nc", "CC BY-NC"),
 )
 
+# The SPDX identifiers of widely used licenses, with their labels.
+_SPDX_LABELS = {
+    "MIT": "mit",
+    "Apache-2.0": "apache-2",
+    "BSD-2-Clause": "bsd",
+    "BSD-3-Clause": "bsd",
+    "ISC": "isc",
+    "MPL-2.0": "mpl-2",
+    "GPL-2.0": "gpl-2",
+    "GPL-3.0": "gpl-3",
+    "LGPL-2.1": "lgpl",
+    "LGPL-3.0": "lgpl",
+    "AGPL-3.0": "agpl",
+    "CC0-1.0": "cc0",
+    "Unlicense": "unlicense",
+}
+
+# The notice that the GNU licenses share, and what each has in its gap.
+_GNU_NOTICE = (
+    "is free software: you can redistribute it and/or modify it under the terms of the GNU {} General Public License "
+    "as published by the Free Software Foundation"
+)
+_GNU_LABELS = {"": "gpl", "Lesser": "lgpl", "Library": "lgpl", "Affero": "agpl"}
+
 # Names and standard notices of widely used licenses, as their stewards publish them.
 NOTICES = (
     Template("all-rights-reserved", "All rights reserved"),
@@ -42,6 +68,8 @@ NOTICES = (
     Template("lgpl", "GNU Lesser General Public License"),
     Template("gpl-2", "GNU General Public License, version 2"),
     Template("gpl-3", "GNU General Public License, version 3"),
+    Template("cc-by", "CC BY 4.0"),
+    Template("cc-by", "Creative Commons Attribution 4.0"),
     Template("cc-by-sa", "CC BY-SA"),
     Template("cc-by-nd", "CC BY-ND"),
     Template("cc-by-nc", "Creative Commons Attribution-NonCommercial"),
@@ -67,13 +95,10 @@ NOTICES = (
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
         "hereby granted",
     ),
-    Template(
-        "gpl",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
-        "General Public License as published by the Free Software Foundation",
-    ),
     Template("mpl-2", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
     Template("unlicense", "This is free and unencumbered software released into the public domain"),
+    *(Template(label, _GNU_NOTICE.format(kind)) for kind, label in _GNU_LABELS.items()),
+    *(Template(label, f"SPDX-License-Identifier: {name}") for name, label in _SPDX_LABELS.items()),
 )
 
 
@@ -103,7 +128,7 @@ def scan_licenses(
     grams = _template_grams(docs.sparkSession, templates, rule)
     spans = _verified(_merge_neighbours(_diagonals(docs, grams, rule), rule), rule)
     match = F.struct("start", "stop", "template", "label", "similarity", "exact")
-    found = stored(spans.groupBy("key").agg(F.sort_array(F.collect_list(match)).alias("matches")))
+    found = stored(_unrivalled(spans).groupBy("key").agg(F.sort_array(F.collect_list(match)).alias("matches")))
     matches = f"coalesce({FACTS}.matches, array())"
     findings = {
         "matches": F.expr(matches),
@@ -178,3 +203,15 @@ def _verified(bands: DataFrame, rule: VotingRule) -> DataFrame:
         .withColumn("similarity", F.expr("agreed / greatest(length, stop - start)"))
         .where((F.col("agreed") > 0) & (F.col("similarity") >= rule.min_similarity))
     )
+
+
+def _unrivalled(spans: DataFrame) -> DataFrame:
+    """The matches of which no more similar one covers over half. Rivals meet at the word in a match's middle."""
+    at_word = Window.partitionBy("key", "word")
+    covers_half = "2 * (least(stop, rival.stop) - greatest(start, rival.start)) > stop - start"
+    return (
+        spans.withColumn("word", F.explode(F.expr("sequence(start, stop - 1)")))
+        .withColumn("rivals", F.collect_list(F.struct("start", "stop", "similarity")).over(at_word))
+        .where("word = (start + stop) DIV 2")
+        .where(f"NOT exists(rivals, rival -> rival.similarity > similarity AND {covers_half})")
+    )
