@@ -9,6 +9,7 @@ from tests.llm.corpus import (
     words,
 )
 from tests.support import column
+from wearline.llm.jobs import texts_without_repeats
 from wearline.llm.span_dedup import SpanRule, cut_repeated_spans, deduplicate_spans
 
 
@@ -94,3 +95,25 @@ def test_every_copy_of_a_much_repeated_row_is_cut_alike(spark):
     found = cut_repeated_spans(texts_table(spark, rows)).selectExpr("text", "size(removed_spans) AS n_cuts")
     counts = found.groupBy("text", "n_cuts").count().collect()
     assert set(counts) == {(first, 0, 1), (second, 0, 1), (f"{own} ", 2, 2_000)}
+
+
+def test_a_passage_written_without_spaces_is_cut_but_a_stock_phrase_is_not(spark):
+    rng = random.Random(9)
+
+    def unspaced(n_sentences, length=35):
+        return "".join("".join(map(chr, rng.sample(range(0x4E00, 0xA000), length))) + "。" for _ in range(n_sentences))
+
+    passage, greeting, own = unspaced(15), unspaced(3, 4), [(unspaced(3), unspaced(3)) for _ in range(3)]
+    texts = [greeting + before + passage + after for before, after in own]
+    cut = column(cut_repeated_spans(texts_table(spark, texts)), "text", "doc_id")
+    assert cut == [texts[0], *(greeting + before + after for before, after in own[1:])]
+
+
+def test_of_two_texts_with_one_id_one_keeps_the_passage_and_no_rows_give_none(spark, tmp_path):
+    passage = prose(4, "shared")
+    docs = texts_table(spark, [(1, f"{prose(3, name)} {passage}") for name in "ab"])
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    found = texts_without_repeats(spark, str(tmp_path)).orderBy("removed_bytes")
+    assert found.columns == ["doc_id", "text", "n_removed_spans", "removed_bytes"]
+    assert [(passage in row.text, *row[2:]) for row in found.collect()] == [(True, 0, 0), (False, 1, len(passage))]
+    assert cut_repeated_spans(docs.limit(0)).isEmpty()

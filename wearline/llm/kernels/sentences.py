@@ -13,6 +13,8 @@ from wearline.llm.kernels.words import grouped, text_slices, word_hashes
 # A sentence ends at a line break, at a mark that white space follows, or at a full-width mark.
 _SENTENCE_END = re.compile(r"""\n\s*|[.!?]["')\]]*+\s+|(?:。|！|？)+\s*""".encode())
 _IS_SPACE = np.array([bytes([byte]).isspace() for byte in range(256)])
+# The first two bytes in UTF-8 of the first kana, U+3040, and of the last Han character, U+9FFF.
+_FIRST_UNSPACED, _LAST_UNSPACED = 0xE381, 0xE9BF
 # Odd, so it has an inverse modulo 2⁶⁴.
 _BASE = 0x9E3779B97F4A7C15
 # The working arrays take some twenty times the size of their text.
@@ -44,10 +46,12 @@ class _Words:
     def __init__(self, texts: list[bytes]) -> None:
         # The line breaks around each text end the sentence before it and its own last one.
         joined = b"\n".join([b"", *texts, b""]).lower()
-        space = _IS_SPACE[np.frombuffer(joined, np.uint8)]
+        data = np.frombuffer(joined, np.uint8)
+        space = _IS_SPACE[data]
         sentence_starts = np.fromiter(map(re.Match.end, _SENTENCE_END.finditer(joined)), np.int64)
         opens_word = np.concatenate([[False], space[:-1] & ~space[1:], [True]])
         opens_word[sentence_starts] = True
+        opens_word[_unspaced_characters(data)] = True
         self._starts = np.flatnonzero(opens_word)
         self._text_starts = np.cumsum([1, *(len(text) + 1 for text in texts)])
         buffers = pa.py_buffer(self._starts), pa.py_buffer(joined)
@@ -71,6 +75,13 @@ class _Words:
         return pa.StructArray.from_arrays([high, low.astype(np.int32), start, stop], ["high", "low", "start", "stop"])
 
 
+def _unspaced_characters(data: np.ndarray) -> np.ndarray:
+    """Where the characters of Chinese and Japanese begin, which count as a word each."""
+    leads = np.flatnonzero(data[:-1] >= _FIRST_UNSPACED >> 8)
+    openings = data[leads].astype(np.uint16) << 8 | data[leads + 1]
+    return leads[(openings >= _FIRST_UNSPACED) & (openings <= _LAST_UNSPACED)]
+
+
 def shortest_runs(before: np.ndarray, sentences: int, min_words: int, long_words: int) -> np.ndarray:
     """The first and stop sentence of the shortest long-enough run from, and up to, each border between sentences.
 

@@ -6,9 +6,11 @@ other occurrence covers is cut out. Only hashes and offsets are shuffled for thi
 is found by aggregation, so boilerplate in a third of all documents never gathers in one task. Spans are compared by
 96-bit hashes: among 10¹³ of them, the odds of even one false match are below one in a thousand.
 
+Words stand between white space. Chinese and Japanese are written without it, so each of their characters is a word.
+
 Odd input: null and empty texts stay as they are. Null ids come last, and different texts with one id are ordered
-by their hash. Rows with the same id and text are one document and are cut alike. Added columns replace input
-columns of the same name.
+by their hash. Rows with the same id and text are one document and are cut alike. A very long text is hashed whole,
+and an empty table stays empty. Added columns replace input columns of the same name.
 """
 
 from dataclasses import asdict, dataclass
