@@ -45,6 +45,12 @@ def test_a_score_never_wraps_around(spark):
         top_k(rows, rows, 1).collect()
 
 
+def test_long_vectors_whose_scores_fit_are_searched(spark):
+    vectors = np.array([[2**33, 0], [0, 2**33], [64, 64]])
+    rows = table(spark, enumerate(vectors.tolist()), "vec_id long, embedding array<long>")
+    assert sorted(top_k(rows, rows, 2).collect()) == list(brute_force(vectors, range(3), 2, "inner_product"))
+
+
 @pytest.mark.parametrize("by_distance", [False, True])
 def test_finer_segments_prune_more_but_never_a_better_pair(by_distance):
     walks = np.random.default_rng(1).normal(size=(400, 64)).cumsum(axis=1)

@@ -1,35 +1,38 @@
-"""Exact search of one block of candidates for one block of queries, pruned by segment statistics.
+"""Exact search of a stream of candidates for one batch of queries, pruned by segment statistics.
 
 Cut two vectors into segments of length n. Their squared distance is at least the sum over the segments of
 n * ((mean - mean')² + (deviation - deviation')²) (Hwang et al., 2012). The means and deviations, scaled by the root
 of n, thus form a shorter vector of the same norm that is no further from another's, and has no smaller inner product.
 """
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 
 _QUERY_TILE, _CANDIDATE_TILE, _GATHERED_VALUES = 256, 2048, 2**17
 # A bound may miss by this share of the norms' product and still count, which is far more than rounding can take.
 _SLACK = 1e-9
 
 
-def search_block(
-    queries: pa.Table, candidates: pa.Table, k: int, by_distance: bool, lengths: tuple[int, ...]
-) -> pa.Table:
+def search_candidates(
+    batches: Iterable[pa.RecordBatch], queries: Broadcast, k: int, by_distance: bool, lengths: tuple[int, ...]
+) -> Iterator[pa.RecordBatch]:
     """The k best (vec_id, copies, score) for each query, with its query_id and query_hash. Smaller ids win ties."""
-    candidates = candidates.sort_by("vec_id")
-    widest = max(pc.max(pc.list_value_length(side["vector"])).as_py() or 0 for side in (queries, candidates))
-    asking, offered = (Vectors.of(side, widest, lengths) for side in (queries, candidates))
-    results = []
-    for first in range(0, max(len(queries), 1), _QUERY_TILE):
-        rows, columns, gains = _best(asking[first : first + _QUERY_TILE], offered, k, by_distance)
-        asked = queries.select(["vec_id", "query_hash"]).take(first + rows).rename_columns({"vec_id": "query_id"})
-        found = candidates.select(["vec_id", "copies"]).take(columns)
-        scores = pa.array(-gains if by_distance else gains)
-        names = [*asked.column_names, *found.column_names, "score"]
-        results.append(pa.table([*asked.columns, *found.columns, scores], names))
-    return pa.concat_tables(results)
+    tiles = [queries.value.slice(first, _QUERY_TILE) for first in range(0, len(queries.value), _QUERY_TILE)]
+    leaders = [_Leaders(tile, k, by_distance) for tile in tiles]
+    for candidates in map(pa.table, batches):
+        widest = max(pc.max(pc.list_value_length(side["vector"])).as_py() or 0 for side in (queries.value, candidates))
+        offered = Vectors.of(candidates, widest, lengths)
+        for tile, best in zip(tiles, leaders):
+            best.challenge(Vectors.of(tile, widest, lengths), offered, candidates["copies"].to_numpy())
+    for tile, best in zip(tiles, leaders):
+        rows, ids, copies, gains = best.entries
+        asked = [tile[name].to_numpy()[rows] for name in ("vec_id", "query_hash")]
+        found = [*asked, ids, copies, -gains if by_distance else gains]
+        yield pa.record_batch(found, ["query_id", "query_hash", "vec_id", "copies", "score"])
 
 
 class Vectors:
@@ -56,27 +59,41 @@ def summary(values: np.ndarray, length: int) -> np.ndarray:
     return np.hstack([segments.mean(axis=2), segments.std(axis=2)]) * np.sqrt(length)
 
 
-def _best(queries: Vectors, candidates: Vectors, k: int, by_distance: bool) -> tuple[np.ndarray, ...]:
-    """Query row, candidate row and gain, the inner product or the negated squared distance, of the k best pairs."""
-    kind = queries.values.dtype
-    to_beat = np.full(len(queries.ids), np.iinfo(kind).min if kind.kind == "i" else -np.inf, kind)
-    best = (np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, kind))
-    start = 0
-    while start < len(candidates.ids):
-        # The first tiles are small, so that there is soon a score to beat.
-        tile = candidates[start : start + min(max(start, 2 * k), _CANDIDATE_TILE)]
-        rows, columns = survivors(queries, tile, to_beat, by_distance)
-        if kind.kind == "i":
-            _require_room(np.sqrt(queries.norms)[rows], np.sqrt(tile.norms)[columns], by_distance)
-        gains = _pair_gains(queries.values, tile.values, rows, columns, by_distance)
-        better = gains > to_beat[rows]
-        rows, columns, gains = map(np.concatenate, zip(best, (rows[better], start + columns[better], gains[better])))
-        order = np.lexsort((columns, -gains, rows))
+class _Leaders:
+    """The k best pairs so far of some queries. A pair's gain is its inner product or negated squared distance.
+
+    `entries` holds their query rows, candidate ids, copies and gains.
+    """
+
+    def __init__(self, queries: pa.Table, k: int, by_distance: bool) -> None:
+        kind = np.dtype(queries["vector"].type.value_type.to_pandas_dtype())
+        self._k, self._by_distance, self._n_seen = k, by_distance, 0
+        self._gain_to_beat = np.full(len(queries), np.iinfo(kind).min if kind.kind == "i" else -np.inf, kind)
+        self._id_to_beat = np.full(len(queries), np.iinfo(np.int64).max)
+        self.entries = (*np.empty((3, 0), np.int64), np.empty(0, kind))
+
+    def challenge(self, queries: Vectors, candidates: Vectors, copies: np.ndarray) -> None:
+        start = 0
+        while start < len(candidates.ids):
+            # The first tiles are small, so that there is soon a score to beat.
+            tile = candidates[start : start + min(max(self._n_seen, 2 * self._k), _CANDIDATE_TILE)]
+            rows, columns = survivors(queries, tile, self._gain_to_beat, self._by_distance)
+            if queries.values.dtype.kind == "i":
+                _require_room(queries, tile, rows, columns, self._by_distance)
+            gains = _pair_gains(queries.values, tile.values, rows, columns, self._by_distance)
+            self._admit(rows, tile.ids[columns], copies[start + columns], gains)
+            start, self._n_seen = start + len(tile.ids), self._n_seen + len(tile.ids)
+
+    def _admit(self, *pairs: np.ndarray) -> None:
+        rows, ids, _, gains = pairs
+        bar = self._gain_to_beat[rows]
+        better = (gains > bar) | (gains == bar) & (ids <= self._id_to_beat[rows])
+        rows, ids, _, gains = merged = [np.append(old, new[better]) for old, new in zip(self.entries, pairs)]
+        order = np.lexsort((ids, -gains, rows))
         ranks = np.arange(len(order)) - rows[order].searchsorted(rows[order])
-        to_beat[rows[order[ranks == k - 1]]] = gains[order[ranks == k - 1]]
-        best = tuple(part[order[ranks < k]] for part in (rows, columns, gains))
-        start += len(tile.ids)
-    return best
+        last = order[ranks == self._k - 1]
+        self._gain_to_beat[rows[last]], self._id_to_beat[rows[last]] = gains[last], ids[last]
+        self.entries = tuple(part[order[ranks < self._k]] for part in merged)
 
 
 def survivors(queries: Vectors, tile: Vectors, to_beat: np.ndarray, by_distance: bool) -> tuple[np.ndarray, np.ndarray]:
@@ -95,10 +112,14 @@ def survivors(queries: Vectors, tile: Vectors, to_beat: np.ndarray, by_distance:
     return np.nonzero(alive)
 
 
-def _require_room(lengths_a: np.ndarray, lengths_b: np.ndarray, by_distance: bool) -> None:
-    """Stop where the score of two integer vectors of these lengths could wrap around."""
-    if ((lengths_a + lengths_b) ** 2 if by_distance else lengths_a * lengths_b).max(initial=0) >= 2.0**63:
-        raise OverflowError("Two vectors are too long for a 64-bit score; give them as doubles")
+def _require_room(a: Vectors, b: Vectors, rows: np.ndarray, columns: np.ndarray, by_distance: bool) -> None:
+    """Stop if an integer score wraps around. Only pairs whose lengths allow that are tried, with unbounded integers."""
+    lengths_a, lengths_b = np.sqrt(a.norms)[rows], np.sqrt(b.norms)[columns]
+    doubtful = ((lengths_a + lengths_b) ** 2 if by_distance else lengths_a * lengths_b) >= 2.0**62
+    if doubtful.any():
+        unbounded = (side.values.astype(object) for side in (a, b))
+        if abs(_pair_gains(*unbounded, rows[doubtful], columns[doubtful], by_distance)).max() >= 2**63:
+            raise OverflowError("Two vectors are too long for a 64-bit score; give them as doubles")
 
 
 def _pair_gains(a: np.ndarray, b: np.ndarray, rows: np.ndarray, columns: np.ndarray, by_distance: bool) -> np.ndarray:

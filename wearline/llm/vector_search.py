@@ -1,13 +1,14 @@
 """Exact top-k search for a set of query vectors, by inner product or squared Euclidean distance.
 
-Queries and candidates are each dealt into blocks of bounded size, and every query block meets every candidate
-block in a task of its own, so neither side is broadcast or collected. There, segment means and deviations bound
-each pair's score, from coarse segments to fine ones, and only pairs that could still enter the top k are scored
-exactly. Spark then merges the blocks' lists.
+The queries are dealt into batches of a measured, bounded size. One batch at a time is broadcast, and the candidates
+stream past it where they lie, so they are shuffled only once, to merge repeated rows. Segment means and deviations
+bound each pair's score, from coarse segments to fine ones, and only pairs that could still beat the query's k-th
+score so far in the task are scored exactly. Spark then merges the tasks' lists.
 
 Odd input: a row with a null id, a null vector, or a null or non-finite component takes no part. Shorter vectors
 are padded with zeros. A query never finds a row with its own id. Ties go to the smaller id. A repeated candidate
-is listed as often as it occurs, while a repeated query is asked once. Other columns are ignored.
+is listed as often as it occurs, while a repeated query is asked once. Other columns are ignored, and without
+queries or candidates there is no result.
 """
 
 import math
@@ -17,8 +18,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from wearline.llm.frames import stored
-from wearline.llm.kernels.segments import search_block
+from wearline.llm.frames import scratch_tables
+from wearline.llm.kernels.segments import search_candidates
+from wearline.sources.storage import scratch_folder, write_parquet
 
 METRICS = ("inner_product", "squared_distance")
 
@@ -29,35 +31,33 @@ def top_k(
     k: int,
     metric: str = "inner_product",
     segment_lengths: tuple[int, ...] = (16, 4, 2),
-    block_values: int = 2**20,
+    block_values: int = 2**21,
 ) -> DataFrame:
     """Rows (query_id, rank from 1, vec_id, score) for tables of ``vec_id`` and ``embedding``.
 
-    Scores are doubles, or exact longs if both tables hold integers; a long that might overflow stops the query.
-    A block has about `block_values` components. Only speed depends on that and on the `segment_lengths`.
+    Scores are doubles, or exact longs if both tables hold integers; a score that no long can hold stops the query.
+    A batch has about `block_values` components. Only speed depends on that and on the `segment_lengths`.
     """
     if metric not in METRICS or k < 1:
         raise ValueError(f"k must be positive and the metric one of {METRICS}")
     sides = (queries, candidates)
     integral = all(isinstance(side.schema["embedding"].dataType.elementType, IntegralType) for side in sides)
     kind, by_distance = "long" if integral else "double", metric == "squared_distance"
-    asking, offered = (stored(_distinct_vectors(side, kind)) for side in sides)
-    n_asking, n_offered = (_block_count(side, block_values) for side in (asking, offered))
-    # Spare cores get smaller query blocks: smaller candidate blocks would have lower scores to beat.
-    n_asking = max(n_asking, math.ceil(2 * queries.sparkSession.sparkContext.defaultParallelism / n_offered))
-
-    asking = _dealt(asking, "query_block", n_asking, "candidate_block", n_offered)
-    offered = _dealt(offered, "candidate_block", n_offered, "query_block", n_asking)
-    search = partial(search_block, k=k, by_distance=by_distance, lengths=segment_lengths)
-    found = (
-        asking.withColumn("query_hash", F.xxhash64("vector"))
-        .groupBy("query_block", "candidate_block")
-        .cogroup(offered.groupBy("query_block", "candidate_block"))
-        .applyInArrow(
-            lambda left, right: search(left, right),
-            f"query_id long, query_hash long, vec_id long, copies long, score {kind}",
-        )
-    )
+    spark, folder = queries.sparkSession, scratch_folder(queries.sparkSession)
+    schema = f"query_id long, query_hash long, vec_id long, copies long, score {kind}"
+    with scratch_tables() as stage:
+        asking, offered = (stage(_distinct_vectors(side, kind)) for side in sides)
+        asking, n_batches = asking.withColumn("query_hash", F.xxhash64("vector")), _batch_count(asking, block_values)
+        for batch in range(n_batches):
+            own = asking.where(f"pmod(xxhash64(vec_id, query_hash), {n_batches}) = {batch}")
+            shared = spark.sparkContext.broadcast(own.toArrow())
+            search = partial(search_candidates, queries=shared, k=k, by_distance=by_distance, lengths=segment_lengths)
+            write_parquet(_ranked(offered.mapInArrow(search, schema), k, by_distance), f"{folder}/{batch}")
+            shared.destroy()
+    return spark.read.parquet(folder, recursiveFileLookup=True)
+
+
+def _ranked(found: DataFrame, k: int, by_distance: bool) -> DataFrame:
     best_first = F.asc("score") if by_distance else F.desc("score")
     rank = F.row_number().over(Window.partitionBy("query_id", "query_hash").orderBy(best_first, "vec_id"))
     listed = found.selectExpr("*", f"explode(sequence(1, least(copies, {k}))) AS copy")
@@ -65,18 +65,12 @@ def top_k(
 
 
 def _distinct_vectors(rows: DataFrame, kind: str) -> DataFrame:
-    """The usable (vec_id, vector) with their number of copies, so that repeated rows cannot overfill a block."""
+    """The usable (vec_id, vector) with their number of copies, so that repeated rows cannot overfill a batch."""
     vectors = rows.selectExpr("bigint(vec_id) AS vec_id", f"cast(embedding AS array<{kind}>) AS vector")
     usable = vectors.where("vec_id IS NOT NULL AND forall(vector, x -> abs(double(x)) < double('inf'))")
     return usable.groupBy("vec_id", "vector").agg(F.count("*").alias("copies"))
 
 
-def _block_count(vectors: DataFrame, block_values: int) -> int:
+def _batch_count(vectors: DataFrame, block_values: int) -> int:
     (values,) = vectors.selectExpr("count(*) * greatest(max(size(vector)), 16)").first()
     return max(math.ceil(values / block_values), 1)
-
-
-def _dealt(vectors: DataFrame, own: str, n_own: int, other: str, n_other: int) -> DataFrame:
-    """Each row in one block of its own side, once for each block of the other."""
-    block = f"int(pmod(xxhash64(vec_id, vector), {n_own})) AS {own}"
-    return vectors.selectExpr("*", block).selectExpr("*", f"explode(sequence(0, {n_other - 1})) AS {other}")
