@@ -45,7 +45,8 @@ def smallest_reachable(size, links):
 
 
 @pytest.mark.parametrize("similarity", [Similarity(3, 0.9), Similarity(5, 0.8), Similarity(2, 0.5)], ids=str)
-def test_groups_equal_brute_force(spark, similarity):
+def test_groups_equal_brute_force(spark, similarity, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "_TILE_SIZE", 4)
     texts = drifting_texts()
     sets, links = brute_force_links(texts, similarity)
     found = near_duplicate_groups(texts_table(spark, texts), similarity).orderBy("doc_id").collect()
@@ -76,6 +77,21 @@ def test_a_large_group_of_near_copies_is_not_compared_pair_by_pair(spark, monkey
     assert sum(compared) < 10 * len(texts)
 
 
+@pytest.mark.parametrize("similarity", [Similarity(3, 0.9), Similarity(5, 0.8)], ids=str)
+def test_few_pairs_of_pages_from_one_template_get_as_far_as_their_tokens(spark, similarity, monkeypatch):
+    rng, template, verify, compared = random.Random(7), words(300, "template"), jaccard_join._verify, []
+    pages = [[f"{rng.choice('ab')}{n}" if n % 7 == 6 else w for n, w in enumerate(template)] for _ in range(400)]
+
+    def verify_and_count(pairs, *arguments):
+        compared.append(pairs.count())
+        return verify(pairs, *arguments)
+
+    monkeypatch.setattr(jaccard_join, "_verify", verify_and_count)
+    found = near_duplicate_groups(texts_table(spark, map(" ".join, [*pages, [*pages[0], "more"]])), similarity)
+    assert [row.component_id for row in found.orderBy("doc_id").collect()] == [*range(400), 0]
+    assert sum(compared) < 0.005 * 400 * 399 / 2
+
+
 def test_odd_rows(spark):
     long, other = " ".join(words(100_000, "long")), " ".join(words(50, "other"))
     rows = [(5, long), (4, f"{long} end"), (4, f"{long} end"), (4, other), (None, other), (None, "alone")]

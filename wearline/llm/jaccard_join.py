@@ -5,7 +5,9 @@ With every set ordered rarest shingle first, two similar sets must share a shing
 1. Shingles that only one text has come first in that order and meet nothing. A text that has a whole prefix of
    them is set aside at once, which spares most of a corpus the later steps. Copies of a text become one node.
 2. The other sets are ordered by how many of them hold each shingle, and are joined on their prefix shingles
-   under the length and positional filters.
+   under the length and positional filters. Each posting carries a parity bitmap of its set (Sandes, Teodoro and
+   Melo, 2020), which rules out most pairs of pages from one template where they meet. The many sets under one
+   shingle meet in tiles, so their pairs are spread over tasks.
 3. Each remaining pair goes through the suffix filter and is verified once.
 
 Words stand between ASCII white space and have A-Z in lower case. Shingles are compared by hash.
@@ -13,7 +15,8 @@ Words stand between ASCII white space and have A-Z in lower case. Shingles are c
 Odd input: a text with fewer words than a shingle is one shingle. A null or wordless text has none and is linked
 with nothing, not even its like. Rows with a repeated id are judged each by its own text. Null ids count as
 larger than any other, so a group is named null only if it has no other id. A similarity exactly on the
-threshold links. Added columns replace input columns of the same name.
+threshold links. A very long text is one set, and an empty table stays empty.
+Added columns replace input columns of the same name.
 """
 
 from dataclasses import dataclass
@@ -23,6 +26,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wearline.functions.sql import array
 from wearline.llm.components import component_roots
 from wearline.llm.frames import FACTS, KEY, Stage, attach, scratch_tables, stored
 from wearline.llm.kernels.shingles import overlaps, shingle_sets
@@ -30,6 +34,11 @@ from wearline.operators.joins import join_skewed
 
 _HAS_WORDS = r"coalesce(text RLIKE r'\S', false)"
 
+# A parity bitmap has this many longs. It tells apart sets that may differ in up to about a third as many bits.
+_PARITY_WORDS = range(8)
+# A task compares a posting with at most about this many groups, or members of a group.
+_TILE_SIZE = 1024
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -76,7 +85,7 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> tup
         texts = _distinct_texts(docs, similarity, stage)
         sets = stage(_rarest_first(texts, similarity))
         postings = _prefix_postings(sets, similarity).withColumn("root", F.col("node"))
-        links = _verify(_pairs_across_groups(postings), sets, similarity).where("jaccard IS NOT NULL")
+        links = _verify(_pairs_across_groups(postings, stage), sets, similarity).where("jaccard IS NOT NULL")
         for side in "ab":
             links = links.join(texts.selectExpr(f"node AS {side}", f"first_id AS id_{side}"), side)
         pairs = links.selectExpr("array_sort(array(id_a, id_b)) AS ids", "jaccard")
@@ -123,7 +132,7 @@ def _text_groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
         roots = component_roots(tried.where("jaccard IS NOT NULL"), stage)
 
         postings = stage(_prefix_postings(_with_roots(sets, roots), similarity))
-        untried = _pairs_across_groups(postings).join(tried, ["a", "b"], "left_anti")
+        untried = _pairs_across_groups(postings, stage).join(tried, ["a", "b"], "left_anti")
         bridges = stage(_verify(untried, sets, similarity).where("jaccard IS NOT NULL").select("a", "b"))
         roots = component_roots(bridges.union(roots), stage)
 
@@ -176,27 +185,35 @@ def _rarest_first(texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Each set that shares a prefix shingle: node, size, and the ``tokens`` of its shared shingles in order.
 
     A token has the logarithm of its shingle's frequency in the top bits and the hash below, so it sorts by rarity.
+    It flips one bit of the set's ``parity``, so two sets differ in at least as many tokens as bits.
     """
     holdings = texts.selectExpr("node", "size", "explode(shingles) AS shingle")
     shared = holdings.groupBy("shingle").count().where("count > 1")
     token = "shiftleft(bigint(6 * log2(count)), 55) | shiftrightunsigned(shingle, 9)"
+    flipped = "bit_xor(if(shiftright(token, 6) % {} = {}, shiftleft(1L, int(token % 64)), 0))"
+    parity = array(flipped.format(len(_PARITY_WORDS), word) for word in _PARITY_WORDS)
     return (
         join_skewed(holdings, shared, ["shingle"])
         .select("node", "size", F.expr(token).alias("token"))
         .groupBy("node", "size")
-        .agg(F.sort_array(F.collect_list("token")).alias("tokens"))
+        .agg(F.sort_array(F.collect_list("token")).alias("tokens"), F.expr(parity).alias("parity"))
         .where(f"size - size(tokens) < {similarity.prefix_length('size')}")
     )
 
 
 def _prefix_postings(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """A row for each shared shingle of each prefix: its token, its index among the tokens, and the reach there."""
+    """A row for each shared shingle of each prefix: its token, its index among the tokens, and the reach there.
+
+    Two sets can link only if their tokens differ in no more than the sum of their ``leeway``.
+    """
+    p, q = similarity.ratio
     private = "(size - size(tokens))"
     prefix = f"slice(tokens, 1, int({similarity.prefix_length('size')} - {private}))"
     carried = [name for name in sets.columns if name != "tokens"]
     postings = sets.selectExpr(*carried, f"{private} AS private", f"{prefix} AS prefix")
     return postings.selectExpr(*carried, "private", "posexplode(prefix) AS (index, token)").selectExpr(
-        *carried, "token", "index", f"{similarity.reach('size', '(private + index)')} AS reach"
+        *[*carried, "token", "index", f"{similarity.reach('size', '(private + index)')} AS reach"],
+        f"size * {q - p} / {p + q} - private + 1e-4 AS leeway",
     )
 
 
@@ -205,7 +222,12 @@ def _with_roots(nodes: DataFrame, roots: DataFrame) -> DataFrame:
 
 
 def _posting(name: str) -> Column:
-    return F.struct("reach", "node", "size", "index").alias(name)
+    return F.struct("reach", "node", "size", "index", "leeway", "parity").alias(name)
+
+
+def _bits_apart(x: str, in_all: str, in_any: str) -> str:
+    """In how many bits a bitmap differs from every one of some others, given the bits set in all and in any."""
+    return " + ".join(f"bit_count({x}[{w}] & ~{in_any}[{w}] | ~{x}[{w}] & {in_all}[{w}])" for w in _PARITY_WORDS)
 
 
 def _pairs_with_centres(postings: DataFrame) -> DataFrame:
@@ -216,7 +238,7 @@ def _pairs_with_centres(postings: DataFrame) -> DataFrame:
     return pairs.withColumns({"index_a": F.lit(0), "index_b": F.lit(0)})
 
 
-def _pairs_across_groups(postings: DataFrame) -> DataFrame:
+def _pairs_across_groups(postings: DataFrame, stage: Stage) -> DataFrame:
     """All candidate pairs with different roots.
 
     The smaller set of a pair must reach at least its own size, which shortens its prefix by about half. The filters
@@ -224,25 +246,45 @@ def _pairs_across_groups(postings: DataFrame) -> DataFrame:
     few sizes under its token before it meets their sets, and a set meets a group before it meets the members.
     """
     groups = postings.groupBy("token", "root").agg(
-        F.min("size").alias("smallest"), F.max(F.least("size", "reach")).alias("largest_partner")
+        F.min("size").alias("smallest"),
+        F.max(F.least("size", "reach")).alias("largest_partner"),
+        F.ceil(F.count("*") / _TILE_SIZE).alias("n_parts"),
     )
     smaller = postings.where("size <= reach")
     sizes = smaller.groupBy(F.col("token").alias("own_token"), "size").agg(
         F.max("reach").alias("reach"), F.expr("if(min(root) = max(root), min(root), NULL) AS only_root")
     )
     may_meet = "token = own_token AND NOT root <=> only_root AND size <= largest_partner AND smallest <= reach"
-    open_groups = join_skewed(
-        smaller.select("token", F.col("root").alias("own_root"), _posting("x")),
-        groups.join(sizes, F.expr(may_meet), "left_semi"),
-        ["token"],
-    ).where("own_root != root AND x.size <= largest_partner AND smallest <= x.reach")
-    met = open_groups.join(postings.select("token", "root", _posting("y")), ["token", "root"])
+    partners = join_skewed(postings, groups.join(sizes, F.expr(may_meet), "left_semi"), ["token", "root"])
+    partners = stage(partners.withColumn("part", F.pmod(F.xxhash64("node"), "n_parts")))
+
+    outlines = _outlines(partners)
+    tiles = stage(partners.groupBy("token").agg(F.ceil(F.count_distinct("root") / _TILE_SIZE).alias("n_tiles")))
+    asking = join_skewed(smaller.select("token", F.col("root").alias("own_root"), _posting("x")), tiles, ["token"])
+    asking = asking.selectExpr("* EXCEPT (n_tiles)", "explode(sequence(0, n_tiles - 1)) AS tile")
+    tiled = join_skewed(outlines, tiles, ["token"]).withColumn("tile", F.pmod(F.xxhash64("root"), "n_tiles"))
+    open_groups = (
+        asking.join(tiled, ["token", "tile"])
+        .where("own_root != root AND x.size <= largest_partner AND smallest <= x.reach")
+        .where(f"{_bits_apart('x.parity', 'in_all', 'in_any')} <= x.leeway + leeway")
+        .selectExpr("token", "root", "x", "explode(sequence(0, n_parts - 1)) AS part")
+    )
+    met = open_groups.join(partners.select("token", "root", "part", _posting("y")), ["token", "root", "part"])
     return _candidates(met.where("(x.size, x.node) < (y.size, y.node)"))
 
 
+def _outlines(partners: DataFrame) -> DataFrame:
+    """One row for each group under a token, with its widest leeway and the parity bits set in all and any members."""
+    in_all, in_any = (array(f"{merge}(parity[{word}])" for word in _PARITY_WORDS) for merge in ("bit_and", "bit_or"))
+    return partners.groupBy("token", "root", "smallest", "largest_partner", "n_parts").agg(
+        F.max("leeway").alias("leeway"), F.expr(in_all).alias("in_all"), F.expr(in_any).alias("in_any")
+    )
+
+
 def _candidates(met: DataFrame) -> DataFrame:
     """The distinct pairs a < b of postings x and y that reach each other, with the indexes where they first meet."""
-    ordered = met.where("x.node != y.node AND x.size <= y.reach AND y.size <= x.reach").selectExpr(
+    close = f"{_bits_apart('x.parity', 'y.parity', 'y.parity')} <= x.leeway + y.leeway"
+    ordered = met.where(f"x.node != y.node AND x.size <= y.reach AND y.size <= x.reach AND {close}").selectExpr(
         "if(x.node < y.node, x, y) AS x", "if(x.node < y.node, y, x) AS y"
     )
     return ordered.groupBy(F.col("x.node").alias("a"), F.col("y.node").alias("b")).agg(
