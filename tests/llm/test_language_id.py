@@ -1,3 +1,4 @@
+import random
 import re
 from collections import Counter
 
@@ -5,7 +6,7 @@ import pytest
 
 from tests.llm.corpus import assert_clashing_columns_kept, prose, table, texts_table, with_clashing_columns, words
 from tests.support import column
-from wearline.llm.language_id import identify_language, keep_recognised, learn_profiles
+from wearline.llm.language_id import identify_language, keep_recognised, learn_profiles, rejected_texts
 
 LABELLED = "lang string, text string"
 TRAINING = [(lang, prose(5, number, lang)) for lang in ("xa", "yo") for number in range(20)]
@@ -51,6 +52,25 @@ def test_texts_without_letters_are_undetermined_and_foreign_ones_rejected(spark,
     assert kept.columns == docs.columns and column(kept, "doc_id", "doc_id") == [4, 5]
 
 
+def test_a_language_with_a_large_script_is_kept_at_any_length_and_an_unlearned_one_is_not(spark):
+    rng, script = random.Random(3), [chr(0x4E00 + number) for number in range(3_000)]
+    weights, sizes = [1 / rank**0.8 for rank in range(1, 3_001)], [12, 30, 100, 400, 3_000] * 60
+    learned = [("zh", "".join(rng.choices(script, weights, k=size))) for size in sizes] + TRAINING
+    unlearned = [(None, "Pójdźże, kiń tę chmurność w głąb flaszy. " * 12), ("xa", "Совсем другой язык"), (None, None)]
+    docs = table(spark, learned + unlearned, LABELLED)
+    profiles = learn_profiles(docs.where("text NOT LIKE 'Со%'"))
+    kept, rejected = keep_recognised(docs, profiles).collect(), rejected_texts(docs, profiles).collect()
+    assert identify_language(docs, profiles).where("lang_pred = 'zh' AND score < 0.5").count() > 100
+    assert len(kept) >= 0.99 * len(learned) and len(kept) + len(rejected) == len(learned + unlearned)
+    assert {row[:2] for row in rejected} >= set(unlearned) and all(row.score <= row.floor for row in rejected)
+    assert any(row.score > 0 for row in rejected)
+
+
+def test_of_equally_close_languages_the_first_by_name_wins(spark):
+    twins = learn_profiles(table(spark, [(lang, prose(3, 0)) for lang in "bac"], LABELLED), with_floors=False)
+    assert identify_language(texts_table(spark, [prose(1, 1)]), twins).first().lang_pred == "a"
+
+
 def test_nothing_to_learn_from_and_nothing_to_judge(spark, profiles):
     nothing, docs = learn_profiles(table(spark, [], LABELLED)), texts_table(spark, ["words", "123"])
     assert column(identify_language(docs, nothing), "lang_pred", "doc_id") == ["und", "und"]

@@ -37,6 +37,11 @@ def _count_piece(piece: str, in_word: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return np.unique(np.concatenate([letter, pairs, word_ends, pairs << 21 | after]), return_counts=True)
 
 
+def count_letters(text: str, in_word: np.ndarray) -> int:
+    """How many characters of a text belong to words."""
+    return int(np.count_nonzero(in_word[np.frombuffer(text.encode("utf-32-le"), np.uint32)]))
+
+
 def count_by_language(batches: Iterable[pa.RecordBatch], in_word: np.ndarray) -> Iterator[pa.RecordBatch]:
     """Partial counts (lang, gram, n) of rows (lang, text)."""
     for batch in text_slices(batches):

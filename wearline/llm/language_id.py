@@ -4,15 +4,20 @@ A profile is a list of the most frequent character n-grams, from one to three le
 language in whose profile its own n-grams are least out of place. Learning is one pass and a sum of partial
 counts; predicting needs no shuffle.
 
+How well a text fits its own language depends on the size of the script and the length of the text. So the score
+below which a text counts as none of the languages is learned too, from the scores of all labelled texts.
+
 Odd input: a null text, or one without a letter, is `UNDETERMINED` with score 0, and so is every text if no
 language was learned. Rows with a null text or language teach nothing, and repeated rows count each time. Equally
 frequent n-grams rank shortest first and then by code point; of equally close languages the first by name wins.
-Added columns replace input columns of the same name.
+A very long text is counted whole, piece by piece. An empty table stays empty. Added columns replace input columns
+of the same name.
 """
 
 import sys
 import unicodedata
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field, replace
 from functools import cache, partial
 
 import numpy as np
@@ -22,26 +27,40 @@ from pyspark.sql import functions as F
 
 from wearline.errors import TrainingError
 from wearline.llm.frames import FACTS
-from wearline.llm.kernels.profiles import closeness, count_by_language
+from wearline.llm.kernels.profiles import closeness, count_by_language, count_letters
 
 UNDETERMINED = "und"
 
+_TOP_GRAMS = 300
+
 # The profiles are sent to every task, so their number is checked.
 _MAX_LANGUAGES = 500
 
+# A floor lies at most at this share of the median score, and at least this many deviations below that median.
+_FLOOR_SHARE = 0.6
+_FLOOR_DEVIATIONS = 6
+
 
 @dataclass(frozen=True)
 class LanguageProfiles:
-    """For each of the sorted `grams` its rank, below `size`, in each of the `languages`, or -1."""
+    """For each of the sorted `grams` its rank, below `size`, in each of the `languages`, or -1.
+
+    `floors` has the score to exceed by language and length class, which is the bit length of a text's letter count.
+    A class without labelled texts takes the floor of the next shorter one that has some, or else 0.
+    """
 
     languages: tuple[str, ...]
     grams: np.ndarray
     ranks: np.ndarray
     size: int
+    floors: Mapping[tuple[str, int], float] = field(default_factory=dict)
+
 
+def learn_profiles(labelled: DataFrame, size: int = 1000, with_floors: bool = True) -> LanguageProfiles:
+    """The `size` most frequent n-grams of each ``lang``, counted over every whole ``text``.
 
-def learn_profiles(labelled: DataFrame, size: int = 1000) -> LanguageProfiles:
-    """The `size` most frequent n-grams of each ``lang``, counted over every whole ``text``."""
+    The floors take a second pass, and are needed only to reject texts.
+    """
     counts = (
         labelled.select(F.col("lang").cast("string"), "text")
         .dropna()
@@ -58,48 +77,74 @@ def learn_profiles(labelled: DataFrame, size: int = 1000) -> LanguageProfiles:
     grams, rows = np.unique(entries["gram"].to_numpy(), return_inverse=True)
     ranks = np.full((len(grams), len(languages)), -1, np.min_scalar_type(-size))
     ranks[rows, columns] = entries["rank"] - 1
-    return LanguageProfiles(tuple(languages), grams, ranks, size)
+    profiles = LanguageProfiles(tuple(languages), grams, ranks, size)
+    return replace(profiles, floors=_learn_floors(labelled, profiles)) if with_floors else profiles
 
 
-def identify_language(docs: DataFrame, profiles: LanguageProfiles, top: int = 300) -> DataFrame:
+def identify_language(docs: DataFrame, profiles: LanguageProfiles, top: int = _TOP_GRAMS) -> DataFrame:
     """Every row with lang_pred, and a score from 0 (the profile lacks its `top` n-grams) to 1 (all are in place)."""
     best = _prediction(profiles, top)
     return docs.withColumns({"lang_pred": best["lang"], "score": best["score"]})
 
 
-def keep_recognised(docs: DataFrame, profiles: LanguageProfiles, min_score: float = 0.5, top: int = 300) -> DataFrame:
-    """The unchanged rows whose text has letters and scores at least `min_score` for some learned language.
+def keep_recognised(docs: DataFrame, profiles: LanguageProfiles) -> DataFrame:
+    """The unchanged rows whose text has letters and scores above the floor of its closest language and its length.
+
+    If no language was learned there is nothing to compare with, and every text with letters stays.
+    """
+    return docs.withColumn(FACTS, _prediction(profiles)).where(_is_recognised(profiles)).drop(FACTS)
+
+
+def rejected_texts(docs: DataFrame, profiles: LanguageProfiles) -> DataFrame:
+    """The rows that `keep_recognised` drops, with their lang_pred, their score and the ``floor`` that it missed."""
+    rejected = docs.withColumn(FACTS, _prediction(profiles)).where(~_is_recognised(profiles))
+    best = F.col(FACTS)
+    return rejected.withColumns({"lang_pred": best["lang"], "score": best["score"], "floor": best["floor"]}).drop(FACTS)
+
+
+def _is_recognised(profiles: LanguageProfiles) -> Column:
+    return F.expr(f"{FACTS}.score > {FACTS}.floor" if profiles.languages else r"(text RLIKE r'\p{L}') IS TRUE")
+
+
+def _learn_floors(labelled: DataFrame, profiles: LanguageProfiles) -> dict[tuple[str, int], float]:
+    """From the median and the 16th percentile of the rightly identified texts, which a few wrong labels hardly move.
 
-    If none was learned there is nothing to compare with, and every text with letters stays.
+    Scores count in thousandths, so a task holds at most a thousand values for each class.
     """
-    if not profiles.languages:
-        return docs.where(F.col("text").rlike(r"\p{L}"))
-    judged = docs.withColumn(FACTS, _prediction(profiles, top))
-    return judged.where((F.col(FACTS)["lang"] != UNDETERMINED) & (F.col(FACTS)["score"] >= min_score)).drop(FACTS)
+    scored = labelled.select(F.col("lang").cast("string"), "text").dropna().withColumn("best", _prediction(profiles))
+    classes = scored.where("lang = best.lang").groupBy("lang", "best.length_class")
+    spreads = classes.agg(F.expr("percentile(floor(best.score * 1000), array(0.16, 0.5))")).collect()
+    return {
+        (lang, length): max(min(_FLOOR_SHARE * median, median - _FLOOR_DEVIATIONS * (median - low)), 0) / 1000
+        for lang, length, (low, median) in spreads
+    }
 
 
-def _prediction(profiles: LanguageProfiles, top: int) -> Column:
-    languages = profiles.languages
+def _prediction(profiles: LanguageProfiles, top: int = _TOP_GRAMS) -> Column:
+    languages, floors, in_word = profiles.languages, dict(profiles.floors), _word_characters()
     scores_of = partial(
         closeness,
-        in_word=_word_characters(),
+        in_word=in_word,
         known=profiles.grams,
         ranks=profiles.ranks,
         top=min(top, profiles.size),
         size=profiles.size,
     )
 
-    def best_language(text: object) -> tuple[str, float]:
+    def best_language(text: object) -> tuple[str, float, int, float]:
         if not (languages and isinstance(text, str) and any(map(str.isalpha, text))):
-            return UNDETERMINED, 0.0
-        scores = scores_of(text)
-        return languages[scores.argmax()], scores.max()
+            return UNDETERMINED, 0.0, 0, 0.0
+        scores, length = scores_of(text), count_letters(text, in_word).bit_length()
+        lang = languages[scores.argmax()]
+        floor = next((floors[lang, shorter] for shorter in range(length, 0, -1) if (lang, shorter) in floors), 0.0)
+        return lang, scores.max(), length, floor
 
-    @F.pandas_udf("lang string, score double")
+    @F.pandas_udf("lang string, score double, length_class int, floor double")
     def predict(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame(map(best_language, texts), columns=["lang", "score"])
+        return pd.DataFrame(map(best_language, texts), columns=["lang", "score", "length_class", "floor"])
 
-    return predict("text")
+    # Marked so that Spark does not compute it a second time for a filter on its result.
+    return predict.asNondeterministic()("text")
 
 
 @cache
