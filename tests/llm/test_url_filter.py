@@ -2,12 +2,15 @@
 
 import math
 import random
+import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpus import assert_clashing_columns_kept, table, texts_table, with_clashing_columns, words
-from wearline.llm.jobs import URL_RULES
+from wearline.llm.jobs import URL_RULES, url_verdicts
 from wearline.llm.url_filter import UrlModel, UrlRule, fit_url_model, judge_urls
+from wearline.llm.url_labels import starter_labels
 
 PAGES, LABELLED = "page_id long, url string", "url string, blocked boolean"
 BLOCK_ALL = UrlModel((0.0,), 5.0)
@@ -22,6 +25,12 @@ def labelled_urls(count, seed):
         yield f"https://{parts[0]}.example/{parts[1]}", blocked
 
 
+def assert_no_page_is_shuffled(judged):
+    plan = judged._jdf.queryExecution().executedPlan().toString()
+    assert not re.search("SortMergeJoin|ShuffledHashJoin|NestedLoop|Python", plan)
+    assert "Exchange" not in plan.partition("BroadcastExchange")[0]
+
+
 def test_the_longest_fitting_rule_decides_and_else_the_model(spark):
     expected = {
         "http://A.Com/x?y/z": ("a.com", "/x", "com/", "allow"),
@@ -39,7 +48,7 @@ def test_the_longest_fitting_rule_decides_and_else_the_model(spark):
     }
     pages = with_clashing_columns(texts_table(spark, list(expected) * 2, PAGES)).selectExpr("*", "1 AS host")
     judged = judge_urls(pages, BLOCK_ALL, URL_RULES)
-    assert "Exchange" not in judged._jdf.queryExecution().executedPlan().toString()
+    assert_no_page_is_shuffled(judged)
     rows = judged.collect()
     assert len(rows) == 2 * len(expected)
     assert {row.url: (row.host, row.path, row.rule, row.verdict) for row in rows} == expected
@@ -51,6 +60,45 @@ def test_of_equally_long_rules_the_blocking_one_wins(spark):
     assert judge_urls(texts_table(spark, ["http://a.org/xy"], PAGES), BLOCK_ALL, rules).first().rule == "org/xy"
 
 
+def test_a_hundred_thousand_rules_are_a_join_that_equals_trying_them(spark):
+    rules = spark.range(100_000).selectExpr(
+        "if(id % 3 = 0, 'allow', 'block') AS verdict",
+        "if(id % 2 = 0, 'WWW.', '') || 'Site' || id DIV 5 || '.example' AS host",
+        "'/' || repeat('a', int(id % 7)) AS path",
+    )
+    urls = [f"http://{sub}site{n * 997}.example/{'a' * (n % 8)}" for n in range(25) for sub in ("", "www.", "x.www.")]
+    judged = judge_urls(texts_table(spark, urls, PAGES), BLOCK_ALL, rules)
+    assert_no_page_is_shuffled(judged)
+    listed = [(verdict, host.lower(), path) for verdict, host, path in rules.where("id DIV 5 % 997 = 0").collect()]
+    for row in judged.collect():
+        fits = [(h + p, v) for v, h, p in listed if f".{row.host}".endswith(f".{h}") and row.path.startswith(p)]
+        best = min(fits, key=lambda fit: (-len(fit[0]), fit[1] == "allow", fit[0]), default=(None, "block"))
+        assert (row.rule, row.verdict) == best
+
+
+def test_probabilities_equal_a_plain_sum_over_the_n_grams(spark):
+    rng, parts = random.Random(0), {"host": "é.casino.example", "path": "/a/aaaa"}
+    model = UrlModel(tuple(rng.gauss(0, 1) for _ in range(64)), -0.3)
+    marked = {part: f"^{text}$" for part, text in parts.items()}
+    grams = [(part, own[i : i + n]) for part, own in marked.items() for n in (3, 4, 5) for i in range(len(own) - n + 1)]
+    hashed = table(spark, [(part, list(gram)) for part, gram in grams], "part string, gram array<string>")
+    slots = {value % 64 for (value,) in hashed.select(F.hash(F.hash("part", "gram"))).collect()}
+    margin = sum(model.weights[slot] for slot in slots) / math.sqrt(len(slots)) + model.intercept
+    found = judge_urls(texts_table(spark, ["http://{host}{path}".format(**parts)], PAGES), model).first()
+    assert found.block_probability == pytest.approx(1 / (1 + math.exp(-margin)))
+
+
+def test_the_starter_labels_teach_spam_topics_and_not_the_rules(spark, medium_dir):
+    model = fit_url_model(starter_labels(spark))
+    seen, other = (judge_urls(starter_labels(spark, seed=seed), model).toPandas() for seed in (0, 1))
+    unseen = other[~other.host.isin(seen.host)]
+    flagged = unseen.verdict == "block"
+    assert len(unseen) > 1_000 and unseen.blocked[flagged].mean() > 0.95 and flagged[unseen.blocked].mean() > 0.9
+
+    unruled = url_verdicts(spark, medium_dir).where("rule IS NULL").toPandas()
+    assert (unruled.verdict == "block").equals(unruled.host.str.contains("spam|casino|pills"))
+
+
 def test_the_model_is_accurate_on_unseen_urls_and_scores_as_it_was_fitted(spark):
     training = table(spark, labelled_urls(600, "training"), LABELLED)
     model = fit_url_model(training.union(table(spark, [(None, True), ("http://a/", None)], LABELLED)))

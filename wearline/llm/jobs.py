@@ -7,14 +7,15 @@ from wearline.errors import MissingInputError
 from wearline.llm.conversation_repair import repair_conversations
 from wearline.llm.decontamination import measure_contamination
 from wearline.llm.jaccard_join import Similarity, near_duplicate_groups
-from wearline.llm.language_id import identify_language, learn_profiles
+from wearline.llm.language_id import identify_language, learn_profiles, rejected_texts
 from wearline.llm.lattice_scoring import PieceModel, score_documents
 from wearline.llm.licenses import KEY_PHRASES, NOTICES, scan_licenses
 from wearline.llm.mixing import mix_sources, repeating_weights
 from wearline.llm.packing import CAPACITY, assemble_sequences, pack_pieces, token_pieces
 from wearline.llm.periodic_runs import collapse_runs
 from wearline.llm.span_dedup import cut_repeated_spans
-from wearline.llm.url_filter import UrlRule, apply_rules, fit_url_model, judge_urls
+from wearline.llm.url_filter import UrlRule, fit_url_model, judge_urls
+from wearline.llm.url_labels import starter_labels
 from wearline.llm.vector_search import top_k
 from wearline.llm.warc import read_warc, write_warc
 from wearline.operators.columns import require_columns
@@ -26,6 +27,7 @@ __all__ = [
     "license_findings",
     "archive_round_trip",
     "language_predictions",
+    "unrecognised_texts",
     "texts_without_repeats",
     "nearest_embeddings",
     "source_mix_usage",
@@ -118,10 +120,16 @@ def archive_round_trip(spark: SparkSession, data_dir: str, output_dir: str | Non
 def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language as told from its text alone, by profiles learned with a fifth held out."""
     docs = read_table(spark, data_dir, "documents").withColumn("held_out", _held_out(5))
-    profiles = learn_profiles(docs.where("NOT held_out"))
+    profiles = learn_profiles(docs.where("NOT held_out"), with_floors=False)
     return identify_language(docs, profiles).select("doc_id", "held_out", "lang_pred", "score")
 
 
+def unrecognised_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents that resemble none of the labelled languages, with their score and the floor that it missed."""
+    docs = read_table(spark, data_dir, "documents")
+    return rejected_texts(docs, learn_profiles(docs))
+
+
 def texts_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text without the passages that occur earlier in the corpus, and how much was cut."""
     cut = cut_repeated_spans(read_table(spark, data_dir, "documents"))
@@ -144,13 +152,10 @@ def source_mix_usage(spark: SparkSession, data_dir: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, data_dir: str, labelled_urls: str | None = None) -> DataFrame:
     """Allow or block each page: by the URL_RULES, and by a model where none fits.
 
-    The model learns from the Parquet table (url, blocked) at `labelled_urls`, or else from pages that rules decide.
+    The model learns from the Parquet table (url, blocked) at `labelled_urls`, or else from the `starter_labels`.
     """
     pages = read_table(spark, data_dir, "pages").select("page_id", "url")
-    if labelled_urls:
-        examples = spark.read.parquet(labelled_urls)
-    else:
-        examples = apply_rules(pages, URL_RULES).selectExpr("url", "verdict = 'block' AS blocked")
+    examples = spark.read.parquet(labelled_urls) if labelled_urls else starter_labels(spark)
     judged = judge_urls(pages, fit_url_model(examples), URL_RULES)
     return judged.select("page_id", "host", "path", "rule", "verdict", "block_probability")
 

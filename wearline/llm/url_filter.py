@@ -1,32 +1,35 @@
 """Judging URLs by host and path rules and, where no rule fits, by a logistic model of their character n-grams.
 
-Judging is one projection: rules and weights are constants of the query, so there is no join, shuffle or Python,
-and a host with a large share of the pages costs nothing extra.
+The rules are a table with a row for each host, in which a page looks up its own host and the domains above it: one
+join for each number of labels that a rule's host has, however many rules there are. Up to a million rules are
+broadcast, so that no page is shuffled. The model's weights are constants of the query, and nothing needs Python.
 
 Odd input: a null URL, or one without ``://``, has an empty host and path, fits no rule and is left to the model.
-Repeated rows are judged alike. Of two equally long rules, the blocking one wins. Added columns replace input
-columns of the same name.
+Repeated rows are judged alike. Of two equally long rules, the blocking one wins. A very long URL is judged whole,
+and an empty table stays empty. Added columns replace input columns of the same name.
 """
 
 import json
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, Normalizer
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wearline.llm.frames import scratch_tables
+from wearline.llm.frames import FACTS, KEY, broadcast_within, scratch_tables, settings_table
 from wearline.llm.text import lower_ascii
+from wearline.operators.joins import join_skewed
 
 _GRAM_SIZES = (3, 4, 5)
+_MAX_BROADCAST_RULES = 1_000_000
 
 
 @dataclass(frozen=True)
 class UrlRule:
-    """A verdict, allow or block, for a host and its subdomains, wherever the path starts with `path`."""
+    """A verdict, allow or block, for a host in any case and its subdomains, wherever the path starts with `path`."""
 
     verdict: str
     host: str
@@ -36,13 +39,9 @@ class UrlRule:
         if self.verdict not in ("allow", "block") or not self.host:
             raise ValueError(f"A rule needs a host and the verdict allow or block: {self}")
 
-    @property
-    def name(self) -> str:
-        return self.host + self.path
 
-    def fits(self) -> Column:
-        in_domain = F.concat(F.lit("."), "host").endswith(f".{self.host}")
-        return in_domain & F.col("path").startswith(self.path)
+# Rules as objects, or as a table with their three columns.
+Rules = Sequence[UrlRule] | DataFrame
 
 
 @dataclass(frozen=True)
@@ -65,12 +64,16 @@ class UrlModel:
         return 1 / (1 + F.exp(-margin))
 
 
-def apply_rules(pages: DataFrame, rules: Sequence[UrlRule]) -> DataFrame:
+def apply_rules(pages: DataFrame, rules: Rules) -> DataFrame:
     """Every row with the host and path of its ``url``, and the longest rule that fits with its verdict, or nulls."""
-    ranked = sorted(rules, key=lambda rule: (-len(rule.name), rule.verdict != "block", rule.name))
-    choices = [F.when(rule.fits(), F.array(F.lit(rule.name), F.lit(rule.verdict))) for rule in ranked]
-    winner = F.coalesce(*choices, F.lit(None).cast("array<string>"))
-    return _with_parts(pages).withColumns({"rule": winner[0], "verdict": winner[1]})
+    by_host, depths = _rules_by_host(pages.sparkSession, rules)
+    fitting = f"array_min(filter({FACTS}_of_host, fit -> startswith(path, fit.prefix)))"
+    judged = _with_parts(pages).withColumn(FACTS, F.lit(None).cast(by_host.schema[1].dataType.elementType))
+    for depth in depths:
+        keyed = judged.withColumn(KEY, F.substring_index("host", ".", -depth))
+        judged = join_skewed(keyed, by_host, [KEY], "left").withColumn(FACTS, F.expr(f"least({FACTS}, {fitting})"))
+        judged = judged.drop(KEY, f"{FACTS}_of_host")
+    return judged.withColumns({"rule": F.col(FACTS)["name"], "verdict": F.col(FACTS)["verdict"]}).drop(FACTS)
 
 
 def fit_url_model(
@@ -92,7 +95,7 @@ def fit_url_model(
         return UrlModel(tuple(fit.coefficients.toArray().tolist()), fit.intercept)
 
 
-def judge_urls(pages: DataFrame, model: UrlModel, rules: Sequence[UrlRule] = (), threshold: float = 0.5) -> DataFrame:
+def judge_urls(pages: DataFrame, model: UrlModel, rules: Rules = (), threshold: float = 0.5) -> DataFrame:
     """Every row with host, path, rule, block_probability and verdict: the rule's, else block above the threshold."""
     by_model = F.when(F.col("block_probability") > threshold, "block").otherwise("allow")
     return (
@@ -102,6 +105,22 @@ def judge_urls(pages: DataFrame, model: UrlModel, rules: Sequence[UrlRule] = (),
     )
 
 
+def _rules_by_host(spark: SparkSession, rules: Rules) -> tuple[DataFrame, list[int]]:
+    """Each host as KEY with its rules, of which the least is the one that wins, and the hosts' numbers of labels."""
+    if not isinstance(rules, DataFrame):
+        rules = settings_table(spark, map(asdict, rules), "verdict string, host string, path string")
+    rules = rules.selectExpr("verdict", f"{lower_ascii('host')} AS host", "path")
+    is_sound = "verdict IN ('allow', 'block') AND host != '' AND path IS NOT NULL"
+    figures = ("count(*)", f"count_if({is_sound})", "collect_set(size(split(host, '[.]')))")
+    n_rules, n_sound, depths = rules.selectExpr(*figures).first()
+    if n_sound < n_rules:
+        raise ValueError(f"{n_rules - n_sound} rules lack a host, a path or the verdict allow or block")
+    rule = """struct(-length(host || path) AS brevity, verdict = 'allow' AS allows, host || path AS name,
+                     path AS prefix, verdict)"""
+    by_host = rules.groupBy(F.col("host").alias(KEY)).agg(F.expr(f"collect_set({rule}) AS {FACTS}_of_host"))
+    return broadcast_within(by_host, n_rules, _MAX_BROADCAST_RULES), sorted(depths)
+
+
 def _sample(examples: DataFrame, size: int) -> DataFrame:
     """The distinct examples with the lowest hashes. Most others are left out before the one task that picks them."""
     (n_urls,) = examples.select(F.approx_count_distinct("url")).first()
