@@ -11,6 +11,7 @@ import zstandard
 from pyspark.errors import PySparkException
 
 from tests.llm.corpus import prose, table, with_clashing_columns
+from wearline.llm.jobs import archive_round_trip
 from wearline.llm.warc import read_warc, restore_payloads, write_warc
 from wearline.session import overridden
 
@@ -50,6 +51,17 @@ def test_every_page_comes_back_and_repeated_payloads_are_stored_once(spark, tmp_
     assert records.where("payload IS NULL").count() == 2
 
 
+def test_revisits_equal_brute_force_where_a_third_of_the_pages_are_one(spark, tmp_path):
+    rng = random.Random(4)
+    payloads = {n: "p" * rng.choice([120, 95 + n % 10, n % 300]) for n in rng.sample(range(999), 300)}
+    table(spark, [(n, None, html) for n, html in payloads.items()], PAGES).write.parquet(f"{tmp_path}/pages.parquet")
+    first = {n: min(other for other in payloads if payloads[other] == html) for n, html in payloads.items()}
+    expected = {n: first[n] if len(html) >= 100 and first[n] != n else None for n, html in payloads.items()}
+    found = archive_round_trip(spark, str(tmp_path)).collect()
+    assert {row.page_id: row.refers_to for row in found} == expected
+    assert all((row.record_type == "response") == (row.refers_to is None) for row in found)
+
+
 def test_a_written_file_opens_with_its_dictionary_and_any_decoder_reads_it(spark, tmp_path):
     pages = table(spark, [(n, f"http://a/{n}", f"<p>{prose(5, n)}</p>") for n in range(200)], PAGES)
     write_warc(pages.coalesce(1), f"{tmp_path}/warc")

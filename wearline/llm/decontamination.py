@@ -6,7 +6,8 @@ broadcast set of window hashes, and only the hits leave their task, to be verifi
 
 Odd input: a null or empty text has no words, whether document or item. An item with a null id marks words but
 is not listed, and items that share an id count once. Documents with null or repeated ids are judged each by its
-own text. Without items nothing is hit. Added columns replace input columns of the same name.
+own text. Without items nothing is hit. A very long text is scanned whole, and an empty table stays empty.
+Added columns replace input columns of the same name.
 """
 
 from dataclasses import dataclass

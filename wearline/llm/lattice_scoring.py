@@ -9,7 +9,8 @@ Tokens are the words between ASCII white space, with A-Z in lower case, and then
 
 Odd input: a null or empty text is the end alone. Every input row gets its own result, whatever its id, and
 repeated rows count each time. A row for which `held_out` is null is held out. Without training rows the pieces
-keep the file's scores.
+keep the file's scores. A very long text or word is scored whole. Other columns are ignored whatever their names,
+and an empty table gives no rows.
 """
 
 import os

@@ -7,7 +7,7 @@ storage that Spark reaches usable and leaves no partial file behind a lost execu
 Odd input: a null html is an empty payload, and a null url is written as ``about:blank``. White space and control
 characters in a url are percent-encoded, so it cannot break a header. Every row gets a record, and repeats of the
 row that holds a payload's response are responses too. A page with a null id is the response only if no page with
-an id has its payload. No rows make no file.
+an id has its payload. No rows make no file, and other columns are ignored whatever their names.
 """
 
 from collections.abc import Sequence
