@@ -2,7 +2,8 @@
 
 Each stage takes (spark, docs, sf_dir), where sf_dir is the data folder, and works on all that the stage before it
 kept. All but the last return the columns that they were given, whatever their names. An empty table passes through
-empty. The operators' modules in ``wearline.llm`` say how they treat nulls, ties and repeated rows.
+empty, and a very long text is handled whole by every stage. The operators' modules in ``wearline.llm`` say how they
+treat nulls, ties and repeated rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +19,10 @@ from wearline.llm.span_dedup import deduplicate_spans
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, have no letter or resemble none of the languages that ``lang`` gives examples of."""
+    """Drop texts that are null, have no letter or resemble none of the languages that ``lang`` gives examples of.
+
+    The job ``unrecognised_texts`` lists them with their scores.
+    """
     return keep_recognised(docs, learn_profiles(docs))
 
 
