@@ -1,5 +1,6 @@
 """Turning Arrow batches of text into token ids, and cutting these into pieces."""
 
+import os
 from collections.abc import Iterable, Iterator
 from itertools import chain
 
@@ -12,7 +13,7 @@ from tokenizers import Tokenizer, pre_tokenizers
 from wearline.llm.kernels.words import text_slices
 
 _SLICE_BYTES = 2**22
-_MOST_REMEMBERED_BYTES = 2**24
+_MOST_REMEMBERED_BYTES = 2**23
 _CHUNKS_PER_CALL = 256
 
 # What a byte of UTF-8 tells of the character that it begins. White space beyond ASCII begins with one of these four.
@@ -23,10 +24,17 @@ _STOP = np.isin(np.arange(256), list(b".,!?;:"))
 
 
 def cut_into_pieces(
-    batches: Iterable[pa.RecordBatch], definition: Broadcast, end_id: int, capacity: int
+    batches: Iterable[pa.RecordBatch], shared: Broadcast, end_id: int, capacity: int
 ) -> Iterator[pa.RecordBatch]:
-    """Replace each row's ``text`` by a row for every piece of its ids: piece, start, length and the binary ids."""
-    encoder = TextEncoder(definition.value)
+    """Replace each row's ``text`` by a row for every piece of its ids: piece, start, length and the binary ids.
+
+    `shared` holds the tokenizer's ``definition``. A worker keeps that dictionary from task to task, and with it the
+    encoder: a tokenizer never gives back the memory of its threads' caches, so there must not be one for each task.
+    """
+    if "encoder" not in shared.value:
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        shared.value["encoder"] = TextEncoder(shared.value["definition"])
+    encoder = shared.value["encoder"]
     for batch in text_slices(batches, n_bytes=_SLICE_BYTES):
         ids, stops = encoder.encode(batch["text"].fill_null(""))
         ids, sizes = np.insert(ids, stops, end_id).astype("<u4", copy=False), np.diff(stops, prepend=0) + 1

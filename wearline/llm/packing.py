@@ -40,10 +40,10 @@ def token_pieces(
     """
     if capacity < 1:
         raise ValueError("A sequence holds at least one token")
-    definition = docs.sparkSession.sparkContext.broadcast(_read_tokenizer(tokenizer_file))
+    shared = docs.sparkSession.sparkContext.broadcast({"definition": _read_tokenizer(tokenizer_file)})
     texts = docs.select("doc_id", F.make_valid_utf8("text").alias("text"))
     schema = texts.selectExpr("doc_id", "0 AS piece", "0L AS start", "0L AS length", "binary(text) AS ids").schema
-    kernel = partial(cut_into_pieces, definition=definition, end_id=end_id, capacity=capacity)
+    kernel = partial(cut_into_pieces, shared=shared, end_id=end_id, capacity=capacity)
     return texts.mapInArrow(kernel, schema.toNullable())
 
 
