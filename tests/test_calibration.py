@@ -57,8 +57,8 @@ def test_a_score_takes_the_step_at_or_below_it_and_nothing_is_interpolated(spark
 def test_the_saved_correction_applies_to_other_scores_and_is_reported_on(spark, small_dir, tmp_path):
     with pytest.raises(ModelError, match="no saved calibration"):
         load_calibration(spark, str(tmp_path))
-    result = fleet.calibrate_fleet_risk(spark, small_dir, tmp_path)
-    again = calibrate(result.withColumnRenamed("calibrated", "first"), load_calibration(spark, str(tmp_path))).toPandas()
+    result = fleet.calibrate_fleet_risk(spark, small_dir, tmp_path).withColumnRenamed("calibrated", "first")
+    again = calibrate(result, load_calibration(spark, str(tmp_path))).toPandas()
     assert len(again) > 0 and again.calibrated.equals(again["first"])
     assert read_json(spark, f"{tmp_path}/calibration_quality.json") == pytest.approx(
         {

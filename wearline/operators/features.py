@@ -84,7 +84,8 @@ def history_features(names: Sequence[str], spec: FeatureSpec = FeatureSpec()) ->
 
 def measure_layout(readings: DataFrame, spec: FeatureSpec = FeatureSpec()) -> SeriesLayout:
     """Which machines to split over several tasks. Raw readings tell as well as the timeline, and cost less."""
-    return SeriesLayout(readings, [spec.machine], epoch_micros(quoted(spec.time)), reach=spec.width)
+    micros = epoch_micros(quoted(spec.time))
+    return SeriesLayout(readings, [spec.machine], micros, reach=spec.width, row_key=[spec.time])
 
 
 def build_sensor_features(

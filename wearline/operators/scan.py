@@ -110,8 +110,8 @@ class SeriesLayout:
     Creating it scans the series and their finite `position` once, and keeps a few rows in a thousand as marks. Long
     series are divided into equal steps, and chunks that still have too many marks again and again, until none has
     more than twice `chunk_rows` rows at different positions, however these cluster. `reach` is the width of a trailing
-    window, for which a row is handled again that much later; the same bound holds for such rows. `ties` tell apart
-    rows of one position that are not merged before they are scanned. A small table is cut finer, to keep all tasks
+    window, for which a row is handled again that much later; the same bound holds for such rows. With a `row_key`,
+    rows are told apart by these columns instead of their position. A small table is cut finer, to keep all tasks
     busy. Neither the number of steps nor that of series is limited, and a task scans about `fan_in` summaries at most.
     """
 
@@ -122,7 +122,7 @@ class SeriesLayout:
         position: str,
         *,
         reach: int = 0,
-        ties: Sequence[str] = (),
+        row_key: Sequence[str] = (),
         chunk_rows: int = _MAX_CHUNK_ROWS,
         fan_in: int = _MAX_CHUNK_ROWS,
     ):
@@ -130,9 +130,10 @@ class SeriesLayout:
         self._levels: list[DataFrame] = []
         self._of_summaries: SeriesLayout | None = None
         spacing = max(chunk_rows // _MARKS_PER_CHUNK, 1)
-        placed = rows.selectExpr(*map(quoted, [*by, *ties]), f"{position} AS _at").dropna(subset=[*by, "_at"])
-        picked = placed.where(f"pmod(xxhash64({', '.join(map(quoted, placed.columns))}), {spacing}) = 0")
-        with cached(picked.distinct()) as marks:
+        identity = ", ".join([*map(quoted, by), *(map(quoted, row_key) if row_key else [position])])
+        picked = rows.where(f"pmod(xxhash64({identity}), {spacing}) = 0")
+        placed = picked.selectExpr(*map(quoted, [*by, *row_key]), f"{position} AS _at").dropna(subset=[*by, "_at"])
+        with cached(placed.distinct()) as marks:
             full = chunk_rows / spacing
             longest = self._cut_evenly(marks, min(_MIN_CHUNK_ROWS / spacing, full), full)
             if self.has_cuts and longest > _OVERFULL * full:

@@ -18,6 +18,7 @@ from wearline.operators.columns import aggregate, fill_defaults, require_columns
 from wearline.operators.joins import join_by_key, join_by_machine
 from wearline.operators.quality import HAS_KEY, valid_readings
 from wearline.schema import COMPONENTS, ERROR_CODES, FAILURE_FLAG, KEY, MACHINE, SENSORS
+from wearline.session import task_count
 
 
 @dataclass(frozen=True)
@@ -77,6 +78,9 @@ class TimelineSpec:
 
 TOTALS_ONLY = TimelineSpec(error_codes=(), components=())
 
+# Spark sizes its tasks by the narrow rows. With more codes than this, they are spread over all tasks to be widened.
+_FEW_CODES = 128
+
 # Each map of counts, with the log's column of codes and the column that counts rows with any code.
 _LOGS = {"error_codes": ("error_id", "error_count"), "maint_codes": ("comp", "maint_count")}
 
@@ -151,6 +155,8 @@ def merge_sparse(history: History, spec: TimelineSpec = TimelineSpec()) -> DataF
 def widen(rows: DataFrame, spec: TimelineSpec = TimelineSpec()) -> DataFrame:
     """Replace each map of counts, in its place, by a column for each of its log's listed codes."""
     columns, dense, wide = spec.code_columns, {}, {}
+    if sum(map(len, columns.values())) > _FEW_CODES:
+        rows = rows.repartition(task_count(rows.sparkSession), *KEY)
     for counts, names in columns.items():
         codes = f"CAST({literal_array(names)} AS array<string>)"
         looked_up = f"transform({codes}, code -> coalesce(try_element_at({counts}, code), 0))"

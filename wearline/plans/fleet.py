@@ -76,7 +76,7 @@ def fleet_latest_risk(
         features = build_latest_features(readings, latest_times(readings))
     latest = with_top_feature(predict(features, model), model)
     rated = materialised(latest.selectExpr(*KEY, "proba", "pred", "top_feature", "top_effect", "0 AS fleet"))
-    layout = SeriesLayout(rated, ["fleet"], "-proba", ties=[MACHINE])
+    layout = SeriesLayout(rated, ["fleet"], "-proba", row_key=[MACHINE])
     ranked = layout.scan(rated, "-proba", {"ahead": total_before("1")}, ties=[MACHINE])
     return ranked.join(machines.select(MACHINE, "model", "age"), MACHINE, "left").selectExpr(
         *KEY, "model", "age", "proba", "pred", "ahead + 1 AS risk_rank", "top_feature", "top_effect"

@@ -44,7 +44,8 @@ JOIN ({areas("outcomes", "model")}) USING (model)
 # From the lowest score up, each step is the longest run of scores with the lowest failure share.
 CALIBRATED_TEST_RISK = f"""
 WITH RECURSIVE known AS MATERIALIZED (
-    SELECT {_KEY}, fail_next_14d, proba FROM ({RISK_HISTORY}) JOIN ({HORIZON_LABELS}) USING ({_KEY}) WHERE complete_14d),
+    SELECT {_KEY}, fail_next_14d, proba FROM ({RISK_HISTORY}) JOIN ({HORIZON_LABELS}) USING ({_KEY})
+    WHERE complete_14d),
 cutoff AS (SELECT datetime FROM known QUALIFY row_number() OVER (ORDER BY datetime) = (4 * count(*) OVER () + 4) // 5),
 totals AS MATERIALIZED (
     SELECT proba, sum(count(*)) OVER (ORDER BY proba) AS n, sum(sum(fail_next_14d)) OVER (ORDER BY proba) AS failed
