@@ -19,7 +19,7 @@ from wearline.llm.kernels.token_ids import TextEncoder
 from wearline.llm.packing import DEFAULT_TOKENIZER, assemble_sequences, pack_pieces, token_pieces
 from wearline.llm.packing_plan import best_fit, fit_patterns, plan_packing
 
-FRAGMENTS = [*" \n\t\r\x0b\x1c\x00\xa0\x85\u2003\u3000.,!'7é語😀", "  ", " the", "and", "'s", "'ll", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\r\x0b\x1c\x00\xa0\x85\u2003\u3000.,!'7é語😀", "  ", " the", "an", "'s", "'ll", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")
