@@ -4,4 +4,4 @@
 ``sources`` the readers and writers, ``plans`` the batch jobs and ``streaming`` the live ones.
 """
 
-__version__ = "0.2.0"
+__version__ = "0.3.0"
