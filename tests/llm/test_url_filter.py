@@ -83,14 +83,15 @@ def test_probabilities_equal_a_plain_sum_over_the_n_grams(spark):
     grams = [(part, own[i : i + n]) for part, own in marked.items() for n in (3, 4, 5) for i in range(len(own) - n + 1)]
     hashed = table(spark, [(part, list(gram)) for part, gram in grams], "part string, gram array<string>")
     slots = {value % 64 for (value,) in hashed.select(F.hash(F.hash("part", "gram"))).collect()}
-    margin = sum(model.weights[slot] for slot in slots) / math.sqrt(len(slots)) + model.intercept
+    margin = sum(model.weights[slot] for slot in slots) + model.intercept
     found = judge_urls(texts_table(spark, ["http://{host}{path}".format(**parts)], PAGES), model).first()
     assert found.block_probability == pytest.approx(1 / (1 + math.exp(-margin)))
 
 
 def test_the_starter_labels_teach_spam_topics_and_not_the_rules(spark, medium_dir):
     model = fit_url_model(starter_labels(spark))
-    seen, other = (judge_urls(starter_labels(spark, seed=seed), model).toPandas() for seed in (0, 1))
+    seen = judge_urls(starter_labels(spark), model).select("host").toPandas()
+    other = judge_urls(starter_labels(spark, 2_000, seed=1), model).toPandas()
     unseen = other[~other.host.isin(seen.host)]
     flagged = unseen.verdict == "block"
     assert len(unseen) > 1_000 and unseen.blocked[flagged].mean() > 0.95 and flagged[unseen.blocked].mean() > 0.9

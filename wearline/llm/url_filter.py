@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, Normalizer
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,15 +52,13 @@ class UrlModel:
     intercept: float
 
     def block_probability(self) -> Column:
-        """The probability for the columns host and path, with the slots and unit length that training used."""
+        """The probability for the columns host and path, with the slots that training used.
+
+        A slot counts once and in full, so a telling word is not diluted by the rest of a long URL.
+        """
         weights = F.from_json(F.lit(json.dumps(self.weights)), "array<double>")
         slots = F.array_distinct(F.transform(_grams(), lambda gram: F.pmod(F.hash(gram), F.lit(len(self.weights)))))
-        margin = F.aggregate(
-            slots,
-            F.struct(F.lit(0.0).alias("total"), F.lit(0).alias("n")),
-            lambda sums, slot: F.struct((sums.total + F.get(weights, slot)).alias("total"), (sums.n + 1).alias("n")),
-            lambda sums: sums.total / F.sqrt(F.greatest(sums.n, F.lit(1))) + self.intercept,
-        )
+        margin = F.aggregate(slots, F.lit(self.intercept), lambda total, slot: total + F.get(weights, slot))
         return 1 / (1 + F.exp(-margin))
 
 
@@ -89,8 +87,8 @@ def fit_url_model(
         if not blocked or not allowed:
             return UrlModel((0.0,), math.log((blocked + 1) / (allowed + 1)))
         examples = _with_parts(chosen).select("blocked", _grams().alias("grams"))
-        hashed = HashingTF(numFeatures=slots, binary=True, inputCol="grams", outputCol="slots").transform(examples)
-        features = Normalizer(inputCol="slots", outputCol="features").transform(hashed)
+        hashing = HashingTF(numFeatures=slots, binary=True, inputCol="grams", outputCol="features")
+        features = hashing.transform(examples)
         fit = LogisticRegression(labelCol="blocked", regParam=penalty, standardization=False, maxIter=50).fit(features)
         return UrlModel(tuple(fit.coefficients.toArray().tolist()), fit.intercept)
 

@@ -2,7 +2,8 @@
 
 The URLs are made up, under the domains reserved for examples. A quarter are blocked, and these name a topic of web
 spam in their host or path. Subdomain, domain, language and page number are drawn alike for both classes, so that a
-model learns the topics and nothing else, whatever rules stand beside it.
+model learns the topics and nothing else, whatever rules stand beside it. Invented names, pieced together from the
+beginnings and ends of all words, teach it that a few letters of an unwanted word are no reason to block.
 """
 
 import random
@@ -30,9 +31,15 @@ def starter_labels(spark: SparkSession, n_urls: int = 8_000, seed: int = 0) -> D
     """Rows (url, blocked), the same for the same seed."""
     rng = random.Random(seed)
 
+    def harmless_word() -> str:
+        if rng.random() < 0.5:
+            return rng.choice(ORDINARY_WORDS)
+        first, last = rng.choices([word for word in ORDINARY_WORDS + UNWANTED_WORDS if len(word) > 5], k=2)
+        return first[: rng.randint(2, 4)] + last[-rng.randint(2, 4) :]
+
     def example(blocked: bool) -> dict[str, object]:
         in_host = rng.randint(1, 2)
-        words = rng.choices(ORDINARY_WORDS, k=in_host + rng.randint(0, 2))
+        words = [harmless_word() for _ in range(in_host + rng.randint(0, 2))]
         if blocked:
             words[rng.randrange(len(words))] = rng.choice(UNWANTED_WORDS)
         name = rng.choice(["", "www.", "m.", "blog."]) + rng.choice(["-", ""]).join(words[:in_host])
