@@ -1,3 +1,4 @@
+from collections import Counter
 from contextlib import ExitStack
 from pathlib import Path
 from types import SimpleNamespace
@@ -6,6 +7,7 @@ import pytest
 
 from tests.support import assert_same_rows
 from wearline.errors import MissingInputError, OutputError
+from wearline.operators.columns import small_table
 from wearline.plans import explanation, scoring
 from wearline.session import TUNING_SETTINGS, configure, preferred
 from wearline.sources import incremental
@@ -124,6 +126,48 @@ def test_reading_some_days_lists_no_file_of_the_others(spark, tmp_path, batches_
     assert table.read().count() == 40 and spark.conf.getAll == settings
 
 
+def counts_on_days(spark, days):
+    """A row with n = 1 on each of the given days of January, or without a time for None."""
+    rows = small_table(spark, [(day,) for day in days], "number int")
+    return rows.selectExpr("coalesce(number, 0) AS id", "make_date(2024, 1, number) AS at", "1L AS n")
+
+
+def counting_table(spark, folder):
+    merge = {"at": "min(at)", "n": "sum(n)"}
+    return UpsertTable(spark, str(folder), ["id"], batches_per_snapshot=2, dated_by="at", merge=merge)
+
+
+def test_a_snapshot_rewrites_only_the_days_that_changed(spark, tmp_path):
+    table, expected = counting_table(spark, tmp_path), Counter()
+    arrivals = {0: [None, *range(1, 21)], 10: [21], 20: [22], 30: [3, 22], 40: [None, 23], 50: [24], 60: [3, 24]}
+    for batch, days in arrivals.items():
+        earlier, expected = expected, expected + Counter(day or 0 for day in days)
+        table.upsert(counts_on_days(spark, days), batch)
+    assert sorted(table.read().select("id", "n").collect()) == sorted(expected.items())
+    assert sorted(table.read(before=60).select("id", "n").collect()) == sorted(earlier.items())
+    assert [len(list(tmp_path.glob(f"snapshot={batch}/day=*"))) for batch in (10, 30, 50)] == [22, 2, 3]
+    opened = {str(Path(path).parents[1]).rpartition("/")[2] for path in table.read(days=["2024-01-03"]).inputFiles()}
+    assert opened == {"snapshot=30", "batch=60"} and table.batches() == [50, 60]
+
+
+def test_compaction_by_day_can_be_cut_short_and_repeated(spark, tmp_path):
+    table = counting_table(spark, tmp_path)
+    for batch, days in [(0, [1, 2]), (1, [2]), (1, [2]), (2, [3]), (3, [1])]:
+        table.upsert(counts_on_days(spark, days), batch)
+    (tmp_path / "snapshot=3/_SUCCESS").unlink()
+    assert sorted(table.read().select("id", "n").collect()) == [(1, 2), (2, 2), (3, 1)]
+    table.upsert(counts_on_days(spark, [3]), 4)
+    assert sorted(table.read().select("id", "n").collect()) == [(1, 2), (2, 2), (3, 2)] and table.batches() == [4]
+
+
+def test_days_that_are_no_longer_live_are_forgotten(spark, tmp_path):
+    table = AppendTable(spark, str(tmp_path), batches_per_snapshot=1, dated_by="at")
+    for batch, (days, live) in enumerate([([1, 2, 3], [2, 3]), ([1, 4], [3, 4]), ([5], [])]):
+        table.append(counts_on_days(spark, days), batch)
+        table.compact(batch, [f"2024-01-0{day}" for day in live])
+        assert sorted(row.id for row in table.read().collect()) == live
+
+
 def test_a_preferred_setting_lasts_until_its_last_user_leaves_and_yields_to_the_owner(spark):
     name = "spark.sql.files.minPartitionNum"
     first, second = (preferred(spark, {name: "7", "spark.sql.shuffle.partitions": "99"}) for _ in range(2))

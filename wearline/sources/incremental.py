@@ -2,8 +2,12 @@
 
 Each batch is a folder of its own and counts once Spark has marked it complete. Writing the same number
 again replaces that folder and nothing else. A snapshot stands in for all batches up to its number, and later
-batches go to a new folder ``since=<snapshot>``. What came before is neither listed nor read again, and can be
+batches go to a new folder ``since=<snapshot>``. The batches before it are neither listed nor read again, and can be
 archived.
+
+A table that is partitioned by day is compacted day by day: a snapshot holds only the days that have changed, and
+``_earlier_days/<snapshot>.json`` names the snapshot that holds each other day. So reading a day opens one folder of
+one snapshot and a bounded number of batches, and a snapshot costs what its days cost, however old the table is.
 """
 
 import json
@@ -15,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from wearline.errors import MissingInputError
 from wearline.functions.sql import quoted
-from wearline.operators.columns import aggregate
+from wearline.operators.columns import aggregate, with_columns
 from wearline.session import preferred
 from wearline.sources.storage import (
     claim,
@@ -30,8 +34,8 @@ from wearline.sources.storage import (
 
 DAY = "day"
 
-# A snapshot is considered after this many batches, and taken if they add this share to the table. So the cost
-# of snapshots stays in proportion to what is written, however large the table is.
+# A dated table gets a snapshot after this many batches. Any other has to be rewritten whole, so it gets one only if
+# they add this share to it, which keeps the cost of snapshots in proportion to what is written.
 BATCHES_PER_SNAPSHOT = 50
 _GROWTH_PER_SNAPSHOT = 0.25
 
@@ -60,24 +64,35 @@ class AppendTable:
         claim(self.spark, self.path)
         self._write(rows, self._batch_folders([batch])[0])
 
-    def compact(self, batch: int) -> None:
-        """Store everything up to the batch as a snapshot, if one is due."""
-        if self.is_snapshot_due(batch):
-            self.snapshot(self._stored(before=batch + 1), batch)
+    def compact(self, batch: int, live_days: Collection[str] | None = None) -> None:
+        """Replace the batches up to this one by a snapshot, if one is due. With `live_days`, it forgets all others."""
+        if not self.is_snapshot_due(batch):
+            return
+        changed = None
+        if self.dated_by:
+            snapshot, later = self._parts(before=batch + 1)
+            holders = self._holders(snapshot) | dict.fromkeys(self.days(later), batch)
+            kept = holders.keys() if live_days is None else holders.keys() & live_days
+            earlier = {day: holders[day] for day in sorted(kept) if holders[day] != batch}
+            write_text(self.spark, json.dumps(earlier), f"{self.path}/_earlier_days/{batch}.json")
+            changed = kept - earlier.keys()
+        rows = self._stored(before=batch + 1, days=changed)
+        write_text(self.spark, f"{batch}\n", f"{self.path}/_latest_snapshot")
+        self._write(rows, f"{self.path}/snapshot={batch}")
 
     def is_snapshot_due(self, batch: int) -> bool:
-        """Whether the batches up to this one are many, and large enough beside the rest to be worth rewriting it."""
+        """Whether the batches up to this one are many and, in a table without days, worth rewriting all of it."""
+        if self.dated_by:
+            return len(self._parts(before=batch + 1)[1]) >= self.batches_per_snapshot
         if (batch + 1) % self.batches_per_snapshot:
             return False
         snapshot, later = self._parts(before=batch + 1)
-        added = self._batch_folders(later)
-        base = added.pop(0) if snapshot is None else f"{self.path}/snapshot={snapshot}"
-        return sum(size_of(self.spark, folder) for folder in added) > _GROWTH_PER_SNAPSHOT * size_of(self.spark, base)
-
-    def snapshot(self, rows: DataFrame, batch: int) -> None:
-        """Store the rows to be read in place of everything up to the given batch."""
-        write_text(self.spark, f"{batch}\n", f"{self.path}/_latest_snapshot")
-        self._write(rows, f"{self.path}/snapshot={batch}")
+        if not later:
+            return False
+        added = size_of(self.spark, self._since(snapshot))
+        if snapshot is None:
+            return added > (1 + _GROWTH_PER_SNAPSHOT) * size_of(self.spark, self._batch_folders(later)[0])
+        return added > _GROWTH_PER_SNAPSHOT * size_of(self.spark, f"{self.path}/snapshot={snapshot}")
 
     def batches(self, before: int | None = None) -> list[int]:
         """The numbers of the latest snapshot and of the complete batches after it, ascending."""
@@ -86,47 +101,60 @@ class AppendTable:
 
     def days(self, batches: Sequence[int]) -> list[str]:
         """The days on which the given batches have rows, ascending, as their folders tell."""
-        folders = [found for batch in self._batch_folders(batches) for found in find(self.spark, f"{batch}/{DAY}=*")]
-        return sorted({folder.rpartition("=")[2] for folder in folders})
+        return sorted({day for folder in self._batch_folders(batches) for day in self._days_in(folder)})
 
     def read_batches(self, batches: Sequence[int], days: Collection[str] | None = None) -> DataFrame:
         """The rows of the given batches since the latest snapshot, each with its ``batch`` and, if dated, its DAY."""
         if not batches:
             raise MissingInputError(f"Nothing has been written to {self.path} yet")
         folders = self._batch_folders(batches)
-        return self._scan(folders[0].rpartition("/")[0], folders, self._schema().add("batch", "long"), days)
+        paths = [_only_days(folder, days) for folder in folders] if self.dated_by and days is not None else folders
+        return self._scan(folders[0].rpartition("/")[0], paths, "batch")
 
     def read(self, before: int | None = None, days: Collection[str] | None = None) -> DataFrame:
         """The current rows, or the rows as they were before a batch. With `days`, no other day's files are listed."""
         return self._stored(before, days)
 
     def _stored(self, before: int | None, days: Collection[str] | None = None) -> DataFrame:
-        undated = [DAY] if self.dated_by else []
+        undated = [] if self.dated_by in (None, DAY) else [DAY]
         snapshot, later = self._parts(before)
         if snapshot is None:
             base, later = self.read_batches(later[:1], days).drop("batch", *undated), later[1:]
         else:
-            folder = f"{self.path}/snapshot={snapshot}"
-            base = self._scan(folder, [folder], self._schema(), days).drop(*undated)
+            base = self._scan(self.path, self._snapshot_paths(snapshot, days), "snapshot").drop("snapshot", *undated)
         return self._combine(base, self.read_batches(later, days).drop(*undated), len(later)) if later else base
 
-    def _scan(self, root: str, folders: Sequence[str], schema: StructType, days: Collection[str] | None) -> DataFrame:
-        """The rows in complete folders under the root."""
-        by_day = self.dated_by and days is not None
-        if by_day:
-            # Spark refuses a pattern that matches nothing, so this one also matches the marker, which it skips.
-            names = ",".join(["_SUCCESS", *(f"{DAY}={day}" for day in sorted(days))])
-            folders = [f"{folder}/{{{names}}}" for folder in folders]
+    def _snapshot_paths(self, snapshot: int, days: Collection[str] | None) -> list[str]:
+        """Where the rows of a snapshot lie, or those of its rows that are of the given days."""
+        if not self.dated_by:
+            return [f"{self.path}/snapshot={snapshot}"]
+        holders, held = self._holders(snapshot), {snapshot: []}
+        for day in holders.keys() if days is None else holders.keys() & days:
+            held.setdefault(holders[day], []).append(day)
+        return [_only_days(f"{self.path}/snapshot={holder}", own) for holder, own in held.items()]
+
+    def _holders(self, snapshot: int | None) -> dict[str, int]:
+        """For each day that had rows at a snapshot, the snapshot in whose folder they lie."""
+        if snapshot is None:
+            return {}
+        earlier = json.loads(read_text(self.spark, f"{self.path}/_earlier_days/{snapshot}.json") or "{}")
+        return earlier | dict.fromkeys(self._days_in(f"{self.path}/snapshot={snapshot}"), snapshot)
+
+    def _days_in(self, folder: str) -> list[str]:
+        return [found.rpartition("=")[2] for found in find(self.spark, f"{folder}/{DAY}=*")]
+
+    def _scan(self, root: str, paths: Sequence[str], numbered_by: str) -> DataFrame:
+        """The rows at paths in complete folders ``<root>/<numbered_by>=<number>``, each with that number."""
+        reader = self.spark.read.schema(self._schema().add(numbered_by, "long")).option("basePath", root)
         with listing_by_cores(self.spark):
-            rows = self.spark.read.schema(schema).option("basePath", root).parquet(*folders)
-        return rows.where(f"{DAY} IN ({date_list(days)})") if by_day else rows
+            return reader.parquet(*paths)
 
     def _combine(self, base: DataFrame, changes: DataFrame, n_batches: int) -> DataFrame:
         return base.unionByName(changes.drop("batch"))
 
     def _write(self, rows: DataFrame, folder: str) -> None:
         if self.dated_by:
-            rows = rows.selectExpr("*", f"date({quoted(self.dated_by)}) AS {DAY}").hint("rebalance", DAY)
+            rows = with_columns(rows, {DAY: f"date({quoted(self.dated_by)})"}).hint("rebalance", DAY)
         # A batch without rows has no file to tell the columns.
         if not read_text(self.spark, f"{self.path}/_schema.json"):
             write_text(self.spark, rows.schema.json(), f"{self.path}/_schema.json")
@@ -197,6 +225,12 @@ class UpsertTable(AppendTable):
         return changes.drop("batch", "_age").unionByName(untouched)
 
 
+def _only_days(folder: str, days: Collection[str]) -> str:
+    """Spark refuses a pattern that matches nothing, so this one also matches the folder's marker, which it skips."""
+    names = ",".join(["_SUCCESS", *(f"{DAY}={day}" for day in sorted(days))])
+    return f"{folder}/{{{names}}}"
+
+
 def date_list(days: Collection[str]) -> str:
     """Days as the items of an SQL list, which cannot be empty."""
     return ", ".join(f"DATE '{day}'" for day in days) or "date(NULL)"

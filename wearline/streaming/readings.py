@@ -114,27 +114,30 @@ def stream_machine_risk(
     A busy machine's window would not fit one entry of a state store, so readings are kept in a table
     instead. A window only moves forward, so readings that arrive or fall behind it are not kept. Another table
     summarises each machine's days, and a batch summarises again only those that it adds to or that the window leaves.
+    Both are read and compacted by day, so a batch opens no day outside the windows that it changes.
     """
     model = load_model(spark, model_dir, model_name)
     if lacking := history_features(model.features):
         raise ModelError(f"Readings alone do not give the features {', '.join(lacking)} of model '{model.name}'")
-    recent = AppendTable(spark, f"{output_dir}/recent_readings", options.batches_per_snapshot, dated_by=TIME)
-    daily = UpsertTable(spark, f"{output_dir}/daily_summaries", _MACHINE_DAY, options.batches_per_snapshot)
-    risk = UpsertTable(spark, f"{output_dir}/machine_risk", [MACHINE], options.batches_per_snapshot)
+    per_snapshot = options.batches_per_snapshot
+    recent = AppendTable(spark, f"{output_dir}/recent_readings", per_snapshot, dated_by=TIME)
+    daily = UpsertTable(spark, f"{output_dir}/daily_summaries", _MACHINE_DAY, per_snapshot, dated_by=DAY)
+    risk = UpsertTable(spark, f"{output_dir}/machine_risk", [MACHINE], per_snapshot)
 
     def update(batch: DataFrame, batch_id: int) -> None:
         arrived = valid_readings(batch)
         known = risk.read(before=batch_id) if risk.batches(before=batch_id) else None
         with cached(_changed_windows(arrived, known)) as window_ends:
+            first_days, days_in_reach = _window_days(window_ends)
             recent.append(readings_in_window(arrived, window_ends), batch_id)
-            daily.append(_changed_days(recent, batch_id, window_ends), batch_id)
-            features = features_from_summaries(_days_in_window(daily.read(), window_ends))
+            daily.append(_changed_days(recent, batch_id, window_ends, first_days), batch_id)
+            features = features_from_summaries(_days_in_window(daily.read(days=days_in_reach), window_ends))
             current = predict(features, model).selectExpr(*KEY, "n_points", *SENSOR_FEATURES, "proba", "pred")
             risk.upsert(current, batch_id)
-        for table, in_window in ((recent, readings_in_window), (daily, _days_in_window)):
-            if table.is_snapshot_due(batch_id):
-                every_end = risk.read().selectExpr(MACHINE, f"{TIME} AS window_end")
-                table.snapshot(in_window(table.read(), every_end), batch_id)
+        if due := [table for table in (recent, daily) if table.is_snapshot_due(batch_id)]:
+            _, live_days = _window_days(risk.read().selectExpr(f"{TIME} AS window_end"))
+            for table in due:
+                table.compact(batch_id, live_days)
 
     telemetry = read_arrivals(spark, landing_dir, "telemetry", options)
     return LiveJob([for_each_batch(telemetry, update, output_dir, "machine_risk", options)], risk)
@@ -152,12 +155,19 @@ def _changed_windows(arrived: DataFrame, known: DataFrame | None) -> DataFrame:
     )
 
 
-def _changed_days(recent: AppendTable, batch_id: int, window_ends: DataFrame) -> DataFrame:
+def _window_days(window_ends: DataFrame) -> tuple[set[str], set[str]]:
+    """The days in which the windows start, and all days that they reach. A row per day is fetched, not per machine."""
+    days = window_ends.selectExpr(f"posexplode(sequence({_FIRST_DAY}, date(window_end))) AS (place, {DAY})")
+    listed = [f"collect_set(string({DAY})) FILTER (WHERE place = 0)", f"collect_set(string({DAY}))"]
+    ((first_days, reached),) = days.selectExpr(*listed).collect()
+    return set(first_days), set(reached)
+
+
+def _changed_days(recent: AppendTable, batch_id: int, window_ends: DataFrame, first_days: set[str]) -> DataFrame:
     """New summaries of the days that a batch adds to or in which a window now starts; of nulls if nothing is left."""
     dated = f"date({TIME}) AS {DAY}"
     added_to = recent.read_batches([batch_id]).select(_MACHINE_DAY)
     changed = added_to.union(window_ends.selectExpr(MACHINE, _FIRST_DAY)).distinct()
-    ((first_days,),) = window_ends.selectExpr(f"collect_set(string({_FIRST_DAY}))").collect()
     nearby = recent.read(days={*recent.days([batch_id]), *first_days}).selectExpr("*", dated)
     readings = readings_in_window(join_skewed(nearby, changed, _MACHINE_DAY, "left_semi"), window_ends)
     summaries = summarise_points(average_readings(readings).selectExpr("*", dated), _MACHINE_DAY)
