@@ -1,11 +1,15 @@
 import random
 import re
+import sys
 from collections import Counter
+from functools import partial
 
+import numpy as np
 import pytest
 
 from tests.llm.corpus import assert_clashing_columns_kept, prose, table, texts_table, with_clashing_columns, words
 from tests.support import column
+from wearline.llm.kernels.profiles import closeness
 from wearline.llm.language_id import identify_language, keep_recognised, learn_profiles, rejected_texts
 
 LABELLED = "lang string, text string"
@@ -38,6 +42,18 @@ def test_scores_equal_the_out_of_place_distance_by_brute_force(spark):
         assert row.score == pytest.approx(1 - min(distances.values()) / (60 * len(grams)))
 
 
+def test_a_score_does_not_depend_on_the_texts_that_are_ranked_with_it(profiles):
+    rng, in_word = random.Random(5), np.array([chr(code).isalpha() for code in range(sys.maxunicode + 1)])
+    large_script = "".join(chr(0x20000 + rng.randrange(9_000)) for _ in range(9_000))
+    odd = ["", "...", "İİ ka", "ΟΔΟΣ", "\0ka\0", large_script, prose(3_000, "long"), "ka"]
+    texts = odd + [prose(rng.randrange(1, 9), number, rng.choice(["xa", "yo"])) for number in range(300)] + odd
+    score = partial(closeness, in_word=in_word, known=profiles.grams, ranks=profiles.ranks, top=40, size=profiles.size)
+    scores, n_letters = score(texts)
+    assert np.array_equal(scores, np.concatenate([score([text])[0] for text in texts]))
+    assert n_letters.tolist() == [sum(map(str.isalpha, text.lower())) for text in texts]
+    assert not score(["", "1"])[0].any() and score([])[0].shape == (0, 2)
+
+
 def test_short_unseen_texts_are_told_apart(spark, profiles):
     unseen = [(lang, " ".join(words(3, number, lang))) for lang in ("xa", "yo") for number in range(100)]
     assert identify_language(table(spark, unseen, LABELLED), profiles).where("lang != lang_pred").isEmpty()

@@ -3,7 +3,8 @@
 An n-gram of one to three characters is one integer, with 21 bits for each code point.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +14,11 @@ from wearline.llm.kernels.words import text_slices
 _BLANK = ord(" ")
 _PIECE_CHARS = 2**18
 
+# Texts are ranked together in groups of at most this many, and of about this many characters. A text's number and
+# three places in any alphabet then fit one integer.
+_GROUP_TEXTS = 128
+_GROUP_CHARS = 2**16
+
 
 def count_grams(text: str, in_word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The sorted n-grams of the lower-cased words of a whole text, each word between blanks, and their counts."""
@@ -28,18 +34,22 @@ def count_grams(text: str, in_word: np.ndarray) -> tuple[np.ndarray, np.ndarray]
 
 def _count_piece(piece: str, in_word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The n-grams around every character but the first and last, which belong to the neighbouring pieces."""
-    codes = np.frombuffer(piece.encode("utf-32-le"), np.uint32).astype(np.int64)
+    codes = _code_points(piece).astype(np.int64)
     codes[~in_word[codes]] = _BLANK
-    letters = np.flatnonzero(codes[1:-1] != _BLANK)
-    before, letter, after = codes[letters], codes[1:][letters], codes[2:][letters]
-    pairs = before << 21 | letter
-    word_ends = letter[after == _BLANK] << 21 | _BLANK
-    return np.unique(np.concatenate([letter, pairs, word_ends, pairs << 21 | after]), return_counts=True)
+    return np.unique(_grams(codes, _BLANK, 21, np.zeros_like(codes)), return_counts=True)
+
+
+def _code_points(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le"), np.uint32)
 
 
-def count_letters(text: str, in_word: np.ndarray) -> int:
-    """How many characters of a text belong to words."""
-    return int(np.count_nonzero(in_word[np.frombuffer(text.encode("utf-32-le"), np.uint32)]))
+def _grams(codes: np.ndarray, blank: int, bits: int, tags: np.ndarray) -> np.ndarray:
+    """The n-grams around each inner character that is not blank, with `bits` a character, plus that character's tag."""
+    letters = codes[1:-1] != blank
+    before, letter, after, tag = codes[:-2][letters], codes[1:-1][letters], codes[2:][letters], tags[1:-1][letters]
+    pairs = before << bits | letter
+    word_ends = (letter << bits | blank | tag)[after == blank]
+    return np.concatenate([letter | tag, pairs | tag, word_ends, pairs << bits | after | tag])
 
 
 def count_by_language(batches: Iterable[pa.RecordBatch], in_word: np.ndarray) -> Iterator[pa.RecordBatch]:
@@ -50,15 +60,68 @@ def count_by_language(batches: Iterable[pa.RecordBatch], in_word: np.ndarray) ->
             yield pa.record_batch({"lang": pa.repeat(lang, len(grams)), "gram": grams, "n": counts})
 
 
-def closeness(text: str, in_word: np.ndarray, known: np.ndarray, ranks: np.ndarray, top: int, size: int) -> np.ndarray:
-    """For each language, 1 minus the out-of-place distance of the text's `top` n-grams as a share of the largest.
+def closeness(
+    texts: Sequence[str], in_word: np.ndarray, known: np.ndarray, ranks: np.ndarray, top: int, size: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """For each text a score per language, and how many of its characters belong to words.
 
-    `ranks` has a row for each of the sorted `known` n-grams, with -1 where a profile of `size` lacks it.
+    A score is 1 minus the out-of-place distance of the text's `top` n-grams as a share of the largest, or 0 without
+    n-grams. `ranks` has a row for each of the sorted `known` n-grams, with -1 where a profile of `size` lacks it.
     """
-    grams, counts = count_grams(text, in_word)
-    grams = grams[np.argsort(-counts, kind="stable")[:top]]
-    rows = np.minimum(known.searchsorted(grams), len(known) - 1)
-    found = ranks[rows]
-    listed = (known[rows] == grams)[:, None] & (found >= 0)
-    out_of_place = np.where(listed, np.abs(found - np.arange(len(grams))[:, None]), size)
-    return 1 - out_of_place.mean(axis=0) / size
+    scores, n_letters = np.zeros((len(texts), ranks.shape[1])), np.zeros(len(texts), np.int64)
+    for start, stop in _groups(texts):
+        rows, grams, counts = _count_by_text(texts[start:stop], in_word)
+        single = grams < 1 << 21
+        n_letters[start:stop] = np.bincount(rows[single], counts[single], stop - start)
+        leading, places = _most_frequent(rows, counts, top)
+        rows, grams = rows[leading], grams[leading]
+        entries = np.minimum(known.searchsorted(grams), len(known) - 1)
+        found = ranks[entries]
+        listed = (known[entries] == grams)[:, None] & (found >= 0)
+        out_of_place = np.where(listed, np.abs(found - places.astype(np.int32)[:, None]), size)
+        firsts = np.flatnonzero(np.diff(rows, prepend=-1))
+        distances = np.add.reduceat(out_of_place, firsts, dtype=np.int64)
+        scores[start + rows[firsts]] = 1 - distances / np.diff(firsts, append=len(rows))[:, None] / size
+    return scores, n_letters
+
+
+def _groups(texts: Sequence[str]) -> Iterator[tuple[int, int]]:
+    """Consecutive ranges of the texts. One that would fill a group is alone in its range."""
+    lengths = np.fromiter(map(len, texts), np.int64, len(texts))
+    blocks = (np.cumsum(lengths) - lengths) // _GROUP_CHARS
+    opens = (np.diff(blocks, prepend=-1) > 0) | (lengths >= _GROUP_CHARS) | (np.arange(len(texts)) % _GROUP_TEXTS == 0)
+    return pairwise([*np.flatnonzero(opens), len(texts)])
+
+
+def _count_by_text(texts: Sequence[str], in_word: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The row, n-gram and count of what `count_grams` finds in each text, by one sort for all of them."""
+    if len(texts) == 1:
+        grams, counts = count_grams(texts[0], in_word)
+        return np.zeros_like(grams), grams, counts
+    lowered = list(map(str.lower, texts))
+    codes = _code_points(f" {' '.join(lowered)} ")
+    # Characters are numbered from 1 in the order of their code points, which keeps the order of the n-grams.
+    present = np.flatnonzero(np.bincount(codes))
+    alphabet = np.concatenate([[0, _BLANK], present[in_word[present]]])
+    bits = (len(alphabet) - 1).bit_length()
+    kind = np.promote_types(np.min_scalar_type(len(texts) << 3 * bits), np.uint32)
+    numbers = np.ones(present[-1] + 1, kind)
+    numbers[alphabet[2:]] = np.arange(2, len(alphabet))
+    spans = np.fromiter(map(len, lowered), np.int64) + 1
+    spans[0] += 1
+    tags = np.repeat(np.arange(len(texts), dtype=kind) << 3 * bits, spans)
+    keys, counts = np.unique(_grams(numbers.take(codes), 1, bits, tags), return_counts=True)
+    keys = keys.astype(np.int64)
+    first, second, third = (alphabet[keys >> place * bits & (1 << bits) - 1] for place in (2, 1, 0))
+    return keys >> 3 * bits, first << 42 | second << 21 | third, counts
+
+
+def _most_frequent(rows: np.ndarray, counts: np.ndarray, top: int) -> tuple[np.ndarray, np.ndarray]:
+    """Of entries sorted by row, the indexes of each row's `top` counts and their ranks. Earlier entries win ties."""
+    indexes, most = np.arange(len(rows)), counts.max(initial=0) + 1
+    bits = len(rows).bit_length()
+    order = np.sort((rows * most + most - counts) << bits | indexes) & (1 << bits) - 1
+    sizes, places = np.bincount(rows), np.empty_like(indexes)
+    places[order] = indexes - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    leading = np.flatnonzero(places < top)
+    return leading, places[leading]

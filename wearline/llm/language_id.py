@@ -27,11 +27,13 @@ from pyspark.sql import functions as F
 
 from wearline.errors import TrainingError
 from wearline.llm.frames import FACTS
-from wearline.llm.kernels.profiles import closeness, count_by_language, count_letters
+from wearline.llm.kernels.profiles import closeness, count_by_language
 
 UNDETERMINED = "und"
 
 _TOP_GRAMS = 300
+_LENGTH_CLASSES = 64
+_HAS_LETTER = r"(text RLIKE r'\p{L}') IS TRUE"
 
 # The profiles are sent to every task, so their number is checked.
 _MAX_LANGUAGES = 500
@@ -103,7 +105,7 @@ def rejected_texts(docs: DataFrame, profiles: LanguageProfiles) -> DataFrame:
 
 
 def _is_recognised(profiles: LanguageProfiles) -> Column:
-    return F.expr(f"{FACTS}.score > {FACTS}.floor" if profiles.languages else r"(text RLIKE r'\p{L}') IS TRUE")
+    return F.expr(f"{FACTS}.score > {FACTS}.floor" if profiles.languages else _HAS_LETTER)
 
 
 def _learn_floors(labelled: DataFrame, profiles: LanguageProfiles) -> dict[tuple[str, int], float]:
@@ -120,31 +122,39 @@ def _learn_floors(labelled: DataFrame, profiles: LanguageProfiles) -> dict[tuple
     }
 
 
+def _floor_table(profiles: LanguageProfiles) -> np.ndarray:
+    """The floors with a row for each language and a column for every length class."""
+    table = np.zeros((len(profiles.languages), _LENGTH_CLASSES))
+    for (lang, length), floor in sorted(profiles.floors.items()):
+        table[profiles.languages.index(lang), length:] = floor
+    return table
+
+
 def _prediction(profiles: LanguageProfiles, top: int = _TOP_GRAMS) -> Column:
-    languages, floors, in_word = profiles.languages, dict(profiles.floors), _word_characters()
+    languages, floors = np.array(profiles.languages, object), _floor_table(profiles)
+    undetermined = {"lang": UNDETERMINED, "score": 0.0, "length_class": 0, "floor": 0.0}
     scores_of = partial(
         closeness,
-        in_word=in_word,
+        in_word=_word_characters(),
         known=profiles.grams,
         ranks=profiles.ranks,
         top=min(top, profiles.size),
         size=profiles.size,
     )
 
-    def best_language(text: object) -> tuple[str, float, int, float]:
-        if not (languages and isinstance(text, str) and any(map(str.isalpha, text))):
-            return UNDETERMINED, 0.0, 0, 0.0
-        scores, length = scores_of(text), count_letters(text, in_word).bit_length()
-        lang = languages[scores.argmax()]
-        floor = next((floors[lang, shorter] for shorter in range(length, 0, -1) if (lang, shorter) in floors), 0.0)
-        return lang, scores.max(), length, floor
-
     @F.pandas_udf("lang string, score double, length_class int, floor double")
-    def predict(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame(map(best_language, texts), columns=["lang", "score", "length_class", "floor"])
+    def predict(texts: pd.Series, has_letter: pd.Series) -> pd.DataFrame:
+        result = pd.DataFrame(undetermined, texts.index)
+        if len(languages) and has_letter.any():
+            scores, n_letters = scores_of(texts[has_letter].tolist())
+            best, lengths = scores.argmax(axis=1), np.frexp(n_letters)[1]
+            found = (languages[best], scores.max(axis=1), lengths, floors[best, lengths])
+            for name, values in zip(undetermined, found):
+                result.loc[has_letter, name] = values
+        return result
 
     # Marked so that Spark does not compute it a second time for a filter on its result.
-    return predict.asNondeterministic()("text")
+    return predict.asNondeterministic()("text", F.expr(_HAS_LETTER))
 
 
 @cache
