@@ -4,13 +4,14 @@ import re
 import pytest
 
 from tests.llm.corpus import assert_clashing_columns_kept, texts_table, with_clashing_columns, words
-from tests.support import by_key, column
+from tests.support import TINY_SKEW_LIMITS, by_key, column
 from wearline.llm.decontamination import (
     ContaminationRule,
     cut_benchmark_spans,
     drop_contaminated,
     measure_contamination,
 )
+from wearline.session import overridden
 
 ITEMS = "item_id long, text string"
 PASSAGE = " ".join(words(13, "item"))
@@ -40,6 +41,20 @@ def test_hits_equal_brute_force_with_or_without_a_broadcast(spark, max_broadcast
         assert (row.n_words, row.n_hit, row.item_ids) == (len(row.text.split()), len(hit), item_ids)
 
 
+@pytest.mark.parametrize("max_broadcast_windows", [0, 1_000])
+def test_items_of_every_length_and_one_word_that_a_third_of_the_corpus_is(spark, max_broadcast_windows):
+    rng = random.Random(2)
+    texts = [" ".join(rng.choices("aaabcdefg", k=size)) for size in [1, 2, 12, 13, 14, *range(250, 272), 900]]
+    items = ["a", *(" ".join(texts[-size].split()[-size:]) for size in range(2, 15))]
+    rule = ContaminationRule(max_broadcast_windows=max_broadcast_windows)
+    with overridden(spark, {**TINY_SKEW_LIMITS, "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        found = measure_contamination(texts_table(spark, texts), texts_table(spark, items, ITEMS), rule).collect()
+    assert len(found) == len(texts)
+    for row in found:
+        hit = [place for span in row.hit_spans for place in range(*span)]
+        assert (hit, row.item_ids) == brute_force(row.text, items, 13)
+
+
 def test_five_percent_contaminate_and_the_end_of_a_very_long_text_is_read(spark):
     texts = [" ".join([*words(size, size), PASSAGE]) for size in (247, 248, 200_000)]
     docs, benchmark = texts_table(spark, texts), texts_table(spark, [PASSAGE], ITEMS)

@@ -2,7 +2,8 @@
 
 Texts are compared as lower-cased plain words, so case, spacing and punctuation hide nothing. A benchmark item
 gives every run of `width` words as a window, or itself if it is shorter. The corpus is scanned against the
-broadcast set of window hashes, and only the hits leave their task, to be verified word for word.
+broadcast set of window hashes, and only the hits leave their task, to be verified word for word. Short items do
+not add scans: the first words at each place tell which lengths are worth hashing there.
 
 Odd input: a null or empty text has no words, whether document or item. An item with a null id marks words but
 is not listed, and items that share an id count once. Documents with null or repeated ids are judged each by its
@@ -12,6 +13,7 @@ Added columns replace input columns of the same name.
 
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -86,15 +88,34 @@ def _benchmark_windows(benchmark: DataFrame, width: int) -> DataFrame:
     )
 
 
+def _openings(windows: DataFrame, n_words: int) -> DataFrame:
+    """The hash of the first words of the benchmark's windows, once for each width that opens with them."""
+    return windows.selectExpr(f"xxhash64(slice(split(phrase, ' '), 1, {n_words})) AS opening", "width").distinct()
+
+
+def _cut_to_openings(scanned: DataFrame, openings: DataFrame, n_words: int) -> DataFrame:
+    """Each window of the corpus at the widths of the benchmark's windows that have its first words."""
+    return (
+        scanned.selectExpr("key", "start", "words", f"xxhash64(slice(words, 1, {n_words})) AS opening")
+        .join(openings, "opening")
+        .where("size(words) >= width")
+        .selectExpr("key", "start", "slice(words, 1, width) AS words")
+        .withColumn("hash", F.xxhash64("words"))
+    )
+
+
 def _hits(docs: DataFrame, benchmark: DataFrame, rule: ContaminationRule) -> DataFrame:
     """For the documents with a hit: key, spans, n_hit and item_ids, sorted as strings."""
     with scratch_tables() as stage:
         windows = stage(_benchmark_windows(benchmark, rule.width))
         counts = dict(windows.groupBy("width").count().collect())
-        hashes = broadcast_within(windows.select("hash"), sum(counts.values()), rule.max_broadcast_windows)
+        if_few = partial(broadcast_within, count=sum(counts.values()), limit=rule.max_broadcast_windows)
+        shortest, longest = min(counts, default=rule.width), max(counts, default=rule.width)
+        scanned = word_windows(docs, longest, shortest)
+        if shortest < longest:
+            scanned = _cut_to_openings(scanned, if_few(_openings(windows, shortest)), shortest)
         verified = (
-            word_windows(docs, sorted(counts) or [rule.width])
-            .join(hashes, "hash", "left_semi")
+            scanned.join(if_few(windows.select("hash")), "hash", "left_semi")
             .selectExpr("key", "start", "array_join(words, ' ') AS phrase")
             .join(windows, "phrase")
         )

@@ -161,7 +161,7 @@ def _diagonals(docs: DataFrame, grams: DataFrame, rule: VotingRule) -> DataFrame
     A repeated row votes once, so what a task gathers for a document is bounded by the length of its text.
     """
     return (
-        word_windows(docs, [rule.gram])
+        word_windows(docs, rule.gram)
         .join(grams, "hash")
         .selectExpr("key", "template", "label", "length", "struct(start, place, words = expected AS agrees) AS vote")
         .distinct()

@@ -1,12 +1,10 @@
 """SQL expressions that cut text into words, and the rolling word windows built on them."""
 
-from collections.abc import Sequence
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wearline.functions.sql import literal_array
 from wearline.llm.frames import document_key
 
 # A word for matching passages: ASCII letters and digits and all that is not ASCII. Punctuation separates.
@@ -34,20 +32,21 @@ def word_count(text: str, pattern: str) -> str:
     return f"bigint(regexp_count(coalesce({text}, ''), r'{pattern}'))"
 
 
-def word_windows(docs: DataFrame, widths: Sequence[int]) -> DataFrame:
-    """Every run of consecutive plain words of one of the widths: key, start (from 0), words and their hash.
+def word_windows(docs: DataFrame, width: int, shortest: int | None = None) -> DataFrame:
+    """Every run of `width` consecutive plain words: key, start (from 0), words and their hash.
 
-    Texts are first cut into overlapping pieces, so a window's cost does not depend on the length of its text.
+    With `shortest`, the runs that a text's end cuts down to that many words are included. Texts are first cut into
+    overlapping pieces, so a window's cost does not depend on the length of its text.
     """
-    piece = f"slice(words, n * {_PIECE_WORDS} + 1, {_PIECE_WORDS + max(widths) - 1})"
+    shortest = shortest or width
+    piece = f"slice(words, n * {_PIECE_WORDS} + 1, {_PIECE_WORDS + width - 1})"
     pieces = f"transform(sequence(0, int(size(words) / {_PIECE_WORDS})), n -> {piece})"
     return (
         docs.select(document_key().alias("key"), F.expr(plain_words("text")).alias("words"))
         .selectExpr("key", f"posexplode({pieces}) AS (piece, words)")
-        .selectExpr("*", f"explode({literal_array(widths)}) AS width")
-        .where("size(words) >= width")
-        .selectExpr("*", f"explode(sequence(0, least(size(words) - width, {_PIECE_WORDS - 1}))) AS place")
-        .selectExpr("key", f"piece * {_PIECE_WORDS} + place AS start", "slice(words, place + 1, width) AS words")
+        .where(f"size(words) >= {shortest}")
+        .selectExpr("*", f"explode(sequence(0, least(size(words) - {shortest}, {_PIECE_WORDS - 1}))) AS place")
+        .selectExpr("key", f"piece * {_PIECE_WORDS} + place AS start", f"slice(words, place + 1, {width}) AS words")
         .withColumn("hash", F.xxhash64("words"))
     )
 
