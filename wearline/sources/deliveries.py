@@ -58,23 +58,25 @@ def new_deliveries(
     """`read_deliveries` for the files that `seen` does not list by ``path`` and ``file_id``, load by load.
 
     Old loose files are listed but never opened: each load names the paths that it reads, about `files_per_load` of
-    them. Packed files all come with the first, and a refused repeat never before the file that took its id. Without
-    `seen` there is at least one load. A load must be used before the next is asked for.
+    them. Packed files all come with the first, and a refused repeat never before the file that took its id. Their texts
+    are read only from the row groups that reach into the range of the new ids. Without `seen` there is at least one
+    load. A load must be used before the next is asked for.
     """
     packed, text, listing = _discover(spark, landing_dir, seen)
-    if packed is not None and seen is not None:
-        packed = packed.join(seen, "file_id", "left_anti")
-    if text is None:
-        if seen is None or not listing.isEmpty():
-            yield _read(packed, None, listing)
+    if text is None and seen is None:
+        yield _read(packed, None, listing)
         return
     with staged(listing) as new:
-        n_packed, n_loose = new.selectExpr("count_if(is_packed)", "count_if(NOT is_packed)").first()
+        id_range = [f"{end}(file_id) FILTER (WHERE is_packed)" for end in ("min", "max")]
+        n_packed, n_loose, *ids = new.selectExpr("count_if(is_packed)", "count_if(NOT is_packed)", *id_range).first()
+        if n_packed and seen is not None:
+            packed = packed.where(packed.file_id.between(*ids)).join(seen, "file_id", "left_anti")
         n_loads = max(math.ceil(n_loose / files_per_load), int(n_packed > 0 or seen is None))
         for load in range(n_loads):
             own = new.where(f"if(is_packed, 0, pmod(xxhash64(file_id), {n_loads})) = {load}")
             paths = [escape_glob(f"{landing_dir}/{file.path}") for file in own.where(_IS_READ_LOOSE).collect()]
-            yield _read(packed if load == 0 and n_packed else None, _lines(spark, paths), own)
+            lines = None if text is None else _lines(spark, paths)
+            yield _read(packed if load == 0 and n_packed else None, lines, own)
 
 
 def records_of(records: DataFrame, table: str) -> DataFrame:
