@@ -1,12 +1,13 @@
-"""Feature selection, filling, scaling, the classifier and its metrics as Spark ML stages.
+"""Feature selection, resampling, filling, scaling, the classifier and its metrics as Spark ML stages.
 
 They pass vector columns, so they mix freely with Spark's own stages in a ``Pipeline`` or ``CrossValidator``, and are
 saved and loaded as those are. All fitting is done by `wearline.operators`.
 """
 
 from wearline.ml.classification import RiskClassifier
+from wearline.ml.conversion import risk_model_of
 from wearline.ml.evaluation import RankingEvaluator
-from wearline.ml.export import load_pipeline, portable_pipeline, risk_model_of, save_pipeline
+from wearline.ml.export import load_pipeline, portable_pipeline, read_pipeline, save_pipeline
 from wearline.ml.feature import (
     FeatureSelector,
     FeatureSelectorModel,
@@ -15,22 +16,27 @@ from wearline.ml.feature import (
     Standardiser,
     StandardiserModel,
 )
+from wearline.ml.resampling import ClassCapper, Resampler, Undersampler
 from wearline.ml.tuning import Chain, Tuning, cross_validate, risk_chain
 
 __all__ = [
     "Chain",
+    "ClassCapper",
     "FeatureSelector",
     "FeatureSelectorModel",
     "MedianImputer",
     "MedianImputerModel",
     "RankingEvaluator",
+    "Resampler",
     "RiskClassifier",
     "Standardiser",
     "StandardiserModel",
     "Tuning",
+    "Undersampler",
     "cross_validate",
     "load_pipeline",
     "portable_pipeline",
+    "read_pipeline",
     "risk_chain",
     "risk_model_of",
     "save_pipeline",

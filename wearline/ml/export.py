@@ -1,8 +1,8 @@
-"""Models in Spark ML's own format, and the ways between that and a `RiskModel`."""
+"""Writing and reading models in Spark ML's own format."""
 
 import math
 import re
-from dataclasses import asdict
+from collections.abc import Mapping
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -17,13 +17,13 @@ from wearline.errors import ModelError
 from wearline.functions.numeric import finite
 from wearline.functions.sql import literal, quoted
 from wearline.ml.classification import logistic_model
-from wearline.ml.feature import FeatureSelectorModel, MedianImputerModel, StandardiserModel
 from wearline.operators.model import RiskModel
-from wearline.operators.preprocess import FeatureScale
-from wearline.operators.training import FitSettings
 from wearline.sources.storage import escape_glob, find, write_text
 
-_CHAIN = [VectorAssembler, FeatureSelectorModel, MedianImputerModel, StandardiserModel, LogisticRegressionModel]
+# For each filled column, the feature that it holds and the value in place of a missing one.
+Fillings = Mapping[str, tuple[str, float]]
+
+_FILLING = re.compile(r"double\(`((?:[^`]|``)*)`\), NULL\), \(([-+.e\d]+)D\)\) AS (filled_\d+)")
 
 
 def portable_pipeline(model: RiskModel) -> PipelineModel:
@@ -32,19 +32,16 @@ def portable_pipeline(model: RiskModel) -> PipelineModel:
     It reads the model's features, all of which must be columns, and adds Spark's usual ``features``,
     ``rawPrediction``, ``probability`` and ``prediction``.
     """
-    filled = {
-        f"filled_{idx}": f"coalesce({finite(f'double({quoted(scale.feature)})')}, {literal(scale.impute_median)})"
-        for idx, scale in enumerate(model.scales)
-    }
-    filling = ", ".join(f"{value} AS {name}" for name, value in filled.items())
+    filled = {f"filled_{idx}": (scale.feature, scale.impute_median) for idx, scale in enumerate(model.scales)}
     moments = [Vectors.dense([getattr(s, name) for s in model.scales]) for name in ("scaler_std", "scaler_mean")]
     kind = "org.apache.spark.ml.feature.StandardScalerModel"
     scaler = StandardScalerModel(JavaWrapper._new_java_obj(kind, StandardScalerModel._randomUID(), *moments))
     scaler.set(scaler.withMean, True)
     classifier = logistic_model(LogisticRegressionModel._randomUID(), model.coefficients, model.intercept)
+    classifier.set(classifier.elasticNetParam, float(model.penalty == "l1"))
     return PipelineModel(
         [
-            SQLTransformer(statement=f"SELECT *, {filling} FROM __THIS__"),
+            SQLTransformer(statement=_filling_statement(filled)),
             VectorAssembler(inputCols=list(filled), outputCol="filled_features"),
             scaler.setInputCol("filled_features").setOutputCol("features"),
             # Spark flags what lies above the threshold, and a RiskModel also what lies on it.
@@ -54,15 +51,11 @@ def portable_pipeline(model: RiskModel) -> PipelineModel:
     )
 
 
-def risk_model_of(chain: PipelineModel, settings: FitSettings = FitSettings()) -> RiskModel:
-    """A `risk_chain` that was fitted with the settings, as the model that the scoring and explaining jobs take."""
-    if list(map(type, chain.stages)) != _CHAIN:
-        raise ModelError(f"Only a chain of {', '.join(kind.__name__ for kind in _CHAIN)} is a RiskModel")
-    *_, imputer, scaler, classifier = chain.stages
-    moments = map(scaler.getOrDefault, ("means", "deviations"))
-    scales = tuple(map(FeatureScale, scaler.features, imputer.getOrDefault("medians"), *moments))
-    coefficients = tuple(classifier.coefficients.toArray().tolist())
-    return RiskModel(scales, coefficients, classifier.intercept, settings.penalty, settings=asdict(settings))
+def exported_fillings(stage: SQLTransformer) -> Fillings:
+    """What the first stage of a `portable_pipeline` fills; nothing for any other statement."""
+    found = _FILLING.findall(stage.getStatement())
+    fillings = {name: (feature.replace("``", "`"), float(value)) for feature, value, name in found}
+    return fillings if stage.getStatement() == _filling_statement(fillings) else {}
 
 
 def save_pipeline(spark: SparkSession, model: PipelineModel, folder: str) -> str:
@@ -81,11 +74,24 @@ def load_pipeline(spark: SparkSession, folder: str, version: int | None = None)
     complete = _versions(spark, folder, "/_SUCCESS")
     if (version := version or max(complete, default=1)) not in complete:
         raise ModelError(f"{folder} has no saved pipeline of version {version}")
+    return read_pipeline(spark, f"{folder}/{version}")
+
+
+def read_pipeline(spark: SparkSession, path: str) -> PipelineModel:
+    """What ``PipelineModel.save`` wrote at the path. Stops if any part of it is missing."""
     try:
-        return PipelineModel.read().session(spark).load(f"{folder}/{version}")
+        return PipelineModel.read().session(spark).load(path)
     # Spark's reader fails with a TypeError on a metadata folder that has lost its file.
     except (PySparkException, Py4JJavaError, TypeError) as error:
-        raise ModelError(f"A part of the pipeline in {folder}/{version} is missing or unreadable") from error
+        raise ModelError(f"A part of the pipeline in {path} is missing or unreadable") from error
+
+
+def _filling_statement(fillings: Fillings) -> str:
+    filled = (
+        f"coalesce({finite(f'double({quoted(feature)})')}, {literal(float(value))}) AS {name}"
+        for name, (feature, value) in fillings.items()
+    )
+    return f"SELECT *, {', '.join(filled)} FROM __THIS__"
 
 
 def _versions(spark: SparkSession, folder: str, marker: str) -> list[int]:

@@ -8,6 +8,7 @@ from statistics import fmean, pstdev
 from pyspark.ml import Estimator, Model, Pipeline, PipelineModel, Transformer
 from pyspark.ml.evaluation import Evaluator
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.pipeline import PipelineReader
 from pyspark.ml.util import MetaAlgorithmReadWrite
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,20 +16,29 @@ from wearline.functions.sql import quoted
 from wearline.ml.classification import ParamMap, RiskClassifier
 from wearline.ml.evaluation import evaluate_all
 from wearline.ml.feature import FeatureSelector, MedianImputer, Standardiser
+from wearline.ml.resampling import Resampler
 from wearline.operators.columns import small_table, unique_names
 from wearline.operators.sampling import FOLD
 from wearline.operators.selection import SelectionRules
 from wearline.operators.training import FitSettings
 from wearline.session import concurrently
 
+SELECTED_FEATURES = "selected_features"
+
 
 class Chain(Pipeline):
     """A ``Pipeline`` that, given many param maps, fits a stage once for all that agree up to it.
 
     A search over the last stage's params thus selects, fills and scales once per fold instead of once per candidate,
     and hands all candidates to that stage's own ``fitMultiple``. The models are those that a ``Pipeline`` would give.
+    A chain may also hold `Resampler` stages, which shape the training rows and are no part of the fitted model.
     """
 
+    @classmethod
+    def read(cls) -> PipelineReader:
+        """A reader that gives a chain back as a chain, also from within a saved ``CrossValidator``."""
+        return _ChainReader(cls)
+
     def fitMultiple(self, dataset: DataFrame, paramMaps: Sequence[ParamMap]) -> Iterator[tuple[int, PipelineModel]]:
         """Fit a model for each param map."""
         if any(self.stages in params for params in paramMaps):
@@ -36,6 +46,15 @@ class Chain(Pipeline):
         fitted = _fit_stages(self.getStages(), dataset, dict(enumerate(paramMaps)))
         return iter([(number, PipelineModel(stages)) for number, stages in fitted])
 
+    def _fit(self, dataset: DataFrame) -> PipelineModel:
+        return next(self.fitMultiple(dataset, [{}]))[1]
+
+
+class _ChainReader(PipelineReader):
+    def load(self, path: str) -> Chain:
+        pipeline = super().load(path)
+        return Chain(stages=pipeline.getStages())._resetUid(pipeline.uid)
+
 
 @dataclass(frozen=True)
 class Tuning:
@@ -71,14 +90,19 @@ def risk_chain(
     label: str,
     rules: SelectionRules = SelectionRules(),
     settings: FitSettings = FitSettings(),
+    resamplers: Sequence[Resampler] = (),
 ) -> Chain:
-    """The stages that lead from numeric columns to a failure ``probability``: assemble, select, fill, scale, fit."""
+    """The stages that lead from numeric columns to a failure ``probability``: assemble, select, fill, scale, fit.
+
+    The `resamplers` come after the selection, whose vector is the column SELECTED_FEATURES.
+    """
     selection = dict(zip(FeatureSelector.DEFAULTS, astuple(rules), strict=True))
     fitting = dict(zip(RiskClassifier.DEFAULTS, astuple(settings), strict=True))
     stages = [
         VectorAssembler(inputCols=list(candidates), outputCol="candidate_features", handleInvalid="keep"),
-        FeatureSelector(inputCol="candidate_features", outputCol="selected_features", **selection),
-        MedianImputer(inputCol="selected_features", outputCol="filled_features"),
+        FeatureSelector(inputCol="candidate_features", outputCol=SELECTED_FEATURES, **selection),
+        *resamplers,
+        MedianImputer(inputCol=SELECTED_FEATURES, outputCol="filled_features"),
         Standardiser(inputCol="filled_features", outputCol="features"),
         RiskClassifier(labelCol=label, **fitting),
     ]
@@ -125,8 +149,17 @@ def _fit_stages(
     own = {number: {p: v for p, v in params.items() if p.parent in owners} for number, params in candidates.items()}
     listed = list(own.values())
     variants = [params for place, params in enumerate(listed) if params not in listed[:place]]
-    fitted = stage.fit(rows, variants) if isinstance(stage, Estimator) else list(map(stage.copy, variants))
-    for variant, model in zip(variants, fitted):
+    for variant, (models, passed_on) in zip(variants, _fit_stage(stage, rows, variants, is_last=not later)):
         sharing = {number: params for number, params in candidates.items() if own[number] == variant}
-        for number, rest in _fit_stages(later, model.transform(rows) if later else rows, sharing):
-            yield number, [model, *rest]
+        for number, rest in _fit_stages(later, passed_on, sharing):
+            yield number, [*models, *rest]
+
+
+def _fit_stage(
+    stage: Estimator | Transformer, rows: DataFrame, variants: list[ParamMap], is_last: bool
+) -> Iterator[tuple[list[Transformer], DataFrame]]:
+    """For each variant of a stage, what it adds to the fitted model and the rows that the next stage learns from."""
+    if isinstance(stage, Resampler):
+        return (([], stage.copy(variant).resample(rows)) for variant in variants)
+    fitted = stage.fit(rows, variants) if isinstance(stage, Estimator) else map(stage.copy, variants)
+    return (([model], rows if is_last else model.transform(rows)) for model in fitted)

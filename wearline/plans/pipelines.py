@@ -1,35 +1,39 @@
 """Jobs that make and exchange models as Spark ML pipelines."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import replace
 from functools import partial
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.tuning import ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from wearline import ml
-from wearline.errors import TrainingError
+from wearline.errors import ModelError, TrainingError
 from wearline.functions.sql import literal, quoted
 from wearline.ml.base import positive_score
 from wearline.ml.evaluation import METRICS
+from wearline.ml.tuning import SELECTED_FEATURES
 from wearline.operators.columns import find_columns, union_all, with_columns
 from wearline.operators.holdout import with_training_threshold
-from wearline.operators.model import RiskModel
-from wearline.operators.sampling import FOLD, IS_TEST, IS_TRAIN, SEED, SPLIT, deal_folds, split_and_count
+from wearline.operators.model import RiskModel, predict
+from wearline.operators.preprocess import CAP_QUANTILE
+from wearline.operators.sampling import FOLD, IS_TEST, IS_TRAIN, SEED, SPLIT, class_sizes, deal_folds, split_and_count
 from wearline.operators.selection import SelectionRules
 from wearline.operators.training import FitSettings
 from wearline.operators.tuning import C_GRID
 from wearline.plans.selection import publish_selection
-from wearline.schema import LABEL, RECORD_ID
+from wearline.schema import LABEL, RECORD_ID, SENSOR_FEATURES
 from wearline.session import concurrently
 from wearline.sources.models import load_models, save_model
 from wearline.sources.reports import write_csv
-from wearline.sources.storage import folder_name, output_folder, staged
+from wearline.sources.storage import folder_name, output_folder, staged, write_table
 from wearline.sources.tables import read_labelled_records, read_records
 
-__all__ = ["tune_export_reload", "export_saved_models"]
+__all__ = ["tune_export_reload", "tune_resampling", "export_saved_models", "import_pipeline"]
 
 
 def tune_export_reload(
@@ -84,6 +88,51 @@ def tune_export_reload(
     )
 
 
+def tune_resampling(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    cap_quantiles: Sequence[float] = (1.0, CAP_QUANTILE),
+    ratios: Sequence[float] = (math.inf, 2.0),
+    grid: Sequence[float] = C_GRID,
+    refit_by: str = "ks",
+    n_folds: int = 3,
+    seed: int = SEED,
+    rules: SelectionRules = SelectionRules(),
+    settings: FitSettings = FitSettings(),
+) -> DataFrame:
+    """Find out whether capping or undersampling the non-failing records helps on records that neither has touched.
+
+    Every combination of ``quantile``, ``ratio`` and ``c`` is cross-validated and gets a row; a quantile of 1 and an
+    infinite ratio change nothing. Of equally good ones the first wins. It is refitted on all labelled records and
+    saved as the next version in ``chain`` and in the layout that `model_dir` names, beside ``cross_validation.csv``.
+    """
+    records, output = read_labelled_records(spark, data_dir), output_folder(spark, output_dir)
+    if min(class_sizes(records, LABEL)) < n_folds:
+        raise TrainingError(f"Cannot cross-validate: each class needs at least {n_folds} training rows")
+    capper = ml.ClassCapper(featuresCol=SELECTED_FEATURES, labelCol=LABEL)
+    sampler = ml.Undersampler(keyCols=[RECORD_ID], labelCol=LABEL, seed=seed)
+    chain = ml.risk_chain(SENSOR_FEATURES, LABEL, rules, settings, [capper, sampler])
+    strength = chain.getStages()[-1].c
+    resamplings = ParamGridBuilder().addGrid(capper.quantile, cap_quantiles).addGrid(sampler.ratio, ratios)
+    candidates = resamplings.addGrid(strength, grid).build()
+    scorers = {name: ml.RankingEvaluator(metricName=name, labelCol=LABEL) for name in METRICS}
+
+    folded = deal_folds(records.select(RECORD_ID, LABEL, *SENSOR_FEATURES), [RECORD_ID], LABEL, n_folds, seed)
+    with staged(folded) as training:
+        tuned = ml.cross_validate(chain, training, candidates, scorers, refit_by, n_folds)
+        served = ml.risk_model_of(tuned.model, replace(settings, c=candidates[tuned.best][strength]))
+        report = with_columns(tuned.report(spark), {name: f"double({name})" for name in ("quantile", "ratio", "c")})
+        concurrently(
+            spark,
+            lambda: ml.save_pipeline(spark, tuned.model, f"{output}/chain"),
+            lambda: write_csv(report, f"{output}/cross_validation.csv"),
+            lambda: save_model(spark, with_training_threshold(served, training, LABEL), output),
+        )
+    return report
+
+
 def export_saved_models(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, model_dir: str | None = None
 ) -> DataFrame:
@@ -97,8 +146,7 @@ def export_saved_models(
     def export_and_score(model: RiskModel) -> DataFrame:
         folder = f"{output}/pipelines/{folder_name(model.name)}"
         ml.save_pipeline(spark, ml.portable_pipeline(model), folder)
-        aligned = with_columns(records, {scale.feature: scale.raw(records) for scale in model.scales})
-        scored = ml.load_pipeline(spark, folder).transform(aligned.select(RECORD_ID, *map(quoted, model.features)))
+        scored = ml.load_pipeline(spark, folder).transform(_aligned(records, model))
         results = [F.lit(model.name), positive_score(scored), F.col("prediction").cast("int")]
         return scored.select(RECORD_ID, *results).toDF(RECORD_ID, "model_name", "proba", "pred")
 
@@ -106,6 +154,30 @@ def export_saved_models(
     return union_all(concurrently(spark, *(partial(export_and_score, model) for model in models)))
 
 
+def import_pipeline(
+    spark: SparkSession, data_dir: str, pipeline_dir: str, output_dir: str | None = None, *, tolerance: float = 1e-9
+) -> DataFrame:
+    """Put a logistic pipeline that any Spark application saved into service, once it is shown to score the same.
+
+    Every record is scored by the pipeline and by the model made of it, and written to ``scores``. Only if no two
+    probabilities differ by more than `tolerance` is the model saved, in the layout that `model_dir` names.
+    """
+    pipeline, output = ml.read_pipeline(spark, str(pipeline_dir)), output_folder(spark, output_dir)
+    model = ml.risk_model_of(pipeline)
+    records = _aligned(read_records(spark, data_dir, required=()), model)
+    both = predict(_with_probability(records, pipeline, "proba_pipeline"), model)
+    scores = write_table(both.select(RECORD_ID, "proba_pipeline", "proba", "pred"), f"{output}/scores")
+    if n_apart := scores.where(f"(abs(proba - proba_pipeline) <= {literal(tolerance)}) IS NOT TRUE").count():
+        raise ModelError(f"The imported model differs from the pipeline on {n_apart} records; see {output}/scores")
+    save_model(spark, model, output)
+    return scores
+
+
+def _aligned(records: DataFrame, model: RiskModel) -> DataFrame:
+    """Each record's id and the model's features, null where one is absent or not finite."""
+    return records.selectExpr(RECORD_ID, *(f"{own.raw(records)} AS {quoted(own.feature)}" for own in model.scales))
+
+
 def _with_probability(rows: DataFrame, model: PipelineModel, name: str) -> DataFrame:
     scored = model.transform(rows)
     return scored.select(*map(quoted, rows.columns), positive_score(scored).alias(name))
