@@ -1,17 +1,18 @@
 """Exact ranking metrics as evaluators."""
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from functools import cache
 from typing import get_args
 
+from pyspark.ml import PipelineModel, PredictionModel, Transformer
 from pyspark.ml.evaluation import Evaluator
 from pyspark.ml.param import TypeConverters
 from pyspark.ml.param.shared import HasLabelCol, HasProbabilityCol
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from wearline.errors import TrainingError
-from wearline.functions.sql import quoted
+from wearline.functions.sql import array, quoted
 from wearline.ml.base import Stage, param, positive_score
 from wearline.operators.columns import union_all
 from wearline.operators.ranking import Ranking, RankingMetrics
@@ -40,24 +41,44 @@ class RankingEvaluator(Stage, Evaluator, HasProbabilityCol, HasLabelCol):
         return getattr(metrics, name)
 
     def _evaluate(self, dataset: DataFrame) -> float:
-        return evaluate_all({"own": self}, [dataset])["own"][0]
+        return evaluate_all({"own": self}, [PipelineModel([])], dataset)["own"][0]
 
 
-def evaluate_all(scorers: Mapping[str, Evaluator], predictions: Sequence[DataFrame]) -> dict[str, list[float]]:
-    """Each scorer's value for each table of predictions. All ranking metrics of all tables share one ranking."""
+def evaluate_all(
+    scorers: Mapping[str, Evaluator], models: Sequence[Transformer], rows: DataFrame
+) -> dict[str, list[float]]:
+    """Each scorer's value for each model on the rows. All ranking metrics of all models share one ranking."""
 
     @cache
     def ranked(score: str, label: str) -> list[RankingMetrics]:
-        numbered = (
-            rows.select(F.lit(number), positive_score(rows, score), quoted(label)).toDF("number", "score", "label")
-            for number, rows in enumerate(predictions)
-        )
-        with staged(union_all(numbered)) as scores:
-            return Ranking(scores, "label", ["score"], [f"number = {n}" for n in range(len(predictions))]).metrics()
+        with staged(scores_of_each(models, rows, score, label)) as scores:
+            return Ranking(scores, "label", ["score"], [f"number = {n}" for n in range(len(models))]).metrics()
 
     def values(scorer: Evaluator) -> list[float]:
         if isinstance(scorer, RankingEvaluator):
             return list(map(scorer.pick, ranked(scorer.getProbabilityCol(), scorer.getLabelCol())))
-        return list(map(scorer.evaluate, predictions))
+        return [scorer.evaluate(model.transform(rows)) for model in models]
 
     return {name: values(scorer) for name, scorer in scorers.items()}
+
+
+def scores_of_each(models: Sequence[Transformer], rows: DataFrame, score: str, label: str) -> DataFrame:
+    """A model's ``number``, its ``score`` and the ``label``, for every model and row.
+
+    Classifiers behind the same fitted stages, as a `Chain` makes them, share one scan and one run of those stages.
+    """
+    families: dict[tuple[Transformer, ...], dict[int, PipelineModel]] = defaultdict(dict)
+    for number, model in enumerate(models):
+        stages = model.stages if isinstance(model, PipelineModel) else [model]
+        n_shared = len(stages) - any(isinstance(last, PredictionModel) for last in stages[-1:])
+        families[tuple(stages[:n_shared])][number] = PipelineModel(stages[n_shared:])
+
+    def side_by_side(prepared: DataFrame, endings: Mapping[int, PipelineModel]) -> DataFrame:
+        for number, ending in endings.items():
+            scored = ending.transform(prepared)
+            own = positive_score(scored, score).alias(f"_score_{number}")
+            prepared = scored.select(*map(quoted, prepared.columns), own)
+        numbered = array(f"struct({number} AS number, _score_{number} AS score)" for number in endings)
+        return prepared.selectExpr(f"inline({numbered})", f"{quoted(label)} AS label")
+
+    return union_all(side_by_side(PipelineModel([*shared]).transform(rows), own) for shared, own in families.items())

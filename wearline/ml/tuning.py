@@ -128,7 +128,7 @@ def cross_validate(
 
     def held_out(number: int) -> dict[str, list[float]]:
         models = estimator.fit(folded.where(f"{quoted(fold)} != {number}"), list(candidates))
-        return evaluate_all(scorers, [model.transform(folded.where(f"{quoted(fold)} = {number}")) for model in models])
+        return evaluate_all(scorers, models, folded.where(f"{quoted(fold)} = {number}"))
 
     per_fold = concurrently(folded.sparkSession, *(partial(held_out, number) for number in range(n_folds)))
     scores = {name: list(zip(*(found[name] for found in per_fold))) for name in scorers}
