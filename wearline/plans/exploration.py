@@ -10,7 +10,7 @@ from wearline.operators.correlation import correlation_table
 from wearline.operators.features import FeatureSpec
 from wearline.operators.quality import HAS_KEY, IS_VALID, key_repetition, valid_readings
 from wearline.operators.timeline import COUNT_COLUMNS, attach_register, flag_readings, merge_history
-from wearline.plans.features import fleet_features
+from wearline.plans.features import fleet_features, staged_features
 from wearline.schema import FAILURE_FLAG, KEY, LABEL, MACHINE, SENSOR_FEATURES, SENSORS
 from wearline.session import cached, concurrently
 from wearline.sources.reports import write_reports
@@ -114,7 +114,7 @@ def feature_eda_report(spark: SparkSession, data_dir: str, output_dir: str | Non
     Writes the class shares, the correlation matrix and box statistics of the top-ranked features as CSV reports.
     """
     features = FeatureSpec().features
-    with staged(fleet_features(read_history(spark, data_dir)).drop(*KEY)) as rows:
+    with staged_features(fleet_features(read_history(spark, data_dir)).drop(*KEY)) as rows:
         comparison = profile.compare_classes(rows, features, LABEL)
         compared = comparison.collect()
         leading = [row.feature for row in compared if row.diff_rank <= top]
@@ -129,7 +129,7 @@ def feature_eda_report(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 def feature_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the full correlation matrix of the engineered features and the label."""
-    with staged(fleet_features(read_history(spark, data_dir)).drop(*KEY)) as rows:
+    with staged_features(fleet_features(read_history(spark, data_dir)).drop(*KEY)) as rows:
         return correlation_table(rows, rows.columns).drop("n_pairs")
 
 
@@ -151,7 +151,7 @@ def decile_event_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fleet_decile_event_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how the fleet's own failure rate changes across each engineered feature's deciles."""
-    with staged(fleet_features(read_history(spark, data_dir)).drop(*KEY)) as rows:
+    with staged_features(fleet_features(read_history(spark, data_dir)).drop(*KEY)) as rows:
         return profile.event_rate_by_quantile(rows, FeatureSpec().features, LABEL)
 
 
