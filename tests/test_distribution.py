@@ -127,3 +127,13 @@ def test_sketched_medians_and_caps_keep_their_promise(spark, medium_dir):
         class0 = own[records.fail_next_14d == 0]
         assert (row.n_values, row.n_class0) == (len(own), len(class0))
         assert is_close_in_rank(row.impute_median, own, 0.5) and is_close_in_rank(row.cap, class0, 0.99)
+
+
+def test_metrics_of_many_close_scores_need_neither_a_row_per_score_nor_a_chunked_scan(spark, monkeypatch):
+    for name in ("cumulative", "_accumulate_crowded"):
+        monkeypatch.delattr(Distribution, name)
+    n = 60_000
+    rows = spark.range(n).selectExpr(f"0.5 + id / {500 * n} AS score", "id % 2 AS y")
+    (metrics,) = Ranking(rows, "y", ["score"], max_range_rows=5_000).metrics()
+    hits = np.arange(1, n // 2 + 1)
+    assert metrics == pytest.approx((n / 2, n / 2, 0.5 + 1 / n, 2 / n, np.mean(hits / (2 * hits - 1))), abs=1e-12)
