@@ -70,3 +70,10 @@ def test_a_feature_store_that_lists_no_spans_is_read_by_key(spark, fleet_dir, tm
     shutil.copytree(tmp_path / "whole", tmp_path / "bare", ignore=shutil.ignore_patterns("rebuilt_spans"))
     table = features.feature_table_upsert(spark, fleet_dir, tmp_path / "bare")
     assert_same_rows(table, run_sql(fleet_dir, features_sql.MERGED_FEATURE_TABLE))
+
+
+def test_onboarding_stores_only_its_outputs_and_shuffles_once_for_the_features(spark, fleet_dir, tmp_path, writes):
+    table = features.onboard_fleet(spark, fleet_dir, tmp_path)
+    assert all(path.startswith(str(tmp_path)) for path, _ in writes)
+    assert len(shuffles_of_readings(dict(writes)[f"{tmp_path}/features"])) == 1
+    assert_same_rows(table, run_sql(fleet_dir, features_sql.ONBOARDED_FEATURES))
