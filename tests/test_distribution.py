@@ -1,10 +1,12 @@
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.support import INF, NAN
+from wearline.kernels.distribution import RangeKernel
 from wearline.operators.columns import small_table
 from wearline.operators.distribution import Contents, Distribution, column_quantiles
 from wearline.operators.ranking import Ranking
@@ -137,3 +139,13 @@ def test_metrics_of_many_close_scores_need_neither_a_row_per_score_nor_a_chunked
     (metrics,) = Ranking(rows, "y", ["score"], max_range_rows=5_000).metrics()
     hits = np.arange(1, n // 2 + 1)
     assert metrics == pytest.approx((n / 2, n / 2, 0.5 + 1 / n, 2 / n, np.mean(hits / (2 * hits - 1))), abs=1e-12)
+
+
+def test_a_pass_for_a_narrow_range_sorts_only_the_values_in_it(monkeypatch):
+    values, sizes, sort = np.arange(1_000.0)[::-1].copy(), [], np.sort
+    batch = pa.record_batch({"positive": values % 2 == 1, "member": values != 501, "value": values})
+    kernel = RangeKernel(1, {"series": np.array([0]), "lo": np.array([500.0]), "hi": np.array([503.0])})
+    monkeypatch.setattr(np, "sort", lambda array: sizes.append(len(array)) or sort(array))
+    (counted,) = kernel.count_values(iter([batch]))
+    assert counted.to_pylist() == [{"range_id": 0, "value": [500, 502, 503], "n": [1, 1, 1], "pos": [0, 0, 1]}]
+    assert max(sizes) == 3
