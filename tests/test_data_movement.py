@@ -10,6 +10,7 @@ from tests.datasets import event, reading
 from tests.support import assert_same_rows, run_sql
 from wearline.plans import features, features_sql
 from wearline.sources import incremental, storage
+from wearline.sources.tables import read_history
 
 
 @pytest.fixture
@@ -77,3 +78,10 @@ def test_onboarding_stores_only_its_outputs_and_shuffles_once_for_the_features(s
     assert all(path.startswith(str(tmp_path)) for path, _ in writes)
     assert len(shuffles_of_readings(dict(writes)[f"{tmp_path}/features"])) == 1
     assert_same_rows(table, run_sql(fleet_dir, features_sql.ONBOARDED_FEATURES))
+
+
+def test_staged_features_are_exact_without_storing_those_that_follow_from_others(spark, fleet_dir, writes):
+    built, settings = storage.materialised(features.fleet_features(read_history(spark, fleet_dir))), spark.conf.getAll
+    with features.staged_features(built) as table:
+        assert_same_rows(table, built, tolerance=0)
+    assert len(writes[-1][1].columns) == len(built.columns) - 8 and spark.conf.getAll == settings
