@@ -8,7 +8,7 @@ import pytest
 
 from tests.datasets import event, reading
 from tests.support import assert_same_rows, run_sql
-from wearline.plans import features, features_sql
+from wearline.plans import features, features_sql, tuning
 from wearline.sources import incremental, storage
 from wearline.sources.tables import read_history
 
@@ -85,3 +85,9 @@ def test_staged_features_are_exact_without_storing_those_that_follow_from_others
     with features.staged_features(built) as table:
         assert_same_rows(table, built, tolerance=0)
     assert len(writes[-1][1].columns) == len(built.columns) - 8 and spark.conf.getAll == settings
+
+
+def test_the_capped_modelling_table_is_whole_and_dense(spark, fleet_dir, tmp_path):
+    tuning.capped_modelling_table(spark, fleet_dir, tmp_path)
+    assert codecs(tmp_path / "modelling_table") == {"ZSTD"}
+    assert pq.read_table(tmp_path / "modelling_table").num_rows == 6_420
