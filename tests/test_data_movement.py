@@ -8,6 +8,9 @@ import pytest
 
 from tests.datasets import event, reading
 from tests.support import assert_same_rows, run_sql
+from wearline.operators.holdout import measure_splits
+from wearline.operators.model import RiskModel
+from wearline.operators.preprocess import FeatureScale
 from wearline.plans import features, features_sql, tuning
 from wearline.sources import incremental, storage
 from wearline.sources.tables import read_history
@@ -91,3 +94,16 @@ def test_the_capped_modelling_table_is_whole_and_dense(spark, fleet_dir, tmp_pat
     tuning.capped_modelling_table(spark, fleet_dir, tmp_path)
     assert codecs(tmp_path / "modelling_table") == {"ZSTD"}
     assert pq.read_table(tmp_path / "modelling_table").num_rows == 6_420
+
+
+def test_counts_per_score_are_stored_for_the_test_rows_alone(spark, writes):
+    rows = spark.range(500).selectExpr("id / 500 AS x", "int(id % 2) AS y", "if(id < 100, 'test', 'train') AS split")
+    model, sizes = RiskModel((FeatureScale("x", 0.0, 0.0, 1.0),), (1.0,), 0.0, "l1"), {}
+
+    def note_sizes(name, points):
+        (counts,) = [path for path, written in writes if "pos_below" in written.columns]
+        sizes[name] = points.count(), spark.read.parquet(counts).count()
+
+    metrics = measure_splits(rows, model, "y", write_curve=note_sizes)
+    assert sizes == {"roc_curve_test": (101, 100), "ks_curve_test": (100, 100)}
+    assert (metrics.auc_train, metrics.auc_test) == pytest.approx((0.5 + 1 / 400, 0.5 + 1 / 100))
