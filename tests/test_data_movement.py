@@ -107,3 +107,11 @@ def test_counts_per_score_are_stored_for_the_test_rows_alone(spark, writes):
     metrics = measure_splits(rows, model, "y", write_curve=note_sizes)
     assert sizes == {"roc_curve_test": (101, 100), "ks_curve_test": (100, 100)}
     assert (metrics.auc_train, metrics.auc_test) == pytest.approx((0.5 + 1 / 400, 0.5 + 1 / 100))
+
+
+def test_one_shuffle_serves_the_timeline_and_its_windows(spark, fleet_dir, tmp_path, writes, monkeypatch):
+    monkeypatch.setattr("wearline.operators.scan._TASK_ROWS", 300)
+    table = features.feature_table(spark, fleet_dir, tmp_path)
+    assert len(shuffles_of_readings(dict(writes)[f"{tmp_path}/features"])) == 1
+    assert codecs(tmp_path / "features") == {"ZSTD"}
+    assert_same_rows(table, run_sql(fleet_dir, features_sql.FEATURE_TABLE))
