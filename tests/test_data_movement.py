@@ -115,3 +115,9 @@ def test_one_shuffle_serves_the_timeline_and_its_windows(spark, fleet_dir, tmp_p
     assert len(shuffles_of_readings(dict(writes)[f"{tmp_path}/features"])) == 1
     assert codecs(tmp_path / "features") == {"ZSTD"}
     assert_same_rows(table, run_sql(fleet_dir, features_sql.FEATURE_TABLE))
+
+
+def test_row_frames_are_numbered_where_the_timeline_is_merged(spark, fleet_dir):
+    table = features.feature_table_row_frames(spark, fleet_dir)
+    assert sorted("_row" in columns for columns in shuffles_of_readings(table)) == [False, True]
+    assert_same_rows(table, run_sql(fleet_dir, features_sql.ROW_FRAME_FEATURE_TABLE))
