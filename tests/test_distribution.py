@@ -149,3 +149,16 @@ def test_a_pass_for_a_narrow_range_sorts_only_the_values_in_it(monkeypatch):
     (counted,) = kernel.count_values(iter([batch]))
     assert counted.to_pylist() == [{"range_id": 0, "value": [500, 502, 503], "n": [1, 1, 1], "pos": [0, 0, 1]}]
     assert max(sizes) == 3
+
+
+def test_a_pass_that_divides_one_bin_narrows_every_quantile(spark, monkeypatch):
+    shuffled, accumulate = [], Distribution._accumulate
+
+    def note_and_accumulate(self, bins, ranks):
+        shuffled.append(bins.n.sum())
+        return accumulate(self, bins, ranks)
+
+    monkeypatch.setattr(Distribution, "_accumulate", note_and_accumulate)
+    rows = spark.range(6_000).selectExpr("if(id < 2000, 1 + id / 1e6, 2 + id / 5e4) AS x")
+    (found,) = Distribution(rows, ["x"], max_range_rows=1_000).quantiles(LEVELS)
+    assert found == pytest.approx(np.quantile(rows.toPandas().x, LEVELS), rel=1e-12) and sum(shuffled) < 100
