@@ -2,9 +2,11 @@
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
 from tests.support import TINY_SKEW_LIMITS, assert_same_rows
+from wearline.kernels.windows import WindowKernel, merge
 from wearline.operators.joins import join_skewed
 from wearline.operators.rolling import trailing_rows, trailing_windows
 from wearline.operators.scan import SeriesLayout, next_value, overall, previous_value, total_before
@@ -142,3 +144,13 @@ def test_a_join_with_grouped_rows_is_whole_and_splits_the_frequent_key(spark):
         joined = join_skewed(rows, lookup, ["key"], "left")
         assert_same_rows(joined, rows.join(lookup, "key", "left").select(joined.columns))
     assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.mark.parametrize("width", [1, 50, 700, 30_000])
+def test_a_window_of_any_length_takes_a_single_merge(frame, width, monkeypatch):
+    merges, busy = [], frame[frame.series == "busy"]
+    monkeypatch.setattr("wearline.kernels.windows.merge", lambda *halves: merges.append(1) or merge(*halves))
+    kernel = WindowKernel(["series"], "t", ["t"], width, ["x"], ["events"], {})
+    found = kernel.windows(pa.Table.from_pandas(busy.assign(_own=True)), None).drop_columns("t").to_pandas()
+    np.testing.assert_allclose(found, brute_force_windows(busy, "t", width), rtol=1e-9, atol=1e-9)
+    assert len(merges) == 1

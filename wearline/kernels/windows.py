@@ -11,6 +11,9 @@ PARTIALS = {"n": 0.0, "mean": 0.0, "squares": 0.0, "lo": np.nan, "hi": np.nan}
 # Each function of a scan, with the integer that stands for "no value".
 _REDUCERS = {"sum": (np.add, 0), "min": (np.minimum, 2**63 - 1), "max": (np.maximum, -(2**63))}
 
+# Scaling by a power of two rounds nothing, and keeps a sum of very large values finite.
+_HEADROOM = 2.0**-32
+
 
 def merge(left: Sequence[np.ndarray], right: Sequence[np.ndarray]) -> list[np.ndarray]:
     """The partials of two runs together (Chan, Golub and LeVeque, 1983). Nothing large is ever subtracted."""
@@ -36,6 +39,54 @@ def merge_ranges(runs: Sequence[np.ndarray], start: np.ndarray, stop: np.ndarray
     return merged
 
 
+def _running(values: np.ndarray) -> list[np.ndarray]:
+    """The partials of every prefix of each row, without its NaNs (Welford, 1962).
+
+    Values are measured from the row's first, which every prefix holds, so no other window's spike costs precision.
+    """
+    present = ~np.isnan(values)
+    n = present.cumsum(axis=1, dtype=float)
+    origin = values[np.arange(len(values)), present.argmax(axis=1), None]
+    offsets = np.where(present, values - origin, 0.0)
+    mean = (offsets * _HEADROOM).cumsum(axis=1) / (np.maximum(n, 1) * _HEADROOM)
+    gap = np.where(present, offsets - mean, 0.0)
+    squares = (gap * gap * (n / np.maximum(n - 1, 1))).cumsum(axis=1)
+    extremes = [extreme.accumulate(values, axis=1) for extreme in (np.fmin, np.fmax)]
+    return [n, np.where(n > 0, origin + mean, 0.0), squares, *extremes]
+
+
+class _SplitWindows:
+    """The windows [start, stop) of rows at ascending positions, at a constant cost per row (van Herk, 1992).
+
+    Positions fall into blocks as wide as a window, so each window is a suffix of one block and a prefix of the next.
+    Blocks of like size are the rows of one grid, forwards and backwards, whose column c stands for their first c rows.
+    """
+
+    def __init__(self, position: np.ndarray, width: int, start: np.ndarray, stop: np.ndarray):
+        _, first, block, sizes = np.unique(
+            position // width, return_index=True, return_inverse=True, return_counts=True
+        )
+        fits_one_grid = len(sizes) * sizes.max() <= 2 * len(position)
+        grades = np.zeros_like(sizes) if fits_one_grid else np.frexp(sizes)[1]
+        self._grids, forwards, backwards, taken = [], np.empty_like(first), np.empty_like(first), 0
+        for grade in np.unique(grades):
+            alike = np.flatnonzero(grades == grade)
+            begin, size = first[alike, None], sizes[alike, None]
+            step = np.arange(size.max() + 1)
+            grid = np.where((step > 0) & (step <= size), [begin + step - 1, begin + size - step], -1)
+            forwards[alike], backwards[alike] = np.arange(taken, taken + grid.size, len(step)).reshape(2, -1)
+            self._grids.append(grid.reshape(-1, len(step)))
+            taken += grid.size
+        edge = first[block[stop - 1]]
+        self._suffix, self._prefix = backwards[block[start]] + edge - start, forwards[block[edge]] + stop - edge
+
+    def partials(self, values: np.ndarray) -> list[np.ndarray]:
+        """The partials of each window's finite values."""
+        padded = np.append(np.where(np.isfinite(values), values, np.nan), np.nan)
+        running = [np.concatenate(parts, axis=None) for parts in zip(*(_running(padded[grid]) for grid in self._grids))]
+        return merge([part[self._suffix] for part in running], [part[self._prefix] for part in running])
+
+
 def _sum_ranges(values: np.ndarray, start: np.ndarray, stop: np.ndarray) -> np.ndarray:
     running = np.append(0, values).cumsum()
     return running[stop] - running[start]
@@ -106,12 +157,9 @@ class WindowKernel:
         start, stop = np.searchsorted(position, position[own] - self.width, side="right"), own + 1
 
         result = dict(zip(self.kept, rows.select(self.kept).slice(len(rows) - len(own)).columns))
+        windows = _SplitWindows(position, self.width, start, stop)
         for name in self.described:
-            values = _values(rows, name, np.nan)
-            present = np.isfinite(values)
-            extremes = np.where(present, values, np.nan)
-            singles = [present.astype(float), np.where(present, values, 0.0), np.zeros(len(values)), extremes, extremes]
-            merged = merge_ranges(singles, start, stop)
+            merged = windows.partials(_values(rows, name, np.nan))
             n, mean, squares, lo, hi = merge(merged, _partials(surroundings, name)) if surroundings else merged
             for statistic, column in (("min", lo), ("max", hi), ("mean", mean)):
                 result[f"{name}_{statistic}"] = column if n.all() else pa.array(column, mask=n == 0)
