@@ -11,7 +11,7 @@ from tests.support import assert_same_rows, run_sql
 from wearline.operators.holdout import measure_splits
 from wearline.operators.model import RiskModel
 from wearline.operators.preprocess import FeatureScale
-from wearline.plans import features, features_sql, tuning
+from wearline.plans import exploration, exploration_sql, features, features_sql, tuning
 from wearline.sources import incremental, storage
 from wearline.sources.tables import read_history
 
@@ -121,3 +121,9 @@ def test_row_frames_are_numbered_where_the_timeline_is_merged(spark, fleet_dir):
     table = features.feature_table_row_frames(spark, fleet_dir)
     assert sorted("_row" in columns for columns in shuffles_of_readings(table)) == [False, True]
     assert_same_rows(table, run_sql(fleet_dir, features_sql.ROW_FRAME_FEATURE_TABLE))
+
+
+def test_features_are_correlated_as_they_are_built(spark, fleet_dir, writes):
+    matrix = exploration.feature_correlation(spark, fleet_dir)
+    assert not writes
+    assert_same_rows(matrix, run_sql(fleet_dir, exploration_sql.FEATURE_CORRELATIONS))

@@ -12,7 +12,7 @@ from wearline.operators.quality import HAS_KEY, IS_VALID, key_repetition, valid_
 from wearline.operators.timeline import COUNT_COLUMNS, attach_register, flag_readings, merge_history
 from wearline.plans.features import fleet_features, staged_features
 from wearline.schema import FAILURE_FLAG, KEY, LABEL, MACHINE, SENSOR_FEATURES, SENSORS
-from wearline.session import cached, concurrently
+from wearline.session import cached, concurrently, numeric_passes
 from wearline.sources.reports import write_reports
 from wearline.sources.storage import output_folder, staged
 from wearline.sources.tables import read_fleet, read_history, read_labelled_records, read_table, read_tables
@@ -129,7 +129,8 @@ def feature_eda_report(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 def feature_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the full correlation matrix of the engineered features and the label."""
-    with staged_features(fleet_features(read_history(spark, data_dir)).drop(*KEY)) as rows:
+    rows = fleet_features(read_history(spark, data_dir)).drop(*KEY)
+    with numeric_passes(spark):
         return correlation_table(rows, rows.columns).drop("n_pairs")
 
 
