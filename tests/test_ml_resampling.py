@@ -82,3 +82,16 @@ def test_the_best_resampling_is_reported_and_served(spark, small_dir, tmp_path):
     assert list(found.index[found.is_best]) == [found.mean_ks.idxmax()]
     exported = ml.risk_model_of(ml.load_pipeline(spark, f"{tmp_path}/chain"))
     assert load_model(spark, str(tmp_path)).coefficients == exported.coefficients
+
+
+def test_the_search_prefers_fast_numeric_passes_and_leaves_the_session_as_it_was(spark, small_dir, monkeypatch):
+    session = spark.newSession()
+    before = session.conf.getAll
+
+    def stop(*_):
+        raise InterruptedError(session.conf.get("spark.sql.execution.arrow.maxBytesPerBatch"))
+
+    monkeypatch.setattr(ml, "cross_validate", stop)
+    with pytest.raises(InterruptedError, match=str(2**31 - 1)):
+        pipelines.tune_resampling(session, small_dir)
+    assert session.conf.getAll == before

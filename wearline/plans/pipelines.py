@@ -27,7 +27,7 @@ from wearline.operators.training import FitSettings
 from wearline.operators.tuning import C_GRID
 from wearline.plans.selection import publish_selection
 from wearline.schema import LABEL, RECORD_ID, SENSOR_FEATURES
-from wearline.session import concurrently
+from wearline.session import concurrently, numeric_passes
 from wearline.sources.models import load_models, save_model
 from wearline.sources.reports import write_csv
 from wearline.sources.storage import folder_name, output_folder, staged, write_table
@@ -120,7 +120,7 @@ def tune_resampling(
     scorers = {name: ml.RankingEvaluator(metricName=name, labelCol=LABEL) for name in METRICS}
 
     folded = deal_folds(records.select(RECORD_ID, LABEL, *SENSOR_FEATURES), [RECORD_ID], LABEL, n_folds, seed)
-    with staged(folded) as training:
+    with numeric_passes(spark), staged(folded) as training:
         tuned = ml.cross_validate(chain, training, candidates, scorers, refit_by, n_folds)
         served = ml.risk_model_of(tuned.model, replace(settings, c=candidates[tuned.best][strength]))
         report = with_columns(tuned.report(spark), {name: f"double({name})" for name in ("quantile", "ratio", "c")})
