@@ -127,3 +127,9 @@ def test_features_are_correlated_as_they_are_built(spark, fleet_dir, writes):
     matrix = exploration.feature_correlation(spark, fleet_dir)
     assert not writes
     assert_same_rows(matrix, run_sql(fleet_dir, exploration_sql.FEATURE_CORRELATIONS))
+
+
+def test_rolling_statistics_shuffle_the_readings_once(spark, fleet_dir):
+    table = features.rolling_sensor_stats(spark, fleet_dir)
+    assert len(shuffles_of_readings(table)) == 1
+    assert_same_rows(table, run_sql(fleet_dir, features_sql.DAILY_SENSOR_STATISTICS))

@@ -133,7 +133,8 @@ def onboard_fleet(
 def rolling_sensor_stats(spark: SparkSession, data_dir: str, *, window_hours: int = 24) -> DataFrame:
     """Compute rolling statistics per machine and sensor over all finite values, in range or not."""
     spec, telemetry = FeatureSpec(window_hours, with_label=False), read_table(spark, data_dir, "telemetry")
-    return build_sensor_features(collapse(telemetry, means=SENSORS), spec, measure_layout(telemetry, spec))
+    layout = measure_layout(telemetry, spec)
+    return build_sensor_features(collapse(telemetry, means=SENSORS, layout=layout), spec, layout)
 
 
 def horizon_labels(spark: SparkSession, data_dir: str, *, horizons: Sequence[int] = HORIZONS) -> DataFrame:
