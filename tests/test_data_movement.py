@@ -12,8 +12,11 @@ from wearline.operators.holdout import measure_splits
 from wearline.operators.model import RiskModel
 from wearline.operators.preprocess import FeatureScale
 from wearline.plans import exploration, exploration_sql, features, features_sql, tuning
+from wearline.schema import EVENT_LOGS
 from wearline.sources import incremental, storage
 from wearline.sources.tables import read_history
+from wearline.streaming.readings import stream_timeline_upsert
+from wearline.streaming.readings_sql import STREAMED_TIMELINE
 
 
 @pytest.fixture
@@ -133,3 +136,14 @@ def test_rolling_statistics_shuffle_the_readings_once(spark, fleet_dir):
     table = features.rolling_sensor_stats(spark, fleet_dir)
     assert len(shuffles_of_readings(table)) == 1
     assert_same_rows(table, run_sql(fleet_dir, features_sql.DAILY_SENSOR_STATISTICS))
+
+
+def test_a_large_batch_of_the_live_timeline_is_not_shuffled_by_day(spark, fleet_dir, tmp_path, writes, monkeypatch):
+    monkeypatch.setattr(incremental, "_MANY_ROWS", 1_000)
+    for name in ("telemetry", *EVENT_LOGS):
+        (tmp_path / name).mkdir()
+        shutil.copy(f"{fleet_dir}/{name}.parquet", tmp_path / name)
+    timeline = stream_timeline_upsert(spark, tmp_path, tmp_path / "output", register_dir=fleet_dir).wait()
+    ((_, batch),) = writes
+    assert "Rebalance" not in batch._jdf.queryExecution().analyzed().toString()
+    assert_same_rows(timeline, run_sql(fleet_dir, STREAMED_TIMELINE))

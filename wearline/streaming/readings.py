@@ -92,7 +92,7 @@ def stream_timeline_upsert(
     machines, timeline = read_table(spark, register_dir, "machines"), LiveTimeline(spark, output_dir, options)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        timeline.upsert(attach_register(partial_rows(batch), machines), batch_id)
+        timeline.upsert(attach_register(partial_rows(batch), machines), batch_id, batch.count())
 
     arriving = History(*[read_arrivals(spark, landing_dir, table, options) for table in ("telemetry", *EVENT_LOGS)])
     merging = for_each_batch(observations(arriving), merge, output_dir, "timeline", options)
