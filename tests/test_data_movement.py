@@ -11,6 +11,7 @@ from tests.support import assert_same_rows, run_sql
 from wearline.operators.holdout import measure_splits
 from wearline.operators.model import RiskModel
 from wearline.operators.preprocess import FeatureScale
+from wearline.operators.quality import event_fates
 from wearline.plans import exploration, exploration_sql, features, features_sql, tuning
 from wearline.schema import EVENT_LOGS
 from wearline.sources import incremental, storage
@@ -147,3 +148,12 @@ def test_a_large_batch_of_the_live_timeline_is_not_shuffled_by_day(spark, fleet_
     ((_, batch),) = writes
     assert "Rebalance" not in batch._jdf.queryExecution().analyzed().toString()
     assert_same_rows(timeline, run_sql(fleet_dir, STREAMED_TIMELINE))
+
+
+def test_only_readings_that_meet_an_event_are_grouped_to_find_its_fate(spark, fleet_dir):
+    history = read_history(spark, fleet_dir)
+    fates = event_fates(history.telemetry, history.error_log)
+    below_grouping = fates._jdf.queryExecution().executedPlan().toString().partition("partial_max(")[2]
+    above_readings = below_grouping.partition("FileScan")[0]
+    assert "ShuffledHashJoin" in above_readings and "BuildRight" in above_readings and "Sort" not in above_readings
+    assert sorted(row.fate for row in fates.collect()) == ["attached", "attached", "no_reading"]
