@@ -12,7 +12,7 @@ from wearline.operators.holdout import measure_splits
 from wearline.operators.model import RiskModel
 from wearline.operators.preprocess import FeatureScale
 from wearline.operators.quality import event_fates
-from wearline.plans import exploration, exploration_sql, features, features_sql, tuning
+from wearline.plans import exploration, exploration_sql, features, features_sql, fleet, tuning
 from wearline.schema import EVENT_LOGS
 from wearline.sources import incremental, storage
 from wearline.sources.tables import read_history
@@ -157,3 +157,9 @@ def test_only_readings_that_meet_an_event_are_grouped_to_find_its_fate(spark, fl
     above_readings = below_grouping.partition("FileScan")[0]
     assert "ShuffledHashJoin" in above_readings and "BuildRight" in above_readings and "Sort" not in above_readings
     assert sorted(row.fate for row in fates.collect()) == ["attached", "attached", "no_reading"]
+
+
+@pytest.mark.parametrize("job", [fleet.fleet_backtest, fleet.fleet_alert_episodes])
+def test_scoring_the_history_shuffles_the_readings_once(spark, fleet_dir, writes, job):
+    job(spark, fleet_dir)
+    assert [len(shuffles_of_readings(rows)) for _, rows in writes if "proba" in rows.columns] == [1]

@@ -139,9 +139,9 @@ def flag_readings(readings: DataFrame, failure_log: DataFrame) -> DataFrame:
     return fill_defaults(join_by_key(readings, _failed_keys(failure_log)), {FAILURE_FLAG: 0})
 
 
-def flagged_points(telemetry: DataFrame, failure_log: DataFrame) -> DataFrame:
+def flagged_points(telemetry: DataFrame, failure_log: DataFrame, layout: SeriesLayout | None = None) -> DataFrame:
     """The timeline's sensors and ``failure_event``, for jobs that need no other log."""
-    return fill_defaults(average_readings(telemetry).join(_failed_keys(failure_log), KEY, "left"), {FAILURE_FLAG: 0})
+    return fill_defaults(_with_events(telemetry, SENSORS, _failed_keys(failure_log), layout), {FAILURE_FLAG: 0})
 
 
 def merge_history(

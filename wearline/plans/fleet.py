@@ -165,6 +165,7 @@ def _predict_history(spark: SparkSession, data_dir: str, model: RiskModel) -> Da
         features = fleet_features(read_history(spark, data_dir), FeatureSpec(with_completeness=True))
     else:
         telemetry, failure_log = read_tables(spark, data_dir, ["telemetry", "failure_log"]).values()
-        points = flagged_points(telemetry, failure_log)
-        features = build_sensor_features(points, FeatureSpec(with_completeness=True), measure_layout(telemetry))
+        layout = measure_layout(telemetry)
+        points = flagged_points(telemetry, failure_log, layout)
+        features = build_sensor_features(points, FeatureSpec(with_completeness=True), layout)
     return predict(features, model).selectExpr(*KEY, LABEL, "complete", "proba", "pred")
