@@ -159,7 +159,7 @@ def test_only_readings_that_meet_an_event_are_grouped_to_find_its_fate(spark, fl
     assert sorted(row.fate for row in fates.collect()) == ["attached", "attached", "no_reading"]
 
 
-@pytest.mark.parametrize("job", [fleet.fleet_backtest, fleet.fleet_alert_episodes])
+@pytest.mark.parametrize("job", [fleet.fleet_backtest, fleet.fleet_alert_episodes, fleet.failure_lead_times])
 def test_scoring_the_history_shuffles_the_readings_once(spark, fleet_dir, writes, job):
     job(spark, fleet_dir)
     assert [len(shuffles_of_readings(rows)) for _, rows in writes if "proba" in rows.columns] == [1]

@@ -129,9 +129,12 @@ def usual_sensors(telemetry: DataFrame) -> list[str]:
     return [sensor for sensor in SENSORS if sensor in telemetry.columns]
 
 
-def average_readings(telemetry: DataFrame, sensors: Sequence[str] = SENSORS) -> DataFrame:
+def average_readings(
+    telemetry: DataFrame, sensors: Sequence[str] = SENSORS, layout: SeriesLayout | None = None
+) -> DataFrame:
     """One row per machine and time that has a valid reading, with each sensor's mean over those readings."""
-    return aggregate(valid_readings(telemetry, sensors), KEY, {name: f"avg({quoted(name)})" for name in sensors})
+    readings = valid_readings(telemetry, sensors).selectExpr(*KEY, *map(quoted, sensors))
+    return merge_rows(readings, KEY, {name: f"avg({quoted(name)})" for name in sensors}, layout)
 
 
 def flag_readings(readings: DataFrame, failure_log: DataFrame) -> DataFrame:

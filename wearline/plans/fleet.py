@@ -58,7 +58,8 @@ def fleet_risk_backfill(
         features = fleet_features(read_history(spark, data_dir), FeatureSpec(with_label=False))
     else:
         telemetry = read_table(spark, data_dir, "telemetry")
-        features = build_sensor_features(average_readings(telemetry), layout=measure_layout(telemetry))
+        layout = measure_layout(telemetry)
+        features = build_sensor_features(average_readings(telemetry, layout=layout), layout=layout)
     risk = predict(features, model).selectExpr(*KEY, "proba", "pred")
     return write_table(risk, f"{output_folder(spark, output_dir)}/risk")
 
