@@ -149,8 +149,16 @@ def test_a_join_with_grouped_rows_is_whole_and_splits_the_frequent_key(spark):
 @pytest.mark.parametrize("width", [1, 50, 700, 30_000])
 def test_a_window_of_any_length_takes_a_single_merge(frame, width, monkeypatch):
     merges, busy = [], frame[frame.series == "busy"]
+    monkeypatch.setattr("wearline.kernels.windows._LONG_WINDOW", 1)
     monkeypatch.setattr("wearline.kernels.windows.merge", lambda *halves: merges.append(1) or merge(*halves))
     kernel = WindowKernel(["series"], "t", ["t"], width, ["x"], ["events"], {})
     found = kernel.windows(pa.Table.from_pandas(busy.assign(_own=True)), None).drop_columns("t").to_pandas()
     np.testing.assert_allclose(found, brute_force_windows(busy, "t", width), rtol=1e-9, atol=1e-9)
     assert len(merges) == 1
+
+
+def test_equal_short_windows_agree_to_the_last_digit():
+    repeating = np.tile([186.47, 171.02, 203.91, 184.45, 166.3], 40)
+    rows = pa.table({"t": np.arange(200), "x": repeating, "_own": np.full(200, True)})
+    found = WindowKernel([], "t", ["t"], 8, ["x"], [], {}).windows(rows, None).to_pandas()
+    assert len(found[7:].drop_duplicates(["x_mean", "x_std"])) == 5

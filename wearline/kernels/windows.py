@@ -11,6 +11,8 @@ PARTIALS = {"n": 0.0, "mean": 0.0, "squares": 0.0, "lo": np.nan, "hi": np.nan}
 # Each function of a scan, with the integer that stands for "no value".
 _REDUCERS = {"sum": (np.add, 0), "min": (np.minimum, 2**63 - 1), "max": (np.maximum, -(2**63))}
 
+# From this many rows on, splitting a window in two is several times faster than piecing it together.
+_LONG_WINDOW = 4_096
 # Scaling by a power of two rounds nothing, and keeps a sum of very large values finite.
 _HEADROOM = 2.0**-32
 
@@ -39,6 +41,13 @@ def merge_ranges(runs: Sequence[np.ndarray], start: np.ndarray, stop: np.ndarray
     return merged
 
 
+def _singles(values: np.ndarray) -> list[np.ndarray]:
+    """The partials of each value as a run of its own, which is empty unless the value is finite."""
+    present = np.isfinite(values)
+    extremes = np.where(present, values, np.nan)
+    return [present.astype(float), np.where(present, values, 0.0), np.zeros(len(values)), extremes, extremes]
+
+
 def _running(values: np.ndarray) -> list[np.ndarray]:
     """The partials of every prefix of each row, without its NaNs (Welford, 1962).
 
@@ -157,9 +166,11 @@ class WindowKernel:
         start, stop = np.searchsorted(position, position[own] - self.width, side="right"), own + 1
 
         result = dict(zip(self.kept, rows.select(self.kept).slice(len(rows) - len(own)).columns))
-        windows = _SplitWindows(position, self.width, start, stop)
+        are_long = (stop - start).max(initial=0) >= _LONG_WINDOW
+        split = _SplitWindows(position, self.width, start, stop) if are_long else None
         for name in self.described:
-            merged = windows.partials(_values(rows, name, np.nan))
+            values = _values(rows, name, np.nan)
+            merged = split.partials(values) if split else merge_ranges(_singles(values), start, stop)
             n, mean, squares, lo, hi = merge(merged, _partials(surroundings, name)) if surroundings else merged
             for statistic, column in (("min", lo), ("max", hi), ("mean", mean)):
                 result[f"{name}_{statistic}"] = column if n.all() else pa.array(column, mask=n == 0)

@@ -4,7 +4,7 @@ A sliding frame in Spark aggregates all its rows again for every row, and keeps
 task. Here a long series is cut into chunks, and a row is shuffled to at most two of them: its own, and
 the one in which it expires from the window. In the chunks between, it belongs to every window, so these
 get one summary in place of such rows. No task needs a whole window, and within a task the cost per row
-does not grow with the window's length. The summaries are read from the same shuffle as the
+is bounded, whatever the window's length. The summaries are read from the same shuffle as the
 rows, so the input is computed once.
 """
 
