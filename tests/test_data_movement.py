@@ -8,10 +8,13 @@ import pytest
 
 from tests.datasets import event, reading
 from tests.support import assert_same_rows, run_sql
-from wearline.operators.holdout import measure_splits
+from wearline.operators.distribution import Distribution
+from wearline.operators.holdout import SplitMetrics, measure_splits
 from wearline.operators.model import RiskModel
 from wearline.operators.preprocess import FeatureScale
 from wearline.operators.quality import event_fates
+from wearline.operators.ranking import Ranking
+from wearline.operators.sampling import IS_TEST, IS_TRAIN
 from wearline.plans import exploration, exploration_sql, features, features_sql, fleet, tuning
 from wearline.schema import EVENT_LOGS
 from wearline.sources import incremental, storage
@@ -48,6 +51,19 @@ def writes(monkeypatch):
     return written
 
 
+@pytest.fixture
+def sorted_values(monkeypatch):
+    """How many values each shuffle of a distribution sends to be sorted."""
+    sizes, gather = [], Distribution._gather
+
+    def note_and_gather(distribution, bins):
+        sizes.append(bins.n.sum())
+        return gather(distribution, bins)
+
+    monkeypatch.setattr(Distribution, "_gather", note_and_gather)
+    return sizes
+
+
 def shuffled_columns(rows):
     """The input columns of each shuffle in the plan, as text. Two uses of the same shuffle count once."""
     plan = rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
@@ -113,6 +129,28 @@ def test_counts_per_score_are_stored_for_the_test_rows_alone(spark, writes):
     assert (metrics.auc_train, metrics.auc_test) == pytest.approx((0.5 + 1 / 400, 0.5 + 1 / 100))
 
 
+def split_rows_and_model(spark):
+    """3,000 rows, many of which tie in their score, and a fifth of which are test rows."""
+    columns = ["id * 37 % 1009 / 250 AS x", "int(id * 37 % 1009 + id % 7 * 90 > 900) AS y"]
+    rows = spark.range(3_000).selectExpr(*columns, "if(id % 5 = 0, 'test', 'train') AS split")
+    return rows, RiskModel((FeatureScale("x", 0.0, 2.0, 1.0),), (1.0,), 0.0, "l1")
+
+
+@pytest.mark.parametrize("tolerance", [0.0, 0.01])
+def test_metrics_and_thresholds_share_one_shuffle_of_unstored_scores(spark, writes, sorted_values, tolerance):
+    rows, model = split_rows_and_model(spark)
+    metrics = measure_splits(rows, model, "y", tolerance=tolerance)
+    assert not writes and sorted_values == [3_000]
+    apart = Ranking(rows, "y", [model.probability(rows)], [IS_TRAIN, IS_TEST])
+    assert metrics == SplitMetrics.of(1, apart.metrics(), [cuts[200] for cuts in apart.best_cuts([200], tolerance)])
+
+
+def test_thresholds_are_also_read_off_scores_that_crowd_in_one_bin(spark):
+    rows, _ = split_rows_and_model(spark)
+    crowded = Ranking(rows, "y", ["0.5 + x * 1e-9"], max_range_rows=500)
+    assert crowded.metrics_and_cuts([7, 200])[1] == crowded.best_cuts([7, 200])
+
+
 def test_one_shuffle_serves_the_timeline_and_its_windows(spark, fleet_dir, tmp_path, writes, monkeypatch):
     monkeypatch.setattr("wearline.operators.scan._TASK_ROWS", 300)
     table = features.feature_table(spark, fleet_dir, tmp_path)
