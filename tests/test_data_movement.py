@@ -2,6 +2,7 @@
 
 import re
 import shutil
+from dataclasses import replace
 
 import pyarrow.parquet as pq
 import pytest
@@ -145,6 +146,15 @@ def test_metrics_and_thresholds_share_one_shuffle_of_unstored_scores(spark, writ
     assert metrics == SplitMetrics.of(1, apart.metrics(), [cuts[200] for cuts in apart.best_cuts([200], tolerance)])
 
 
+def test_the_scores_of_test_rows_are_sorted_once_for_curves_and_metrics(spark, sorted_values):
+    rows, model = split_rows_and_model(spark)
+    with_curves = measure_splits(rows, model, "y", write_curve=lambda name, points: None)
+    assert sorted_values == [600, 2_400]
+    assert with_curves == measure_splits(rows, model, "y")
+    test_only = measure_splits(rows.where(IS_TEST), model, "y", write_curve=lambda name, points: None)
+    assert test_only == replace(with_curves, n_train=0, auc_train=None, ks_train=None, thr_ks_train=None)
+
+
 def test_thresholds_are_also_read_off_scores_that_crowd_in_one_bin(spark):
     rows, _ = split_rows_and_model(spark)
     crowded = Ranking(rows, "y", ["0.5 + x * 1e-9"], max_range_rows=500)
