@@ -4,11 +4,13 @@ import re
 import shutil
 from dataclasses import replace
 
+import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from tests.datasets import event, reading
-from tests.support import assert_same_rows, run_sql
+from tests.support import INF, NAN, assert_same_rows, run_sql
 from wearline.operators.distribution import Distribution
 from wearline.operators.holdout import SplitMetrics, measure_splits
 from wearline.operators.model import RiskModel
@@ -17,7 +19,8 @@ from wearline.operators.quality import event_fates
 from wearline.operators.ranking import Ranking
 from wearline.operators.sampling import IS_TEST, IS_TRAIN
 from wearline.plans import exploration, exploration_sql, features, features_sql, fleet, tuning
-from wearline.schema import EVENT_LOGS
+from wearline.schema import EVENT_LOGS, SENSORS
+from wearline.session import overridden
 from wearline.sources import incremental, storage
 from wearline.sources.tables import read_history
 from wearline.streaming.readings import stream_timeline_upsert
@@ -76,6 +79,10 @@ def shuffles_of_readings(rows):
     return [columns for columns in shuffled_columns(rows) if re.search(r"\bvolt\b|sum, count, sum, count", columns)]
 
 
+def stored_bytes(rows):
+    return sum(storage.size_of(rows.sparkSession, path) for path in rows.inputFiles())
+
+
 def codecs(folder):
     files = [pq.read_metadata(path) for path in folder.rglob("*.parquet")]
     return {file.row_group(0).column(0).compression for file in files if file.num_rows}
@@ -111,6 +118,40 @@ def test_staged_features_are_exact_without_storing_those_that_follow_from_others
     assert len(writes[-1][1].columns) == len(built.columns) - 8 and spark.conf.getAll == settings
 
 
+def test_staged_means_and_deviations_take_well_under_eight_bytes(spark, make_folder):
+    # Made-up readings at full precision, so that nothing is gained from short decimals.
+    noise = np.random.default_rng(1).normal([170, 450, 100, 40], [10, 40, 8, 4], (20_000, 4)).tolist()
+    readings = [reading(n // 2_500, n % 2_500, **dict(zip(SENSORS, values))) for n, values in enumerate(noise)]
+    history = read_history(spark, make_folder(telemetry=readings))
+    with features.staged_features(features.fleet_features(history)) as table:
+        assert table.count() == 20_000 and stored_bytes(table) < 20_000 * 8 * 6.6
+
+
+def test_gradual_columns_come_back_bit_for_bit(spark):
+    powers = np.ldexp(1.0, np.arange(-1_074, 1_024))
+    edges = np.array([*powers, *np.nextafter(powers, 0), *np.nextafter(powers, INF), np.finfo(float).max, INF, NAN])
+    values = [*edges, *-edges, *np.frombuffer(np.random.default_rng(1).bytes(80_000)), None]
+    rows = spark.createDataFrame(pa.table({"x": values, "id": range(len(values))}))
+    with storage.staged(rows, gradual=["x"]) as stored:
+        assert stored.dtypes == rows.dtypes
+        found = stored.toArrow().sort_by("id")["x"].to_pylist()
+    assert found[-1] is None and [value.hex() for value in found[:-1]] == [value.hex() for value in values[:-1]]
+
+
+@pytest.mark.parametrize("chosen, in_force", [(None, "32m"), ("1g", "1g")])
+def test_readings_are_scanned_in_short_splits_unless_the_owner_chose(spark, fleet_dir, monkeypatch, chosen, in_force):
+    setting, seen, write = "spark.sql.files.maxPartitionBytes", [], storage.write_parquet
+
+    def note_and_write(*arguments, **options):
+        seen.append(spark.conf.get(setting, None))
+        write(*arguments, **options)
+
+    monkeypatch.setattr(storage, "write_parquet", note_and_write)
+    built = features.fleet_features(read_history(spark, fleet_dir))
+    with overridden(spark, {setting: chosen} if chosen else {}), features.staged_features(built):
+        assert seen == [in_force] and spark.conf.get(setting, None) == chosen
+
+
 def test_the_capped_modelling_table_is_whole_and_dense(spark, fleet_dir, tmp_path):
     tuning.capped_modelling_table(spark, fleet_dir, tmp_path)
     assert codecs(tmp_path / "modelling_table") == {"ZSTD"}
