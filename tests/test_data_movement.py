@@ -10,7 +10,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.datasets import event, reading
-from tests.support import INF, NAN, assert_same_rows, run_sql
+from tests.support import INF, NAN, assert_same_rows, at, run_sql
+from wearline.operators.alerts import flagged_runs, merge_runs
 from wearline.operators.distribution import Distribution
 from wearline.operators.holdout import SplitMetrics, measure_splits
 from wearline.operators.model import RiskModel
@@ -22,6 +23,7 @@ from wearline.plans import exploration, exploration_sql, features, features_sql,
 from wearline.schema import EVENT_LOGS, SENSORS
 from wearline.session import overridden
 from wearline.sources import incremental, storage
+from wearline.sources.models import save_model
 from wearline.sources.tables import read_history
 from wearline.streaming.readings import stream_timeline_upsert
 from wearline.streaming.readings_sql import STREAMED_TIMELINE
@@ -252,3 +254,31 @@ def test_only_readings_that_meet_an_event_are_grouped_to_find_its_fate(spark, fl
 def test_scoring_the_history_shuffles_the_readings_once(spark, fleet_dir, writes, job):
     job(spark, fleet_dir)
     assert [len(shuffles_of_readings(rows)) for _, rows in writes if "proba" in rows.columns] == [1]
+
+
+@pytest.mark.parametrize("feature", ["volt_mean_14d", "age_days"])
+def test_alerts_store_runs_instead_of_every_prediction(spark, fleet_dir, tmp_path, writes, feature):
+    save_model(spark, RiskModel((FeatureScale(feature, 0.0, 0.0, 1.0),), (1.0,), 0.0, "l1"), str(tmp_path))
+    writes.clear()
+    alerts = fleet.fleet_alert_episodes(spark, fleet_dir, model_dir=str(tmp_path)).collect()
+    assert sorted((alert.machine_id, alert.n_readings) for alert in alerts) == [(1, 300), (2, 120), (3, 6_000)]
+    assert len(alerts) < sum(spark.read.parquet(path).count() for path, _ in writes) < 10
+
+
+@pytest.mark.parametrize("order", ["id", "-id", "hash(id)"])
+def test_alerts_are_whole_however_their_rows_are_ordered_and_parted(spark, order):
+    rows = spark.range(0, 40, 1, 3).selectExpr("id", f"{order} AS place").sortWithinPartitions("place")
+    predictions = rows.selectExpr(
+        "id DIV 30 AS machine_id",
+        "id % 30 AS row_no",
+        f"timestampadd(HOUR, id % 30, TIMESTAMP_NTZ '{at(0)}') AS datetime",
+        "int(id = 3) AS fail_next_14d",
+        "id NOT IN (29, 39) AS complete",
+        "id % 8 / 8 AS proba",
+        "int(id NOT IN (0, 20, 21, 38, 39)) AS pred",
+    )
+    assert sorted(map(tuple, merge_runs(flagged_runs(predictions)).collect())) == [
+        (0, at(1), at(19), 19, 7 / 8, "confirmed"),
+        (0, at(22), at(29), 8, 7 / 8, "open"),
+        (1, at(0), at(7), 8, 7 / 8, "false_alarm"),
+    ]

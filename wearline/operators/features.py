@@ -11,7 +11,7 @@ from wearline.functions.temporal import MICROS_PER_DAY, MICROS_PER_HOUR, epoch_m
 from wearline.operators.columns import aggregate, find_columns, require_columns
 from wearline.operators.joins import join_by_machine
 from wearline.operators.rolling import STATISTICS, trailing_rows, trailing_windows
-from wearline.operators.scan import SeriesLayout, next_value, overall, placement, total_before
+from wearline.operators.scan import Scan, SeriesLayout, next_value, overall, placement, total_before
 from wearline.operators.timeline import average_readings
 from wearline.schema import FAILURE_FLAG, MACHINE, SENSORS, TIME, WINDOW_HOURS
 
@@ -24,7 +24,7 @@ class FeatureSpec:
     """What to build, and from which columns of a table that has one row per machine and time.
 
     Near the end of a machine's data the label can only say "no failure so far". `with_completeness` adds
-    the column ``complete``, which is false there.
+    the column ``complete``, which is false there. `with_row_numbers` adds ``row_no``, the machine's earlier rows.
     """
 
     window_hours: int = WINDOW_HOURS
@@ -36,6 +36,7 @@ class FeatureSpec:
     machine: str = MACHINE
     time: str = TIME
     failure_flag: str = FAILURE_FLAG
+    with_row_numbers: bool = False
 
     def __post_init__(self):
         if self.window_hours < 1:
@@ -120,9 +121,9 @@ def build_sensor_features(
         spec.width,
         keep=[spec.time],
         described=spec.sensors,
-        scans=_FUTURE if _outcome_columns(spec) else None,
+        scans=_optional_scans(spec),
     )
-    return _select(windows, spec, sensor_features(spec.sensors, spec.suffix) | _outcome_columns(spec))
+    return _select(windows, spec, sensor_features(spec.sensors, spec.suffix) | _optional_columns(spec))
 
 
 def build_features(
@@ -143,10 +144,10 @@ def build_features(
         keep=[spec.time, *keep],
         described=spec.sensors,
         summed=["_errors", "_maint"],
-        scans=_PAST | _FUTURE if _outcome_columns(spec) else _PAST,
+        scans=_PAST | _optional_scans(spec),
     )
     kept = {name: quoted(name) for name in keep}
-    return _select(windows, spec, _feature_columns(spec) | _outcome_columns(spec) | kept)
+    return _select(windows, spec, _feature_columns(spec) | _optional_columns(spec) | kept)
 
 
 def build_row_frame_features(
@@ -261,10 +262,17 @@ def _feature_columns(spec: FeatureSpec) -> dict[str, str]:
     }
 
 
-def _outcome_columns(spec: FeatureSpec) -> dict[str, str]:
+def _optional_scans(spec: FeatureSpec) -> dict[str, Scan]:
+    future = _FUTURE if spec.with_label or spec.with_completeness else {}
+    return future | ({"_row": total_before("1")} if spec.with_row_numbers else {})
+
+
+def _optional_columns(spec: FeatureSpec) -> dict[str, str]:
     columns = {spec.label: _fails_within(spec.window_hours)} if spec.with_label else {}
     if spec.with_completeness:
         columns["complete"] = _horizon_is_complete(spec.window_hours)
+    if spec.with_row_numbers:
+        columns["row_no"] = "_row"
     return columns
 
 

@@ -6,8 +6,8 @@ for a model that uses more than sensor statistics.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wearline.functions.temporal import epoch_micros
 from wearline.operators import evaluation
+from wearline.operators.alerts import flagged_runs, merge_runs
 from wearline.operators.calibration import calibrate, calibration_quality, fit_calibration
 from wearline.operators.columns import aggregate
 from wearline.operators.explain import with_top_feature
@@ -25,10 +25,11 @@ from wearline.operators.model import SERVED_MODEL, RiskModel, predict
 from wearline.operators.quality import valid_readings
 from wearline.operators.ranking import auc_by_group
 from wearline.operators.sampling import IS_TEST, IS_TRAIN, split_chronologically
-from wearline.operators.scan import SeriesLayout, previous_value, total_before
+from wearline.operators.scan import SeriesLayout, total_before
 from wearline.operators.timeline import average_readings, flagged_points
 from wearline.plans.features import fleet_features
 from wearline.schema import KEY, LABEL, MACHINE, TIME
+from wearline.session import short_scans
 from wearline.sources.models import load_model, save_calibration
 from wearline.sources.reports import write_json
 from wearline.sources.storage import materialised, output_folder, staged, write_table
@@ -138,18 +139,10 @@ def fleet_alert_episodes(
     An alert's ``outcome`` is 'confirmed' if a failure came within 14 days of one of its readings, otherwise
     'false_alarm', or 'open' while the machine's data end too soon to tell.
     """
-    predictions = _predict_history(spark, data_dir, load_model(spark, model_dir or data_dir, model_name))
-    scored = materialised(predictions.selectExpr("*", f"{epoch_micros(TIME)} AS micros"))
-    last_calm = {"last_calm": previous_value("if(pred = 0, micros, NULL)")}
-    flagged = SeriesLayout(scored, [MACHINE], "micros").scan(scored, "micros", last_calm).where("pred = 1")
-    episode = {
-        "started_at": f"min({TIME})",
-        "ended_at": f"max({TIME})",
-        "n_readings": "count(*)",
-        "peak_proba": "max(proba)",
-        "outcome": f"CASE WHEN max({LABEL}) = 1 THEN 'confirmed' WHEN min(complete) THEN 'false_alarm' ELSE 'open' END",
-    }
-    return aggregate(flagged, [MACHINE, "last_calm"], episode).drop("last_calm")
+    model = load_model(spark, model_dir or data_dir, model_name)
+    with short_scans(spark):
+        runs = materialised(flagged_runs(_predict_history(spark, data_dir, model, numbered=True)))
+    return merge_runs(runs)
 
 
 def failure_lead_times(
@@ -160,13 +153,13 @@ def failure_lead_times(
     return warnings_before(risk, read_table(spark, data_dir, "failure_log"))
 
 
-def _predict_history(spark: SparkSession, data_dir: str, model: RiskModel) -> DataFrame:
-    """Every reading time's prediction beside its label, and whether that label is ``complete``."""
+def _predict_history(spark: SparkSession, data_dir: str, model: RiskModel, numbered: bool = False) -> DataFrame:
+    """Every reading time's prediction beside its label, whether that is ``complete``, and if asked its ``row_no``."""
+    spec = FeatureSpec(with_completeness=True, with_row_numbers=numbered)
     if history_features(model.features):
-        features = fleet_features(read_history(spark, data_dir), FeatureSpec(with_completeness=True))
+        features = fleet_features(read_history(spark, data_dir), spec)
     else:
         telemetry, failure_log = read_tables(spark, data_dir, ["telemetry", "failure_log"]).values()
         layout = measure_layout(telemetry)
-        points = flagged_points(telemetry, failure_log, layout)
-        features = build_sensor_features(points, FeatureSpec(with_completeness=True), layout)
-    return predict(features, model).selectExpr(*KEY, LABEL, "complete", "proba", "pred")
+        features = build_sensor_features(flagged_points(telemetry, failure_log, layout), spec, layout)
+    return predict(features, model).drop(*spec.features)
