@@ -2,6 +2,7 @@
 
 import re
 import shutil
+from collections import Counter
 from dataclasses import replace
 
 import numpy as np
@@ -11,6 +12,7 @@ import pytest
 
 from tests.datasets import event, reading
 from tests.support import INF, NAN, assert_same_rows, at, run_sql
+from wearline.operators import selection
 from wearline.operators.alerts import flagged_runs, merge_runs
 from wearline.operators.distribution import Distribution
 from wearline.operators.holdout import SplitMetrics, measure_splits
@@ -173,6 +175,19 @@ def test_counts_per_score_are_stored_for_the_test_rows_alone(spark, writes):
     assert (metrics.auc_train, metrics.auc_test) == pytest.approx((0.5 + 1 / 400, 0.5 + 1 / 100))
 
 
+def test_a_feature_whose_values_repeat_is_selected_without_shuffling_them_all(spark, monkeypatch):
+    sent, count = Counter(), selection._count_distinct
+
+    def note_and_count(values):
+        sent.update(dict(values.groupBy("idx").count().collect()))
+        return count(values)
+
+    monkeypatch.setattr(selection, "_count_distinct", note_and_count)
+    rows = spark.range(100_000).selectExpr("id % 10007 AS tenth", "id % 1001 AS above", "id % 1000 AS at_limit")
+    assert selection.selected(selection.assess_features(rows, rows.columns)) == ["tenth", "above"]
+    assert sent[0] < 25_000
+
+
 def split_rows_and_model(spark):
     """3,000 rows, many of which tie in their score, and a fifth of which are test rows."""
     columns = ["id * 37 % 1009 / 250 AS x", "int(id * 37 % 1009 + id % 7 * 90 > 900) AS y"]

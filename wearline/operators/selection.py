@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 
 from wearline.functions.numeric import finite, ratio
-from wearline.functions.sql import array, quoted
+from wearline.functions.sql import array, literal_array, quoted
 from wearline.operators.columns import aggregate, for_every_column, melt
 from wearline.operators.correlation import correlate
 from wearline.operators.distribution import column_quantiles, exact_share
@@ -24,6 +24,10 @@ from wearline.operators.preprocess import fill_missing
 _EXACT_FIT = 1e-10
 # A theta sketch of this size is exact for small counts and has a standard error of 0.8% for large ones.
 _DISTINCT_ESTIMATE = "theta_sketch_estimate(theta_sketch_agg({}, 14))"
+# A further count of distinct values aims at this multiple of the number that a feature needs.
+_COUNT_MARGIN = Fraction(3, 2)
+# Shuffling this many distinct values costs less than one more pass.
+_FEW_VALUES = 1_000
 
 
 @dataclass(frozen=True)
@@ -145,22 +149,29 @@ def _varied(rows: DataFrame, features: Sequence[str], share: Fraction, n_rows: i
     """Exactly those features whose distinct values, at nine decimals, are more than the share of the rows.
 
     Counting in full shuffles every value of a continuous feature. Such a feature passes on the values in a
-    small part of the hash space alone, so only the others, which mostly repeat, are counted in full.
+    small part of the hash space alone. Values repeat more as a table grows, so one that falls short gets the larger
+    part that its count calls for. Only those near or below the share, which mostly repeat, are counted in full.
     """
-    if share * n_rows < 1:
+    limit, passed = share * n_rows, set()
+    if limit < 1:
         return list(features)
-    counts = _count_distinct_rounded(rows, features, hash_space=min(3 * share, 1))
-    counts |= _count_distinct_rounded(rows, [name for name in features if counts[name] <= share * n_rows])
-    return [name for name in features if counts[name] > share * n_rows]
+    parts, aim = dict.fromkeys(features, 3 * share), max(_COUNT_MARGIN * limit, _FEW_VALUES)
+    while parts:
+        counts = _count_distinct_rounded(rows, list(parts), list(parts.values()))
+        passed |= {name for name in parts if counts[name] > limit}
+        undecided = [name for name in parts if name not in passed and parts[name] < 1]
+        parts = {name: parts[name] * aim / max(counts[name], 1) for name in undecided}
+    return [name for name in features if name in passed]
 
 
-def _count_distinct_rounded(rows: DataFrame, features: Sequence[str], hash_space: Fraction | int = 1) -> dict[str, int]:
-    """Each feature's distinct values at nine decimals; a lower bound if only a part of the hash space is counted."""
+def _count_distinct_rounded(rows: DataFrame, features: Sequence[str], parts: Sequence[Fraction] = ()) -> dict[str, int]:
+    """Each feature's distinct values at nine decimals; a lower bound if only its part of the hash space is counted."""
     if not features:
         return {}
     values = melt(rows, features).selectExpr("idx", "rint(value * 1e9) AS value")
-    if hash_space < 1:
-        values = values.where(f"shiftrightunsigned(xxhash64(value), 1) < {int(hash_space * 2**63)}")
+    if any(part < 1 for part in parts):
+        ends = literal_array(int(min(part, 1) * 2**62) for part in parts)
+        values = values.where(f"shiftrightunsigned(xxhash64(value), 2) < {ends}[idx]")
     found = dict(_count_distinct(values).collect())
     return {name: found.get(idx, 0) for idx, name in enumerate(features)}
 
